@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import constant
+from staywatch.functions.parsing import named
 from staywatch.operators.skew import join_back, keys_larger_than, split_off
 from staywatch.workspace import stage
 
@@ -33,8 +34,8 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
     placed = stage(ranges.withColumns(places), "ranges")
     sizes = placed.groupBy(*by, "_range").agg(F.count("*").alias(name), F.min("_place").alias(f"_{name}_origin"))
     shifted = _with_shifts(placed, sizes, by, [name])
-    numbered = shifted.withColumn(name, F.col("_place") + F.col(f"_{name}_shift"))
-    return numbered.drop("_range", "_place", f"_{name}_shift")
+    number = F.col("_place") + F.col(f"_{name}_shift")
+    return shifted.select(*map(named, rows.columns), number.alias(name), f"{name}_total")
 
 
 def running_totals(
@@ -78,9 +79,9 @@ def _totals_by_range(rows: DataFrame, order: Order, amounts: Mapping[str, Column
     sums = placed.groupBy(*by, "_range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     sums = sums.withColumns({f"_{name}_origin": F.lit(0) for name in amounts})
     so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = {name: F.col(f"_{name}_shift") + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    running = [(F.col(f"_{name}_shift") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()]
     shifted = _with_shifts(placed, sums, by, list(amounts))
-    return shifted.withColumns(running).drop("_range", *[f"_{name}_shift" for name in amounts])
+    return shifted.select(*map(named, rows.columns), *running, *[f"{name}_total" for name in amounts])
 
 
 def _with_shifts(placed: DataFrame, sums: DataFrame, by: Sequence[str], names: list[str]) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -64,12 +68,32 @@ def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
 
 
 def read_csv(spark: SparkSession, path: str, separator: str = ",", multiline: bool = False) -> DataFrame:
-    """Read CSV files with header, every column as text.
+    """Read CSV files with header, every column as text and bound by the names in its own file's header.
 
-    Files whose headers disagree fail rather than being bound by position. ``multiline`` allows line
-    breaks inside quoted values, at the price that each file is read by one task.
+    ``multiline`` allows line breaks inside quoted values, at the price that each file is read by one task.
     """
-    return spark.read.options(**CSV_DIALECT).csv(path, sep=separator, multiLine=multiline, enforceSchema=False)
+
+    def read(paths: str | list[str]) -> DataFrame:
+        return spark.read.options(**CSV_DIALECT).csv(paths, sep=separator, multiLine=multiline, enforceSchema=False)
+
+    layouts = _files_by_header(spark, path)
+    return reduce(DataFrame.unionByName, map(read, layouts)) if len(layouts) > 1 else read(path)
+
+
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files grouped by their first line, since Spark applies one file's header to all that it reads together."""
+    text = spark.read.text(path)
+    if len(text.inputFiles()) < 2:
+        return []
+    lines = text.filter("_metadata.file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
+    headers = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min_by("value", "place").alias("header"))
+    layouts = sorted(headers.groupBy("header").agg(F.collect_list("file")).collect())
+    return [[glob_escaped(unquote(file)) for file in files] for _, files in layouts]
+
+
+def glob_escaped(path: str) -> str:
+    """``path`` as a pattern that matches only itself."""
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 class Location:

@@ -10,6 +10,7 @@ from pyspark.sql.types import NumericType, StructField
 
 from staywatch.functions.numbers import finite_or_null
 from staywatch.functions.parsing import as_number, as_whole_number, named
+from staywatch.operators.ranking import number_rows
 from staywatch.sources.files import read_csv, require_columns
 
 
@@ -22,9 +23,10 @@ def separate_target(table: DataFrame, target: str = "target", row_id: str = "row
     """Gather a wide table into ``row_id, features, target, n_missing, usable``.
 
     An empty, NaN or infinite cell becomes null, and a row is usable if it has no such cell. A cell
-    that is not a number fails the job that reads it.
+    that is not a number fails the job that reads it. Without an id column the rows are numbered in
+    the order of their values, so that the ids do not depend on how the files are laid out.
     """
-    require_columns(table, [row_id, target], "numeric table")
+    require_columns(table, [target], "numeric table")
     names = feature_names(table, target, row_id)
     if not names:
         raise ValueError("The numeric table has no feature column.")
@@ -33,11 +35,12 @@ def separate_target(table: DataFrame, target: str = "target", row_id: str = "row
     def number(name: str) -> Column:
         return finite_or_null(_or_fail(fields[name], as_number))
 
-    gathered = table.select(
-        _or_fail(fields[row_id], as_whole_number).alias("row_id"),
-        F.array(*[number(name) for name in names]).alias("features"),
-        number(target).alias("target"),
-    )
+    values = [F.array(*map(number, names)).alias("features"), number(target).alias("target")]
+    if row_id in fields.names:
+        gathered = table.select(_or_fail(fields[row_id], as_whole_number).alias("row_id"), *values)
+    else:
+        numbered = number_rows(table.select(*values), ["features", "target"], "row_id")
+        gathered = numbered.select("row_id", "features", "target")
     counted = gathered.withColumn("n_missing", len(names) - F.size(F.array_compact("features")))
     return counted.withColumn("usable", (F.col("n_missing") == 0) & F.col("target").isNotNull())
 

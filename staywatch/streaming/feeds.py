@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from staywatch.sources.files import Location, small_table
+from staywatch.sources.files import Location, glob_escaped, small_table
 from staywatch.sources.keyed_table import KeyedTable
 
 # A backlog is worked off in batches of at most this many bytes of input.
@@ -49,7 +49,7 @@ def arriving_files(spark: SparkSession, path: str, schema: str, batch_bytes: int
     if Location(spark, path).is_file():
         # A stream source must be a folder or a pattern, so the file's name is given as a pattern.
         folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
+        path = f"{folder}{slash}{{{glob_escaped(name)}}}"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(path)
 
 
