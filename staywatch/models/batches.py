@@ -13,8 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# About how many steps the network takes in at once. Its states then fit a few tens of megabytes.
-CHUNK_STEPS = 20_000
+# About how many steps go through the network at once. Their states then fit a few tens of megabytes.
+CHUNK_STEPS = 15_000
 
 # The most vectors of one name that are added up in one place.
 FAN_IN = 64
@@ -51,19 +51,24 @@ def run_ends(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray
     return np.append(np.flatnonzero(changes), len(rows) - 1)
 
 
-def whole_runs(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.Table, np.ndarray]]:
-    """Regroup a partition sorted by ``keys`` into chunks that cut no run, each with its runs' lengths."""
-    waiting, size, enough = [], 0, CHUNK_STEPS
+def whole_runs(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_runs: int = 1
+) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup a partition sorted by ``keys`` into chunks that cut no run, each with its runs' lengths.
+
+    Every chunk but the last has at least ``min_runs`` runs.
+    """
+    waiting, size, n_finished = [], 0, 0
     for batch in batches:
+        last_row = [waiting[-1].slice(len(waiting[-1]) - 1)] if waiting else []
+        n_finished += len(run_ends(pa.Table.from_batches([*last_row, batch]), keys)) - 1
         waiting.append(batch)
         size += len(batch)
-        if size >= enough:
+        if size >= CHUNK_STEPS and n_finished >= min_runs:
             rows = pa.Table.from_batches(waiting)
-            lengths = np.diff(run_ends(rows, keys), prepend=-1)
-            size = int(lengths[-1])
-            waiting, enough = rows.slice(len(rows) - size).to_batches(), size + CHUNK_STEPS
-            if len(lengths) > 1:
-                yield rows.slice(0, len(rows) - size), lengths[:-1]
+            *lengths, size = np.diff(run_ends(rows, keys), prepend=-1).tolist()
+            waiting, n_finished = rows.slice(len(rows) - size).to_batches(), 0
+            yield rows.slice(0, len(rows) - size), np.array(lengths)
     if size:
         rows = pa.Table.from_batches(waiting)
         yield rows, np.diff(run_ends(rows, keys), prepend=-1)

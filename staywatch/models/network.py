@@ -8,7 +8,7 @@ gives the log-odds of churn.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
@@ -17,6 +17,10 @@ import numpy as np
 # Beyond this, tanh is 1 in double precision.
 _SATURATED = 20.0
 
+# Scoring keeps the states of about this many steps at a time, so that they stay in the processor's cache.
+_CACHED_STEPS = 2_048
+_SHORTEST_STRETCH = 16
+
 
 class Sequences(NamedTuple):
     """Sequences of unequal length, back to back and without padding."""
@@ -33,6 +37,16 @@ class Sequences(NamedTuple):
         """Each step's place in its own sequence."""
         return np.arange(len(self.steps)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
 
+    def stretches(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, Sequences]]:
+        """Cut along time into stretches of about ``size`` steps, each with the sequences and rows that it covers."""
+        starts, running, time = self.last_steps - self.lengths + 1, np.arange(len(self.lengths)), 0
+        while len(running := running[self.lengths[running] > time]):
+            times = np.arange(time, time + max(size // len(running), _SHORTEST_STRETCH))
+            present = times < self.lengths[running, None]
+            rows = (starts[running, None] + times)[present]
+            yield running, rows, Sequences(self.steps[rows], present.sum(axis=1))
+            time += len(times)
+
 
 class SequenceModel(Protocol):
     """What scoring needs from a model. Its state lets a long history be scored in pieces."""
@@ -110,12 +124,15 @@ class Network:
 
     def advance(self, sequences: Sequences, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The churn probability after every step, and each sequence's end state."""
-        clock = _Lockstep(sequences)
-        _, states = self._forward(sequences, clock, start)
-        ends = clock.slots[sequences.last_steps]
+        state = np.zeros((len(sequences.lengths), self.state_size)) if start is None else start.copy()
+        log_odds = np.empty(len(sequences.steps))
+        for running, rows, stretch in sequences.stretches(_CACHED_STEPS):
+            clock = _Lockstep(stretch)
+            _, states = self._forward(stretch, clock, state[running])
+            log_odds[rows] = self._log_odds(states[-1])[clock.slots]
+            state[running] = np.hstack([layer[clock.slots[stretch.last_steps]] for layer in states])
         # The last bits depend on which sequences share a batch. Without them equal histories tie exactly.
-        log_odds = self._log_odds(states[-1]).round(12)
-        return _sigmoid(log_odds)[clock.slots], np.hstack([layer[ends] for layer in states])
+        return _sigmoid(log_odds.round(12)), state
 
     def gradient(
         self, sequences: Sequences, labels: np.ndarray, start: np.ndarray | None = None, end: np.ndarray | None = None
@@ -209,7 +226,7 @@ class _Lockstep:
 
 def _apply(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """``matrix`` times each row. A matrix product has a set-up cost that a few rows do not repay."""
-    if len(rows) <= 4:
+    if 1 < len(rows) <= 4:
         return (matrix @ rows[:, :, None])[:, :, 0]
     return (matrix @ rows.T).T if len(rows) <= 32 else rows @ matrix.T
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from staywatch.models.batches import matrix, run_ends, whole_runs
 from staywatch.models.network import SequenceModel, Sequences
-from staywatch.models.segments import SEGMENT, Segments, carried_states
+from staywatch.models.segments import SEGMENT, SIDE_BY_SIDE, Segments, carried_states
 from staywatch.operators.histories import Histories
 
 
@@ -42,7 +42,7 @@ def _run(fed: DataFrame, model: SequenceModel, keys: list[str], day: list[str])
     """Stream sorted steps through the model, and report at the end of each sequence or day."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, lengths in whole_runs(batches, keys):
+        for rows, lengths in whole_runs(batches, keys, SIDE_BY_SIDE):
             sequences = Sequences(matrix(rows["features"]), lengths)
             scores, _ = model.advance(sequences, carried_states(rows, "start", sequences, model.state_size))
             steps = rows["step"].to_numpy() if "step" in rows.column_names else sequences.positions

@@ -21,11 +21,15 @@ from pyspark.sql import functions as F
 from staywatch.models.batches import PARTIAL_SCHEMA, add_up, lists, matrix, partial_sums, whole_runs
 from staywatch.models.network import Network, SequenceModel, Sequences
 from staywatch.operators.histories import Histories
+from staywatch.operators.skew import full_width
 from staywatch.workspace import stage
 
-SEGMENT_STEPS = 32_768
+SEGMENT_STEPS = 16_384
 WARM_UP_STEPS = 8_192
 
+# A task scores at least this many sequences at once, since a lone one runs at a third of the speed.
+SIDE_BY_SIDE = 12
+
 # Two states that differ by less than this differ only by rounding.
 SAME_STATE = 1e-13
 
@@ -46,7 +50,7 @@ class Segments:
 
     def feed(self, rows: DataFrame, states: DataFrame | None, *columns: str) -> DataFrame:
         """``rows`` sorted by segment and step, each segment's last row carrying its columns of ``states``."""
-        rows, carried = rows.repartition(*SEGMENT), []
+        rows, carried = rows.repartition(full_width(rows), *SEGMENT), []
         if states is not None:
             carried = [name for name in states.columns if name not in SEGMENT]
             last_row_only = {name: F.when(F.col("steps_left") == 0, F.col(name)) for name in carried}
@@ -106,7 +110,7 @@ def _handed_on(fed: DataFrame, model: SequenceModel) -> DataFrame:
     """Run each segment, and give its end state as the ``start`` of the segment that follows."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, lengths in whole_runs(batches, SEGMENT):
+        for rows, lengths in whole_runs(batches, SEGMENT, SIDE_BY_SIDE):
             sequences = Sequences(matrix(rows["features"]), lengths)
             _, ends = model.advance(sequences, carried_states(rows, "start", sequences, model.state_size))
             client_ids, segments = (rows[key].to_numpy()[sequences.last_steps] for key in SEGMENT)

@@ -189,8 +189,9 @@ def _summarise_levels(rows: DataFrame, columns: Sequence[str], totals: Sequence[
     final = [aggregate(f"_total_{place}") for place, (aggregate, _) in enumerate(totals)]
     combinations = rows.groupBy(*map(named, columns)).agg(F.count("*"), *partial)
     values = F.array(*[named(name).cast("string") for name in columns])
-    levels = combinations.select("*", F.posexplode(values).alias("_column", "_category")).groupBy("_column", "_category")
-    found = levels.agg(F.count("*"), *final).orderBy("_column", "_category").limit(MAX_LEVELS + 1).collect()
+    level = ["_column", "_category"]
+    levels = combinations.select("*", F.posexplode(values).alias(*level)).groupBy(*level)
+    found = levels.agg(F.count("*"), *final).orderBy(*level).limit(MAX_LEVELS + 1).collect()
     if len(found) > MAX_LEVELS:
         raise ValueError(f"{' and '.join(columns)} have more than {MAX_LEVELS} levels, too many for indicators.")
     return {Input(columns[row["_column"]], True, row["_category"]): tuple(row[3:]) for row in found}

@@ -15,7 +15,7 @@ from staywatch.operators.cleaning import select_clients
 from staywatch.operators.histories import Histories, client_histories, is_short
 from staywatch.operators.ledger import Ledger
 from staywatch.operators.ordering import ranges_from_counts, sort_transactions
-from staywatch.operators.skew import join_back, unless_empty
+from staywatch.operators.skew import join_back, settled
 from staywatch.sources.clients import ClientIds
 from staywatch.workspace import stage
 
@@ -82,7 +82,7 @@ class Preparation:
     @cached_property
     def _large_clients(self) -> DataFrame | None:
         # Buyers that cleaning drops count too, or a large one would reach the shuffle by client before it is dropped.
-        return unless_empty(self._buyers.filter(~is_short("order_count")).select("client_id"))
+        return settled(self._buyers.filter(~is_short("order_count")).select("client_id"))
 
     @cached_property
     def _ranges(self) -> DataFrame:
@@ -98,14 +98,13 @@ class Preparation:
         return lines if only is None else select_clients(lines, only)
 
     def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
-        own_price = pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT))
         histories = client_histories(
             join_back(self._lines(only), self._products, pricing.PRODUCT),
             self.ledger.clients,
             profile.drop("first_order", "last_order", "revenue"),
             self._large_clients,
-            for_short=lambda rows: rows.withColumn("unbiased_client_specific_mean_price", own_price),
-            for_long=pricing.client_weighted_mean_price,
+            for_short=_with_windowed_own_prices,
+            for_long=_with_stored_own_prices,
         )
         return histories.transform(_with_relative_prices)
 
@@ -133,5 +132,14 @@ def _product_features(lines: DataFrame, census: DataFrame) -> DataFrame:
     return pricing.product_price_profile(lines, census).drop("n_lines", "n_priced")
 
 
+def _with_windowed_own_prices(lines: DataFrame) -> DataFrame:
+    return lines.withColumn(pricing.OWN_PRICE, pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT)))
+
+
+def _with_stored_own_prices(lines: DataFrame) -> DataFrame:
+    prices = lines.groupBy(*pricing.CLIENT_AND_PRODUCT).agg(pricing.weighted_price().alias(pricing.OWN_PRICE))
+    return join_back(lines, stage(prices, "own-prices"), pricing.CLIENT_AND_PRODUCT)
+
+
 def _with_relative_prices(lines: DataFrame) -> DataFrame:
     return pricing.client_relative_price(pricing.relative_price(pricing.item_price(lines)))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from staywatch.operators.cleaning import join_clients
 from staywatch.operators.ordering import HISTORY_ORDER
 from staywatch.operators.ranking import number_rows
-from staywatch.operators.skew import split_off, unless_empty
+from staywatch.operators.skew import split_off
+from staywatch.workspace import stage
 
 # The most lines of one client that are ever sent to one task.
 SHORT_HISTORY = 100_000
@@ -39,7 +40,8 @@ class Histories:
     @classmethod
     def from_steps(cls, steps: DataFrame) -> Histories:
         """Take up a stored table of ``client_id, step, n_steps, features``."""
-        return cls(steps.filter(is_short()), unless_empty(steps.filter(~is_short())), vector=F.col("features"))
+        long = steps.filter(~is_short())
+        return cls(steps.filter(is_short()), None if long.isEmpty() else long, vector=F.col("features"))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Histories:
         """Apply to both parts a change that adds columns or keeps whole clients."""
@@ -86,7 +88,7 @@ def client_histories(
     short = short.withColumn("step", F.row_number().over(in_order).cast("long") - 1).join(profile, "client_id")
 
     if long is not None:
-        long = join_clients(long, clients.join(large, "client_id", "left_semi"))
+        long = join_clients(long, stage(clients.join(large, "client_id", "left_semi"), "large-clients"))
         long = for_long(number_rows(long, HISTORY_ORDER, "step", by=["client_id"]).drop("step_total"))
-        long = join_clients(long, profile.filter(~is_short()))
+        long = join_clients(long, stage(profile.filter(~is_short()), "large-profiles"))
     return Histories(short, long, HISTORY_ORDER)

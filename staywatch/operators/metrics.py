@@ -10,9 +10,7 @@ from pyspark.sql import functions as F
 from staywatch.functions.numbers import sum_where
 from staywatch.functions.parsing import named
 from staywatch.operators.quantiles import midpoint_median, rank_values
-from staywatch.operators.skew import join_back
 from staywatch.sources.files import require_columns
-from staywatch.workspace import stage
 
 AGGREGATES = ("count", "n_unique", "sum", "mean", "min", "max", "median", "var", "std")
 
@@ -41,11 +39,10 @@ def grouped_metric(
         raise ValueError(f"Unknown aggregate {', '.join(unknown)}. Choose from {', '.join(AGGREGATES)}.")
     require_columns(rows, [*x, *y], "table to summarise")
 
-    counts = stage(_distinct_values(rows, x, y), "values")
     value, weight = F.col("value"), F.col("n_rows")
     count, total = sum_where(value.isNotNull(), weight), F.sum(value * weight)
     # Deviations are taken from a mean that was found first. Squares of the values themselves would cancel.
-    deviation = value - F.col("centre")
+    deviation = value - F.try_divide("amount_total", "n_values_total")
     squares = F.sum(deviation * deviation * weight) - F.try_divide(F.pow(F.sum(deviation * weight), 2), count)
     variance = F.when(count > 1, F.try_divide(F.greatest(squares, F.lit(0.0)), count - 1))
     formulas = {
@@ -60,9 +57,9 @@ def grouped_metric(
         "std": F.sqrt(variance),
     }
 
-    values = rank_values(counts, _GROUP) if "median" in aggregates else counts
-    if {"var", "std"} & set(aggregates):
-        values = join_back(values, counts.groupBy(*_GROUP).agg(formulas["mean"].alias("centre")), _GROUP)
+    values = _distinct_values(rows, x, y)
+    if {"median", "var", "std"} & set(aggregates):
+        values = rank_values(values, _GROUP, amount=value * weight)
     found = values.groupBy(*_GROUP).agg(*[formulas[name].alias(f"y_{name}") for name in aggregates])
     return found.withColumns({"x_column": F.lit(x)[F.col("x_column")], "y_column": F.lit(y)[F.col("y_column")]})
 

@@ -18,6 +18,10 @@ from staywatch.operators.skew import join_back
 PRODUCT = ["product_id"]
 CLIENT_AND_PRODUCT = ["client_id", "product_id"]
 
+# The quantity-weighted price of a product over all clients, and over one client's own lines.
+USUAL_PRICE = "unbiased_mean_price"
+OWN_PRICE = "unbiased_client_specific_mean_price"
+
 
 def unit_price() -> Column:
     """A line's amount per unit sold."""
@@ -49,7 +53,7 @@ def product_price_profile(lines: DataFrame, census: DataFrame | None = None) ->
         n_priced.alias("n_priced"),
         F.try_divide(F.sum(F.col("value") * F.col("n_rows")), n_priced).alias("mean_item_price"),
         nearest_quantile(0.5).alias("median_item_price"),
-        weighted_price().alias("unbiased_mean_price"),
+        weighted_price().alias(USUAL_PRICE),
     )
 
 
@@ -80,9 +84,9 @@ def client_product_prices(totals: DataFrame) -> DataFrame:
 
     ``totals`` holds ``n_lines``, ``sales_net`` and ``quantity`` per client and product.
     """
-    own, usual = "unbiased_client_specific_mean_price", "unbiased_mean_price"
-    compared = weighted_mean_price(totals).withColumn(own, unit_price())
-    return compared.select(*CLIENT_AND_PRODUCT, "n_lines", own, usual, F.try_divide(own, usual).alias("price_ratio"))
+    compared = weighted_mean_price(totals).withColumn(OWN_PRICE, unit_price())
+    ratio = F.try_divide(OWN_PRICE, USUAL_PRICE).alias("price_ratio")
+    return compared.select(*CLIENT_AND_PRODUCT, "n_lines", OWN_PRICE, USUAL_PRICE, ratio)
 
 
 def _per_group(lines: DataFrame, keys: list[str], aggregate: Column, name: str) -> DataFrame:
@@ -111,25 +115,26 @@ def quantile_item_price(lines: DataFrame, quantile: float = 0.5, name: str = "me
 
 def weighted_mean_price(lines: DataFrame) -> DataFrame:
     """Add ``unbiased_mean_price``: the product's total amount over its total quantity."""
-    return _per_group(lines, PRODUCT, weighted_price(), "unbiased_mean_price")
+    return _per_group(lines, PRODUCT, weighted_price(), USUAL_PRICE)
 
 
 def client_weighted_mean_price(lines: DataFrame) -> DataFrame:
     """Add ``unbiased_client_specific_mean_price``: the weighted price that this client pays for the product."""
-    return _per_group(lines, CLIENT_AND_PRODUCT, weighted_price(), "unbiased_client_specific_mean_price")
+    return _per_group(lines, CLIENT_AND_PRODUCT, weighted_price(), OWN_PRICE)
 
 
 def relative_price(lines: DataFrame) -> DataFrame:
     """Add ``relative_price``: how far the unit price lies above the product's weighted price."""
     lines = _priced(lines)
-    if "unbiased_mean_price" not in lines.columns:
+    if USUAL_PRICE not in lines.columns:
         lines = weighted_mean_price(lines)
-    return lines.withColumn("relative_price", relative_difference(F.col("item_price"), F.col("unbiased_mean_price")))
+    return lines.withColumn("relative_price", relative_difference(F.col("item_price"), F.col(USUAL_PRICE)))
 
 
 def client_relative_price(lines: DataFrame) -> DataFrame:
     """Add ``client_specific_relative_price``: the same against the client's own weighted price."""
-    lines, own = _priced(lines), "unbiased_client_specific_mean_price"
-    if own not in lines.columns:
+    lines = _priced(lines)
+    if OWN_PRICE not in lines.columns:
         lines = client_weighted_mean_price(lines)
-    return lines.withColumn("client_specific_relative_price", relative_difference(F.col("item_price"), F.col(own)))
+    difference = relative_difference(F.col("item_price"), F.col(OWN_PRICE))
+    return lines.withColumn("client_specific_relative_price", difference)

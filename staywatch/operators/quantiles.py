@@ -16,14 +16,15 @@ def value_counts(rows: DataFrame, by: Sequence[str], value: Column, *totals: Col
     return rows.groupBy(*by, value.alias("value")).agg(F.count("*").alias("n_rows"), *totals)
 
 
-def rank_values(counts: DataFrame, by: Sequence[str], census: DataFrame | None = None) -> DataFrame:
+def rank_values(counts: DataFrame, by: Sequence[str], census: DataFrame | None = None, **amounts: Column) -> DataFrame:
     """Add to :func:`value_counts` the group's non-null values up to each one, and their number in all.
 
     The columns are ``n_values`` and ``n_values_total``. Group the result by ``by`` and aggregate it
-    with :func:`value_at`, :func:`nearest_quantile` or :func:`midpoint_median`.
+    with :func:`value_at`, :func:`nearest_quantile` or :func:`midpoint_median`. Further ``amounts`` are
+    totalled in the same way.
     """
     present = F.when(F.col("value").isNotNull(), F.col("n_rows")).otherwise(0)
-    return running_totals(counts, ["value"], {"n_values": present}, by, census)
+    return running_totals(counts, ["value"], {"n_values": present, **amounts}, by, census)
 
 
 def value_at(position: Column) -> Column:

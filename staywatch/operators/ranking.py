@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import constant
 from staywatch.functions.parsing import named
-from staywatch.operators.skew import join_back, keys_larger_than, split_off
+from staywatch.operators.skew import full_width, join_back, keys_larger_than, split_off
 from staywatch.workspace import stage
 
 # The largest group that one task sorts on its own.
@@ -29,7 +29,7 @@ def number_rows(rows: DataFrame, order: Order, name: str, by: Sequence[str] = ()
 
     Rows that tie in ``order`` take consecutive numbers.
     """
-    ranges = _cut_into_ranges(rows, [*by, *order]).sortWithinPartitions(*by, *order)
+    ranges = _cut_into_ranges(rows, by, order).sortWithinPartitions(*by, *order)
     places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
     placed = stage(ranges.withColumns(places), "ranges")
     sizes = placed.groupBy(*by, "_range").agg(F.count("*").alias(name), F.min("_place").alias(f"_{name}_origin"))
@@ -47,12 +47,16 @@ def running_totals(
 ) -> DataFrame:
     """For each named amount, add its sum up to and including the row, and its group's ``<name>_total``.
 
-    Groups of at most :data:`WINDOW_ROWS` rows take a plain window. ``census`` may name a table that
-    is cheaper to count than ``rows`` and has at least as many rows in every group.
+    Groups of at most :data:`WINDOW_ROWS` rows take a plain window. To find the others, ``rows`` is
+    stored and counted. ``census`` may name a cheap table with at least as many rows in every group:
+    if it has no large group, that step is left out.
     """
     if not by:
         return _totals_by_range(rows, order, amounts, by)
-    small, large = split_off(rows, keys_larger_than(rows if census is None else census, by, WINDOW_ROWS))
+    small, large = rows, None
+    if census is None or keys_larger_than(census, by, WINDOW_ROWS) is not None:
+        rows = stage(rows, "groups")
+        small, large = split_off(rows, keys_larger_than(rows, by, WINDOW_ROWS))
     ordered = Window.partitionBy(*by).orderBy(*order)
     so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -69,13 +73,16 @@ def top_rows(rows: DataFrame, by: Sequence[str], order: Order, count: int, name:
     return rows.withColumn(name, rank).filter(F.col(name) <= count)
 
 
-def _cut_into_ranges(rows: DataFrame, order: Order) -> DataFrame:
-    # The input partition breaks ties, so that a great many equal rows still spread over ranges.
-    return rows.withColumn("_source", F.spark_partition_id()).repartitionByRange(*order, "_source").drop("_source")
+def _cut_into_ranges(rows: DataFrame, by: Sequence[str], order: Order) -> DataFrame:
+    # Groups only come here when they are large. The input partition breaks ties, so that even a
+    # great many equal rows spread over several ranges.
+    width = [full_width(rows)] if by else []
+    sourced = rows.withColumn("_source", F.spark_partition_id())
+    return sourced.repartitionByRange(*width, *by, *order, "_source").drop("_source")
 
 
 def _totals_by_range(rows: DataFrame, order: Order, amounts: Mapping[str, Column], by: Sequence[str]) -> DataFrame:
-    placed = stage(_cut_into_ranges(rows, [*by, *order]).withColumn("_range", F.spark_partition_id()), "ranges")
+    placed = stage(_cut_into_ranges(rows, by, order).withColumn("_range", F.spark_partition_id()), "ranges")
     sums = placed.groupBy(*by, "_range").agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
     sums = sums.withColumns({f"_{name}_origin": F.lit(0) for name in amounts})
     so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -94,7 +101,8 @@ def _with_shifts(placed: DataFrame, sums: DataFrame, by: Sequence[str], names: l
         for name in names:
             added[f"_{name}_shift"] = F.coalesce(F.sum(name).over(earlier), F.lit(0)) - F.col(f"_{name}_origin")
             added[f"{name}_total"] = F.sum(name).over(whole)
-        return join_back(placed, sums.withColumns(added).select(*by, "_range", *added), [*by, "_range"])
+        shifts = stage(sums.withColumns(added).select(*by, "_range", *added), "shifts")
+        return join_back(placed, shifts, [*by, "_range"])
 
     # Without groups there is one row per shuffle partition, few enough to become literals.
     found = {row["_range"]: row.asDict() for row in sums.collect()}

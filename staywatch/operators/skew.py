@@ -7,6 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.sources.files import small_table
+from staywatch.workspace import stage
+
+# Up to this many hot keys become part of the plan. More are stored as a table.
+FEW_KEYS = 1_000
+
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its group's ``summary``. A null key is a group like any other.
@@ -24,9 +30,20 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()}).drop(*twins.values())
 
 
-def unless_empty(rows: DataFrame) -> DataFrame | None:
-    """``rows``, or ``None`` if there are none, so that the work for hot keys is left out when no key is hot."""
-    return None if rows.isEmpty() else rows
+def full_width(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it in a shuffle stops Spark from merging them.
+
+    Spark merges partitions by compressed size, and a great many copies of one row compress to almost nothing.
+    """
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def settled(keys: DataFrame) -> DataFrame | None:
+    """Work out a table of hot keys once. ``None`` means that there are none, and no work for them is needed."""
+    found = keys.take(FEW_KEYS + 1)
+    if len(found) > FEW_KEYS:
+        return stage(keys, "hot-keys")
+    return small_table(keys.sparkSession, found, keys.schema.toDDL()) if found else None
 
 
 def split_off(rows: DataFrame, hot_keys: DataFrame | None) -> tuple[DataFrame, DataFrame | None]:
@@ -40,4 +57,4 @@ def split_off(rows: DataFrame, hot_keys: DataFrame | None) -> tuple[DataFrame, D
 def keys_larger_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame | None:
     """The keys that have more than ``limit`` rows, if there are any."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return unless_empty(sizes.filter(F.col("_rows") > limit).drop("_rows"))
+    return settled(sizes.filter(F.col("_rows") > limit).drop("_rows"))

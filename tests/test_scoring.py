@@ -96,7 +96,8 @@ def test_tied_scores_count_half_and_certain_mistakes_are_capped(spark):
 def test_the_backtest_scores_only_what_was_known(spark, data_dir, lines):
     cutoff = date(2019, 3, 22)
     earlier = scores_as_of(data_dir, "date_order", cutoff)
-    silent = {client for client in earlier if not any(0 < (r["date_order"] - cutoff).days <= 180 for r in lines[client])}
+    returned = {client for client in lines for row in lines[client] if 0 < (row["date_order"] - cutoff).days <= 180}
+    silent = earlier.keys() - returned
     tenths = defaultdict(list)
     for place, client in enumerate(sorted(earlier, key=lambda client: (-earlier[client], client))):
         tenths[10 * place // len(earlier) + 1].append(client)
