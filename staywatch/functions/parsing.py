@@ -10,9 +10,14 @@ from pyspark.sql.types import DoubleType, FractionalType, LongType, StringType,
 _NUMBER = r"(?i)\A\s*(?:[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:e[+-]?\d+)?|inf(?:inity)?)|nan)\s*\z"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, even if it holds dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col(_quoted(name))
+    """The column with exactly this name."""
+    return F.col(quoted(name))
 
 
 def iso_date(name: str) -> Column:
@@ -21,7 +26,7 @@ def iso_date(name: str) -> Column:
     Spark's cast also takes padding, signs, one-digit months and trailing times. Looking at the
     length and four of the bytes rules those out at a fraction of the cost of a pattern match.
     """
-    text = _quoted(name)
+    text = quoted(name)
     fifth, eighth, last = (f"substring(binary({text}), {place}, 1)" for place in (5, 8, 10))
     return F.expr(
         f"""CASE WHEN octet_length({text}) = 10 AND {text} >= '0001'
@@ -52,7 +57,3 @@ def as_number(field: StructField) -> Column:
         return value
     number = value.try_cast("double")
     return F.when(value.rlike(_NUMBER), number) if isinstance(field.dataType, StringType) else number
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

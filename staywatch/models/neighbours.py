@@ -154,6 +154,7 @@ def _by_problem(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table
 
 
 def _block(rows: pa.Table) -> Block:
+    rows = rows.sort_by("row_id")
     return Block(matrix(rows["features"]), rows["row_id"].to_numpy(), rows["target"].to_numpy())
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staywatch.operators.cleaning import join_clients
 from staywatch.operators.ordering import HISTORY_ORDER
 from staywatch.operators.ranking import number_rows
-from staywatch.operators.skew import split_off
+from staywatch.operators.skew import join_back, split_off
 from staywatch.workspace import stage
 
 # The most lines of one client that are ever sent to one task.
@@ -83,12 +83,16 @@ def client_histories(
     short, long = split_off(lines, large)
     profile = profile.withColumn("n_steps", F.col("order_count"))
 
+    def listed(ids: DataFrame) -> DataFrame:
+        return join_back(clients, ids.select("client_id"), ["client_id"], "left_semi")
+
     in_order = Window.partitionBy("client_id").orderBy(*HISTORY_ORDER)
-    short = for_short(short.repartition("client_id").join(clients, "client_id"))
+    short = for_short(short.repartition("client_id").join(listed(profile.filter(is_short())), "client_id"))
     short = short.withColumn("step", F.row_number().over(in_order).cast("long") - 1).join(profile, "client_id")
 
     if long is not None:
-        long = join_clients(long, stage(clients.join(large, "client_id", "left_semi"), "large-clients"))
+        long_profile = stage(profile.filter(~is_short()), "large-profiles")
+        long = join_clients(long, stage(listed(long_profile), "large-clients"))
         long = for_long(number_rows(long, HISTORY_ORDER, "step", by=["client_id"]).drop("step_total"))
-        long = join_clients(long, stage(profile.filter(~is_short()), "large-profiles"))
+        long = join_clients(long, long_profile)
     return Histories(short, long, HISTORY_ORDER)

@@ -115,7 +115,7 @@ class Ledger:
             return clients
         members = repeat_clients(self.candidate_lines()) if members is None else members
         # After a semi join Spark knows that the result is no larger than the client table.
-        return clients.join(members, "client_id", "left_semi" if members.columns == ["client_id"] else "inner")
+        return join_back(clients, members, ["client_id"], "left_semi" if members.columns == ["client_id"] else "inner")
 
     def _required(self, cleaning_rule: Column) -> Column:
         return cleaning_rule if self.clean else F.lit(True)

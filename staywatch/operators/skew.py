@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staywatch.functions.parsing import quoted
 from staywatch.sources.files import small_table
 from staywatch.workspace import stage
 
@@ -23,11 +24,10 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     the keys as new columns ensures the second.
     """
     twins = {key: f"_summary_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    joined = rows.join(summary.withColumnsRenamed(twins), same_group, how)
-    if how in ("left_semi", "left_anti"):
-        return joined
-    return joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()}).drop(*twins.values())
+    same_group = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
+    joined = rows.join(summary.withColumnsRenamed(twins), F.expr(same_group), how)
+    renewed = {key: F.expr(f"nvl2({quoted(key)}, {quoted(key)}, NULL)") for key in keys}
+    return joined.withColumns(renewed).drop(*twins.values())
 
 
 def full_width(rows: DataFrame) -> int:

@@ -1,7 +1,8 @@
 """Ready-made jobs over a folder of Parquet tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A job that stores something also takes ``output``. Without it the job is a trial run: it writes to
-the shared checkpoint folder, and its files last only as long as the application.
+A job that stores something also takes ``output``, and writes to a subfolder of its own there. Without
+it the job is a trial run: it writes to the shared checkpoint folder, and its files last only as long
+as the application.
 
 Beside each module stands a ``*_sql`` module that states the same results plainly in DuckDB SQL.
 """

@@ -65,7 +65,7 @@ def encode_with_saved_fit(
     spark: SparkSession, data_dir: str, output: str | None = None, fitted_before: date = date(2019, 7, 1)
 ) -> DataFrame:
     """Fit on the earlier lines, save the fit, and encode all lines with it as reloaded."""
-    preparation, path = _prepare(spark, data_dir), output_folder(spark, output, "encoder")
+    preparation, path = _prepare(spark, data_dir), output_folder(spark, output, "earlier-encoder")
     earlier = preparation.feature_histories().rows().filter(F.col("date_order") < F.lit(fitted_before))
     save_encoder(spark, encoding.fit_encoder(earlier), path)
     encoder = load_encoder(spark, path)
@@ -80,7 +80,7 @@ def client_sequences(spark: SparkSession, data_dir: str, output: str | None = No
 
 def model_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the exported network together with today's maxima, restore it, and list what came back."""
-    model, path = saved_network(spark, data_dir), output_folder(spark, output, "model")
+    model, path = saved_network(spark, data_dir), output_folder(spark, output, "imported-model")
     encoder = model.encoder.scaled_for(_prepare(spark, data_dir).feature_histories().rows())
     save_model(spark, model._replace(encoder=encoder), path)
     return describe_model(spark, load_model(spark, path))

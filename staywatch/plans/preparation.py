@@ -12,7 +12,7 @@ from staywatch.sources.files import write_table
 
 def load_transactions(spark: SparkSession, data_dir: str, output: str | None = None, strict: bool = False) -> DataFrame:
     """Read the sales lines into their declared types, and quarantine the malformed ones."""
-    quarantine = output_folder(spark, output, "quarantine")
+    quarantine = output_folder(spark, output, "quarantine") + "/lines"
     return transactions.load_transactions(spark, table_path(data_dir, LINES), quarantine=quarantine, strict=strict)
 
 
@@ -62,13 +62,17 @@ def prepare_transactions(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
+    clients: str | None = None,
     clean: bool = True,
     sort: bool = True,
     number: bool = True,
     ranges: bool = True,
 ) -> DataFrame:
-    """Load, join, clean, sort and number the sales lines. Malformed rows are quarantined under ``output``."""
-    ledger = open_ledger(spark, data_dir, quarantine=output_folder(spark, output, "quarantine"), clean=clean)
+    """Load, join, clean, sort and number the sales lines. Malformed rows are quarantined under ``output``.
+
+    ``clients`` may name CSV with header to use instead of the data folder's client table.
+    """
+    ledger = open_ledger(spark, data_dir, clients, quarantine=output_folder(spark, output, "quarantine"), clean=clean)
     return features.prepare_transactions(ledger, sort=sort, number=number, ranges=ranges)
 
 

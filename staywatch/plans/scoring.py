@@ -14,43 +14,41 @@ from staywatch.models import prediction, scoring
 from staywatch.operators import score_reports
 from staywatch.operators.features import Preparation
 from staywatch.plans import tables
-from staywatch.plans.tables import open_ledger, output_folder, table_path
+from staywatch.plans.tables import open_ledger, output_folder, saved_network, table_path
 from staywatch.sources import predictions
 from staywatch.sources.keyed_table import KeyedTable
-from staywatch.sources.model_store import ChurnModel, load_model
 
 
 def predict_churn(spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Score the requested clients, from raw sales lines to a written predictions file."""
-    folder = output_folder(spark, output, "predict-churn")
     return prediction.predict_churn(
         spark,
         table_path(data_dir, tables.LINES),
         table_path(data_dir, tables.CLIENTS),
-        _model(spark, data_dir, model),
+        saved_network(spark, data_dir, model),
         requests_path=table_path(data_dir, tables.REQUESTS),
-        output=f"{folder}/predictions",
-        quarantine=f"{folder}/quarantine",
+        output=output_folder(spark, output, "requested-predictions"),
+        quarantine=output_folder(spark, output, "quarantine"),
     )
 
 
 def score_sequences(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Score every client's whole purchase history."""
-    return prediction.score_clients(Preparation(open_ledger(spark, data_dir)), _model(spark, data_dir, model))
+    return prediction.score_clients(Preparation(open_ledger(spark, data_dir)), saved_network(spark, data_dir, model))
 
 
 def write_predictions(
     spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
 ) -> DataFrame:
     """Export the scores of all clients as CSV, and return what the files hold."""
-    path = output_folder(spark, output, "predictions")
+    path = output_folder(spark, output, "all-predictions")
     predictions.write_predictions(score_sequences(spark, data_dir, model), path)
     return predictions.read_predictions(spark, path)
 
 
 def score_history(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Trace how the churn score moves through each client's order days, to explain the final one."""
-    chosen = _model(spark, data_dir, model)
+    chosen = saved_network(spark, data_dir, model)
     histories = prediction.model_input(Preparation(open_ledger(spark, data_dir)), chosen)
     return scoring.score_history(histories, chosen.network)
 
@@ -58,7 +56,7 @@ def score_history(spark: SparkSession, data_dir: str, model: str | None = None)
 def score_quality(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Measure how well the scores agree with the churn label."""
     preparation = Preparation(open_ledger(spark, data_dir))
-    scores = prediction.score_clients(preparation, _model(spark, data_dir, model))
+    scores = prediction.score_clients(preparation, saved_network(spark, data_dir, model))
     return score_reports.score_quality(scores.join(preparation.profile, "client_id"))
 
 
@@ -67,14 +65,14 @@ def score_backtest(
 ) -> DataFrame:
     """Score the clients as of an earlier date and report, by score decile, how many then stayed away."""
     ledger = open_ledger(spark, data_dir)
-    scores = prediction.score_clients(Preparation(ledger.until(cutoff)), _model(spark, data_dir, model))
+    scores = prediction.score_clients(Preparation(ledger.until(cutoff)), saved_network(spark, data_dir, model))
     return score_reports.score_backtest(ledger, scores, cutoff)
 
 
 def revenue_at_risk(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """Total the revenue that the scores put at risk, by branch and relationship quality."""
     ledger = open_ledger(spark, data_dir)
-    scores = prediction.score_clients(Preparation(ledger), _model(spark, data_dir, model))
+    scores = prediction.score_clients(Preparation(ledger), saved_network(spark, data_dir, model))
     return score_reports.revenue_at_risk(ledger, scores)
 
 
@@ -84,7 +82,7 @@ def retention_call_list(
     """Give each branch the clients, not yet churned, with the most revenue at risk."""
     preparation = Preparation(open_ledger(spark, data_dir))
     active = preparation.profile.filter(F.col("churned") == 0)
-    scores = prediction.score_clients(preparation, _model(spark, data_dir, model), only=active)
+    scores = prediction.score_clients(preparation, saved_network(spark, data_dir, model), only=active)
     return score_reports.retention_call_list(preparation.ledger, active.join(scores, "client_id"), per_branch)
 
 
@@ -96,13 +94,9 @@ def refresh_predictions(
     last_close: date = date(2019, 8, 31),
 ) -> DataFrame:
     """Store all scores as of the last monthly close, then rescore the requested clients and upsert them."""
-    ledger, chosen = open_ledger(spark, data_dir), _model(spark, data_dir, model)
-    table = KeyedTable(spark, output_folder(spark, output, "predictions"), ["client_id"])
+    ledger, chosen = open_ledger(spark, data_dir), saved_network(spark, data_dir, model)
+    table = KeyedTable(spark, output_folder(spark, output, "current-predictions"), ["client_id"])
     requests = tables.read_requests(spark, data_dir)
     prediction.refresh_predictions(table, ledger.until(last_close, "date_invoice"), chosen, f"all-{last_close}")
     prediction.refresh_predictions(table, ledger, chosen, f"requested-{ledger.as_of}", only=requests)
     return table.read_changes()
-
-
-def _model(spark: SparkSession, data_dir: str, path: str | None) -> ChurnModel:
-    return tables.saved_network(spark, data_dir) if path is None else load_model(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.operators.ledger import Ledger
 from staywatch.sources.clients import load_client_ids
-from staywatch.sources.model_store import ChurnModel, import_model
+from staywatch.sources.model_store import ChurnModel, import_model, load_model
 from staywatch.workspace import scratch_path
 
 LINES = "transaction_lines"
@@ -26,9 +26,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def open_ledger(spark: SparkSession, data_dir: str, **settings: object) -> Ledger:
-    """The sales lines and the client table. ``settings`` are those of :meth:`Ledger.load`."""
-    return Ledger.load(spark, table_path(data_dir, LINES), table_path(data_dir, CLIENTS), **settings)
+def open_ledger(spark: SparkSession, data_dir: str, clients: str | None = None, **settings: object) -> Ledger:
+    """The sales lines with the client table, or with the CSV at ``clients``. See :meth:`Ledger.load` for settings."""
+    return Ledger.load(spark, table_path(data_dir, LINES), clients or table_path(data_dir, CLIENTS), **settings)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,11 +36,13 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_client_ids(spark, table_path(data_dir, REQUESTS))
 
 
-def saved_network(spark: SparkSession, data_dir: str) -> ChurnModel:
-    """The exported network, which comes without maxima."""
+def saved_network(spark: SparkSession, data_dir: str, model: str | None = None) -> ChurnModel:
+    """The saved model under ``model`` or, by default, the data folder's exported network, which has no maxima."""
+    if model is not None:
+        return load_model(spark, model)
     return import_model(read_table(spark, data_dir, NETWORK_WEIGHTS), read_table(spark, data_dir, NETWORK_INPUTS))
 
 
-def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
-    """The folder that was asked for, or a new one for a trial run."""
-    return scratch_path(spark, job) if output is None else output.rstrip("/")
+def output_folder(spark: SparkSession, output: str | None, name: str) -> str:
+    """A job's own subfolder of ``output``, or a new folder for a trial run."""
+    return scratch_path(spark, name) if output is None else f"{output.rstrip('/')}/{name}"

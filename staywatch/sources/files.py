@@ -10,7 +10,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +26,9 @@ CSV_DIALECT = {
 
 _FINISHED = "_FINISHED"
 
+# What Spark puts in a table's folder: data files, markers, work in progress and partition folders.
+_TABLE_ENTRIES = "{part-*,_*,.spark-staging*,*=*}"
+
 
 class Screened(NamedTuple):
     """An input divided into typed rows and the malformed ones, which keep their raw values."""
@@ -58,13 +61,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier table, and return the stored table."""
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    _replacing(rows, path).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
     """Store ``rows`` as CSV files with header in place of earlier ones. Null becomes an empty field."""
-    rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite", sep=separator)
+    _replacing(rows, path).options(**CSV_DIALECT).csv(path, sep=separator)
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that may replace an earlier table. Spark would clear any folder, so other contents are refused."""
+    if Location(rows.sparkSession, path).holds_other_files():
+        raise FileExistsError(f"{path} holds something other than an earlier output, and is left as it is.")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def read_csv(spark: SparkSession, path: str, separator: str = ",", multiline: bool = False) -> DataFrame:
@@ -110,6 +120,13 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def holds_other_files(self) -> bool:
+        """Whether anything here is no part of a table written by Spark."""
+        if not self.exists():
+            return False
+        own = self._system.globStatus(self._new_path(self._path, _TABLE_ENTRIES)) or []
+        return self.is_file() or len(self._system.listStatus(self._path)) > len(own)
+
     def mark_finished(self) -> None:
         """Record that everything in this folder has been written."""
         self._system.create(self._new_path(self._path, _FINISHED)).close()

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.sources.files import Location
+from staywatch.sources.files import Location, write_table
 
 _FOLDER = re.compile(r"\d+-(?P<kind>changes|snapshot)-(?P<delivery>[\w.-]+)")
 
@@ -44,7 +44,7 @@ class KeyedTable:
         if len(_since_snapshot(folders)) >= self.snapshot_every:
             stamped, kind = self._newest(self._scan(_since_snapshot(folders)).unionByName(stamped)), "snapshot"
         target = f"{self.path}/{version:09d}-{kind}-{delivery}"
-        stamped.write.parquet(target, mode="overwrite")
+        write_table(stamped, target)
         Location(self.spark, target).mark_finished()
 
     def read(self) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from staywatch.models.network import Network
 from staywatch.operators.encoding import Encoder, Input
-from staywatch.sources.files import require_columns, small_table
+from staywatch.sources.files import require_columns, small_table, write_table
 
 # Far more tensors and inputs than any model has. A longer table is something else, and is not fetched.
 MAX_MODEL_ROWS = 20_000
@@ -134,7 +134,7 @@ def _network(tensors: Sequence[tuple], inputs: int, layers: int) -> Network:
 
 
 def _save(table: DataFrame, path: str) -> None:
-    table.coalesce(1).write.parquet(path, mode="overwrite")
+    write_table(table.coalesce(1), path)
 
 
 def _load(spark: SparkSession, path: str) -> list[_Entry]:

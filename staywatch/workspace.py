@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from staywatch.sources.files import Location, write_table
+from staywatch.sources.files import Location
 
 _run_folders: dict[tuple[str, str], str] = {}
 
@@ -40,4 +40,6 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into the shared folder and return the stored table."""
-    return write_table(rows, scratch_path(rows.sparkSession, purpose))
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

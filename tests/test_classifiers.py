@@ -73,7 +73,7 @@ def test_both_sets_are_stored_with_their_features(spark, data_dir, tmp_path):
     assert_same_rows([row[:2] for row in rows], [(row_id, target) for row_id, (_, target) in usable.items()])
     for name, is_test in (("train", False), ("test", True)):
         expected = [(row.row_id, *usable[row.row_id], is_test) for row in rows if row.is_test == is_test]
-        assert_same_rows(spark.read.parquet(str(tmp_path / name)).collect(), expected)
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/split/{name}").collect(), expected)
 
 
 def test_one_lane_is_the_classic_perceptron(spark):
@@ -118,7 +118,8 @@ def test_the_listed_weights_classify_and_give_the_stacked_feature(spark, larger_
 def test_the_stack_on_odd_rows(spark, data_dir, database, tmp_path):
     usable, rows = usable_rows(data_dir), classifiers.stacked_classifier(spark, data_dir, str(tmp_path)).collect()
     assert_votes_follow_from_the_stack(rows, {row_id: point for row_id, (point, _) in usable.items()})
-    assert spark.read.parquet(str(tmp_path)).count() == len(fetch(database, "FROM labelled_matrix")) - len(usable)
+    set_aside = spark.read.parquet(f"{tmp_path}/unusable-rows")
+    assert set_aside.count() == len(fetch(database, "FROM labelled_matrix")) - len(usable)
 
 
 def test_the_stack_reads_delimited_text_and_is_accurate_on_held_out_rows(spark, larger_dir, tmp_path):
@@ -203,6 +204,6 @@ def test_the_search_ranks_every_stack_and_saves_the_best(spark, larger_dir, tmp_
     assert [row["mean_accuracy"] for row in board] == sorted((row["mean_accuracy"] for row in board), reverse=True)
     assert [row["rank"] for row in board if row["is_best"]] == [1] and board[0]["mean_accuracy"] >= 0.9
 
-    best = selection.load_classifier(spark, str(tmp_path))
+    best = selection.load_classifier(spark, f"{tmp_path}/best-classifier")
     assert (best.k, best.by_distance) == (board[0]["k"], board[0]["by_distance"])
     assert np.mean([row.prediction == row.target for row in best.predict(best.known).collect()]) >= 0.9

@@ -37,7 +37,7 @@ def labelled(random, count):
     return list(zip(ids, made_up_points(random, count).tolist(), random.integers(0, 3, count).astype(float).tolist()))
 
 
-@settings(deadline=None, max_examples=25, database=None)
+@settings(deadline=None, max_examples=25, derandomize=True)
 @given(st.integers(1, 1_500), st.integers(1, 6), st.integers(1, 12), st.sampled_from([0, 1e9]))
 def test_a_block_finds_exactly_the_nearest(count, width, k, offset):
     random = np.random.default_rng(count)

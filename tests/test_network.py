@@ -36,7 +36,7 @@ def test_starting_weights_are_seeded_and_in_range():
     assert np.array_equal(network.weights, Network.random(23, 128, 2, seed=42).weights)
 
 
-@settings(deadline=None, max_examples=40, database=None)
+@settings(deadline=None, max_examples=40, derandomize=True)
 @given(LENGTHS, st.integers(1, 3))
 def test_a_batch_of_unequal_sequences_matches_one_at_a_time(lengths, layers):
     network = Network.random(3, 4, layers, seed=len(lengths))
@@ -94,7 +94,7 @@ def test_adam_follows_the_published_rule():
     assert network.weights == approx(expected.weights, abs=1e-12)
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, derandomize=True)
 @given(st.lists(st.integers(1, 50), max_size=300), st.integers(1, 9))
 def test_every_client_is_in_exactly_one_batch(lengths, batch_size):
     members = np.arange(len(lengths))

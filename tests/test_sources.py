@@ -12,7 +12,7 @@ from staywatch.models.network import Network
 from staywatch.operators.encoding import Encoder, Input
 from staywatch.plans.tables import NETWORK_INPUTS, NETWORK_WEIGHTS, read_table
 from staywatch.sources.clients import client_id_table, load_client_ids, load_clients
-from staywatch.sources.files import small_table, write_csv
+from staywatch.sources.files import small_table, write_csv, write_table
 from staywatch.sources.keyed_table import KeyedTable
 from staywatch.sources.model_store import ChurnModel, import_model, load_model, save_encoder, save_model
 from staywatch.sources.numeric_table import load_numeric_table
@@ -151,6 +151,17 @@ def test_predictions_replace_earlier_ones(spark, tmp_path):
     assert all(path.read_text().startswith("client_id,churn_prediction\n") for path in tmp_path.glob("*.csv"))
 
 
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    rows, notes = spark.range(4).withColumn("half", F.col("id") % 2), tmp_path / "notes.txt"
+    write_table(rows, str(tmp_path), partition_by=["half"])
+    assert write_table(rows.filter("half = 1"), str(tmp_path), partition_by=["half"]).count() == 2
+    notes.write_text("not a table")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(rows, str(path))
+    assert notes.read_text() == "not a table"
+
+
 @pytest.mark.parametrize("maxima", [{"b": -2.5, "a": None}, None])
 def test_a_model_comes_back_unchanged(spark, tmp_path, maxima):
     inputs = (Input("b"), Input("channel", True, None), Input("a"), Input("channel", True, ""))

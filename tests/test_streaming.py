@@ -36,8 +36,9 @@ def inbox_for(name, data_dir, folder):
 
 def forget_that_batch_finished(output, batch):
     """Leave the checkpoint as a stop between writing a batch and recording it would."""
-    for name in (str(batch), f".{batch}.crc", f"{batch}.crc"):
-        Path(output, "checkpoint", "commits", name).unlink(missing_ok=name != str(batch))
+    (commit,) = Path(output).glob(f"*/checkpoint/commits/{batch}")
+    commit.unlink()
+    commit.with_name(f".{batch}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize(

@@ -69,7 +69,7 @@ def test_one_shard_is_plain_sequential_adam(spark):
 
 
 def test_many_shards_learn_repeatably_and_never_see_test_labels(spark, spark_settings, monkeypatch):
-    monkeypatch.setattr(examples, "SHARD_STEPS", 500)
+    monkeypatch.setattr(examples, "SHARD_VALUES", 1_000)
     monkeypatch.setattr(batches, "FAN_IN", 2)
     labelled = made_up_examples(401)
     first = records(experiments.holdout_scores(training_set(spark, labelled), SMALL))
@@ -118,7 +118,10 @@ def test_continuing_from_the_exported_network(spark, data_dir, database, tmp_pat
     expected = list(brute_force.adam(tables.saved_network(spark, data_dir).network, [labelled] * 3, 1e-4))
     found = training.continue_training(spark, data_dir, str(tmp_path)).collect()
     assert_same_rows(found, [(epoch, len(clients), loss, norm) for epoch, (loss, norm, _) in enumerate(expected)])
-    assert np.allclose(load_model(spark, f"{tmp_path}/model").network.weights, expected[1][2].weights, 0, 1e-9)
+    saved = load_model(spark, f"{tmp_path}/further-training/model")
+    assert np.allclose(saved.network.weights, expected[1][2].weights, 0, 1e-9)
+    with pytest.raises(ValueError, match="another output folder"):
+        training.continue_training(spark, data_dir, str(tmp_path), model=f"{tmp_path}/further-training/model")
 
 
 def test_training_from_raw_lines_saves_a_model_that_scores_alike(spark, data_dir, database, tmp_path):
@@ -130,15 +133,15 @@ def test_training_from_raw_lines_saves_a_model_that_scores_alike(spark, data_dir
         [(row["client_id"], row["order_count"], row["churned"]) for row in profiles],
     )
     assert mean_loss(rows) < mean_loss(rows, "initial_prediction")
-    seen = spark.read.parquet(f"{tmp_path}/losses").groupBy("epoch").agg(F.sum("n_clients"))
+    seen = spark.read.parquet(f"{tmp_path}/training/losses").groupBy("epoch").agg(F.sum("n_clients"))
     assert dict(seen.collect()) == {1: len(rows), 2: len(rows)}
-    rescored = scoring.score_sequences(spark, data_dir, model=f"{tmp_path}/model").drop("n_steps")
+    rescored = scoring.score_sequences(spark, data_dir, model=f"{tmp_path}/training/model").drop("n_steps")
     assert dict(rescored.collect()) == approx({row["client_id"]: row["churn_prediction"] for row in rows}, abs=1e-5)
 
 
 def test_a_stored_training_set_reads_back_whole_and_in_order(spark, data_dir, database, tmp_path):
     encoding.client_sequences(spark, data_dir, str(tmp_path))
-    data = TrainingSet.load(spark, str(tmp_path))
+    data = TrainingSet.load(spark, f"{tmp_path}/sequences")
     assert tuple(data.encoder.numeric_columns) == encoding_sql.NUMERIC_FEATURES
     network, histories = data.trainee(SMALL).network, {}
     for row in sorted(fetch(database, encoding_sql.SEQUENCE_STEPS), key=lambda row: row["step"]):
@@ -157,7 +160,7 @@ def test_the_search_saves_the_setting_with_the_lowest_test_loss(spark, data_dir,
     assert len({frozenset(row["client_id"] for row in rows) for rows in held_out.values()}) == 1
     best = min(held_out, key=lambda setting: mean_loss(held_out[setting]))
     assert all(row["is_best"] == (setting == best) for setting, rows in by_setting.items() for row in rows)
-    rescored = dict(scoring.score_sequences(spark, data_dir, model=str(tmp_path)).drop("n_steps").collect())
+    rescored = dict(scoring.score_sequences(spark, data_dir, model=f"{tmp_path}/best-model").drop("n_steps").collect())
     assert rescored == approx({row["client_id"]: row["churn_prediction"] for row in by_setting[best]}, abs=1e-5)
 
 
