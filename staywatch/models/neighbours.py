@@ -10,6 +10,7 @@ settings of a cross-validation share one join.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -55,12 +56,26 @@ def nearest_neighbours(queries: DataFrame, known: DataFrame, k: int, reach: floa
         return nearest_neighbours(queries, known, k, reach).drop("problem")
 
     known = known.select(*_KEY, "features", F.col("target").cast("double"))
-    sizes = known.groupBy("problem").agg(F.count("*").alias("rows"), F.max(F.size("features")).alias("width")).collect()
-    # Of many copies of one point only the k lowest ids can ever be anyone's neighbour.
-    known = top_rows(known, ["problem", "features"], ["row_id"], k, "copy").drop("copy")
-    if sum(size.rows * (size.width + 2) for size in sizes) <= BROADCAST_VALUES:
-        return _search_broadcast(queries, known, k, reach)
-    return _search_by_cell(queries, known, k, reach, max(size.width for size in sizes))
+    n_queries, n_known, width = _sizes(queries, known)
+    # Of many copies of one point only the k lowest ids can ever be anyone's neighbour. The hash speeds up the sort.
+    hashed = known.withColumn("hash", F.xxhash64("problem", "features"))
+    known = top_rows(hashed, ["hash", "problem", "features"], ["row_id"], k, "copy").drop("hash", "copy")
+    if n_known * (width + 2) <= BROADCAST_VALUES:
+        return _search_broadcast(_spread(queries, n_queries), known, k, reach)
+    return _search_by_cell(queries, known, k, reach, width)
+
+
+def _sizes(queries: DataFrame, known: DataFrame) -> tuple[int, int, int]:
+    """The number of queries, the number of known rows, and their width."""
+    widths = queries.select(F.lit(None).alias("width")).union(known.select(F.size("features")))
+    return widths.agg(F.count_if(F.isnull("width")), F.count("width"), F.coalesce(F.max("width"), F.lit(0))).first()
+
+
+def _spread(queries: DataFrame, count: int) -> DataFrame:
+    """A search costs far more than reading a row, so the queries are dealt out by number and not by size."""
+    fewest, most = (math.ceil(count / rows) for rows in (GROUP_ROWS, Block.QUERIES_AT_ONCE))
+    tasks = max(1, fewest, min(most, queries.sparkSession.sparkContext.defaultParallelism))
+    return queries.repartition(tasks, "row_id").sortWithinPartitions("problem")
 
 
 def _search_broadcast(queries: DataFrame, known: DataFrame, k: int, reach: float) -> DataFrame:
@@ -74,7 +89,7 @@ def _search_broadcast(queries: DataFrame, known: DataFrame, k: int, reach: float
                 yield asked.drop_columns("features").append_column("neighbours", found)
 
     schema = StructType([*queries.drop("features").schema, *StructType.fromDDL(_NEIGHBOURS)])
-    return queries.repartition("row_id").sortWithinPartitions("problem").mapInArrow(search, schema)
+    return queries.mapInArrow(search, schema)
 
 
 def _search_by_cell(queries: DataFrame, known: DataFrame, k: int, reach: float, width: int) -> DataFrame:
@@ -133,7 +148,7 @@ def _search_cells(visits: DataFrame, placed: DataFrame, k: int, reach: float) ->
     visits = stage(visits, "visits")
     n_groups = F.ceil(F.count("*") / GROUP_ROWS).cast("int")
     deals = visits.groupBy(*_CELL).agg(n_groups.alias("lane"))
-    deals = deals.join(placed.groupBy(*_CELL).agg(n_groups.alias("block")), _CELL)
+    deals = stage(deals.join(placed.groupBy(*_CELL).agg(n_groups.alias("block")), _CELL), "cell-sizes")
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         rows = join_back(rows, deals, _CELL).withColumn(own, F.pmod(F.hash("row_id"), F.col(own)))

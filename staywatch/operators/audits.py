@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import finite_or_null, sum_where
@@ -33,34 +33,35 @@ def rejected_lines(raw: DataFrame, clients: DataFrame) -> DataFrame:
 
 def cleaning_funnel(raw: DataFrame, clients: DataFrame) -> DataFrame:
     """Lines, clients and revenue at each stage of preparation, from one pass over the lines."""
-    loaded = F.col("offending_column").isNull()
-    tests = {"raw": F.lit(True), "loaded": loaded, "valid": loaded & is_valid_line("typed.")}
-    lines = inspect_lines(raw).select("typed.*", *[test.alias(f"is_{name}") for name, test in tests.items()])
-    amount = finite_or_null(F.col("sales_net"))
-    per_client = lines.groupBy("client_id").agg(
-        *[F.count_if(f"is_{name}").alias(f"{name}_lines") for name in tests],
-        *[sum_where(F.col(f"is_{name}"), amount).alias(f"{name}_revenue") for name in tests],
-        has_repeated(F.when(F.col("is_valid"), F.col("date_order"))).alias("repeated"),
+    # How far a line gets on its own: 0 if it is malformed, 1 if it loads, 2 if it is also valid.
+    passed = F.when(F.col("offending_column").isNotNull(), 0).when(is_valid_line("typed."), 2).otherwise(1)
+    lines = inspect_lines(raw).select("typed.*", passed.alias("passed"))
+    groups = lines.groupBy("client_id", "passed").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(finite_or_null(F.col("sales_net"))).alias("revenue"),
+        has_repeated(F.col("date_order")).alias("repeated"),
     )
+    is_furthest = F.col("passed") == F.max("passed").over(Window.partitionBy("client_id"))
+    groups = groups.withColumn("is_furthest", is_furthest).join(listings(clients), "client_id", "left")
 
-    def stage(name: str, test: str, factor: Column) -> Column:
-        n_lines = F.col(f"{test}_lines") * factor
+    def stage(name: str, needed: int, factor: Column) -> Column:
+        is_in = (F.col("passed") >= needed) & factor.isNotNull()
         return F.struct(
             F.lit(name).alias("stage"),
-            sum_where(n_lines > 0, n_lines).alias("n_lines"),
-            F.count(F.when(n_lines > 0, F.col("client_id"))).alias("n_clients"),
-            sum_where(n_lines > 0, F.col(f"{test}_revenue") * factor).alias("revenue"),
+            sum_where(is_in, F.col("n_lines") * factor).alias("n_lines"),
+            F.count(F.when(is_in & F.col("is_furthest"), F.col("client_id"))).alias("n_clients"),
+            sum_where(is_in, F.col("revenue") * factor).alias("revenue"),
         )
 
     once, joined = F.lit(1), F.col("n_listings")
     stages = [
-        stage("raw", "raw", once),
-        stage("loaded", "loaded", once),
-        stage("joined", "loaded", joined),
-        stage("valid", "valid", joined),
-        stage("clean", "valid", F.when(F.col("repeated"), joined)),
+        stage("raw", 0, once),
+        stage("loaded", 1, once),
+        stage("joined", 1, joined),
+        stage("valid", 2, joined),
+        stage("clean", 2, F.when(F.col("repeated"), joined)),
     ]
-    return summary_rows(per_client.join(listings(clients), "client_id", "left"), stages)
+    return summary_rows(groups, stages)
 
 
 def client_join_audit(raw: DataFrame, clients: DataFrame) -> DataFrame:

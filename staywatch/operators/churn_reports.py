@@ -32,7 +32,7 @@ def _churned_revenue() -> Column:
 def with_home_branch(ledger: Ledger, clients: DataFrame) -> DataFrame:
     """Add to one row per client its ``home_branch_id``: where most of its lines were sold, the lower id on a tie."""
     # Being listed twice doubles a client's lines at every branch alike, so the client table is not needed.
-    sold = ledger.candidate_lines().dropna(subset="branch_id").groupBy("client_id", "branch_id").count()
+    sold = ledger.candidate_lines.dropna(subset="branch_id").groupBy("client_id", "branch_id").count()
     home = F.min_by("branch_id", F.struct(-F.col("count"), "branch_id")).alias("home_branch_id")
     return clients.join(sold.groupBy("client_id").agg(home), "client_id", "left")
 
@@ -63,7 +63,7 @@ def churn_by_home_branch(ledger: Ledger) -> DataFrame:
 def churn_by_product(ledger: Ledger) -> DataFrame:
     """Churn among each product's buyers, and its ``lift`` over churn among all clients."""
     labels = stage(ledger.profile().select("client_id", "churned"), "labels")
-    bought = join_back(ledger.candidate_lines().select("client_id", "product_id").distinct(), labels, ["client_id"])
+    bought = join_back(ledger.candidate_lines.select("client_id", "product_id").distinct(), labels, ["client_id"])
     overall = labels.agg(F.avg("churned")).scalar()
     return bought.groupBy("product_id").agg(*churn_counts()).withColumn("lift", F.try_divide("churn_rate", overall))
 
@@ -81,7 +81,7 @@ def churn_by_price_paid(ledger: Ledger) -> DataFrame:
     usual = ledger.clean_lines(labels.select("client_id")).groupBy(*PRODUCT).agg(weighted_price().alias("usual"))
     # A mean does not change when a second listing doubles every line, so the client table is not needed.
     premium = F.round(F.avg(relative_difference(unit_price(), F.col("usual"))), 6).alias("premium")
-    premiums = join_back(ledger.candidate_lines(), usual, PRODUCT).groupBy("client_id").agg(premium)
+    premiums = join_back(ledger.candidate_lines, usual, PRODUCT).groupBy("client_id").agg(premium)
     bands = [F.when(F.col("premium") < bound, band) for band, bound in PRICE_BANDS]
     banded = labels.join(premiums, "client_id").groupBy(F.coalesce(*bands, F.lit("unknown")).alias("price_band"))
     return banded.agg(*churn_counts())

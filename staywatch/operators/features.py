@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
 from staywatch.functions.parsing import named
 from staywatch.operators import cadence, pricing
-from staywatch.operators.cleaning import select_clients
-from staywatch.operators.histories import Histories, client_histories, is_short
+from staywatch.operators.cleaning import join_clients, select_clients
+from staywatch.operators.histories import Histories, is_short, number_long_histories, number_short_histories
 from staywatch.operators.ledger import Ledger
-from staywatch.operators.ordering import ranges_from_counts, sort_transactions
-from staywatch.operators.skew import join_back, settled
+from staywatch.operators.ordering import HISTORY_ORDER, ranges_from_counts, sort_transactions
+from staywatch.operators.skew import join_back, settled, split_off
 from staywatch.sources.clients import ClientIds
 from staywatch.workspace import stage
 
@@ -56,33 +56,61 @@ def add_features(lines: DataFrame, as_of: date | str = REPORTING_DATE, threshold
 class Preparation:
     """The line-level tables of one ledger, built around its stored client profiles and product prices.
 
-    Every table can be limited to ``only`` some clients. Their lines are picked before any shuffle,
+    Ordinary clients need one shuffle by client, which serves every join and window. The few whose
+    history is too long for that are numbered once, by ranges, and stored.
+
+    Every table can be limited to ``only`` some clients. Their lines are picked before that shuffle,
     and still get the numbers and prices that they have in the whole table.
     """
 
     def __init__(self, ledger: Ledger) -> None:
         self.ledger = ledger
-        self._buyers = stage(ledger.buyers(), "buyers")
-        self.profile = self._buyers.filter("is_clean").drop("is_clean")
+        buyers = stage(ledger.buyers(), "buyers")
+        self.profile = buyers.filter("is_clean").drop("is_clean")
+        # Buyers that cleaning drops count too, or a large one would reach the shuffle by client before it is dropped.
+        self._large = settled(buyers.filter(~is_short("order_count")).select("client_id"))
+        self._ordinary_lines, self._large_lines = split_off(ledger.candidate_lines, self._large)
 
     def numbered_lines(self, only: ClientIds | None = None) -> DataFrame:
         """The clean lines with ``index``, ``first`` and ``last``, in no particular order."""
-        histories = client_histories(self._lines(only), self.ledger.clients, self._ranges, self._large_clients)
-        return histories.rows().select(*self._numbered_columns())
+        short = number_short_histories(self._by_client(self._short_lines(only)))
+        histories = Histories(short, self._long_lines(only), HISTORY_ORDER)
+        return histories.join(self._ranges).rows().select(*self._numbered_columns())
 
     def feature_histories(self, only: ClientIds | None = None) -> Histories:
         """The clean lines with their features, as one history per client."""
-        columns = [*self._line_columns(), *FEATURE_COLUMNS, "step", "n_steps"]
-        return self._featured(self.profile, only).transform(lambda rows: rows.select(*columns))
+        columns = [*self._line_columns(), *FEATURE_COLUMNS, "step", F.col("order_count").alias("n_steps")]
+        profile = self.profile.select("client_id", *_CLIENT_FEATURES)
+        return self._featured(profile, only).transform(lambda rows: rows.select(*columns))
 
     def feature_table(self, only: ClientIds | None = None) -> DataFrame:
         """The numbered clean lines with their features."""
         return self._featured(self._ranges, only).rows().select(*self._numbered_columns(), *FEATURE_COLUMNS)
 
-    @cached_property
-    def _large_clients(self) -> DataFrame | None:
-        # Buyers that cleaning drops count too, or a large one would reach the shuffle by client before it is dropped.
-        return settled(self._buyers.filter(~is_short("order_count")).select("client_id"))
+    def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
+        own_price = pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT))
+        short = self._by_client(join_back(self._short_lines(only), self._products, pricing.PRODUCT))
+        short = number_short_histories(short.withColumn(pricing.OWN_PRICE, own_price))
+        if (long := self._long_lines(only)) is not None:
+            long = join_back(long, self._long_prices, pricing.CLIENT_AND_PRODUCT)
+        return Histories(short, long, HISTORY_ORDER).join(profile).transform(_with_relative_prices)
+
+    def _short_lines(self, only: ClientIds | None) -> DataFrame:
+        return self._ordinary_lines if only is None else select_clients(self._ordinary_lines, only)
+
+    def _long_lines(self, only: ClientIds | None) -> DataFrame | None:
+        if self._large is None or only is None:
+            return self._all_long_lines
+        wanted = settled(select_clients(self._large, only))
+        return None if wanted is None else select_clients(self._all_long_lines, wanted)
+
+    def _by_client(self, lines: DataFrame) -> DataFrame:
+        return lines.repartition("client_id").join(self._listed(is_short("order_count")), "client_id")
+
+    def _listed(self, which: Column) -> DataFrame:
+        """The rows of the client table that belong to some of the clean clients."""
+        ids = self.profile.filter(which).select("client_id")
+        return join_back(self.ledger.clients, ids, ["client_id"], "left_semi")
 
     @cached_property
     def _ranges(self) -> DataFrame:
@@ -91,22 +119,21 @@ class Preparation:
     @cached_property
     def _products(self) -> DataFrame:
         clean_lines = self.ledger.clean_lines(members=self.profile.select("client_id"))
-        return stage(_product_features(clean_lines, self.ledger.census), "product-prices")
+        return stage(_product_features(clean_lines, self.ledger.source), "product-prices")
 
-    def _lines(self, only: ClientIds | None) -> DataFrame:
-        lines = self.ledger.candidate_lines()
-        return lines if only is None else select_clients(lines, only)
+    @cached_property
+    def _all_long_lines(self) -> DataFrame | None:
+        if self._large_lines is None:
+            return None
+        clients = stage(self._listed(~is_short("order_count")), "large-clients")
+        return number_long_histories(join_clients(self._large_lines, clients))
 
-    def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
-        histories = client_histories(
-            join_back(self._lines(only), self._products, pricing.PRODUCT),
-            self.ledger.clients,
-            profile.drop("first_order", "last_order", "revenue"),
-            self._large_clients,
-            for_short=_with_windowed_own_prices,
-            for_long=_with_stored_own_prices,
-        )
-        return histories.transform(_with_relative_prices)
+    @cached_property
+    def _long_prices(self) -> DataFrame:
+        """For each large client and product, its own price and the product's."""
+        pairs = self._all_long_lines.groupBy(*pricing.CLIENT_AND_PRODUCT)
+        own = pairs.agg(pricing.weighted_price().alias(pricing.OWN_PRICE))
+        return stage(join_back(own, self._products, pricing.PRODUCT), "large-client-prices")
 
     def _line_columns(self) -> list[Column]:
         return [named(name) for name in dict.fromkeys([*self.ledger.lines.columns, *self.ledger.clients.columns])]
@@ -132,14 +159,5 @@ def _product_features(lines: DataFrame, census: DataFrame) -> DataFrame:
     return pricing.product_price_profile(lines, census).drop("n_lines", "n_priced")
 
 
-def _with_windowed_own_prices(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(pricing.OWN_PRICE, pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT)))
-
-
-def _with_stored_own_prices(lines: DataFrame) -> DataFrame:
-    prices = lines.groupBy(*pricing.CLIENT_AND_PRODUCT).agg(pricing.weighted_price().alias(pricing.OWN_PRICE))
-    return join_back(lines, stage(prices, "own-prices"), pricing.CLIENT_AND_PRODUCT)
-
-
 def _with_relative_prices(lines: DataFrame) -> DataFrame:
     return pricing.client_relative_price(pricing.relative_price(pricing.item_price(lines)))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from staywatch.operators.cleaning import join_clients
 from staywatch.operators.ordering import HISTORY_ORDER
 from staywatch.operators.ranking import number_rows
-from staywatch.operators.skew import join_back, split_off
 from staywatch.workspace import stage
 
 # The most lines of one client that are ever sent to one task.
@@ -47,9 +46,14 @@ class Histories:
         """Apply to both parts a change that adds columns or keeps whole clients."""
         return replace(self, short=change(self.short), long=None if self.long is None else change(self.long))
 
-    def join(self, per_client: DataFrame) -> Histories:
-        """Keep the clients of a table with one row per client, and add its columns."""
-        long = None if self.long is None else join_clients(self.long, per_client)
+    def join(self, per_client: DataFrame, length: str = "order_count") -> Histories:
+        """Keep the clients of a table with one row per client, and add its columns.
+
+        Its column ``length`` counts each client's lines, so the long part meets only its own few rows.
+        """
+        long = self.long
+        if long is not None:
+            long = join_clients(long, stage(per_client.filter(~is_short(length)), "large-profiles"))
         return replace(self, short=self.short.join(per_client, "client_id"), long=long)
 
     def with_vector(self, vector: Column) -> Histories:
@@ -65,34 +69,12 @@ class Histories:
         return self.short if self.long is None else self.short.unionByName(self.long)
 
 
-def client_histories(
-    lines: DataFrame,
-    clients: DataFrame,
-    profile: DataFrame,
-    large: DataFrame | None,
-    for_short: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    for_long: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-) -> Histories:
-    """Join lines to the client table and to the clean clients' ``profile``, and number each client's steps.
-
-    Short histories need one shuffle by client, which serves both joins and every window. Those of
-    the clients in ``large`` are numbered by ranges instead.
-
-    ``for_short`` and ``for_long`` add the same further columns, each in the way that suits its part.
-    """
-    short, long = split_off(lines, large)
-    profile = profile.withColumn("n_steps", F.col("order_count"))
+def number_short_histories(lines: DataFrame) -> DataFrame:
+    """Add each line's ``step`` with a window by client."""
+    in_order = Window.partitionBy("client_id").orderBy(*HISTORY_ORDER)
+    return lines.withColumn("step", F.row_number().over(in_order).cast("long") - 1)
 
-    def listed(ids: DataFrame) -> DataFrame:
-        return join_back(clients, ids.select("client_id"), ["client_id"], "left_semi")
 
-    in_order = Window.partitionBy("client_id").orderBy(*HISTORY_ORDER)
-    short = for_short(short.repartition("client_id").join(listed(profile.filter(is_short())), "client_id"))
-    short = short.withColumn("step", F.row_number().over(in_order).cast("long") - 1).join(profile, "client_id")
-
-    if long is not None:
-        long_profile = stage(profile.filter(~is_short()), "large-profiles")
-        long = join_clients(long, stage(listed(long_profile), "large-clients"))
-        long = for_long(number_rows(long, HISTORY_ORDER, "step", by=["client_id"]).drop("step_total"))
-        long = join_clients(long, long_profile)
-    return Histories(short, long, HISTORY_ORDER)
+def number_long_histories(lines: DataFrame) -> DataFrame:
+    """Add each line's ``step`` without sending a client to one task. The result is a stored table."""
+    return number_rows(lines, HISTORY_ORDER, "step", by=["client_id"]).drop("step_total")

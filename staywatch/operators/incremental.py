@@ -28,15 +28,15 @@ def profile_from_activity(
     activity: DataFrame, clients: DataFrame, as_of: date = REPORTING_DATE, threshold: float = CHURN_THRESHOLD
 ) -> DataFrame:
     """The profile of each listed client whose activity spans at least two order days."""
-    listed = activity.filter(F.size("order_days") > 1).join(listings(clients), "client_id")
-    listed = listed.withColumn("order_days", F.sort_array("order_days"))
-    days = listed.select("*", F.posexplode("order_days").alias("place", "date_order")).select(
+    repeated = activity.filter(F.size("order_days") > 1).withColumn("order_days", F.sort_array("order_days"))
+    days = repeated.select("*", F.posexplode("order_days").alias("place", "date_order")).select(
         "client_id",
         "date_order",
-        F.when(F.col("place") == 0, F.col("n_lines") * F.col("n_listings")).alias("n_lines"),
+        F.when(F.col("place") == 0, F.col("n_lines")).alias("n_lines"),
         F.datediff("date_order", F.get("order_days", F.col("place") - 1)).alias("gap"),
     )
-    return profile_from_days(days, as_of, threshold)
+    listed = profile_from_days(days, as_of, threshold).join(listings(clients), "client_id")
+    return listed.withColumn("order_count", F.col("order_count") * F.col("n_listings")).drop("n_listings")
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from datetime import date
+from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +20,19 @@ from staywatch.sources.transactions import screen_lines
 
 @dataclass(frozen=True)
 class Ledger:
-    """Typed sales lines and the client table, not yet joined.
+    """Sales lines and the client table, not yet joined. ``source`` may hold raw or typed lines.
 
     The *clean lines* are the valid lines, joined to the client table, of clients with at least two
     order days. Most questions about them do not need that join line by line: the lines are summed
     per client first, and the sums multiplied by the number of times the client is listed. Every
-    method is lazy.
-
-    With ``clean=False`` only the join applies. ``source`` may name the raw table behind ``lines``,
-    whose keys can be counted without parsing any date.
+    method is lazy. With ``clean=False`` only the join applies.
     """
 
-    lines: DataFrame
+    source: DataFrame
     clients: DataFrame
     as_of: date = REPORTING_DATE
     threshold: float = CHURN_THRESHOLD
     clean: bool = True
-    source: DataFrame | None = None
 
     @classmethod
     def load(
@@ -43,19 +40,25 @@ class Ledger:
     ) -> Ledger:
         """Open Parquet lines and a CSV or Parquet client table. Malformed rows of both go under ``quarantine``."""
         raw = spark.read.parquet(lines_path)
-        lines = screen_lines(raw).settle(quarantine and f"{quarantine}/lines")
+        if quarantine is not None:
+            screen_lines(raw).settle(f"{quarantine}/lines")
         clients = load_clients(spark, clients_path, quarantine=quarantine and f"{quarantine}/clients")
-        return cls(lines, clients, source=raw, **settings)
+        return cls(raw, clients, **settings)
 
     def until(self, day: date, column: str = "date_order") -> Ledger:
         """The ledger as it stood on ``day``, going by the order date or the invoice date."""
-        return replace(self, lines=self.lines.filter(F.col(column) <= F.lit(day)), as_of=day)
+        return replace(self, source=self.source.filter(~_is_after(day, column)), as_of=day)
+
+    def after(self, day: date, column: str = "date_order") -> Ledger:
+        """What has been added since ``day``."""
+        return replace(self, source=self.source.filter(_is_after(day, column)))
 
-    @property
-    def census(self) -> DataFrame:
-        """The cheapest table in which every product and branch has at least its number of lines."""
-        return self.lines if self.source is None else self.source
+    @cached_property
+    def lines(self) -> DataFrame:
+        """The typed lines, without the malformed ones."""
+        return screen_lines(self.source).accepted
 
+    @cached_property
     def candidate_lines(self) -> DataFrame:
         """The lines that pass every test which looks at one line alone."""
         lines = self.lines.filter(F.col("client_id").isNotNull())
@@ -63,18 +66,18 @@ class Ledger:
 
     def clean_lines(self, members: DataFrame | None = None) -> DataFrame:
         """The clean lines. ``members`` may name a table with one row per clean client, to save finding them."""
-        return join_clients(self.candidate_lines(), self._of_members(self.clients, members))
+        return join_clients(self.candidate_lines, self._of_members(self.clients, members))
 
     def order_days(self) -> DataFrame:
         """One row per clean client and order day, with the ``gap`` before it and the ``next_order`` day."""
-        days = cadence.order_days(self.candidate_lines()).drop("n_lines")
+        days = cadence.order_days(self.candidate_lines).drop("n_lines")
         days = days.withColumn("next_order", F.lead("date_order").over(cadence.day_by_day()))
         repeated = self._required(F.col("gap").isNotNull() | F.col("next_order").isNotNull())
         return days.filter(repeated).join(listings(self.clients), "client_id", "left_semi")
 
     def buyers(self) -> DataFrame:
         """The :meth:`profile` of every client with candidate lines, and whether it ``is_clean``."""
-        days = cadence.order_days(self.candidate_lines(), F.sum("sales_net").alias("revenue"))
+        days = cadence.order_days(self.candidate_lines, F.sum("sales_net").alias("revenue"))
         found = cadence.profile_from_days(days, self.as_of, self.threshold, F.sum("revenue").alias("revenue"))
         factor = F.coalesce("n_listings", F.lit(1))
         joined = {
@@ -92,7 +95,7 @@ class Ledger:
         """One row per clean client with its ``order_count`` and ``revenue``. Cheaper than :meth:`profile`."""
         sums = {"order_count": F.count("*"), "revenue": F.sum("sales_net")}
         repeated = self._required(has_repeated(F.col("date_order"))).alias("repeated")
-        groups = self.candidate_lines().groupBy("client_id")
+        groups = self.candidate_lines.groupBy("client_id")
         found = groups.agg(repeated, *[total.alias(name) for name, total in sums.items()])
         listed = found.filter("repeated").join(listings(self.clients), "client_id")
         return listed.select("client_id", *[(F.col(name) * F.col("n_listings")).alias(name) for name in sums])
@@ -105,7 +108,7 @@ class Ledger:
         """
         client_keys = [key for key in keys if key in self.clients.columns]
         sums = {"n_lines": F.count("*"), "sales_net": F.sum("sales_net"), "quantity": F.sum(units())}
-        groups = self.candidate_lines().groupBy("client_id", *[key for key in keys if key not in client_keys])
+        groups = self.candidate_lines.groupBy("client_id", *[key for key in keys if key not in client_keys])
         summed = groups.agg(*[total.alias(name) for name, total in sums.items()])
         joined = join_back(summed, self._of_members(listings(self.clients, *client_keys), members), ["client_id"])
         return joined.withColumns({name: F.col(name) * F.col("n_listings") for name in sums}).drop("n_listings")
@@ -113,9 +116,14 @@ class Ledger:
     def _of_members(self, clients: DataFrame, members: DataFrame | None) -> DataFrame:
         if members is None and not self.clean:
             return clients
-        members = repeat_clients(self.candidate_lines()) if members is None else members
+        members = repeat_clients(self.candidate_lines) if members is None else members
         # After a semi join Spark knows that the result is no larger than the client table.
         return join_back(clients, members, ["client_id"], "left_semi" if members.columns == ["client_id"] else "inner")
 
     def _required(self, cleaning_rule: Column) -> Column:
         return cleaning_rule if self.clean else F.lit(True)
+
+
+def _is_after(day: date, column: str) -> Column:
+    # Well-formed dates sort as text. Comparing them unparsed lets Parquet skip whole row groups.
+    return F.col(column) >= (day + timedelta(days=1)).isoformat()

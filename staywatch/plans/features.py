@@ -51,7 +51,7 @@ def quantile_order_freq(
 def product_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product's plain mean, median and quantity-weighted unit price."""
     ledger = open_ledger(spark, data_dir)
-    return pricing.product_price_profile(ledger.clean_lines(), ledger.census)
+    return pricing.product_price_profile(ledger.clean_lines(), ledger.source)
 
 
 def client_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def quantile_item_price(
 ) -> DataFrame:
     """Give exact unit-price quantiles for every product, however popular."""
     ledger = open_ledger(spark, data_dir)
-    return pricing.price_quantiles(ledger.clean_lines(), quantiles, ledger.census)
+    return pricing.price_quantiles(ledger.clean_lines(), quantiles, ledger.source)
 
 
 def approx_item_price_quantiles(

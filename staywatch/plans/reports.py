@@ -44,7 +44,7 @@ def revenue_concentration_by_branch(spark: SparkSession, data_dir: str) -> DataF
     """Measure how much each branch depends on its largest clients."""
     ledger = open_ledger(spark, data_dir)
     clients = ledger.totals("branch_id").withColumnRenamed("sales_net", "revenue").drop("n_lines", "quantity")
-    return revenue.revenue_concentration(clients, ["branch_id"], census=ledger.census)
+    return revenue.revenue_concentration(clients, ["branch_id"], census=ledger.source)
 
 
 def grouped_metric(

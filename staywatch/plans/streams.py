@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staywatch.operators.incremental import ProfileStore
 from staywatch.plans import tables
@@ -58,9 +57,8 @@ def merge_client_profiles(
 ) -> DataFrame:
     """Store the client profiles as of the last monthly close, then merge in only the lines invoiced since."""
     ledger, store = open_ledger(spark, data_dir), ProfileStore(spark, output_folder(spark, output, "profiles"))
-    is_closed = F.col("date_invoice") <= F.lit(last_close)
-    store.merge(ledger.lines.filter(is_closed), ledger.clients, f"until-{last_close}")
-    store.merge(ledger.lines.filter(~is_closed), ledger.clients, f"after-{last_close}")
+    store.merge(ledger.until(last_close, "date_invoice").lines, ledger.clients, f"until-{last_close}")
+    store.merge(ledger.after(last_close, "date_invoice").lines, ledger.clients, f"after-{last_close}")
     return store.profiles.read_changes()
 
 

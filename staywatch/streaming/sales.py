@@ -82,10 +82,11 @@ def price_alerts_feed(
 
     The usual prices are fixed from ``raw_history`` on the first run, and a resumed feed keeps them.
     """
-    earlier = _valid(raw_history).filter(F.col("date_invoice") < F.lit(start))
+    is_new = F.col("date_invoice") >= start.isoformat()
+    earlier = _valid(raw_history.filter(~is_new))
     usual = KeyedTable(raw.sparkSession, f"{folder}/usual-prices", PRODUCT)
     usual.upsert(earlier.groupBy(*PRODUCT).agg(weighted_price().alias("usual_price")).dropna(), f"before-{start}")
 
-    priced = join_back(_valid(raw).filter(F.col("date_invoice") >= F.lit(start)), usual.read(), PRODUCT)
+    priced = join_back(_valid(raw.filter(is_new)), usual.read(), PRODUCT)
     compared = priced.withColumn("relative_price", relative_difference(unit_price(), F.col("usual_price")))
     return appended(compared.filter(F.abs(F.round("relative_price", 6)) > tolerance), folder)

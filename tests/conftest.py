@@ -12,6 +12,13 @@ from tests.comparing import database_over
 
 def pytest_addoption(parser):
     parser.addoption("--tables", help="Check the jobs on this folder of tables instead of the small odd one.")
+    parser.addoption("--thorough", action="store_true", help="Also run the slow tests.")
+
+
+def pytest_collection_modifyitems(config, items):
+    for item in items:
+        if item.get_closest_marker("slow") and not config.getoption("--thorough", False):
+            item.add_marker(pytest.mark.skip(reason="slow: run with --thorough"))
 
 
 @pytest.fixture(scope="session")

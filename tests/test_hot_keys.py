@@ -46,8 +46,9 @@ def tiny_segments(monkeypatch, spark_settings):
         preparation.select_clients,
         features.add_features,
         features.quantile_item_price,
-        encoding.fit_one_hot,
-        encoding.client_sequences,
+        pytest.param(encoding.fit_one_hot, marks=pytest.mark.slow),
+        pytest.param(encoding.client_sequences, marks=pytest.mark.slow),
+        pytest.param(encoding.first_n_clients, marks=pytest.mark.slow),
         reports.client_revenue,
         reports.revenue_concentration_by_branch,
         reports.grouped_metric,

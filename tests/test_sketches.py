@@ -11,7 +11,7 @@ from staywatch.plans import features, features_sql, reports, reports_sql
 from tests.comparing import database_over, fetch
 
 
-@pytest.fixture(params=["odd rows", "many rows"])
+@pytest.fixture(params=["odd rows", pytest.param("many rows", marks=pytest.mark.slow)])
 def folder(request, data_dir, sample_root):
     return data_dir if request.param == "odd rows" else str(sample_root / "sf0.1")
 

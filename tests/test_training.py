@@ -1,5 +1,8 @@
 """Training the recurrent network: against sequential training, across restarts, and on held-out clients."""
 
+from collections import Counter
+from datetime import date
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from staywatch.models.network import Network
 from staywatch.models.training import TrainingSettings, shuffled_batches, train_full_batch, train_networks
 from staywatch.operators.encoding import Encoder, Input
 from staywatch.operators.histories import Histories
-from staywatch.plans import encoding, encoding_sql, features_sql, scoring, tables, training
+from staywatch.plans import encoding, encoding_sql, features_sql, preparation_sql, scoring, tables, training
 from staywatch.sources.files import small_table
 from staywatch.sources.model_store import load_model
 from tests import brute_force
@@ -164,6 +167,26 @@ def test_the_search_saves_the_setting_with_the_lowest_test_loss(spark, data_dir,
     assert rescored == approx({row["client_id"]: row["churn_prediction"] for row in by_setting[best]}, abs=1e-5)
 
 
+def test_the_forecast_learns_from_earlier_clients_what_became_of_them(spark, data_dir, database):
+    days = {(row["client_id"], row["date_order"]) for row in fetch(database, preparation_sql.CLEAN_LINES)}
+    known_days = Counter(client for client, day in days if day <= date(2019, 3, 22))
+    labels = {row["client_id"]: row["churned"] for row in fetch(database, features_sql.CLIENT_PROFILE)}
+    rows = training.sequence_model_forecast(spark, data_dir).collect()
+    assert_same_rows([row[:2] for row in rows], [(client, labels[client]) for client, n in known_days.items() if n > 1])
+    assert all(0 < row.churn_prediction < 1 for row in rows)
+
+
+@pytest.mark.slow
+def test_with_enough_clients_training_and_the_search_fit_well(spark, sample_root):
+    rows = records(training.train_sequence_model(spark, str(sample_root / "sf0.1")))
+    share = np.mean([row["churned"] for row in rows])
+    assert mean_loss(rows) < mean_loss([{**row, "churn_prediction": share} for row in rows])
+    assert held_out_auc([{**row, "is_test": True} for row in rows]) >= 0.8
+    best = training.sequence_model_search(spark, str(sample_root / "sf0.1")).filter("is_best")
+    assert held_out_auc(records(best)) >= 0.9
+
+
+@pytest.mark.slow
 @pytest.mark.parametrize(
     "job, label", [(training.sequence_model_holdout, "churned"), (training.sequence_model_forecast, "churned_later")]
 )
