@@ -36,6 +36,9 @@ GROUP_ROWS = 100_000
 SAMPLE_PER_CELL = 256
 SAMPLE_VALUES = 16_000_000
 
+# A larger feature counts as this one. Its square would overflow and spoil the search for other rows too.
+LARGEST_FEATURE = 1e150
+
 _KEY = ["problem", "row_id"]
 _CELL = ["problem", "cell"]
 _NEIGHBOURS = "neighbours array<struct<squared_distance: double, row_id: bigint, label: double>>"
@@ -118,7 +121,7 @@ def _fit_cells(known: DataFrame, width: int) -> dict[int, Cells]:
     drawn = known.filter(F.pmod(F.xxhash64("row_id"), F.lit(2**40)) < share * 2**40)
     sample = drawn.select(*_KEY, "features").limit(most).toArrow().sort_by("row_id")
     return {
-        problem: Cells(matrix(rows["features"]), min(counts[problem] / CELL_ROWS, len(rows) / 8))
+        problem: Cells(_points(rows), min(counts[problem] / CELL_ROWS, len(rows) / 8))
         for problem, rows in _by_problem(sample)
     }
 
@@ -130,7 +133,7 @@ def _with_cells(rows: DataFrame, cells: Callable[[], dict[int, Cells]], reach: f
         cells_of = cells()
         for batch in batches:
             for problem, found in _by_problem(batch):
-                points = matrix(found["features"])
+                points = _points(found)
                 space = cells_of.get(problem) or Cells(points, 1)
                 if reach is None:
                     yield found.append_column("cell", pa.array(space.home(points)))
@@ -168,16 +171,20 @@ def _by_problem(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table
         yield problem, rows.take(members)
 
 
+def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return matrix(rows["features"]).clip(-LARGEST_FEATURE, LARGEST_FEATURE)
+
+
 def _block(rows: pa.Table) -> Block:
     rows = rows.sort_by("row_id")
-    return Block(matrix(rows["features"]), rows["row_id"].to_numpy(), rows["target"].to_numpy())
+    return Block(_points(rows), rows["row_id"].to_numpy(), rows["target"].to_numpy())
 
 
 def _neighbours(block: Block | None, asked: pa.Table | pa.RecordBatch, k: int, reach: float) -> pa.ListArray:
     query, fields = np.zeros(0, int), [np.zeros(0), np.zeros(0, np.int64), np.zeros(0)]
     if block is not None:
         radius = asked["radius"].to_numpy() if "radius" in asked.column_names else np.full(len(asked), np.inf)
-        query, point, squared = block.nearest(matrix(asked["features"]), k, radius, reach)
+        query, point, squared = block.nearest(_points(asked), k, radius, reach)
         fields = [squared, block.ids[point], block.labels[point]]
     found = pa.StructArray.from_arrays([pa.array(field) for field in fields], ["squared_distance", "row_id", "label"])
     return lists(found, np.bincount(query, minlength=len(asked)))

@@ -76,6 +76,6 @@ class ProfileStore:
     def _catch_up(self, clients: DataFrame) -> None:
         """Bring the profiles up to the last delivery of activity. They are never more than one behind."""
         merged = self.activity.deliveries()
-        if len(merged) > len(self.profiles.deliveries()):
+        if merged[-1:] != self.profiles.deliveries()[-1:]:
             changed = self.activity.read_last_delivery()
             self.profiles.upsert(profile_from_activity(changed, clients, self.as_of, self.threshold), merged[-1])

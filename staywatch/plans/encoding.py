@@ -38,10 +38,16 @@ def fit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.level_summary(_prepare(spark, data_dir).numbered_lines())
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the clean lines with channel and grade replaced by one array of 0/1 indicators."""
+def one_hot_encode(spark: SparkSession, data_dir: str, as_columns: bool = False) -> DataFrame:
+    """Give the clean lines with channel and grade replaced by 0/1 indicators.
+
+    They form one array, so that the schema does not depend on the data. ``as_columns`` gives a column per level.
+    """
     lines = open_ledger(spark, data_dir).clean_lines()
-    indicators = encoding.Encoder(tuple(encoding.fit_one_hot(lines))).indicators()
+    levels = encoding.fit_one_hot(lines)
+    if as_columns:
+        return encoding.one_hot_encode(lines, levels)
+    indicators = encoding.Encoder(tuple(levels)).indicators()
     return lines.withColumn("indicators", indicators).drop(*encoding.CATEGORY_COLUMNS)
 
 

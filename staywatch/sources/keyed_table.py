@@ -5,13 +5,29 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.sources.files import Location, write_table
 
-_FOLDER = re.compile(r"\d+-(?P<kind>changes|snapshot)-(?P<delivery>[\w.-]+)")
+
+class _Folder(NamedTuple):
+    """One delivery's folder. It holds either the delivery's changes or a snapshot of the whole table."""
+
+    version: int
+    kind: str
+    delivery: str
+
+    @classmethod
+    def parse(cls, name: str) -> _Folder:
+        version, kind, delivery = name.split("-", 2)
+        return cls(int(version), kind, delivery)
+
+    @property
+    def name(self) -> str:
+        return f"{self.version:09d}-{self.kind}-{self.delivery}"
 
 
 @dataclass(frozen=True)
@@ -20,7 +36,8 @@ class KeyedTable:
 
     An upsert writes only its own rows and counts once its folder is marked as finished. Readers
     take each key's newest row. Every ``snapshot_every`` deliveries the whole table is written
-    instead, and readers skip what came before. One job at a time may write.
+    instead. Folders older than that are never read again, and may be archived once their
+    deliveries can no longer be repeated. One job at a time may write.
     """
 
     spark: SparkSession
@@ -30,20 +47,20 @@ class KeyedTable:
 
     def deliveries(self) -> list[str]:
         """The names of the finished deliveries, oldest first."""
-        return [folder["delivery"] for folder in self._folders()]
+        return [folder.delivery for folder in self._folders()]
 
     def upsert(self, rows: DataFrame, delivery: str) -> None:
         """Insert or replace ``rows``, which hold each key once. A delivery seen before changes nothing."""
         if not re.fullmatch(r"[\w.-]+", delivery):
             raise ValueError(f"A delivery's name holds only letters, digits, '_', '.' and '-', got {delivery!r}.")
         folders = self._folders()
-        if delivery in (folder["delivery"] for folder in folders):
+        if delivery in (folder.delivery for folder in folders):
             return
-        version, kind = len(folders) + 1, "changes"
+        version, kind = folders[-1].version + 1 if folders else 1, "changes"
         stamped = rows.withColumns({"_inserted": F.lit(version), "_updated": F.lit(version)})
-        if len(_since_snapshot(folders)) >= self.snapshot_every:
-            stamped, kind = self._newest(self._scan(_since_snapshot(folders)).unionByName(stamped)), "snapshot"
-        target = f"{self.path}/{version:09d}-{kind}-{delivery}"
+        if len(current := _since_snapshot(folders)) >= self.snapshot_every:
+            stamped, kind = self._newest(self._scan(current).unionByName(stamped)), "snapshot"
+        target = f"{self.path}/{_Folder(version, kind, delivery).name}"
         write_table(stamped, target)
         Location(self.spark, target).mark_finished()
 
@@ -53,28 +70,27 @@ class KeyedTable:
 
     def read_changes(self) -> DataFrame:
         """The current rows with the ``change`` that the last delivery made: inserted, updated or kept."""
-        folders = self._folders()
-        needed = _since_snapshot(folders)
-        rows = self._scan(needed) if len(needed) == 1 else self._newest(self._scan(needed))
+        current = _since_snapshot(self._folders())
+        rows = self._scan(current) if len(current) == 1 else self._newest(self._scan(current))
         change = (
-            F.when(F.col("_inserted") == len(folders), "inserted")
-            .when(F.col("_updated") == len(folders), "updated")
+            F.when(F.col("_inserted") == current[-1].version, "inserted")
+            .when(F.col("_updated") == current[-1].version, "updated")
             .otherwise("kept")
         )
         return rows.withColumn("change", change).drop("_inserted", "_updated")
 
     def read_last_delivery(self) -> DataFrame:
         """The rows that the last delivery brought, without reading any other."""
-        folders = self._folders()
-        return self._scan(folders[-1:]).filter(F.col("_updated") == len(folders)).drop("_inserted", "_updated")
+        last = self._folders()[-1:]
+        return self._scan(last).filter(F.col("_updated") == last[0].version).drop("_inserted", "_updated")
 
-    def _folders(self) -> list[re.Match]:
-        return [_FOLDER.fullmatch(name) for name in Location(self.spark, self.path).finished_folders()]
+    def _folders(self) -> list[_Folder]:
+        return [_Folder.parse(name) for name in Location(self.spark, self.path).finished_folders()]
 
-    def _scan(self, folders: list[re.Match]) -> DataFrame:
+    def _scan(self, folders: list[_Folder]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"No finished delivery under {self.path}.")
-        return self.spark.read.parquet(*[f"{self.path}/{folder.string}" for folder in folders])
+        return self.spark.read.parquet(*[f"{self.path}/{folder.name}" for folder in folders])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         values = [name for name in rows.columns if name not in (*self.keys, "_inserted")]
@@ -82,6 +98,6 @@ class KeyedTable:
         return rows.groupBy(*self.keys).agg(F.min("_inserted").alias("_inserted"), *newest).select(*rows.columns)
 
 
-def _since_snapshot(folders: list[re.Match]) -> list[re.Match]:
-    snapshots = [place for place, folder in enumerate(folders) if folder["kind"] == "snapshot"]
+def _since_snapshot(folders: list[_Folder]) -> list[_Folder]:
+    snapshots = [place for place, folder in enumerate(folders) if folder.kind == "snapshot"]
     return folders[max(snapshots, default=0) :]

@@ -12,7 +12,7 @@ from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
 from staywatch.functions.numbers import relative_difference
 from staywatch.operators.cleaning import filter_valid_lines, join_clients
 from staywatch.operators.incremental import client_activity, profile_from_activity
-from staywatch.operators.pricing import PRODUCT, unit_price, weighted_price
+from staywatch.operators.pricing import PRODUCT, USUAL_PRICE, unit_price, weighted_price
 from staywatch.operators.skew import join_back
 from staywatch.sources.keyed_table import KeyedTable
 from staywatch.sources.transactions import RAW_LINE_SCHEMA, screen_lines
@@ -54,9 +54,9 @@ def product_prices_feed(raw: DataFrame, folder: str) -> Feed:
     prices = products.agg(
         F.count("*").alias("n_lines"),
         F.sum("sales_net").alias("revenue"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+        F.try_sum(F.coalesce("quantity", F.lit(0))).alias("units"),
         F.avg(unit_price()).alias("mean_item_price"),
-        weighted_price().alias("unbiased_mean_price"),
+        weighted_price().alias(USUAL_PRICE),
     )
     return upserted(prices, folder, PRODUCT)
 

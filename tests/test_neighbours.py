@@ -67,6 +67,12 @@ def test_the_join_finds_exactly_the_nearest_within_each_problem(spark, strategy)
     }
 
 
+def test_a_value_too_large_to_square_does_not_hide_other_rows(spark, strategy):
+    known = [(row_id, [value, 0.0], 0.0) for row_id, value in enumerate([1.7e308, -1e200, 3.0, 1.0, 2.0])]
+    found = knn_classify(small_table(spark, [(9, [0.0, 0.0], None)], SCHEMA), small_table(spark, known, SCHEMA))
+    assert found.first().neighbour_ids == [3, 4, 2]
+
+
 def test_without_known_rows_nothing_is_labelled(spark, strategy):
     assert knn_classify(small_table(spark, [(1, [0.0], None)], SCHEMA), small_table(spark, [], SCHEMA)).count() == 0
 
