@@ -1,4 +1,4 @@
-"""Between Arrow batches and NumPy arrays, and adding up the vectors that tasks produce."""
+"""Handing rows to tasks as NumPy arrays, and adding up the vectors that the tasks produce."""
 
 from __future__ import annotations
 
@@ -10,15 +10,18 @@ from typing import TypeVar
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.operators.skew import full_width
+
 # About how many steps go through the network at once. Their states then fit a few tens of megabytes.
 CHUNK_STEPS = 15_000
 
 # The most vectors of one name that are added up in one place.
 FAN_IN = 64
 
+BLOCK = ["task", "block"]
 PARTIAL_SCHEMA = "name string, part bigint, vector binary"
 
 Value = TypeVar("Value")
@@ -33,6 +36,17 @@ def shared(spark: SparkSession, value: Value) -> Callable[[], Value]:
     return lambda: pickle.loads(packed.value)
 
 
+def in_blocks(rows: DataFrame, lot: Column, count: int) -> DataFrame:
+    """Deal the rows into ``count`` blocks by a hash. Cached, they can be grouped by :data:`BLOCK` without a shuffle.
+
+    Which rows share a block does not depend on the cluster. Only the number of blocks per task does.
+    """
+    tasks = min(count, max(rows.sparkSession.sparkContext.defaultParallelism, full_width(rows)))
+    block = F.pmod(lot, F.lit(count))
+    dealt = rows.withColumns({"task": (block % tasks).cast("int"), "block": block})
+    return dealt.repartitionById(tasks, "task").sortWithinPartitions(*BLOCK)
+
+
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int = -1) -> np.ndarray:
     """A column of equally long arrays as one row each."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors

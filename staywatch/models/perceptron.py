@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from staywatch.defaults import SEED
 from staywatch.functions.numbers import constant
 from staywatch.functions.vectors import dot
-from staywatch.models.batches import PARTIAL_SCHEMA, add_up, matrix, partial_sums
+from staywatch.models.batches import BLOCK, PARTIAL_SCHEMA, add_up, in_blocks, matrix, partial_sums
 from staywatch.sources.files import small_table
 
 LANE_ROWS = 256
 BLOCK_ROWS = 8_192
-BLOCKS_PER_TASK = 64
 
 # Each class needs its own weight vector. More than this many means that the target is not a class.
 MAX_CLASSES = 1_000
@@ -128,10 +127,7 @@ def _positive_classes(classes: list[float]) -> list[float]:
 
 def _fit(rows: DataFrame, count: int, vectors: _Vectors, settings: PerceptronSettings) -> np.ndarray:
     n_blocks = math.ceil(count / BLOCK_ROWS)
-    tasks = min(n_blocks, max(rows.sparkSession.sparkContext.defaultParallelism, n_blocks // BLOCKS_PER_TASK))
-    block = F.pmod(F.xxhash64("row_id", F.lit(settings.seed)), F.lit(n_blocks))
-    dealt = rows.withColumns({"block": block, "task": (block % tasks).cast("int")})
-    blocks = dealt.repartitionById(tasks, "task").persist()
+    blocks = in_blocks(rows, F.xxhash64("row_id", F.lit(settings.seed)), n_blocks).persist()
 
     weights = vectors.weights
     best, stalled = np.full(len(weights), np.inf), np.zeros(len(weights), int)
@@ -169,7 +165,7 @@ def _train_blocks(blocks: DataFrame, vectors: _Vectors, epochs: range, settings:
         seen = np.abs(signs).sum(axis=0)
         return pa.table(partial_sums(number, {"weights": weights * seen[:, None], "rows": seen, "losses": losses}))
 
-    return blocks.groupBy("task", "block").applyInArrow(train, PARTIAL_SCHEMA)
+    return blocks.groupBy(*BLOCK).applyInArrow(train, PARTIAL_SCHEMA)
 
 
 def perceptron_epoch(

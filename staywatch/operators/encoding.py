@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from staywatch.functions.parsing import named
 from staywatch.operators.metrics import summary_rows
-from staywatch.sources.files import small_table
+from staywatch.operators.ranking import number_rows
 
 CATEGORY_COLUMNS = ("order_channel", "quali_relation")
 
@@ -28,6 +28,8 @@ ZERO_MAXIMUM = 1e-9
 # Every level widens every row. More than this many means that a column holds free text.
 MAX_LEVELS = 10_000
 
+_LEVEL = ["column_number", "category"]
+
 
 class Input(NamedTuple):
     """One place in the model's input: a scaled column, or the indicator of one ``category`` of a column."""
@@ -128,25 +130,27 @@ def fit_encoder(
     categories = [name for name in categories if name not in exclude]
     if not categories:
         return Encoder(tuple(map(Input, numeric)), fit_max_scaler(rows, numeric))
-    levels = _summarise_levels(rows, categories, [(F.max, named(name).cast("double")) for name in numeric])
-    maxima = {
-        name: max((found[place] for found in levels.values() if found[place] is not None), default=None)
-        for place, name in enumerate(numeric)
-    }
-    return Encoder((*map(Input, numeric), *levels), maxima)
+    maxima = {f"maximum_{place}": (F.max, named(name).cast("double")) for place, name in enumerate(numeric)}
+    levels = _collect_levels(_per_level(rows, categories, maxima), categories)
+    overall = [max((row[name] for row in levels.values() if row[name] is not None), default=None) for name in maxima]
+    return Encoder((*map(Input, numeric), *levels), dict(zip(numeric, overall)))
 
 
 def fit_one_hot(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> list[Input]:
     """Every level of ``columns`` as exact text, sorted by code point with null first."""
-    return list(_summarise_levels(rows, columns, []))
+    return list(_collect_levels(_per_level(rows, columns, {}), columns))
 
 
 def level_summary(numbered_lines: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """One row per level with its ``position`` among the indicators, its ``n_lines`` and its ``first_index``."""
-    levels = _summarise_levels(numbered_lines, columns, [(F.sum, F.lit(1)), (F.min, F.col("index"))])
-    listed = [(level.column, level.category, place, *found) for place, (level, found) in enumerate(levels.items())]
-    schema = "source_column string, category string, position int, n_lines bigint, first_index bigint"
-    return small_table(numbered_lines.sparkSession, listed, schema)
+    levels = _per_level(numbered_lines, columns, {"first_index": (F.min, F.col("index"))})
+    return number_rows(levels, _LEVEL, "position").select(
+        F.lit(list(columns))[F.col("column_number")].alias("source_column"),
+        "category",
+        F.col("position").cast("int"),
+        "n_lines",
+        "first_index",
+    )
 
 
 def one_hot_encode(rows: DataFrame, levels: Sequence[Input]) -> DataFrame:
@@ -183,15 +187,21 @@ def _is_level(name: str, levels: list[Input]) -> Column:
     return F.when(named(name).isNull(), F.lit(None in categories)).otherwise(listed)
 
 
-def _summarise_levels(rows: DataFrame, columns: Sequence[str], totals: Sequence[tuple]) -> dict[Input, tuple]:
-    """The sorted levels, each with its totals. A total is a value and an aggregate that may be applied twice."""
-    partial = [aggregate(value).alias(f"_total_{place}") for place, (aggregate, value) in enumerate(totals)]
-    final = [aggregate(f"_total_{place}") for place, (aggregate, _) in enumerate(totals)]
-    combinations = rows.groupBy(*map(named, columns)).agg(F.count("*"), *partial)
+def _per_level(rows: DataFrame, columns: Sequence[str], totals: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
+    """One row per level with ``n_lines`` and ``totals``, each given as an aggregate and its argument.
+
+    The rows are reduced to combinations of levels first, so the aggregates must allow being applied twice.
+    """
+    totals = {"n_lines": (F.sum, F.lit(1)), **totals}
+    groups = rows.groupBy(*map(named, columns))
+    combinations = groups.agg(*[aggregate(value).alias(name) for name, (aggregate, value) in totals.items()])
     values = F.array(*[named(name).cast("string") for name in columns])
-    level = ["_column", "_category"]
-    levels = combinations.select("*", F.posexplode(values).alias(*level)).groupBy(*level)
-    found = levels.agg(F.count("*"), *final).orderBy(*level).limit(MAX_LEVELS + 1).collect()
+    levels = combinations.select(F.posexplode(values).alias(*_LEVEL), *totals).groupBy(*_LEVEL)
+    return levels.agg(*[aggregate(name).alias(name) for name, (aggregate, _) in totals.items()])
+
+
+def _collect_levels(levels: DataFrame, columns: Sequence[str]) -> dict[Input, Row]:
+    found = levels.orderBy(*_LEVEL).limit(MAX_LEVELS + 1).collect()
     if len(found) > MAX_LEVELS:
         raise ValueError(f"{' and '.join(columns)} have more than {MAX_LEVELS} levels, too many for indicators.")
-    return {Input(columns[row["_column"]], True, row["_category"]): tuple(row[3:]) for row in found}
+    return {Input(columns[row.column_number], True, row.category): row for row in found}

@@ -14,7 +14,7 @@ from staywatch.operators import cadence, pricing
 from staywatch.operators.cleaning import join_clients, select_clients
 from staywatch.operators.histories import Histories, is_short, number_long_histories, number_short_histories
 from staywatch.operators.ledger import Ledger
-from staywatch.operators.ordering import HISTORY_ORDER, ranges_from_counts, sort_transactions
+from staywatch.operators.ordering import history_order, ranges_from_counts, sort_transactions
 from staywatch.operators.skew import join_back, settled, split_off
 from staywatch.sources.clients import ClientIds
 from staywatch.workspace import stage
@@ -65,6 +65,7 @@ class Preparation:
 
     def __init__(self, ledger: Ledger) -> None:
         self.ledger = ledger
+        self._order = history_order(ledger.lines, ledger.clients)
         buyers = stage(ledger.buyers(), "buyers")
         self.profile = buyers.filter("is_clean").drop("is_clean")
         # Buyers that cleaning drops count too, or a large one would reach the shuffle by client before it is dropped.
@@ -73,8 +74,8 @@ class Preparation:
 
     def numbered_lines(self, only: ClientIds | None = None) -> DataFrame:
         """The clean lines with ``index``, ``first`` and ``last``, in no particular order."""
-        short = number_short_histories(self._by_client(self._short_lines(only)))
-        histories = Histories(short, self._long_lines(only), HISTORY_ORDER)
+        short = number_short_histories(self._by_client(self._short_lines(only)), self._order)
+        histories = Histories(short, self._long_lines(only), self._order)
         return histories.join(self._ranges).rows().select(*self._numbered_columns())
 
     def feature_histories(self, only: ClientIds | None = None) -> Histories:
@@ -90,10 +91,10 @@ class Preparation:
     def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
         own_price = pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT))
         short = self._by_client(join_back(self._short_lines(only), self._products, pricing.PRODUCT))
-        short = number_short_histories(short.withColumn(pricing.OWN_PRICE, own_price))
+        short = number_short_histories(short.withColumn(pricing.OWN_PRICE, own_price), self._order)
         if (long := self._long_lines(only)) is not None:
             long = join_back(long, self._long_prices, pricing.CLIENT_AND_PRODUCT)
-        return Histories(short, long, HISTORY_ORDER).join(profile).transform(_with_relative_prices)
+        return Histories(short, long, self._order).join(profile).transform(_with_relative_prices)
 
     def _short_lines(self, only: ClientIds | None) -> DataFrame:
         return self._ordinary_lines if only is None else select_clients(self._ordinary_lines, only)
@@ -126,7 +127,7 @@ class Preparation:
         if self._large_lines is None:
             return None
         clients = stage(self._listed(~is_short("order_count")), "large-clients")
-        return number_long_histories(join_clients(self._large_lines, clients))
+        return number_long_histories(join_clients(self._large_lines, clients), self._order)
 
     @cached_property
     def _long_prices(self) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.operators.cleaning import join_clients
-from staywatch.operators.ordering import HISTORY_ORDER
 from staywatch.operators.ranking import number_rows
 from staywatch.workspace import stage
 
@@ -69,12 +68,12 @@ class Histories:
         return self.short if self.long is None else self.short.unionByName(self.long)
 
 
-def number_short_histories(lines: DataFrame) -> DataFrame:
+def number_short_histories(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each line's ``step`` with a window by client."""
-    in_order = Window.partitionBy("client_id").orderBy(*HISTORY_ORDER)
+    in_order = Window.partitionBy("client_id").orderBy(*order)
     return lines.withColumn("step", F.row_number().over(in_order).cast("long") - 1)
 
 
-def number_long_histories(lines: DataFrame) -> DataFrame:
+def number_long_histories(lines: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add each line's ``step`` without sending a client to one task. The result is a stored table."""
-    return number_rows(lines, HISTORY_ORDER, "step", by=["client_id"]).drop("step_total")
+    return number_rows(lines, order, "step", by=["client_id"]).drop("step_total")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
+from staywatch.functions.parsing import quoted
 from staywatch.operators.ranking import number_rows, running_totals
 from staywatch.operators.skew import join_back
 
@@ -21,21 +23,25 @@ HISTORY_ORDER = (
     "quali_relation",
 )
 
+_SORTABLE = (BooleanType, DateType, NumericType, StringType, TimestampNTZType, TimestampType)
 
-def line_order(lines: DataFrame) -> list[str]:
-    """The sort key of the whole table, as far as ``lines`` has its columns."""
-    present = lines.columns
-    return [name for name in ("client_id", *HISTORY_ORDER) if name in present]
+
+def history_order(*tables: DataFrame) -> list[str]:
+    """The sort key within a client, for lines with the columns of ``tables``. Extra columns settle the last ties."""
+    sortable = [field.name for table in tables for field in table.schema if isinstance(field.dataType, _SORTABLE)]
+    known = [name for name in HISTORY_ORDER if name in sortable]
+    return known + [quoted(name) for name in sortable if name not in ("client_id", *known)]
 
 
 def sort_transactions(lines: DataFrame) -> DataFrame:
     """Sort by client, order day and product, with nulls first."""
-    return lines.orderBy(*line_order(lines))
+    return lines.orderBy("client_id", *history_order(lines))
 
 
 def row_index(lines: DataFrame) -> DataFrame:
     """Add ``index``: each line's place in the sorted table, from 0 and without gaps."""
-    return number_rows(lines.drop("index"), line_order(lines), "index").drop("index_total")
+    lines = lines.drop("index")
+    return number_rows(lines, ["client_id", *history_order(lines)], "index").drop("index_total")
 
 
 def client_ranges(lines: DataFrame) -> DataFrame:

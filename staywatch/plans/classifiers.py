@@ -15,6 +15,7 @@ from staywatch.operators import splits
 from staywatch.plans.tables import EMBEDDINGS, MATRIX, open_ledger, output_folder, read_table, table_path
 from staywatch.sources.files import write_table
 from staywatch.sources.numeric_table import feature_names, load_numeric_table, separate_target
+from staywatch.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +63,10 @@ def stacked_classifier(
 
     ``table`` may name delimited text with header to use instead of the data folder's table.
     """
-    rows = load_numeric_table(spark, table or table_path(data_dir, MATRIX), separator=separator)
+    if table is None:
+        rows = load_numeric_table(spark, table_path(data_dir, MATRIX))
+    else:
+        rows = stage(load_numeric_table(spark, table, separator=separator), "parsed-rows")
     unusable = write_table(rows.filter(~F.col("usable")), output_folder(spark, output, "unusable-rows"))
     log.info("Set aside %d unusable rows.", unusable.count())
     return stacking.stacked_classifier(splits.train_test_split(_only_usable(rows)))

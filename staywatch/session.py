@@ -10,6 +10,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Sales lines compress well and cost much per byte, so even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # Most jobs share their first stages, so compiled code is worth keeping for longer.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down building wide plans.

@@ -64,11 +64,16 @@ def appended(stream: DataFrame, folder: str) -> Feed:
     return Feed([writer], read)
 
 
+def upsert_target(spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
+    """The table that :func:`upserted` keeps under ``folder``."""
+    return KeyedTable(spark, f"{folder}/table", keys)
+
+
 def upserted(
     aggregate: DataFrame, folder: str, keys: Sequence[str], finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 ) -> Feed:
     """Upsert the groups that each batch changes, after ``finish``, into a :class:`KeyedTable`."""
-    table = KeyedTable(aggregate.sparkSession, f"{folder}/table", keys)
+    table = upsert_target(aggregate.sparkSession, folder, keys)
 
     def upsert(changed: DataFrame, batch: int) -> None:
         # Spark saves a batch's state only as its rows are read, and ``finish`` or a replay may not read them all.

@@ -16,7 +16,7 @@ from staywatch.operators.pricing import PRODUCT, USUAL_PRICE, unit_price, weight
 from staywatch.operators.skew import join_back
 from staywatch.sources.keyed_table import KeyedTable
 from staywatch.sources.transactions import RAW_LINE_SCHEMA, screen_lines
-from staywatch.streaming.feeds import BATCH_BYTES, Feed, appended, arriving_files, upserted
+from staywatch.streaming.feeds import BATCH_BYTES, Feed, appended, arriving_files, upsert_target, upserted
 
 # A unit price that is off the usual one by more than this share raises an alert.
 PRICE_TOLERANCE = 0.5
@@ -62,17 +62,35 @@ def product_prices_feed(raw: DataFrame, folder: str) -> Feed:
 
 
 def daily_channel_revenue_feed(raw: DataFrame, folder: str) -> Feed:
-    """Keep the lines, exact buyer count and revenue of each order day and channel current."""
-    group, lines = ["date_order", "order_channel"], _valid(raw)
-    # Each buyer is one small entry of state, so a busy day never becomes one large set.
-    first_visits = lines.select(*group, "client_id").dropna(subset="client_id").dropDuplicates()
-    entries = lines.select(*group, "sales_net").unionByName(first_visits, allowMissingColumns=True)
-    days = entries.groupBy(*group).agg(
-        F.count("sales_net").alias("n_lines"),
-        F.count("client_id").alias("n_clients"),
+    """Keep the lines, exact buyer count and revenue of each order day and channel current.
+
+    The state has an entry for each day and channel, and one for each buyer within it, so a busy day
+    never becomes one large set. A batch adds its first-time buyers to the stored count.
+    """
+    day = ["date_order", "order_channel"]
+    visit = [*day, "client_id"]
+    # Within a batch the current time is one constant, and a replayed batch gets the same one again.
+    lines = _valid(raw).withColumn("batch_time", F.current_timestamp())
+    entries = lines.groupingSets([day, visit], *visit).agg(
+        (F.grouping("client_id") == 1).alias("is_whole_day"),
+        (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
+        F.count("*").alias("n_lines"),
         F.sum("sales_net").alias("revenue"),
     )
-    return upserted(days, folder, group)
+    table = upsert_target(raw.sparkSession, folder, day)
+
+    def finish(changed: DataFrame) -> DataFrame:
+        days = changed.groupBy(*day).agg(
+            F.max_by("n_lines", "is_whole_day").alias("n_lines"),
+            F.count(F.when(F.col("is_new"), F.col("client_id"))).alias("n_clients"),
+            F.max_by("revenue", "is_whole_day").alias("revenue"),
+        )
+        if not table.deliveries():
+            return days
+        known = join_back(days, table.read().select(*day, F.col("n_clients").alias("known")), day, "left")
+        return known.withColumn("n_clients", F.col("n_clients") + F.coalesce("known", F.lit(0))).drop("known")
+
+    return upserted(entries, folder, day, finish)
 
 
 def price_alerts_feed(

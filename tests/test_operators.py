@@ -11,7 +11,7 @@ from staywatch.operators import cadence, cleaning, encoding, metrics, ordering,
 from staywatch.operators.features import FEATURE_COLUMNS, Preparation, add_features, prepare_transactions
 from staywatch.operators.ledger import Ledger
 from staywatch.sources.files import small_table
-from staywatch.sources.transactions import RAW_LINE_SCHEMA, screen_lines
+from staywatch.sources.transactions import RAW_LINE_SCHEMA
 from staywatch.workspace import stage
 from tests.comparing import assert_same_rows, records
 
@@ -39,7 +39,7 @@ CLIENTS = [(1, "high"), (2, "low"), (3, "mid"), (4, "low"), (6, "mid"), (7, "hig
 
 @pytest.fixture(scope="module")
 def ledger(spark):
-    lines = screen_lines(small_table(spark, LINES, RAW_LINE_SCHEMA)).accepted
+    lines = small_table(spark, LINES, RAW_LINE_SCHEMA)
     return Ledger(lines, small_table(spark, CLIENTS, "client_id bigint, quali_relation string"))
 
 
@@ -139,6 +139,13 @@ def test_extra_columns_pass_through_and_numeric_ones_become_features(ledger):
     assert encoding.fit_encoder(table).maxima["weight.kg"] == 8
 
 
+def test_extra_columns_settle_ties_whatever_the_input_order(spark, ledger):
+    rows = [(*line, note) for line in LINES[:2] for note in "bca"]
+    for given in (rows, rows[::-1]):
+        lines = small_table(spark, given, f"{RAW_LINE_SCHEMA}, `a.note` string")
+        assert column(prepare_transactions(Ledger(lines, ledger.clients)), "a.note") == list("abcabc")
+
+
 def test_clients_can_be_selected(prepared):
     assert column(cleaning.select_clients(prepared, 2), "index") == [4, 5]
     assert column(cleaning.select_clients(prepared, [3, 3, None, 99]), "index") == [6, 7]

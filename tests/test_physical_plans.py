@@ -1,10 +1,12 @@
 """What the plans of the main jobs must look like to hold up on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
 from staywatch.plans import encoding, features, preparation, reports, scoring
+from staywatch.plans.tables import open_ledger
 
 
 def plan_of(frame):
@@ -26,6 +28,11 @@ def test_a_report_reads_only_what_it_needs_and_joins_only_client_rows(spark, dat
     assert plan.count("try_cast(date_order") == 1
 
 
+def test_a_date_cutoff_reaches_the_parquet_reader(spark, data_dir):
+    later = open_ledger(spark, data_dir).after(date(2019, 8, 31), "date_invoice")
+    assert "GreaterThanOrEqual(date_invoice,2019-09-01)" in plan_of(later.lines)
+
+
 @pytest.mark.parametrize(
     "job",
     [preparation.prepare_transactions, encoding.model_matrix, reports.client_revenue, features.quantile_item_price],
