@@ -17,7 +17,7 @@ def quoted(name: str) -> str:
 
 def named(name: str) -> Column:
     """The column with exactly this name."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def iso_date(name: str) -> Column:

@@ -47,10 +47,13 @@ class Segments:
         cut = {"segment": F.floor(steps_after / SEGMENT_STEPS), "steps_left": steps_after % SEGMENT_STEPS}
         self.rows = histories.long.withColumns(cut)
         self._vector = histories.vector
+        # Enough tasks to use every core, but beyond that only as many as have segments to run side by side.
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        self._tasks = max(cores, min(full_width(self.rows), histories.long_steps // (2 * SIDE_BY_SIDE * SEGMENT_STEPS)))
 
     def feed(self, rows: DataFrame, states: DataFrame | None, *columns: str) -> DataFrame:
         """``rows`` sorted by segment and step, each segment's last row carrying its columns of ``states``."""
-        rows, carried = rows.repartition(full_width(rows), *SEGMENT), []
+        rows, carried = rows.repartition(self._tasks, *SEGMENT), []
         if states is not None:
             carried = [name for name in states.columns if name not in SEGMENT]
             last_row_only = {name: F.when(F.col("steps_left") == 0, F.col(name)) for name in carried}

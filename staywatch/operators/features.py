@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
+from staywatch.functions.numbers import sum_where
 from staywatch.functions.parsing import named
 from staywatch.operators import cadence, pricing
 from staywatch.operators.cleaning import join_clients, select_clients
@@ -75,7 +76,7 @@ class Preparation:
     def numbered_lines(self, only: ClientIds | None = None) -> DataFrame:
         """The clean lines with ``index``, ``first`` and ``last``, in no particular order."""
         short = number_short_histories(self._by_client(self._short_lines(only)), self._order)
-        histories = Histories(short, self._long_lines(only), self._order)
+        histories = Histories(short, self._long_lines(only), self._long_steps, self._order)
         return histories.join(self._ranges).rows().select(*self._numbered_columns())
 
     def feature_histories(self, only: ClientIds | None = None) -> Histories:
@@ -94,7 +95,7 @@ class Preparation:
         short = number_short_histories(short.withColumn(pricing.OWN_PRICE, own_price), self._order)
         if (long := self._long_lines(only)) is not None:
             long = join_back(long, self._long_prices, pricing.CLIENT_AND_PRODUCT)
-        return Histories(short, long, self._order).join(profile).transform(_with_relative_prices)
+        return Histories(short, long, self._long_steps, self._order).join(profile).transform(_with_relative_prices)
 
     def _short_lines(self, only: ClientIds | None) -> DataFrame:
         return self._ordinary_lines if only is None else select_clients(self._ordinary_lines, only)
@@ -122,6 +123,12 @@ class Preparation:
         clean_lines = self.ledger.clean_lines(members=self.profile.select("client_id"))
         return stage(_product_features(clean_lines, self.ledger.source), "product-prices")
 
+    @cached_property
+    def _long_steps(self) -> int:
+        if self._large is None:
+            return 0
+        return self.profile.agg(sum_where(~is_short("order_count"), F.col("order_count"))).first()[0]
+
     @cached_property
     def _all_long_lines(self) -> DataFrame | None:
         if self._large_lines is None:

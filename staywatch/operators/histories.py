@@ -26,12 +26,14 @@ class Histories:
     """One row per client and ``step``, with the client's ``n_steps``.
 
     ``short`` holds the clients whose whole history may go to one task. ``long`` holds the others,
-    and is ``None`` if there are none. ``order`` names columns that sort a client's rows as ``step``
-    does. ``vector`` is the expression that gives a step's model input, once one has been chosen.
+    at most ``long_steps`` rows, and is ``None`` if there are none. ``order`` names columns that sort
+    a client's rows as ``step`` does. ``vector`` is the expression that gives a step's model input,
+    once one has been chosen.
     """
 
     short: DataFrame
     long: DataFrame | None
+    long_steps: int
     order: Sequence[str] = ("step",)
     vector: Column | None = None
 
@@ -39,7 +41,8 @@ class Histories:
     def from_steps(cls, steps: DataFrame) -> Histories:
         """Take up a stored table of ``client_id, step, n_steps, features``."""
         long = steps.filter(~is_short())
-        return cls(steps.filter(is_short()), None if long.isEmpty() else long, vector=F.col("features"))
+        long_steps = long.count()
+        return cls(steps.filter(is_short()), long if long_steps else None, long_steps, vector=F.col("features"))
 
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Histories:
         """Apply to both parts a change that adds columns or keeps whole clients."""

@@ -35,7 +35,9 @@ def history_order(*tables: DataFrame) -> list[str]:
 
 def sort_transactions(lines: DataFrame) -> DataFrame:
     """Sort by client, order day and product, with nulls first."""
-    return lines.orderBy("client_id", *history_order(lines))
+    # The input partition breaks ties, so that a great many copies of one line do not land in one task.
+    sourced = lines.withColumn("_source", F.spark_partition_id())
+    return sourced.orderBy("client_id", *history_order(lines), "_source").drop("_source")
 
 
 def row_index(lines: DataFrame) -> DataFrame:

@@ -22,11 +22,10 @@ def pytest_collection_modifyitems(config, items):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     # On small tables the JVM's optimising compiler costs far more time than it saves.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))}
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

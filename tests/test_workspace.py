@@ -1,5 +1,6 @@
 """Where intermediate tables go."""
 
+import tempfile
 from types import SimpleNamespace
 
 import pytest
@@ -7,12 +8,25 @@ import pytest
 from staywatch.workspace import shared_folder, stage
 
 
-def test_staged_tables_go_to_the_folder_that_the_session_names(spark):
+def made_up_session(master, settings):
+    folders = [None]
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    return SimpleNamespace(conf=settings, sparkContext=context)
+
+
+def test_staged_tables_go_to_the_shared_folder(spark):
     files = stage(spark.range(3), "numbers").inputFiles()
-    assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
+    assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local[2]"])
+def test_the_folder_that_the_session_names_is_used(master):
+    assert shared_folder(made_up_session(master, {"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_only_a_local_session_may_fall_back_on_a_temporary_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    local = made_up_session("local[2]", {})
+    assert shared_folder(local) == shared_folder(local) == str(next(tmp_path.iterdir()))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(made_up_session("yarn", {}))
