@@ -122,16 +122,16 @@ def _context(window: list[str], quoted: bool) -> float:
 
 
 def learn_lexicon(
-    examples: DataFrame, known_terms: Iterable[str] = (), max_terms: int = 20_000, precision: float = 0.9
+    examples: DataFrame, known_terms: Iterable[str] = (), max_terms: int = 20_000, lift: float = 15.0
 ) -> Lexicon:
     """The words and stems that mark the toxic texts among ``examples(label, text, draw)``, after the ``known_terms``.
 
-    A term needs ``precision`` of its uses to be toxic, and more toxic uses than chance explains among
-    so many candidates. The best ``max_terms`` are taken, and at most ten times as many harmless words.
-    Each term's misspellings are then weighed by how often clean texts hold them.
+    A term must be ``lift`` times as frequent in toxic texts as in clean ones, and more so than chance
+    explains among so many candidates. The best ``max_terms`` are taken, and at most ten times as many
+    harmless words. Each term's misspellings are then weighed by how often clean texts hold them.
     """
     uses = stage(_word_uses(examples), "word-uses")
-    terms = list(dict.fromkeys([*map(str.lower, known_terms), *_telling_terms(uses, max_terms, precision)]))
+    terms = list(dict.fromkeys([*map(str.lower, known_terms), *_telling_terms(uses, max_terms, lift)]))
 
     def new_kernel() -> Kernel:
         match = Lexicon(terms).matcher()
@@ -173,7 +173,7 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     return once.groupBy("word").agg(*counts, texts.alias("texts"))
 
 
-def _telling_terms(uses: DataFrame, max_terms: int, precision: float) -> list[str]:
+def _telling_terms(uses: DataFrame, max_terms: int, lift: float) -> list[str]:
     toxic, clean = F.col("toxic"), F.col("clean")
     n_tested, all_toxic, all_clean = uses.agg(sum_where(toxic > 1, F.lit(1)), F.sum(toxic), F.sum(clean)).first()
     if not all_toxic or not all_clean:
@@ -187,7 +187,17 @@ def _telling_terms(uses: DataFrame, max_terms: int, precision: float) -> list[st
     base, share = all_toxic / (all_toxic + all_clean), toxic / (toxic + clean)
     surprise = toxic * F.log(share / base) + F.coalesce(clean * F.log((1 - share) / (1 - base)), F.lit(0.0))
     widespread = (F.col("texts") >= 3) & (~F.col("term").endswith(ANY_ENDING) | (F.col("forms") >= 3))
-    telling = tallied.filter(widespread & (share >= precision) & (surprise >= math.log(n_tested + 1)))
-    terms = [row["term"] for row in telling.orderBy(surprise.desc(), "term").limit(max_terms).collect()]
-    found = set(terms)
-    return [term for term in terms if not (found & {term[:n] + ANY_ENDING for n in STEM_LENGTHS}) - {term}]
+    lifted = toxic / all_toxic >= lift * clean / all_clean
+    telling = tallied.filter(widespread & lifted & (surprise >= math.log(n_tested + 1)))
+    return _without_overlaps(row["term"] for row in telling.orderBy(surprise.desc(), "term").limit(max_terms).collect())
+
+
+def _without_overlaps(ranked: Iterable[str]) -> list[str]:
+    """Leave out each term that a better stem covers, and each stem that would only blur a better term."""
+    chosen, too_broad = {}, set()
+    for term in ranked:
+        broader = {term[:length] + ANY_ENDING for length in STEM_LENGTHS}
+        if term not in too_broad and chosen.keys().isdisjoint(broader):
+            chosen[term] = None
+            too_broad |= broader
+    return list(chosen)

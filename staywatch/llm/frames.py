@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -37,6 +37,11 @@ def add_fields(rows: DataFrame, result: Column, names: Sequence[str]) -> DataFra
     return rows.select("*", F.inline(F.array(result)).alias(*working)).drop(*names).withColumnsRenamed(working)
 
 
+def rows_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column | str) -> DataFrame:
+    """The rows for which the columns that ``judge`` derives from ``text`` meet ``condition``, exactly as they came."""
+    return judge(docs.select(F.struct("*").alias("row"), "text")).filter(condition).select("row.*")
+
+
 def join_narrow(docs: DataFrame, narrow: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a stored table of numbers to the documents: broadcast up to :data:`BROADCAST_ROWS`, shuffled beyond."""
     return join_back(docs, F.broadcast(narrow) if narrow.count() <= BROADCAST_ROWS else narrow, keys, how)

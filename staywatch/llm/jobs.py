@@ -7,7 +7,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.llm import decontamination, language_id, licences, mixing, token_counts, toxicity
+from staywatch.llm import (
+    chat,
+    chat_audit,
+    decontamination,
+    kneser_ney,
+    language_id,
+    licences,
+    mixing,
+    near_duplicates,
+    quality,
+    token_counts,
+    toxicity,
+    vector_index,
+    vector_search,
+)
 from staywatch.llm.frames import join_narrow
 from staywatch.operators.ranking import number_rows
 from staywatch.plans.tables import read_table
@@ -57,6 +71,12 @@ def standard_mix(docs: DataFrame, seed: int = 0, size: Column | None = None) ->
     return mixing.mix_sources(docs, ranked.select("source", weight.alias("weight")), MIX_VOLUME, MIX_EPOCHS, seed, size)
 
 
+def format_and_read_back(turns: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Format the conversations with the default template, and give the digests of what comes out."""
+    codec = chat.ChatCodec(tokenizer or tokenizer_path(CHAT_TOKENIZER))
+    return chat_audit.conversation_digests(chat.format_conversations(turns, codec), codec)
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
     """The number of unigram tokens in each document."""
     pieces = token_counts.UnigramVocabulary.load(vocabulary or tokenizer_path(COUNTING_VOCABULARY))
@@ -71,6 +91,20 @@ def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
+def embedding_neighbours(spark: SparkSession, data_dir: str, every: int = 20, k: int = 20) -> DataFrame:
+    """Index all embeddings, and find the ``k`` nearest of each one whose id is divisible by ``every``."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.filter(F.col("vec_id") % every == 0)
+    return vector_search.nearest_neighbours(vector_index.build_index(embeddings), queries, k)
+
+
+def document_quality(spark: SparkSession, data_dir: str, quantile: float = 0.9) -> DataFrame:
+    """Each document's perplexity under a model of all documents labelled as good, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    model = kneser_ney.train_trigram_model(labelled(spark, docs, data_dir, "quality").filter("quality = 1"))
+    return quality.judge_quality(docs, model, quantile)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether it was held out of the training."""
     docs = read_table(spark, data_dir, "documents")
@@ -98,3 +132,14 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
     found = licences.scan_licences(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "licence", "licence_kind", "dice", "licences")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def chat_examples(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Every conversation as text, token ids and loss mask."""
+    codec = chat.ChatCodec(tokenizer or tokenizer_path(CHAT_TOKENIZER))
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"), codec)

@@ -61,8 +61,7 @@ def annotate(docs: DataFrame, text: str, new_kernel: Callable[[], Kernel], schem
 
     def apply_kernel(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = fetch()()
-        for texts in batches:
-            yield pa.array([result for chunk in text_chunks(texts) for result in kernel(chunk)], result_type)
+        return (pa.array(kernel(chunk), result_type) for texts in batches for chunk in text_chunks(texts))
 
     return add_fields(docs, F.arrow_udf(apply_kernel, fields)(whole_text(text)), fields.names)
 
