@@ -34,7 +34,7 @@ ADDRESSED, REPORTED, QUOTED = 1.5, 0.4, 0.2
 MISSPELLED = 0.8
 
 # The lengths of the word beginnings that are tried as stems.
-STEM_LENGTHS = range(4, 8)
+STEM_LENGTHS = range(3, 9)
 
 # A task remembers what this many words matched.
 CACHED_WORDS = 1 << 18
@@ -61,8 +61,8 @@ class Hit(NamedTuple):
 class Lexicon:
     """Lower-case terms, of which those ending in ``*`` are stems.
 
-    ``weights`` gives the weight of a term at a number of edits. ``harmless`` holds real words that lie
-    close to a term and are therefore no misspellings of it.
+    ``weights`` gives the weight of a term at a number of edits. ``harmless`` holds real words that only
+    happen to lie close to a term, or to begin like a stem.
     """
 
     terms: Sequence[str]
@@ -138,7 +138,8 @@ def learn_lexicon(
         return lambda words: [match(word) or (None, None) for word in words]
 
     matched = annotate(uses, "word", new_kernel, "term string, edits int").filter("term IS NOT NULL")
-    matched = stage(matched.withColumn("harmless", F.expr("edits > 0 AND clean >= 2 AND 4 * clean > toxic")), "near")
+    is_harmless = F.expr("word != term AND clean >= 2 AND clean * IF(edits > 0, 4, 1) > toxic")
+    matched = stage(matched.withColumn("harmless", is_harmless), "matched-words")
     harmless = matched.filter("harmless").orderBy(F.desc("clean"), "word").limit(10 * max_terms).select("word")
     tallies = matched.filter("NOT harmless").groupBy("term", "edits").agg(F.sum("toxic"), F.sum("clean"))
     # Two imagined toxic uses keep the weight of a misspelling that no example shows.
@@ -178,7 +179,7 @@ def _telling_terms(uses: DataFrame, max_terms: int, lift: float) -> list[str]:
     n_tested, all_toxic, all_clean = uses.agg(sum_where(toxic > 1, F.lit(1)), F.sum(toxic), F.sum(clean)).first()
     if not all_toxic or not all_clean:
         return []
-    stems = [F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit(ANY_ENDING))) for n in STEM_LENGTHS]
+    stems = [F.when(F.length("word") > n, F.concat(F.left("word", F.lit(n)), F.lit(ANY_ENDING))) for n in STEM_LENGTHS]
     candidates = uses.withColumn("term", F.explode(F.array("word", *stems))).filter("term IS NOT NULL")
     totals = [F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), F.count_if(toxic > 0).alias("forms")]
     tallied = candidates.groupBy("term").agg(*totals, F.bit_count(F.bit_or("texts")).alias("texts"))

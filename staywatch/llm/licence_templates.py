@@ -22,8 +22,8 @@ _LICENCES = {
     "BSD-3-Clause": ("permissive", ["the BSD 3-Clause License"]),
     "Apache-2.0": ("permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
     "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0"]),
-    "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2", "the GPLv2"]),
-    "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3", "the GPLv3"]),
+    "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2", "the GPLv2", "the GPL v2"]),
+    "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3", "the GPLv3", "the GPL v3"]),
     "LGPL-2.1": ("copyleft", ["the GNU Lesser General Public License, version 2.1"]),
     "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3"]),
     "AGPL-3.0": ("copyleft", ["the GNU Affero General Public License, version 3"]),
