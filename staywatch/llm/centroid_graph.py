@@ -115,9 +115,9 @@ class CentroidGraph:
 
     def _cosines(self, points: np.ndarray, rows: np.ndarray, centroids: np.ndarray) -> np.ndarray:
         pieces = np.array_split(np.arange(len(rows)), len(rows) * points.shape[1] // CELLS_AT_ONCE + 1)
-        return np.concatenate([np.einsum("ij,ij->i", points[rows[own]], self.centroids[centroids[own]]) for own in pieces])
+        return np.concatenate([np.vecdot(points[rows[own]], self.centroids[centroids[own]]) for own in pieces])
 
     def _nearest_among(self, subset: np.ndarray, count: int) -> np.ndarray:
         count, targets = min(count, len(subset)), self.centroids[subset].T
         pieces = np.array_split(self.centroids, len(self.centroids) * len(subset) // CELLS_AT_ONCE + 1)
-        return np.vstack([subset[np.argpartition(-(piece @ targets), count - 1, axis=1)[:, :count]] for piece in pieces])
+        return subset[np.vstack([np.argpartition(-piece @ targets, count - 1)[:, :count].copy() for piece in pieces])]

@@ -124,7 +124,8 @@ def format_conversations(
 
     turn = F.struct(F.isnull("turn"), "turn", F.array(whole_text("role"), whole_text("text")).alias("said"))
     parts = _in_parts(turns.select("conv_id", turn.alias("turn")), part_chars)
-    listed = parts.groupBy("conv_id", "part").agg(F.to_json(F.sort_array(F.collect_list("turn"))["said"]).alias("turns"))
+    in_order = F.sort_array(F.collect_list("turn"))["said"]
+    listed = parts.groupBy("conv_id", "part").agg(F.to_json(in_order).alias("turns"))
     return annotate(listed, "turns", new_kernel, _EXAMPLE).drop("turns")
 
 

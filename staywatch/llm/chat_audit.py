@@ -37,7 +37,8 @@ def conversation_digests(examples: DataFrame, codec: ChatCodec) -> DataFrame:
                 part, formatted = part.as_py(), formatted.as_py()
                 turns = reader.parse(formatted)
                 learned = reader.masked_text(*(column.values.to_numpy(zero_copy_only=False) for column in tokens))
-                texts = {"turns": "".join(f"{role}\n{text}\n" for role, text in turns).encode(), "loss": learned.encode()}
+                transcript = "".join(f"{role}\n{text}\n" for role, text in turns)
+                texts = {"turns": transcript.encode(), "loss": learned.encode()}
                 if part is None:
                     texts = {f"{name}_sha256": hashlib.sha256(text).hexdigest() for name, text in texts.items()}
                 counts = dict(zip(_COUNTS, (len(turns), len(learned), len(formatted))))

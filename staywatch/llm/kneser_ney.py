@@ -66,7 +66,8 @@ def train_trigram_model(
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             read = fetch().reader()
-            for keys, shards in packed.gathered(read(own)[:2] for batch in batches for own in text_chunks(batch["text"])):
+            chunks = (chunk for batch in batches for chunk in text_chunks(batch["text"]))
+            for keys, shards in packed.gathered(read(chunk)[:2] for chunk in chunks):
                 for shard, (own,) in packed.by_shard(shards, keys):
                     yield packed.block_row(shard, *np.unique(own, return_counts=True))
 

@@ -98,7 +98,8 @@ def _near_links(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
 
 def _signature_parts(count: int, width: int) -> Column:
     """Hashes of the signature's consecutive parts of ``width`` minima, each with its place."""
-    return F.array(*[F.expr(f"xxhash64({i}, substring(signature, {4 * width * i + 1}, {4 * width}))") for i in range(count)])
+    size = 4 * width
+    return F.array(*[F.expr(f"xxhash64({i}, substring(signature, {i * size + 1}, {size}))") for i in range(count)])
 
 
 def _shared_buckets(members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -115,7 +116,8 @@ def _shared_buckets(members: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _with_pivots(crowd: DataFrame) -> DataFrame:
     """Each member of a crowded bucket with its most central bucket mate: the one whose buckets are fullest."""
-    centrality = crowd.groupBy(*_MEMBER).agg(F.sum("bucket_load").alias("centrality"), F.collect_list("bucket").alias("own"))
+    own = F.collect_list("bucket").alias("own")
+    centrality = crowd.groupBy(*_MEMBER).agg(F.sum("bucket_load").alias("centrality"), own)
     ranked = centrality.select(F.struct("centrality", *_MEMBER).alias("pivot"), F.explode("own").alias("bucket"))
     best = F.max("pivot").alias("pivot")
     return join_back(crowd, ranked.groupBy("bucket").agg(best), ["bucket"]).groupBy(*_MEMBER).agg(best)

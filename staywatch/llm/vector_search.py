@@ -38,7 +38,6 @@ SHARD_NUMBERS, LEAST_SHARD_ROWS = 1 << 22, 1_024
 QUERIES_PER_LANE = 100_000
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
-_NEAREST_FIRST = ["-score", "vec_id"]
 
 
 def nearest_neighbours(
@@ -64,7 +63,8 @@ def nearest_neighbours(
     if index is None or not len(trial):
         return small_table(spark, [], "query_id bigint, rank int, vec_id bigint, score double")
     sphere, total = index.sphere, int(index.sizes.sum())
-    shard_rows = max(min(max(math.ceil(total / full_width(queries)), LEAST_SHARD_ROWS), SHARD_NUMBERS // sphere.width), 1)
+    even_share = max(math.ceil(total / full_width(queries)), LEAST_SHARD_ROWS)
+    shard_rows = min(even_share, math.ceil(SHARD_NUMBERS / sphere.width))
     ratio = _tuned_ratio(index, trial, k, recall)
     router = _Router(sphere, index.graph, index.sizes, index.residents, shard_rows, ratio, k)
     fetch = shared(spark, router)
@@ -78,7 +78,8 @@ def nearest_neighbours(
         for batch in visits:
             ids, wanted = batch["vec_id"].to_numpy(), batch["lists"]
             askers = np.repeat(np.arange(len(batch)), pc.list_value_length(wanted))
-            rows, found, scores = postings.best(ids, sphere.matrix(batch["vector"]), askers, wanted.flatten().to_numpy())
+            vectors = sphere.matrix(batch["vector"])
+            rows, found, scores = postings.best(ids, vectors, askers, wanted.flatten().to_numpy())
             yield pa.record_batch({"query_id": ids[rows], "vec_id": postings.ids[found], "score": scores})
 
     visited = np.bincount(router.visits(trial)["shard"], minlength=math.ceil(total / shard_rows))
@@ -88,9 +89,12 @@ def nearest_neighbours(
     stored = index.entries.select("vec_id", "vector", F.explode("lists").alias("list")).withColumn("shard", shard)
     columns = f"{asking.schema.toDDL()}, shard int, lists array<int>"
     requests = asking.mapInArrow(route, columns).withColumn("ticket", F.xxhash64("vec_id"))
-    found = serve(stored, requests, lanes, search, _FOUND).groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    ranked = top_rows(found, ["query_id"], list(map(F.expr, _NEAREST_FIRST)), k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = serve(stored, requests, lanes, search, _FOUND).groupBy("query_id", "vec_id")
+    return _ranked(found.agg(F.max("score").alias("score")), k).select("query_id", "rank", "vec_id", "score")
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    return top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
 
 def _tuned_ratio(index: VectorIndex, trial: pa.Table, k: int, recall: float) -> float:
@@ -108,7 +112,7 @@ def _tuned_ratio(index: VectorIndex, trial: pa.Table, k: int, recall: float) ->
             yield pa.record_batch({"query_id": rows, "vec_id": postings.ids[found], "score": scores, "lists": held})
 
     scored = index.entries.mapInArrow(brute_force, f"{_FOUND}, lists array<int>")
-    truth = top_rows(scored, ["query_id"], list(map(F.expr, _NEAREST_FIRST)), k, "rank").select("query_id", "lists").collect()
+    truth = _ranked(scored, k).select("query_id", "lists").collect()
     if not truth:
         return 1.0
     points = sphere.asked(trial_vectors)

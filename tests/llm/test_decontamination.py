@@ -63,7 +63,8 @@ def test_spans_and_odd_rows(spark, monkeypatch, index_chars):
     long, short, filler = prose(1, 80), prose(2, 12), "🙂 " + prose(3, 60_000, "or")
     shouted = long.upper().replace(" ", ",\n")
     benchmark = [(1, long), (1, long), (2, short), (3, short), (4, None), (5, "ka"), (None, prose(9, 12))]
-    texts = [f"{filler} {shouted}. end", short, short, long[: len(long) // 2], short[:30], short[30:], filler, *ODD_TEXTS]
+    texts = [f"{filler} {shouted}. end", short, short, long[: len(long) // 2], short[:30], short[30:], filler]
+    texts += ODD_TEXTS
     docs = with_clashing_columns(documents(spark, texts), "leaks", "_leaks0", "contaminated").coalesce(1)
     rows = in_id_order(find_leaks(docs, small_table(spark, benchmark, ITEMS)))
     assert rows[0].leaks == [(1, len(filler) + 1, len(filler) + 1 + len(shouted), 0)]

@@ -28,7 +28,8 @@ def test_with_every_example_a_landmark_it_is_plain_kernel_ridge_regression(spark
 
     asked = [prose(seed, seed - 9, language) for language in languages for seed in range(10, 14)]
     known, targets = [text for text, _ in examples], [[own == other for other in languages] for _, own in examples]
-    fits = kernel(asked, known) @ np.linalg.solve(kernel(known, known) + 0.5 * np.eye(len(known)), np.array(targets, float))
+    coefficients = np.linalg.solve(kernel(known, known) + 0.5 * np.eye(len(known)), np.array(targets, float))
+    fits = kernel(asked, known) @ coefficients
     odds = np.exp(SHARPNESS * fits)
 
     texts = [*asked, *ODD_TEXTS, prose(1, 60_000, "or"), asked[0].upper()]

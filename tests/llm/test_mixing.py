@@ -27,7 +27,8 @@ def test_the_standard_mix_meets_its_targets_whatever_the_row_order(spark, monkey
     counts = {"Z": 20, "a": 300, "b": 150, "empty": 0, "src10": 40, "é": 90, None: 60}
     sources = [source for source, count in counts.items() for _ in range(count)]
     rows = [(number, prose(number, 1 + number % 23), source) for number, source in enumerate(sources)]
-    rows += [(900, None, "empty"), (901, " \n", "empty"), (None, "no\x0bid\xa0here", "a"), rows[30], (902, "w " * 400, "b")]
+    rows += [(900, None, "empty"), (901, " \n", "empty"), (None, "no\x0bid\xa0here", "a"), rows[30]]
+    rows += [(902, "w " * 400, "b"), (903, "w" * 500_000, "b")]
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA), "size", "target", "copies", "weight", "_cutoff")
     mixed = jobs.standard_mix(docs)
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()

@@ -48,7 +48,8 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_load):
     texts = hard_texts()
     sets = list(map(shingles, texts))
     pairs = combinations(enumerate(sets), 2)
-    roots = smallest_reachable(range(len(sets)), [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b) > 0])
+    links = [(i, j) for (i, a), (j, b) in pairs if 4 * len(a & b) >= 3 * len(a | b) > 0]
+    roots = smallest_reachable(range(len(sets)), links)
     docs = with_clashing_columns(documents(spark, texts), "version", "n_shingles", "root", "kept")
     expected = [(doc_id, len(sets[doc_id]), root, root == doc_id) for doc_id, root in roots.items()]
     assert_same_rows(near_duplicate_groups(docs).collect(), expected)

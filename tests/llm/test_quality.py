@@ -80,7 +80,8 @@ def test_perplexities_and_cutoffs_with_a_hot_word_and_a_hot_pair(spark, monkeypa
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA), "perplexity", "group", "key")
     found = judge_quality(docs, model, quantile=0.75, waves=2).collect()
     assert Counter(row[:2] for row in found) == Counter((doc_id, lang) for doc_id, _, lang in rows)
-    assert {row.doc_id: row.perplexity for row in found} == approx({i: plain.perplexity(t) for i, t, _ in rows}, rel=1e-4)
+    expected = {doc_id: plain.perplexity(text) for doc_id, text, _ in rows}
+    assert {row.doc_id: row.perplexity for row in found} == approx(expected, rel=1e-4)
     for row in found:
         peers = sorted(other.perplexity for other in found if other.lang == row.lang and other.perplexity)
         assert row.cutoff == peers[math.floor((len(peers) - 1) * 0.75 + 0.5)]
@@ -96,5 +97,6 @@ def test_without_trusted_text_all_words_are_equally_likely(spark, rows):
 def test_junk_in_the_sample_corpus_is_more_perplexing_than_unseen_documents(spark, sample_root):
     labels = pq.read_table(sample_root / "sf0.01" / "labels.parquet").to_pydict()
     truth = dict(zip(labels["doc_id"], labels["quality"]))
-    rows = [row for row in jobs.document_quality(spark, str(sample_root / "sf0.01")).collect() if not truth.get(row.doc_id)]
+    rows = jobs.document_quality(spark, str(sample_root / "sf0.01")).collect()
+    rows = [row for row in rows if not truth.get(row.doc_id)]
     assert roc_auc([row.perplexity for row in rows], [int(row.doc_id in truth) for row in rows]) >= 0.8

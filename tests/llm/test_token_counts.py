@@ -37,7 +37,8 @@ def test_of_equally_likely_segmentations_the_longer_last_piece_wins():
 
 
 def test_odd_rows_and_a_saved_unigram_tokenizer(spark, tmp_path):
-    tokenizer = real_tokenizer(UnigramVocabulary({"▁": -1.5, "ka": -2.0, "▁ki": -2.5, "k": -4.0, "x": -3.0, "xx": -6.0}))
+    scores = {"▁": -1.5, "ka": -2.0, "▁ki": -2.5, "k": -4.0, "x": -3.0, "xx": -6.0}
+    tokenizer = real_tokenizer(UnigramVocabulary(scores))
     tokenizer.save(str(tmp_path / "unigram.json"))
     vocabulary = UnigramVocabulary.load(str(tmp_path / "unigram.json"))
     texts = [*ODD_TEXTS, " ka  ki ", "ka▁ki", "same", "same", prose(1, 60_000)]

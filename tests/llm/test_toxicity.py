@@ -54,7 +54,8 @@ def test_misspellings_count_and_quotations_do_not(spark):
     rows = in_id_order(score_toxicity(docs, model))
     assert [row.toxicity >= 0.5 for row in rows] == [True] * len(abusive) + [False] * len(harmless) + [True]
     assert all(0 < row.toxicity < 1 for row in rows) and rows[0].toxicity == rows[-1].toxicity
-    assert [hit[:4] for hit in rows[1].toxic_hits] == [("blorthead", "bl0rthead", 2, 0), ("snarvling", "snarrvling", 5, 1)]
+    hits = [hit[:4] for hit in rows[1].toxic_hits]
+    assert hits == [("blorthead", "bl0rthead", 2, 0), ("snarvling", "snarrvling", 5, 1)]
     assert score_toxicity(docs.limit(0), model).collect() == []
 
 

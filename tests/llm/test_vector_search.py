@@ -61,7 +61,7 @@ def test_recall_with_a_third_of_the_rows_one_vector(spark, monkeypatch, spread):
 
 def test_odd_rows_ties_and_fewer_candidates_than_asked(spark):
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, -1.0]), (4, [-2.0])]
-    odd = [(5, None), (6, [0.0, 0.0]), (7, [1.0, None]), (8, [np.nan, 1.0]), (9, [np.inf, 1.0]), (10, []), (None, [1.0])]
+    odd = [*enumerate([None, [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0], []], 5), (None, [1.0])]
     rows = with_clashing_columns(small_table(spark, usable + odd, SCHEMA), "vector", "lists", "score", "shard")
     index = build_index(rows, list_size=1)
     found = nearest_neighbours(index, rows.filter("vec_id NOT IN (2, 3, 4)"))
