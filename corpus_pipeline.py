@@ -42,7 +42,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The standard mix: each document once for every ``epoch`` that takes it, with its ``size`` and source's figures."""
+    """The standard mix: each document once per ``epoch`` that takes it, with its ``size`` and source's figures."""
     return mixing.repeat_documents(jobs.standard_mix(docs)).drop("copies", "taken")
 
 
