@@ -12,8 +12,8 @@ from staywatch.llm.arrays import distinct
 # Each centroid links to this many nearest ones, and to a few in each thinner and thinner subset.
 NEAR_LINKS, FAR_LINKS, THINNING = 16, 3, 4
 
-# How many centroids a search keeps in hand.
-BEAM = 16
+# A search starts from the best of at most ENTRIES centroids, and keeps BEAM of them in hand.
+ENTRIES, BEAM = 128, 16
 
 # Distances below this are rounding noise, and would make any ratio huge.
 LEAST_DISTANCE = 1e-3
@@ -68,7 +68,7 @@ class CentroidGraph:
         subset = np.arange(len(centroids))
         # The ring keeps every centroid within reach.
         links = [np.roll(subset, -1)[:, None], self._nearest_among(subset, NEAR_LINKS + 1)]
-        while len(subset) > BEAM:
+        while len(subset) > ENTRIES:
             subset = subset[::THINNING]
             links.append(self._nearest_among(subset, FAR_LINKS))
         self.entries = subset

@@ -80,8 +80,8 @@ def test_perplexities_and_cutoffs_with_a_hot_word_and_a_hot_pair(spark, monkeypa
     docs = with_clashing_columns(small_table(spark, rows, SCHEMA), "perplexity", "group", "key")
     found = judge_quality(docs, model, quantile=0.75, waves=2).collect()
     assert Counter(row[:2] for row in found) == Counter((doc_id, lang) for doc_id, _, lang in rows)
-    expected = {doc_id: plain.perplexity(text) for doc_id, text, _ in rows}
-    assert {row.doc_id: row.perplexity for row in found} == approx(expected, rel=1e-4)
+    expected = {doc_id: (own := plain.perplexity(text)) and approx(own, rel=1e-4) for doc_id, text, _ in rows}
+    assert {row.doc_id: row.perplexity for row in found} == expected
     for row in found:
         peers = sorted(other.perplexity for other in found if other.lang == row.lang and other.perplexity)
         assert row.cutoff == peers[math.floor((len(peers) - 1) * 0.75 + 0.5)]
