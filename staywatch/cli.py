@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import get_args, get_origin, get_type_hints
@@ -19,6 +20,9 @@ from staywatch.sources.model_store import load_model
 
 Job = Callable[..., DataFrame]
 
+# How an option's text becomes a value of its type. A function is named as ``module:function``.
+_READERS = {date: date.fromisoformat, Callable: pkgutil.resolve_name}
+
 
 def predict(
     spark: SparkSession,
@@ -79,7 +83,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         reading = {"action": argparse.BooleanOptionalAction}
     else:
         count = "*" if get_origin(hint) is Sequence else None
-        reading = {"type": date.fromisoformat if kind is date else kind, "nargs": count}
+        reading = {"type": _READERS.get(kind, kind), "nargs": count}
     flag = "--" + parameter.name.replace("_", "-")
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 

@@ -47,3 +47,14 @@ def decile(position: Column, count: Column | int) -> Column:
 def constant(value: object, data_type: str) -> Column:
     """A nested list or dict as one literal. ``lit`` would send it to the JVM element by element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def count_at_most(bounds: list[int], value: Column) -> Column:
+    """How many of the sorted ``bounds`` are at most ``value``, by binary search."""
+    listed = constant(bounds, "array<bigint>")
+    strides = constant([1 << bit for bit in reversed(range(len(bounds).bit_length()))], "array<int>")
+
+    def advance(passed: Column, stride: Column) -> Column:
+        return F.when(F.get(listed, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)

@@ -110,10 +110,14 @@ def add_up(partials: DataFrame, parts: int) -> dict[str, np.ndarray]:
     return _ordered_sums(partials.toArrow())
 
 
+def padded_sum(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The sum of two vectors, the shorter one padded with zeros."""
+    shorter, longer = sorted([first, second], key=len)
+    return np.concatenate([longer[: len(shorter)] + shorter, longer[len(shorter) :]])
+
+
 def _ordered_sums(partials: pa.Table) -> dict[str, np.ndarray]:
     sums: dict[str, np.ndarray] = {}
     for row in partials.sort_by("part").to_pylist():
-        shorter, longer = sorted([np.frombuffer(row["vector"]).copy(), sums.get(row["name"], np.zeros(0))], key=len)
-        longer[: len(shorter)] += shorter
-        sums[row["name"]] = longer
+        sums[row["name"]] = padded_sum(sums.get(row["name"], np.zeros(0)), np.frombuffer(row["vector"]))
     return sums

@@ -10,15 +10,21 @@ import numpy as np
 # Rotating a point or expanding a squared distance rounds by far less than this share of its size.
 ROUNDING = 1e-12
 
+# Squares of numbers beyond HUGE may overflow. Multiplying by SHRINK, which is exact, brings any number below it.
+HUGE, SHRINK = 1e150, 2.0**-530
+
 
 class Cells:
     """Boxes that cover the whole space and hold about equally many of the points they were fitted on.
 
     They come from halving the points again and again along their widest principal axis (Bentley, 1975).
+    A point beyond :data:`HUGE` is placed as if it lay at that border. That can only bring a cell closer,
+    so no cell within a radius is missed.
     """
 
     def __init__(self, points: np.ndarray, at_least: float) -> None:
         self.count = 2 ** math.ceil(math.log2(max(at_least, 1)))
+        points = points.clip(-HUGE, HUGE)
         self._centre = np.median(points, axis=0)
         offsets = points - self._centre
         directions = offsets / np.maximum(np.abs(offsets).max(axis=1, keepdims=True), np.finfo(float).tiny)
@@ -40,11 +46,22 @@ class Cells:
             node = 2 * node + (rotated[rows, self._axis[node]] > self._cut[node])
         return node - self.count
 
-    def within(self, points: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell with the points that are no farther from it than their ``radius``."""
-        rotated = self._rotate(points)
-        reach = np.square(radius + ROUNDING * (radius + np.abs(rotated).sum(axis=1)))
-        waiting = [(1, np.arange(len(points)), np.zeros_like(rotated))]
+    def within(
+        self, points: np.ndarray, radius: np.ndarray, probes: int | None = None
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Cells, each with points that are no farther from it than their ``radius``.
+
+        With ``probes``, a point whose radius is finite gets at most that many cells, about its closest.
+        """
+        rotated, rows = self._rotate(points), np.arange(len(points))
+        with np.errstate(over="ignore"):
+            reach = np.square(radius + ROUNDING * (radius + np.abs(rotated).sum(axis=1)))
+        if probes is not None:
+            probing, rows = rows[np.isfinite(radius)], rows[~np.isfinite(radius)]
+            cells, least = self._closest(rotated[probing], probes)
+            point, choice = np.nonzero(least <= reach[probing, None])
+            yield from ((cell, probing[point[own]]) for cell, own in members_by_key(cells[point, choice]).items())
+        waiting = [(1, rows, np.zeros_like(rotated[rows]))] if len(rows) else []
         while waiting:
             node, rows, gaps = waiting.pop()
             if node >= self.count:
@@ -58,8 +75,20 @@ class Cells:
                 if near.any():
                     waiting.append((child, rows[near], gaps[near]))
 
+    def _closest(self, rotated: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Descend, keeping the ``count`` branches that cross cuts by the least. Also gives a floor on each distance."""
+        nodes, crossed, widest = np.ones((len(rotated), 1), int), *np.zeros((2, len(rotated), 1))
+        for _ in range(self.count.bit_length() - 1):
+            beyond = np.take_along_axis(rotated, self._axis[nodes], axis=1) - self._cut[nodes]
+            nodes = np.hstack([2 * nodes + (beyond > 0), 2 * nodes + (beyond <= 0)])
+            crossed = np.hstack([crossed, crossed + beyond**2])
+            widest = np.hstack([widest, np.maximum(widest, beyond**2)])
+            best = np.argsort(crossed, axis=1, kind="stable")[:, :count]
+            nodes, crossed, widest = (np.take_along_axis(values, best, axis=1) for values in (nodes, crossed, widest))
+        return nodes - self.count, widest
+
     def _rotate(self, points: np.ndarray) -> np.ndarray:
-        return (points - self._centre) @ self._rotation
+        return (points.clip(-HUGE, HUGE) - self._centre) @ self._rotation
 
 
 def members_by_key(keys: np.ndarray) -> dict[int, np.ndarray]:
@@ -70,36 +99,80 @@ def members_by_key(keys: np.ndarray) -> dict[int, np.ndarray]:
 
 
 class Block:
-    """As many known points as one task can hold, ready to be searched exactly."""
+    """As many known points as one task can hold, ready to be searched.
+
+    Pairs in which either side is beyond :data:`HUGE` are searched apart, on shrunken coordinates.
+    """
 
-    CELL_POINTS = 256
     QUERIES_AT_ONCE = 2_048
 
     def __init__(self, points: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> None:
         self.points, self.ids, self.labels = points, ids, labels
-        self._cells = Cells(points, len(points) / self.CELL_POINTS)
-        self._members = members_by_key(self._cells.home(points))
+        self._by_size = members_by_key(_is_huge(points))
+        self._spaces = {(huge, huge): _Space(points, own, huge) for huge, own in self._by_size.items()}
 
-    def nearest(self, queries: np.ndarray, k: int, radius: np.ndarray, reach: float = 1.0) -> tuple[np.ndarray, ...]:
-        """The ``k`` nearest points of each query, as far as they lie within its ``radius``.
+    def nearest(
+        self, queries: np.ndarray, k: int, radius: np.ndarray, probes: int | None = None
+    ) -> tuple[np.ndarray, ...]:
+        """The ``k`` nearest points of each query, as far as they lie within its ``radius`` and its ``probes`` cells.
 
-        Returns the query, point and squared distance of each pair, sorted by query, distance and id.
-        The query's own cell narrows the radius. Other cells are searched up to ``reach`` times that.
+        Returns the query, point, squared distance and overflow of each pair, sorted by query, distance and
+        id. The overflow is 0, except that it orders the pairs whose squared distance is infinite.
         """
-        home, limit = self._cells.home(queries), np.square(radius) * (1 + ROUNDING)
+        found = [self._best(queries, np.zeros(0, int), np.zeros(0, int), k)]
+        for huge_query, asking in members_by_key(_is_huge(queries)).items():
+            # From that far away all ordinary points may tie, so huge queries go a few at a time.
+            for rows in np.array_split(asking, math.ceil(len(asking) / 8) if huge_query else 1):
+                spaces = [self._space(huge, huge or huge_query) for huge in self._by_size]
+                pairs = [space.pairs(queries[rows], k, radius[rows], probes) for space in spaces]
+                query, point = map(np.concatenate, zip(*pairs))
+                found.append(self._best(queries, rows[query], point, k))
+        columns = list(map(np.concatenate, zip(*found)))
+        return tuple(column[np.argsort(columns[0], kind="stable")] for column in columns)
+
+    def _space(self, huge: bool, shrunk: bool) -> _Space:
+        if (huge, shrunk) not in self._spaces:
+            self._spaces[huge, shrunk] = _Space(self.points, self._by_size[huge], shrunk)
+        return self._spaces[huge, shrunk]
+
+    def _best(self, queries: np.ndarray, query: np.ndarray, point: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+        squared, overflow = np.zeros((2, len(query)))
+        with np.errstate(over="ignore"):
+            for axis in range(queries.shape[1]):
+                squared += np.square(queries[query, axis] - self.points[point, axis])
+        far = np.isinf(squared)
+        overflow[far] = np.square(queries[query[far]] * SHRINK - self.points[point[far]] * SHRINK).sum(axis=1)
+        order = np.lexsort((self.ids[point], overflow, squared, query))
+        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
+        return query[best], point[best], squared[best], overflow[best]
+
+
+def _is_huge(points: np.ndarray) -> np.ndarray:
+    return np.abs(points).max(axis=1) > HUGE
+
+
+class _Space:
+    """Some of a block's points in small cells."""
+
+    CELL_POINTS = 256
+
+    def __init__(self, points: np.ndarray, chosen: np.ndarray, shrunk: bool) -> None:
+        self._chosen, self._scale = chosen, SHRINK if shrunk else 1.0
+        self.points = points[chosen] * self._scale if shrunk or len(chosen) < len(points) else points
+        self._cells = Cells(self.points, len(chosen) / self.CELL_POINTS)
+        self._members = members_by_key(self._cells.home(self.points))
+
+    def pairs(self, queries: np.ndarray, k: int, radius: np.ndarray, probes: int | None) -> tuple[np.ndarray, ...]:
+        """Queries and points that include the nearest. A query's own cell narrows the radius for the others."""
+        queries = queries * self._scale
+        home, limit = self._cells.home(queries), np.square(radius * self._scale) * (1 + ROUNDING)
         pairs = [(np.zeros(0, int), np.zeros(0, int))]
         for cell, rows in members_by_key(home).items():
             pairs += self._candidates(cell, queries, rows, k, limit)
-        for cell, rows in self._cells.within(queries, np.sqrt(limit) * reach):
+        for cell, rows in self._cells.within(queries, np.sqrt(limit + np.finfo(float).tiny), probes):
             pairs += self._candidates(cell, queries, rows[home[rows] != cell], k, limit)
         query, point = map(np.concatenate, zip(*pairs))
-
-        squared = np.zeros(len(query))
-        for axis in range(queries.shape[1]):
-            squared += np.square(queries[query, axis] - self.points[point, axis])
-        order = np.lexsort((self.ids[point], squared, query))
-        best = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < k]
-        return query[best], point[best], squared[best]
+        return query, self._chosen[point]
 
     def _candidates(
         self, cell: int, queries: np.ndarray, visitors: np.ndarray, k: int, limit: np.ndarray
@@ -111,13 +184,13 @@ class Block:
         origin = self.points[members[0]]
         points = self.points[members] - origin
         point_norms = np.square(points).sum(axis=1)
-        for start in range(0, len(visitors), self.QUERIES_AT_ONCE):
-            rows = visitors[start : start + self.QUERIES_AT_ONCE]
+        for start in range(0, len(visitors), Block.QUERIES_AT_ONCE):
+            rows = visitors[start : start + Block.QUERIES_AT_ONCE]
             shifted = queries[rows] - origin
             norms = np.square(shifted).sum(axis=1)
             partial = shifted @ (-2 * points.T)
             partial += point_norms
-            slack = ROUNDING * (norms + point_norms.max())
+            slack = ROUNDING * (norms + point_norms.max()) + np.finfo(float).tiny
             close = partial <= (limit[rows] + slack - norms)[:, None]
             if len(crowded := np.flatnonzero(np.count_nonzero(close, axis=1) >= k)):
                 kth = np.partition(partial[crowded], k - 1, axis=1)[:, k - 1] + slack[crowded]

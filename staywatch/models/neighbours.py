@@ -1,8 +1,9 @@
 """The nearest-neighbour join, exact or approximate, without comparing all pairs.
 
-Known rows that are few enough are broadcast. Otherwise both sides are shuffled by cell of the
-feature space (as in Lu et al., 2012): a query first searches its own cell, which bounds the distance
-to its neighbours, and then only the cells within that distance.
+Both sides are shuffled by cell of the feature space (as in Lu et al., 2012): a query first searches
+its own cell, which bounds the distance to its neighbours, and then only the cells within that
+distance. A cell is as large as a task can hold, so a query travels once for many small cells inside
+it. For an exact search among few known rows, broadcasting them gives the same result sooner.
 
 Rows carry a ``problem`` number and only meet rows of the same problem, so that all folds and
 settings of a cross-validation share one join.
@@ -11,11 +12,12 @@ settings of a cross-validation share one join.
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,44 +30,47 @@ from staywatch.workspace import stage
 # The most numbers, counting features, ids and labels, that are broadcast: 32 MB.
 BROADCAST_VALUES = 4_000_000
 
-# The known rows that a cell should hold, and the most rows of either side that meet in one task.
-CELL_ROWS = 25_000
-GROUP_ROWS = 100_000
+# The numbers that a cell's known rows should hold at most, and the most of either side that meet in one task.
+CELL_VALUES = 8_000_000
+GROUP_VALUES = 12_000_000
+
+# The most queries that one task answers from a broadcast.
+TASK_QUERIES = 100_000
 
 # The cells' bounds are fitted on this many sampled rows per cell, and on this many numbers at most.
 SAMPLE_PER_CELL = 256
 SAMPLE_VALUES = 16_000_000
 
-# A larger feature counts as this one. Its square would overflow and spoil the search for other rows too.
-LARGEST_FEATURE = 1e150
-
 _KEY = ["problem", "row_id"]
 _CELL = ["problem", "cell"]
 _NEIGHBOURS = "neighbours array<struct<squared_distance: double, row_id: bigint, label: double>>"
+_FOUND = ["squared_distance", "overflow", "neighbour_id", "label"]
 
 
-def nearest_neighbours(queries: DataFrame, known: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
+def nearest_neighbours(queries: DataFrame, known: DataFrame, k: int, probes: int | None = None) -> DataFrame:
     """Replace each query's ``features`` by its ``neighbours``: the ``k`` nearest known rows, nearest first.
 
     Both tables hold ``row_id``, finite ``features`` and optionally ``problem``; ``known`` also has a
     ``target``, which becomes the neighbour's ``label``. Distance is Euclidean and ties go to the
-    lower id. A ``reach`` below 1 skips the cells beyond that share of the search radius, and so
-    trades exactness for speed.
+    lower id. A squared distance too large for a double is infinite, and still correctly ordered.
+
+    With ``probes`` the search is approximate, by one method at every size: a query visits at most that
+    many cells, and in each of them at most that many of the small cells.
     """
-    if k < 1 or not 0 < reach <= 1:
-        raise ValueError(f"k must be at least 1 and reach above 0 and at most 1, got {k} and {reach}.")
+    if k < 1 or (probes is not None and probes < 1):
+        raise ValueError(f"k and probes must be at least 1, got {k} and {probes}.")
     if "problem" not in known.columns:
         queries, known = (rows.withColumn("problem", F.lit(0)) for rows in (queries, known))
-        return nearest_neighbours(queries, known, k, reach).drop("problem")
+        return nearest_neighbours(queries, known, k, probes).drop("problem")
 
     known = known.select(*_KEY, "features", F.col("target").cast("double"))
     n_queries, n_known, width = _sizes(queries, known)
     # Of many copies of one point only the k lowest ids can ever be anyone's neighbour. The hash speeds up the sort.
     hashed = known.withColumn("hash", F.xxhash64("problem", "features"))
     known = top_rows(hashed, ["hash", "problem", "features"], ["row_id"], k, "copy").drop("hash", "copy")
-    if n_known * (width + 2) <= BROADCAST_VALUES:
-        return _search_broadcast(_spread(queries, n_queries), known, k, reach)
-    return _search_by_cell(queries, known, k, reach, width)
+    if not n_known or (probes is None and n_known * (width + 2) <= BROADCAST_VALUES):
+        return _search_broadcast(_spread(queries, n_queries), known, k)
+    return _search_by_cell(queries, known, k, probes, width)
 
 
 def _sizes(queries: DataFrame, known: DataFrame) -> tuple[int, int, int]:
@@ -76,94 +81,121 @@ def _sizes(queries: DataFrame, known: DataFrame) -> tuple[int, int, int]:
 
 def _spread(queries: DataFrame, count: int) -> DataFrame:
     """A search costs far more than reading a row, so the queries are dealt out by number and not by size."""
-    fewest, most = (math.ceil(count / rows) for rows in (GROUP_ROWS, Block.QUERIES_AT_ONCE))
+    fewest, most = (math.ceil(count / rows) for rows in (TASK_QUERIES, Block.QUERIES_AT_ONCE))
     tasks = max(1, fewest, min(most, queries.sparkSession.sparkContext.defaultParallelism))
     return queries.repartition(tasks, "row_id").sortWithinPartitions("problem")
 
 
-def _search_broadcast(queries: DataFrame, known: DataFrame, k: int, reach: float) -> DataFrame:
+def _search_broadcast(queries: DataFrame, known: DataFrame, k: int) -> DataFrame:
     blocks = shared(queries.sparkSession, {problem: _block(rows) for problem, rows in _by_problem(known.toArrow())})
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block_of = blocks()
         for batch in batches:
             for problem, asked in _by_problem(batch):
-                found = _neighbours(block_of.get(problem), asked, k, reach)
+                query, squared, _, ids, labels = _neighbours(block_of.get(problem), asked, k, None)
+                found = pa.StructArray.from_arrays([squared, ids, labels], ["squared_distance", "row_id", "label"])
+                found = lists(found, np.bincount(query, minlength=len(asked)))
                 yield asked.drop_columns("features").append_column("neighbours", found)
 
     schema = StructType([*queries.drop("features").schema, *StructType.fromDDL(_NEIGHBOURS)])
     return queries.mapInArrow(search, schema)
 
 
-def _search_by_cell(queries: DataFrame, known: DataFrame, k: int, reach: float, width: int) -> DataFrame:
+def _search_by_cell(queries: DataFrame, known: DataFrame, k: int, probes: int | None, width: int) -> DataFrame:
     known = stage(known, "known")
     cells = shared(queries.sparkSession, _fit_cells(known, width))
     placed = stage(_with_cells(known, cells), "known-cells")
-    points = queries.select(*_KEY, "features")
 
-    at_home = stage(_search_cells(_with_cells(points, cells), placed, k, reach), "neighbours")
-    radius = F.coalesce(F.sqrt(F.get("neighbours", k - 1)["squared_distance"]), F.lit(float("inf")))
-    bounds = at_home.groupBy(*_KEY).agg(F.min("cell").alias("home"), F.min(radius).alias("radius"))
-    nearby = _search_cells(_with_cells(points.join(bounds, _KEY), cells, reach).drop("home"), placed, k, reach)
+    def search(points: DataFrame) -> DataFrame:
+        return _search_cells(points, placed, cells, k, probes, max(GROUP_VALUES // width, 1))
 
-    candidates = at_home.unionByName(nearby).select(*_KEY, F.explode("neighbours").alias("neighbour"))
-    best = top_rows(candidates, _KEY, ["neighbour"], k, "rank")
-    merged = best.groupBy(*_KEY).agg(F.sort_array(F.collect_list("neighbour")).alias("neighbours"))
+    points = queries.select(*_KEY, "features")
+    at_home = stage(top_rows(search(points), _KEY, _FOUND, k, "rank"), "neighbours")
+    bounds = at_home.filter(F.col("rank") == k).select(*_KEY, F.sqrt("squared_distance").alias("radius"))
+    nearby = search(stage(points.join(bounds, _KEY, "left").fillna(math.inf, "radius"), "radii"))
+
+    best = top_rows(at_home.drop("rank").union(nearby), _KEY, _FOUND, k, "rank")
+    neighbour = F.struct("squared_distance", F.col("neighbour_id").alias("row_id"), "label").alias("neighbour")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", neighbour)))["neighbour"]
+    merged = best.groupBy(*_KEY).agg(in_order.alias("neighbours"))
     answered = queries.drop("features").join(merged, _KEY, "left")
     return answered.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
 
 def _fit_cells(known: DataFrame, width: int) -> dict[int, Cells]:
-    """Cell bounds from a sample of bounded size. They decide how the work is spread, never what is found."""
+    """Cell bounds from a sample of bounded size. In an exact search they decide only how the work is spread."""
     counts = dict(known.groupBy("problem").count().collect())
-    most = SAMPLE_VALUES // width
-    share = min(SAMPLE_PER_CELL / CELL_ROWS, most / 2 / sum(counts.values()))
+    most, cell_rows = SAMPLE_VALUES // width, CELL_VALUES / width
+    share = min(SAMPLE_PER_CELL / cell_rows, most / 2 / sum(counts.values()))
     drawn = known.filter(F.pmod(F.xxhash64("row_id"), F.lit(2**40)) < share * 2**40)
     sample = drawn.select(*_KEY, "features").limit(most).toArrow().sort_by("row_id")
     return {
-        problem: Cells(_points(rows), min(counts[problem] / CELL_ROWS, len(rows) / 8))
+        problem: Cells(matrix(rows["features"]), min(counts[problem] / cell_rows, len(rows) / 8))
         for problem, rows in _by_problem(sample)
     }
 
 
-def _with_cells(rows: DataFrame, cells: Callable[[], dict[int, Cells]], reach: float | None = None) -> DataFrame:
-    """Add each row's own ``cell`` or, given ``reach``, repeat the row for each other cell within its radius."""
+def _visits(
+    batches: Iterable[pa.RecordBatch], cells_of: dict[int, Cells], probes: int | None
+) -> Iterator[tuple[pa.RecordBatch, int, np.ndarray]]:
+    """Rows, a cell and which of the rows visit it: their own cell or, given a ``radius``, each other one within it."""
+    for batch in batches:
+        for problem, rows in _by_problem(batch):
+            points = matrix(rows["features"])
+            space = cells_of.get(problem) or Cells(points, 1)
+            home = space.home(points)
+            if "radius" not in rows.column_names:
+                yield from ((rows, cell, own) for cell, own in members_by_key(home).items())
+                continue
+            for cell, near in space.within(points, rows["radius"].to_numpy(), probes):
+                if len(visitors := near[home[near] != cell]):
+                    yield rows, cell, visitors
+
+
+def _with_cells(rows: DataFrame, cells: Callable[[], dict[int, Cells]], probes: int | None = None) -> DataFrame:
+    """Each row once for every ``cell`` that it visits."""
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cells_of = cells()
-        for batch in batches:
-            for problem, found in _by_problem(batch):
-                points = _points(found)
-                space = cells_of.get(problem) or Cells(points, 1)
-                if reach is None:
-                    yield found.append_column("cell", pa.array(space.home(points)))
-                    continue
-                home = found["home"].to_numpy()
-                for cell, near in space.within(points, found["radius"].to_numpy() * reach):
-                    if len(visitors := near[home[near] != cell]):
-                        yield found.take(visitors).append_column("cell", pa.array(np.full(len(visitors), cell)))
+        for found, cell, visitors in _visits(batches, cells(), probes):
+            yield found.take(visitors).append_column("cell", pa.array(np.full(len(visitors), cell)))
 
     return rows.mapInArrow(place, StructType([*rows.schema, *StructType.fromDDL("cell bigint")]))
 
 
-def _search_cells(visits: DataFrame, placed: DataFrame, k: int, reach: float) -> DataFrame:
-    """Search each cell for the queries that visit it. A cell with too many rows on either side is dealt out."""
-    visits = stage(visits, "visits")
-    n_groups = F.ceil(F.count("*") / GROUP_ROWS).cast("int")
-    deals = visits.groupBy(*_CELL).agg(n_groups.alias("lane"))
-    deals = stage(deals.join(placed.groupBy(*_CELL).agg(n_groups.alias("block")), _CELL), "cell-sizes")
+def _search_cells(
+    points: DataFrame, placed: DataFrame, cells: Callable[[], dict[int, Cells]], k: int, probes: int | None, rows: int
+) -> DataFrame:
+    """The best pairs of each cell and its visitors. A cell with more than ``rows`` on either side is dealt out.
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        rows = join_back(rows, deals, _CELL).withColumn(own, F.pmod(F.hash("row_id"), F.col(own)))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+    The visits are counted in a pass of their own, so that they need not be stored.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tally = Counter()
+        for found, cell, visitors in _visits(batches, cells(), probes):
+            tally[found["problem"][0].as_py(), cell] += len(visitors)
+        if tally:
+            problems, visited = zip(*tally)
+            yield pa.record_batch({"problem": pa.array(problems, pa.int32()), "cell": visited, "n": [*tally.values()]})
+
+    visitors = points.mapInArrow(count, "problem int, cell bigint, n bigint").groupBy(*_CELL)
+    lanes = visitors.agg(F.ceil(F.sum("n") / rows).cast("int").alias("lane"))
+    blocks = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows).cast("int").alias("block"))
+    deals = stage(lanes.join(blocks, _CELL), "cell-sizes")
+
+    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+        side = join_back(side, deals, _CELL).withColumn(own, F.pmod(F.hash("row_id"), F.col(own)))
+        repeated = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        return repeated.groupBy(*_CELL, "lane", "block")
 
-    def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        found = _neighbours(_block(rows) if len(rows) and len(asked) else None, asked, k, reach)
-        return asked.select([*_KEY, "cell"]).append_column("neighbours", found)
+    def search(asked: pa.Table, known: pa.Table) -> pa.Table:
+        query, *found = _neighbours(_block(known) if len(known) and len(asked) else None, asked, k, probes)
+        return pa.table([*asked.select(_KEY).take(query).columns, *found], [*_KEY, *_FOUND])
 
-    group = [*_CELL, "lane", "block"]
-    both = dealt(visits, "lane", "block").groupBy(*group).cogroup(dealt(placed, "block", "lane").groupBy(*group))
-    return both.applyInArrow(search, f"problem int, row_id bigint, cell bigint, {_NEIGHBOURS}")
+    both = dealt(_with_cells(points, cells, probes), "lane", "block").cogroup(dealt(placed, "block", "lane"))
+    columns = "problem int, row_id bigint, squared_distance double, overflow double, neighbour_id bigint, label double"
+    return both.applyInArrow(search, columns)
 
 
 def _by_problem(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
@@ -171,20 +203,17 @@ def _by_problem(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table
         yield problem, rows.take(members)
 
 
-def _points(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    return matrix(rows["features"]).clip(-LARGEST_FEATURE, LARGEST_FEATURE)
-
-
 def _block(rows: pa.Table) -> Block:
     rows = rows.sort_by("row_id")
-    return Block(_points(rows), rows["row_id"].to_numpy(), rows["target"].to_numpy())
-
-
-def _neighbours(block: Block | None, asked: pa.Table | pa.RecordBatch, k: int, reach: float) -> pa.ListArray:
-    query, fields = np.zeros(0, int), [np.zeros(0), np.zeros(0, np.int64), np.zeros(0)]
-    if block is not None:
-        radius = asked["radius"].to_numpy() if "radius" in asked.column_names else np.full(len(asked), np.inf)
-        query, point, squared = block.nearest(_points(asked), k, radius, reach)
-        fields = [squared, block.ids[point], block.labels[point]]
-    found = pa.StructArray.from_arrays([pa.array(field) for field in fields], ["squared_distance", "row_id", "label"])
-    return lists(found, np.bincount(query, minlength=len(asked)))
+    return Block(matrix(rows["features"]), rows["row_id"].to_numpy(), rows["target"].to_numpy())
+
+
+def _neighbours(
+    block: Block | None, asked: pa.Table | pa.RecordBatch, k: int, probes: int | None
+) -> tuple[np.ndarray, ...]:
+    """For each pair found, the query's place among ``asked`` and the columns of :data:`_FOUND`."""
+    if block is None:
+        return np.zeros(0, int), np.zeros(0), np.zeros(0), np.zeros(0, np.int64), np.zeros(0)
+    radius = asked["radius"].to_numpy() if "radius" in asked.column_names else np.full(len(asked), np.inf)
+    query, point, squared, overflow = block.nearest(matrix(asked["features"]), k, radius, probes)
+    return query, squared, overflow, block.ids[point], block.labels[point]

@@ -2,7 +2,7 @@
 
 Each layer keeps a state ``h`` and, at every step, sets ``h = tanh(W_ih u + b_ih + W_hh h + b_hh)``,
 where ``u`` is the step's input or the new state of the layer below. A linear head on the top state
-gives the log-odds of churn.
+gives the log-odds of churn, or of each of several outcomes.
 """
 
 from __future__ import annotations
@@ -65,7 +65,7 @@ class Gradient(NamedTuple):
     start: np.ndarray
 
 
-def tensor_shapes(inputs: int, hidden: int, layers: int) -> dict[str, tuple[int, ...]]:
+def tensor_shapes(inputs: int, hidden: int, layers: int, outputs: int = 1) -> dict[str, tuple[int, ...]]:
     """The name and shape of every tensor, as saved models have them."""
     shapes = {}
     for layer in range(layers):
@@ -73,7 +73,7 @@ def tensor_shapes(inputs: int, hidden: int, layers: int) -> dict[str, tuple[int,
         shapes[f"rnn.weight_hh_l{layer}"] = (hidden, hidden)
         shapes[f"rnn.bias_ih_l{layer}"] = (hidden,)
         shapes[f"rnn.bias_hh_l{layer}"] = (hidden,)
-    return shapes | {"fc.weight": (1, hidden), "fc.bias": (1,)}
+    return shapes | {"fc.weight": (outputs, hidden), "fc.bias": (outputs,)}
 
 
 @dataclass(frozen=True, eq=False)
@@ -84,20 +84,22 @@ class Network:
     hidden: int
     layers: int
     weights: np.ndarray
+    outputs: int = 1
 
     @classmethod
-    def random(cls, inputs: int, hidden: int, layers: int, seed: int) -> Network:
+    def random(cls, inputs: int, hidden: int, layers: int, seed: int, outputs: int = 1) -> Network:
         """Starting weights, uniform within plus or minus one over the root of ``hidden``."""
-        size = sum(map(math.prod, tensor_shapes(inputs, hidden, layers).values()))
-        return cls(inputs, hidden, layers, np.random.default_rng(seed).uniform(-1, 1, size) / math.sqrt(hidden))
+        size = sum(map(math.prod, tensor_shapes(inputs, hidden, layers, outputs).values()))
+        weights = np.random.default_rng(seed).uniform(-1, 1, size) / math.sqrt(hidden)
+        return cls(inputs, hidden, layers, weights, outputs)
 
     @classmethod
-    def from_tensors(cls, tensors: Mapping[str, np.ndarray], inputs: int, layers: int) -> Network:
+    def from_tensors(cls, tensors: Mapping[str, np.ndarray], inputs: int, layers: int, outputs: int = 1) -> Network:
         """Assemble a network, failing on any tensor that is missing, surplus, misshapen or not finite."""
         if "fc.weight" not in tensors:
             raise ValueError("Missing tensors: fc.weight.")
-        hidden = tensors["fc.weight"].size
-        shapes = tensor_shapes(inputs, hidden, layers)
+        hidden = tensors["fc.weight"].size // outputs
+        shapes = tensor_shapes(inputs, hidden, layers, outputs)
         if missing := [name for name in shapes if name not in tensors]:
             raise ValueError(f"Missing tensors: {', '.join(missing)}.")
         for name, tensor in tensors.items():
@@ -105,7 +107,8 @@ class Network:
                 raise ValueError(f"Tensor {name} has shape {tensor.shape}, but the network needs {shapes.get(name)}.")
             if not np.isfinite(tensor).all():
                 raise ValueError(f"Tensor {name} holds a value that is missing or not finite.")
-        return cls(inputs, hidden, layers, np.concatenate([tensors[name].ravel() for name in shapes], dtype=float))
+        weights = np.concatenate([tensors[name].ravel() for name in shapes], dtype=float)
+        return cls(inputs, hidden, layers, weights, outputs)
 
     @property
     def state_size(self) -> int:
@@ -114,22 +117,28 @@ class Network:
     def with_weights(self, weights: np.ndarray) -> Network:
         return replace(self, weights=weights)
 
+    def head(self, output: int) -> Network:
+        """The network reduced to one of its outputs."""
+        tensors = self.tensors()
+        own = {name: tensors[name][[output]] for name in ("fc.weight", "fc.bias")}
+        return Network.from_tensors(tensors | own, self.inputs, self.layers)
+
     def tensors(self) -> dict[str, np.ndarray]:
         """Named views into ``weights``."""
         views, start = {}, 0
-        for name, shape in tensor_shapes(self.inputs, self.hidden, self.layers).items():
+        for name, shape in tensor_shapes(self.inputs, self.hidden, self.layers, self.outputs).items():
             views[name] = self.weights[start : start + math.prod(shape)].reshape(shape)
             start += math.prod(shape)
         return views
 
     def advance(self, sequences: Sequences, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The churn probability after every step, and each sequence's end state."""
+        """The probability of the first output after every step, and each sequence's end state."""
         state = np.zeros((len(sequences.lengths), self.state_size)) if start is None else start.copy()
         log_odds = np.empty(len(sequences.steps))
         for running, rows, stretch in sequences.stretches(_CACHED_STEPS):
             clock = _Lockstep(stretch)
             _, states = self._forward(stretch, clock, state[running])
-            log_odds[rows] = self._log_odds(states[-1])[clock.slots]
+            log_odds[rows] = self._log_odds(states[-1])[clock.slots, 0]
             state[running] = np.hstack([layer[clock.slots[stretch.last_steps]] for layer in states])
         # The last bits depend on which sequences share a batch. Without them equal histories tie exactly.
         return _sigmoid(log_odds.round(12)), state
@@ -139,8 +148,9 @@ class Network:
     ) -> Gradient:
         """Back-propagate the cross-entropy of each sequence's last score through all its steps.
 
-        A piece from the middle of a history has NaN as its label, and takes instead in ``end`` the
-        derivative of the loss by its end state.
+        With several outputs ``labels`` has a column for each, and their losses are averaged. A piece
+        from the middle of a history has NaN as its label, and takes instead in ``end`` the derivative
+        of the loss by its end state.
         """
         clock, count = _Lockstep(sequences), len(labels)
         steps, states = self._forward(sequences, clock, start)
@@ -148,14 +158,14 @@ class Network:
         result = self.with_weights(np.zeros_like(self.weights))
         tensors, slopes = self.tensors(), result.tensors()
 
-        log_odds = self._log_odds(states[-1][ends])
-        loss = np.nansum(np.logaddexp(0, log_odds) - labels * log_odds)
-        error = np.nan_to_num(_sigmoid(log_odds) - labels).astype(self.weights.dtype)
-        slopes["fc.weight"][:], slopes["fc.bias"][:] = error @ states[-1][ends], error.sum()
+        log_odds, labels = self._log_odds(states[-1][ends]), np.reshape(labels, (count, self.outputs))
+        loss = np.nansum(np.logaddexp(0, log_odds) - labels * log_odds) / self.outputs
+        error = (np.nan_to_num(_sigmoid(log_odds) - labels) / self.outputs).astype(self.weights.dtype)
+        slopes["fc.weight"][:], slopes["fc.bias"][:] = error.T @ states[-1][ends], error.sum(axis=0)
 
         by_start = np.empty((count, self.layers, self.hidden), self.weights.dtype)
         delta = np.zeros_like(states[-1])
-        delta[ends] = np.outer(error, tensors["fc.weight"])
+        delta[ends] = error @ tensors["fc.weight"]
         previous = clock.previous_slots(sequences)
         for layer in reversed(range(self.layers)):
             if end is not None:
@@ -196,7 +206,7 @@ class Network:
 
     def _log_odds(self, top_states: np.ndarray) -> np.ndarray:
         tensors = self.tensors()
-        return (top_states @ tensors["fc.weight"][0] + tensors["fc.bias"]).astype(float)
+        return (top_states @ tensors["fc.weight"].T + tensors["fc.bias"]).astype(float)
 
 
 class _Lockstep:

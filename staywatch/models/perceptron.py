@@ -26,8 +26,8 @@ from staywatch.sources.files import small_table
 LANE_ROWS = 256
 BLOCK_ROWS = 8_192
 
-# Each class needs its own weight vector. More than this many means that the target is not a class.
-MAX_CLASSES = 1_000
+# Each class needs its own weight vector. This many classes are listed, and this many vectors trained, at once.
+GROUP_SIZE = 512
 
 
 @dataclass(frozen=True)
@@ -95,9 +95,11 @@ def fit_perceptrons(
     """Fit every variant on ``row_id, features, target, fold`` in the same passes over the data."""
     rows = rows.select("row_id", "features", F.col("target").cast("double"), "fold")
     sizes = [F.count("*").alias("rows"), F.max(F.size("features")).alias("width"), F.collect_set("fold").alias("folds")]
-    census = rows.groupBy("target").agg(*sizes).orderBy("target").limit(MAX_CLASSES + 1).collect()
-    if len(census) > MAX_CLASSES:
-        raise ValueError(f"The target has more than {MAX_CLASSES} classes.")
+    by_class = rows.groupBy("target").agg(*sizes).orderBy("target")
+    census = page = by_class.take(GROUP_SIZE)
+    while len(page) == GROUP_SIZE:
+        page = by_class.filter(F.col("target") > census[-1].target).take(GROUP_SIZE)
+        census = census + page
 
     classes = [[found.target for found in census if set(found.folds) - {variant.held_out}] for variant in variants]
     vectors = [
@@ -106,8 +108,10 @@ def fit_perceptrons(
         for positive in _positive_classes(seen)
     ]
     weights = np.zeros((len(vectors), max((found.width for found in census), default=0)))
-    if vectors:
-        weights = _fit(rows, sum(found.rows for found in census), _Vectors(*np.array(vectors).T, weights), settings)
+    count = sum(found.rows for found in census)
+    for start in range(0, len(vectors), GROUP_SIZE):
+        group = slice(start, start + GROUP_SIZE)
+        weights[group] = _fit(rows, count, _Vectors(*np.array(vectors[group]).T, weights[group]), settings)
     pieces = np.split(weights, np.cumsum([len(_positive_classes(seen)) for seen in classes], dtype=int)[:-1])
     return [Perceptron(seen, piece) for seen, piece in zip(classes, pieces)]
 

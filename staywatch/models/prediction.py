@@ -21,9 +21,10 @@ from staywatch.sources.predictions import read_predictions, write_predictions
 
 def model_input(preparation: Preparation, model: ChurnModel, only: ClientIds | None = None) -> Histories:
     """The clients' histories as the model's input. A model without maxima takes those of all clean clients."""
-    everyone = preparation.feature_histories()
-    vector = model.encoder.scaled_for(everyone.rows()).vector()
-    return (everyone if only is None else preparation.feature_histories(only)).with_vector(vector)
+    encoder = model.encoder
+    if encoder.maxima is None:
+        encoder = encoder.scaled_for(preparation.feature_extremes())
+    return preparation.feature_histories(only).encoded(encoder)
 
 
 def score_clients(preparation: Preparation, model: ChurnModel, only: ClientIds | None = None) -> DataFrame:
@@ -63,6 +64,24 @@ def predict_churn(
     return read_predictions(spark, output)
 
 
+def review_requests(
+    preparation: Preparation, model: ChurnModel, requests: DataFrame, trained_on: DataFrame
+) -> DataFrame:
+    """Score requests with a model fitted earlier, and show how much of each history that model had never seen.
+
+    One row per request: ``in_training``, ``n_steps``, the ``n_unseen_steps`` with a new channel or grade, today's
+    ``churned`` and the ``churn_prediction``. A client that cannot be scored gets false, zeros and nulls.
+    """
+    histories = model_input(preparation, model, requests)
+    unseen = F.count_if(model.encoder.count_unseen() > 0).alias("n_unseen_steps")
+    steps = histories.rows().groupBy("client_id").agg(unseen, F.max("churned").alias("churned"))
+    known = trained_on.select("client_id", F.lit(True).alias("in_training"))
+    scored = score_sequences(histories, model.network).join(steps, "client_id").join(known, "client_id", "left")
+    answered = join_back(requests, scored, ["client_id"], "left")
+    filled = answered.fillna({"in_training": False, "n_steps": 0, "n_unseen_steps": 0})
+    return filled.select("client_id", "in_training", "n_steps", "n_unseen_steps", "churned", "churn_prediction")
+
+
 def refresh_predictions(
     table: KeyedTable, ledger: Ledger, model: ChurnModel, delivery: str, only: ClientIds | None = None
 ) -> None:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,44 @@ def score_history(histories: Histories, model: SequenceModel) -> DataFrame:
     return _scores(histories, model, by_day=True)
 
 
+def score_with_function(histories: Histories, model: Callable[[np.ndarray], float]) -> DataFrame:
+    """:func:`score_sequences` for any plain function from a client's steps-by-inputs matrix to one number.
+
+    Such a function has no state to hand on, so even a long history must fit in one task, at 8 bytes a
+    number. A :class:`SequenceModel` has no such limit.
+    """
+
+    def score(client_id: int, history: np.ndarray) -> float:
+        result = np.asarray(model(history.copy()))
+        if result.size != 1 or result.dtype.kind not in "biuf":
+            raise ValueError(f"The model must give one number per client, but gave {result!r} for client {client_id}.")
+        return float(result.item())
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, lengths in whole_runs(batches, ["client_id"]):
+            ends = np.cumsum(lengths)
+            ids = rows["client_id"].to_numpy()[ends - 1]
+            scores = list(map(score, ids, np.split(matrix(rows["features"]), ends[:-1])))
+            yield pa.record_batch({"client_id": ids, "n_steps": lengths, "churn_prediction": scores})
+
+    parts = [histories.short_in_order()]
+    if histories.long is not None:
+        parts.append(Histories(histories.long, None, 0, vector=histories.vector).short_in_order())
+    schema = "client_id bigint, n_steps bigint, churn_prediction double"
+    return reduce(DataFrame.union, [part.mapInArrow(run, schema) for part in parts])
+
+
+def behaviour_change(recency: int) -> Callable[[np.ndarray], float]:
+    """A model without training: how far a history's later half lies from its earlier, plus its input ``recency``."""
+
+    def model(history: np.ndarray) -> float:
+        earlier, later = np.split(history, [len(history) // 2])
+        log_odds = np.linalg.norm(earlier.mean(axis=0) - later.mean(axis=0)) + history[-1, recency]
+        return np.exp(-np.logaddexp(0, -log_odds))
+
+    return model
+
+
 def _scores(histories: Histories, model: SequenceModel, by_day: bool) -> DataFrame:
     day = ["date_order"] if by_day else []
     scores = _run(histories.short_in_order(*day), model, ["client_id"], day)

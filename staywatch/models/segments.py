@@ -33,9 +33,6 @@ SIDE_BY_SIDE = 12
 # Two states that differ by less than this differ only by rounding.
 SAME_STATE = 1e-13
 
-# A derivative this small no longer changes a gradient held in double precision.
-VANISHED = 1e-40
-
 SEGMENT = ["client_id", "segment"]
 
 
@@ -81,7 +78,8 @@ class Segments:
     def gradient(self, network: Network) -> dict[str, np.ndarray]:
         """The summed ``loss`` and ``gradient`` of these histories against their ``label`` column.
 
-        The derivative is handed from each segment to its predecessor until it has vanished.
+        The derivative is handed from each segment to its predecessor until the history begins, or
+        until it is exactly zero and earlier steps can add nothing.
         """
         starts = self.start_states(network)
         sweep = self.feed(self.rows.filter(F.col("segment") == 0), starts, "label", "step")
@@ -100,9 +98,9 @@ class Segments:
         return self.feed(self.rows.join(states.select(*SEGMENT), SEGMENT), states, *columns)
 
 
-def carried_states(rows: pa.Table, name: str, sequences: Sequences, size: int) -> np.ndarray:
-    """The state that each sequence's last row carries in column ``name``, and zeros where there is none."""
-    states = np.zeros((len(sequences.lengths), size))
+def carried_states(rows: pa.Table, name: str, sequences: Sequences, size: int, missing: float = 0.0) -> np.ndarray:
+    """The numbers that each sequence's last row carries in column ``name``, and ``missing`` where there are none."""
+    states = np.full((len(sequences.lengths), size), missing)
     if name in rows.column_names:
         carried = rows[name].take(sequences.last_steps)
         states[carried.is_valid().to_numpy()] = matrix(carried.drop_null(), size)
@@ -131,11 +129,11 @@ def _handed_back(fed: DataFrame, network: Network) -> DataFrame:
         for rows, lengths in whole_runs(batches, SEGMENT):
             sequences = Sequences(matrix(rows["features"]), lengths)
             client_ids, segments, steps = (rows[name].to_numpy()[sequences.last_steps] for name in [*SEGMENT, "step"])
-            labels = rows["label"].to_numpy() if "label" in rows.column_names else np.full(len(rows), np.nan)
+            labels = carried_states(rows, "label", sequences, network.outputs, np.nan)
             start, end = (carried_states(rows, name, sequences, network.state_size) for name in ("start", "end"))
-            found = network.gradient(sequences, labels[sequences.last_steps], start, end)
+            found = network.gradient(sequences, labels, start, end)
             loss, gradient = loss + found.loss, gradient + found.weights
-            goes_on = (steps >= lengths) & (np.abs(found.start).max(axis=1) > VANISHED)
+            goes_on = (steps >= lengths) & found.start.any(axis=1)
             handed.append((client_ids[goes_on], segments[goes_on] + 1, found.start[goes_on]))
         client_ids, segments, ends = map(np.concatenate, zip(*handed))
         ends = pa.table({"client_id": client_ids, "segment": segments, "end": _state_lists(ends)})

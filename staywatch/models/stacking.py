@@ -15,9 +15,9 @@ from staywatch.models.perceptron import Perceptron, PerceptronSettings, fit_perc
 NEIGHBOURS = 3
 
 
-def knn_classify(queries: DataFrame, known: DataFrame, k: int = NEIGHBOURS, reach: float = 1.0) -> DataFrame:
+def knn_classify(queries: DataFrame, known: DataFrame, k: int = NEIGHBOURS, probes: int | None = None) -> DataFrame:
     """Label each query by a vote of its ``k`` nearest known rows. Without known rows there is no answer."""
-    found = nearest_neighbours(queries.select("row_id", "features"), known, k, reach).filter(F.size("neighbours") > 0)
+    found = nearest_neighbours(queries.select("row_id", "features"), known, k, probes).filter(F.size("neighbours") > 0)
     return found.withColumn("winner", majority(F.col("neighbours"))).select(
         "row_id",
         F.col("neighbours.row_id").alias("neighbour_ids"),

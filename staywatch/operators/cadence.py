@@ -77,6 +77,11 @@ def client_profile(
     return profile_from_days(order_days(lines), as_of, threshold)
 
 
+def redated(profiles: DataFrame, as_of: date, threshold: float = CHURN_THRESHOLD) -> DataFrame:
+    """Stored profiles with their silence and label as of a date, whatever the date was when each was stored."""
+    return churn_label(profiles.withColumn("days_since_last_order", days_until(as_of, F.col("last_order"))), threshold)
+
+
 def gap_quantiles(days: DataFrame, quantiles: Sequence[float]) -> DataFrame:
     """From :func:`order_days`, one row per client and quantile with ``n_gaps`` and the exact ``gap_days``."""
     found = days.groupBy("client_id").agg(

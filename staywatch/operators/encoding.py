@@ -15,6 +15,8 @@ from pyspark.sql.types import NumericType
 from staywatch.functions.parsing import named
 from staywatch.operators.metrics import summary_rows
 from staywatch.operators.ranking import number_rows
+from staywatch.operators.skew import join_back
+from staywatch.workspace import stage
 
 CATEGORY_COLUMNS = ("order_channel", "quali_relation")
 
@@ -25,8 +27,8 @@ NOT_FEATURES = (*ROW_KEYS, "step", "n_steps", "product_id", "branch_id")
 # A maximum this close to zero is rounding noise, and dividing by it would blow the noise up.
 ZERO_MAXIMUM = 1e-9
 
-# Every level widens every row. More than this many means that a column holds free text.
-MAX_LEVELS = 10_000
+# Up to this many levels become expressions in the plan. More stay a table, which the rows are joined to.
+FEW_LEVELS = 200
 
 _LEVEL = ["column_number", "category"]
 
@@ -42,12 +44,46 @@ class Input(NamedTuple):
         return named(self.column).eqNullSafe(F.lit(self.category)).cast("int")
 
 
+@dataclass(frozen=True)
+class LevelTable:
+    """``count`` levels of ``columns`` as stored ``rows`` of ``name``, ``category`` and ``position`` from 0."""
+
+    rows: DataFrame
+    columns: tuple[str, ...]
+    count: int
+
+    @property
+    def places(self) -> list[str]:
+        return [f"_place_{number}" for number in range(len(self.columns))]
+
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Add the position of each column's value as one of :attr:`places`, null for a value that is no level."""
+        for name, place in zip(self.columns, self.places):
+            own = self.rows.filter(F.col("name") == name).selectExpr("category AS _category", f"position AS {place}")
+            rows = join_back(rows.withColumn("_category", named(name).cast("string")), own, ["_category"], "left")
+        return rows.drop("_category")
+
+    def indicators(self) -> Column:
+        taken = F.array_compact(F.array(*self.places))
+        positions = F.sequence(F.lit(0), F.lit(self.count - 1))
+        return F.transform(positions, lambda position: F.array_contains(taken, position).cast("int"))
+
+
 @dataclass(frozen=True)
 class Encoder:
-    """A fitted input layout. ``maxima`` is ``None`` for a layout that was saved without its scaling."""
+    """A fitted input layout: the listed ``inputs``, followed by the levels of ``table`` if there are many.
+
+    ``maxima`` is ``None`` for a layout that was saved without its scaling. The expressions apply to rows
+    that have been through :meth:`locate`.
+    """
 
     inputs: tuple[Input, ...]
     maxima: Mapping[str, float | None] | None = None
+    table: LevelTable | None = None
+
+    @property
+    def width(self) -> int:
+        return len(self.inputs) + (self.table.count if self.table else 0)
 
     @property
     def numeric_columns(self) -> list[str]:
@@ -61,13 +97,21 @@ class Encoder:
         """This layout with its own maxima or, if it has none, with those of ``rows``."""
         return self if self.maxima is not None else replace(self, maxima=fit_max_scaler(rows, self.numeric_columns))
 
+    def locate(self, rows: DataFrame) -> DataFrame:
+        """Look the rows' values up in the table of levels, if there is one."""
+        return self.table.locate(rows) if self.table else rows
+
     def indicators(self) -> Column:
         """One 0/1 entry per fitted level. A value that the fit never saw gives zeros."""
+        if self.table:
+            return self.table.indicators()
         return F.array(*[level.indicator() for level in self.levels]).cast("array<int>")
 
     def count_unseen(self, columns: Sequence[str] = CATEGORY_COLUMNS) -> Column:
         """How many of the row's values in ``columns`` the fit never saw."""
-        return reduce(add, [(~_is_level(name, self.levels)).cast("int") for name in columns], F.lit(0))
+        places = dict(zip(self.table.columns, self.table.places)) if self.table else {}
+        unseen = [F.isnull(places[name]) if name in places else ~_is_level(name, self.levels) for name in columns]
+        return reduce(add, [flag.cast("int") for flag in unseen], F.lit(0))
 
     def vector(self) -> Column:
         """The whole input of one step, with 0 for a missing number."""
@@ -77,7 +121,8 @@ class Encoder:
             else F.coalesce(_scaled(item.column, self.maxima[item.column]), F.lit(0.0))
             for item in self.inputs
         ]
-        return F.array(*entries)
+        listed = F.array(*entries)
+        return F.concat(listed, self.table.indicators().cast("array<double>")) if self.table else listed
 
 
 def numeric_features(rows: DataFrame, exclude: Collection[str] = ()) -> list[str]:
@@ -131,14 +176,24 @@ def fit_encoder(
     if not categories:
         return Encoder(tuple(map(Input, numeric)), fit_max_scaler(rows, numeric))
     maxima = {f"maximum_{place}": (F.max, named(name).cast("double")) for place, name in enumerate(numeric)}
-    levels = _collect_levels(_per_level(rows, categories, maxima), categories)
-    overall = [max((row[name] for row in levels.values() if row[name] is not None), default=None) for name in maxima]
-    return Encoder((*map(Input, numeric), *levels), dict(zip(numeric, overall)))
+    levels = _per_level(rows, categories, maxima)
+    found = levels.orderBy(*_LEVEL).limit(FEW_LEVELS + 1).collect()
+    if len(found) > FEW_LEVELS:
+        numbered = number_rows(levels, _LEVEL, "position")
+        count, *overall = numbered.agg(F.count("*"), *map(F.max, maxima)).first()
+        name = F.lit(categories)[F.col("column_number")].alias("name")
+        table = LevelTable(stage(numbered.select(name, "category", "position"), "levels"), tuple(categories), count)
+        return Encoder(tuple(map(Input, numeric)), dict(zip(numeric, overall)), table)
+    overall = [max((row[name] for row in found if row[name] is not None), default=None) for name in maxima]
+    return Encoder((*map(Input, numeric), *_as_inputs(found, categories)), dict(zip(numeric, overall)))
 
 
 def fit_one_hot(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> list[Input]:
-    """Every level of ``columns`` as exact text, sorted by code point with null first."""
-    return list(_collect_levels(_per_level(rows, columns, {}), columns))
+    """Every level of ``columns`` as exact text, sorted by code point with null first.
+
+    They are meant to become columns of a schema. :func:`fit_encoder` takes more levels than a schema holds.
+    """
+    return _as_inputs(_per_level(rows, columns, {}).orderBy(*_LEVEL).collect(), columns)
 
 
 def level_summary(numbered_lines: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -171,7 +226,7 @@ def one_hot_encode(rows: DataFrame, levels: Sequence[Input]) -> DataFrame:
 
 def model_matrix(features: DataFrame, encoder: Encoder, keep: Sequence[str] = ROW_KEYS, *extra: Column) -> DataFrame:
     """The columns in ``keep``, the scaled numeric features, the categories as ``indicators``, and any ``extra``."""
-    scaled = max_scale(features, encoder.maxima)
+    scaled = max_scale(encoder.locate(features), encoder.maxima)
     return scaled.select(*keep, *map(named, encoder.numeric_columns), encoder.indicators().alias("indicators"), *extra)
 
 
@@ -200,8 +255,5 @@ def _per_level(rows: DataFrame, columns: Sequence[str], totals: Mapping[str, tup
     return levels.agg(*[aggregate(name).alias(name) for name, (aggregate, _) in totals.items()])
 
 
-def _collect_levels(levels: DataFrame, columns: Sequence[str]) -> dict[Input, Row]:
-    found = levels.orderBy(*_LEVEL).limit(MAX_LEVELS + 1).collect()
-    if len(found) > MAX_LEVELS:
-        raise ValueError(f"{' and '.join(columns)} have more than {MAX_LEVELS} levels, too many for indicators.")
-    return {Input(columns[row.column_number], True, row.category): row for row in found}
+def _as_inputs(levels: Sequence[Row], columns: Sequence[str]) -> list[Input]:
+    return [Input(columns[row.column_number], True, row.category) for row in levels]

@@ -9,14 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
-from staywatch.functions.numbers import sum_where
+from staywatch.functions.numbers import constant, count_at_most, sum_where
 from staywatch.functions.parsing import named
 from staywatch.operators import cadence, pricing
 from staywatch.operators.cleaning import join_clients, select_clients
+from staywatch.operators.encoding import CATEGORY_COLUMNS, fit_max_scaler, numeric_features
 from staywatch.operators.histories import Histories, is_short, number_long_histories, number_short_histories
 from staywatch.operators.ledger import Ledger
 from staywatch.operators.ordering import history_order, ranges_from_counts, sort_transactions
-from staywatch.operators.skew import join_back, settled, split_off
+from staywatch.operators.skew import full_width, heaviest_keys, join_back, join_salted, settled, split_off
 from staywatch.sources.clients import ClientIds
 from staywatch.workspace import stage
 
@@ -49,7 +50,8 @@ def add_features(lines: DataFrame, as_of: date | str = REPORTING_DATE, threshold
     lines = lines.drop(*FEATURE_COLUMNS)
     profile = cadence.client_profile(lines, as_of, threshold).select("client_id", *_CLIENT_FEATURES)
     featured = pricing.client_weighted_mean_price(lines)
-    featured = join_back(featured, _product_features(lines, census=lines), pricing.PRODUCT)
+    prices = pricing.product_price_profile(lines, census=lines).drop("n_lines", "n_priced")
+    featured = join_back(featured, prices, pricing.PRODUCT)
     featured = _with_relative_prices(join_back(featured, profile, ["client_id"]))
     return featured.select(*map(named, lines.columns), *FEATURE_COLUMNS)
 
@@ -79,6 +81,36 @@ class Preparation:
         histories = Histories(short, self._long_lines(only), self._long_steps, self._order)
         return histories.join(self._ranges).rows().select(*self._numbered_columns())
 
+    def sorted_lines(self) -> DataFrame:
+        """:meth:`numbered_lines` in the order of ``index``, from one shuffle of the lines.
+
+        The numbers are cut into equal parts. A short history goes whole to the part in which it
+        begins, which its id tells, and is joined and numbered there. A long one is numbered already.
+        """
+        parts = full_width(self.profile)
+        size = (self.profile.agg(F.sum("order_count")).first()[0] or 0) // parts + 1
+        ordinary = self._ranges.filter(is_short("order_count")).select("client_id", "first", "last")
+        starts = sorted(ordinary.groupBy(F.expr(f"first div {size}")).agg(F.min("client_id")).collect())
+        passed = count_at_most([client for _, client in starts], F.col("client_id"))
+        part = constant([0, *(number for number, _ in starts)], "array<int>")[passed]
+        lines = self._ordinary_lines.withColumn("_part", part)
+        clients = join_clients(self.ledger.clients, ordinary).withColumn("_part", part)
+        keys = ["_part", "client_id"]
+        carried = [name for name in (*clients.columns, "step") if name not in keys]
+        if (long := self._all_long_lines) is not None:
+            long = Histories(long.limit(0), long, self._long_steps).join(self._ranges).long
+            long = long.withColumn("_part", F.expr(f"int((first + step) div {size})"))
+            long = long.select(*map(named, lines.columns), F.struct(*map(named, carried)).alias("_known"))
+            lines = lines.unionByName(long, allowMissingColumns=True)
+
+        lines, clients = (rows.repartitionById(parts, "_part") for rows in (lines, clients))
+        joined = lines.join(clients, keys, "inner" if long is None else "left")
+        numbered = joined.withColumn("step", F.row_number().over(Window.partitionBy(*keys).orderBy(*self._order)) - 1)
+        if long is not None:
+            numbered = numbered.withColumns({name: F.coalesce(F.col("_known")[name], named(name)) for name in carried})
+            numbered = numbered.dropna(subset="first").sortWithinPartitions("client_id", "step")
+        return numbered.select(*self._numbered_columns())
+
     def feature_histories(self, only: ClientIds | None = None) -> Histories:
         """The clean lines with their features, as one history per client."""
         columns = [*self._line_columns(), *FEATURE_COLUMNS, "step", F.col("order_count").alias("n_steps")]
@@ -89,14 +121,40 @@ class Preparation:
         """The numbered clean lines with their features."""
         return self._featured(self._ranges, only).rows().select(*self._numbered_columns(), *FEATURE_COLUMNS)
 
+    def feature_extremes(self) -> DataFrame:
+        """A few rows per product that have the feature table's maxima and category levels, to fit an encoder on.
+
+        Client and product features come from the stored summaries, and the rest from one partial
+        aggregate by client and product. No line is sorted or numbered.
+        """
+        lines, price = self._clean_lines(), F.col("item_price")
+        own = [name for name in numeric_features(lines) if name not in FEATURE_COLUMNS]
+        maxima = [F.max(named(name)).alias(name) for name in own]
+        # Against a negative usual price the lowest unit price gives the highest relative one.
+        prices = F.array(F.min(price), F.max(price)).alias("item_price")
+        pairs = pricing.item_price(lines).groupBy(*pricing.CLIENT_AND_PRODUCT)
+        levels = F.collect_set(F.struct(*CATEGORY_COLUMNS)).alias("_levels")
+        pairs = pairs.agg(*maxima, prices, pricing.weighted_price().alias(pricing.OWN_PRICE), levels)
+        pairs = pricing.client_relative_price(pairs.withColumn("item_price", F.explode(price)))
+        of_pairs = [F.max(name).alias(name) for name in (pricing.OWN_PRICE, "client_specific_relative_price")]
+        products = pairs.select("*", F.inline("_levels")).groupBy(*pricing.PRODUCT, *CATEGORY_COLUMNS)
+        products = products.agg(*maxima, prices, *of_pairs).withColumn("item_price", F.explode(price))
+        rows = pricing.relative_price(join_back(products, self._prices, pricing.PRODUCT))
+        of_clients = fit_max_scaler(self.profile, _CLIENT_FEATURES)
+        rows = rows.withColumns({name: F.lit(maximum).cast("double") for name, maximum in of_clients.items()})
+        return rows.select(*map(named, own), *CATEGORY_COLUMNS, *FEATURE_COLUMNS)
+
     def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
         own_price = pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT))
-        short = self._by_client(join_back(self._short_lines(only), self._products, pricing.PRODUCT))
+        short = self._by_client(join_salted(self._short_lines(only), self._prices, "product_id", self._hot_products))
         short = number_short_histories(short.withColumn(pricing.OWN_PRICE, own_price), self._order)
         if (long := self._long_lines(only)) is not None:
             long = join_back(long, self._long_prices, pricing.CLIENT_AND_PRODUCT)
         return Histories(short, long, self._long_steps, self._order).join(profile).transform(_with_relative_prices)
 
+    def _clean_lines(self) -> DataFrame:
+        return self.ledger.clean_lines(members=self.profile.select("client_id"))
+
     def _short_lines(self, only: ClientIds | None) -> DataFrame:
         return self._ordinary_lines if only is None else select_clients(self._ordinary_lines, only)
 
@@ -120,8 +178,15 @@ class Preparation:
 
     @cached_property
     def _products(self) -> DataFrame:
-        clean_lines = self.ledger.clean_lines(members=self.profile.select("client_id"))
-        return stage(_product_features(clean_lines, self.ledger.source), "product-prices")
+        return stage(pricing.product_price_profile(self._clean_lines(), self.ledger.source), "product-prices")
+
+    @cached_property
+    def _prices(self) -> DataFrame:
+        return self._products.drop("n_lines", "n_priced")
+
+    @cached_property
+    def _hot_products(self) -> list[int | None]:
+        return heaviest_keys(self._products, "product_id", "n_lines")
 
     @cached_property
     def _long_steps(self) -> int:
@@ -141,7 +206,7 @@ class Preparation:
         """For each large client and product, its own price and the product's."""
         pairs = self._all_long_lines.groupBy(*pricing.CLIENT_AND_PRODUCT)
         own = pairs.agg(pricing.weighted_price().alias(pricing.OWN_PRICE))
-        return stage(join_back(own, self._products, pricing.PRODUCT), "large-client-prices")
+        return stage(join_back(own, self._prices, pricing.PRODUCT), "large-client-prices")
 
     def _line_columns(self) -> list[Column]:
         return [named(name) for name in dict.fromkeys([*self.ledger.lines.columns, *self.ledger.clients.columns])]
@@ -157,14 +222,9 @@ def prepare_transactions(ledger: Ledger, *, sort: bool = True, number: bool = Tr
     """
     if not (number or ranges):
         return sort_transactions(ledger.clean_lines()) if sort else ledger.clean_lines()
-    numbered = Preparation(ledger).numbered_lines()
-    if not ranges:
-        numbered = numbered.drop("first", "last")
-    return numbered.orderBy("index") if sort else numbered
-
-
-def _product_features(lines: DataFrame, census: DataFrame) -> DataFrame:
-    return pricing.product_price_profile(lines, census).drop("n_lines", "n_priced")
+    preparation = Preparation(ledger)
+    numbered = preparation.sorted_lines() if sort else preparation.numbered_lines()
+    return numbered if ranges else numbered.drop("first", "last")
 
 
 def _with_relative_prices(lines: DataFrame) -> DataFrame:

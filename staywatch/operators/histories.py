@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.operators.cleaning import join_clients
+from staywatch.operators.encoding import Encoder
 from staywatch.operators.ranking import number_rows
 from staywatch.workspace import stage
 
@@ -58,8 +59,9 @@ class Histories:
             long = join_clients(long, stage(per_client.filter(~is_short(length)), "large-profiles"))
         return replace(self, short=self.short.join(per_client, "client_id"), long=long)
 
-    def with_vector(self, vector: Column) -> Histories:
-        return replace(self, vector=vector)
+    def encoded(self, encoder: Encoder) -> Histories:
+        """These histories with the ``vector`` that ``encoder`` gives."""
+        return replace(self.transform(encoder.locate), vector=encoder.vector())
 
     def short_in_order(self, *columns: str) -> DataFrame:
         """``client_id``, ``columns`` and ``features``, with each short history in one partition and in order."""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
 from staywatch.operators.cadence import profile_from_days
 from staywatch.operators.cleaning import filter_valid_lines, listings
+from staywatch.operators.ledger import Ledger
+from staywatch.sources.files import Location, data_files, glob_escaped, write_table
 from staywatch.sources.keyed_table import KeyedTable
 
+_FROM_FILES = "files-"
+
 
 def client_activity(lines: DataFrame) -> DataFrame:
     """Each client's ``order_days`` and ``n_lines`` among the valid lines of a batch or a stream."""
@@ -73,6 +78,39 @@ class ProfileStore:
         self.activity.upsert(arrived, delivery)
         self._catch_up(clients)
 
+    def merge_files(self, lines_path: str, clients: DataFrame, first_close: date | None = None) -> None:
+        """Merge what the Parquet table at ``lines_path`` has gained, reading only the files that are new.
+
+        An empty store takes the lines invoiced up to ``first_close`` as a delivery of their own. A file
+        that was merged may be archived, but not written again under the same or another name.
+        """
+        files = data_files(self.spark, lines_path)
+        if first_close is not None and not self.activity.deliveries():
+            self._merge_listed(files.withColumn("since", F.lit(None).cast("date")), lines_path, clients, first_close)
+        listed = [self._listing(name) for name in self.activity.deliveries() if name.startswith(_FROM_FILES)]
+        merged = self.spark.read.parquet(*listed) if listed else files.limit(0).withColumn("until", F.lit(date.max))
+        progress = merged.groupBy("name").agg(F.max("until").alias("since"), F.max("length").alias("merged_length"))
+        due = files.join(progress, "name", "left").withColumn("changed", F.col("length") != F.col("merged_length"))
+        if (changed := due.filter("changed").first()) is not None:
+            raise ValueError(f"{changed['path']} has changed since it was merged. Deliver new lines as new files.")
+        if not (due := due.filter(~F.col("since").eqNullSafe(date.max))).isEmpty():
+            self._merge_listed(due, lines_path, clients, date.max)
+
+    def _listing(self, delivery: str) -> str:
+        return f"{self.path}/merged-files/{delivery}"
+
+    def _merge_listed(self, files: DataFrame, lines_path: str, clients: DataFrame, until: date) -> None:
+        """Merge each file's lines invoiced after its ``since``. The listing counts once its delivery has finished."""
+        delivery = f"{_FROM_FILES}{len(self.activity.deliveries()) + 1}"
+        listing = files.select("path", "name", "length", "since", F.lit(until).alias("until"))
+        listing, parts = write_table(listing, self._listing(delivery)), []
+        partitioned = {} if Location(self.spark, lines_path).is_file() else {"basePath": lines_path}
+        for since, paths in listing.groupBy("since").agg(F.collect_list("path")).collect():
+            ledger = Ledger(self.spark.read.options(**partitioned).parquet(*map(glob_escaped, paths)), clients)
+            ledger = ledger if since is None else ledger.after(since, "date_invoice")
+            parts.append((ledger if until == date.max else ledger.until(until, "date_invoice")).lines)
+        self.merge(reduce(DataFrame.unionByName, parts), clients, delivery)
+
     def _catch_up(self, clients: DataFrame) -> None:
         """Bring the profiles up to the last delivery of activity. They are never more than one behind."""
         merged = self.activity.deliveries()

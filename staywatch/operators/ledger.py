@@ -14,7 +14,7 @@ from staywatch.operators import cadence
 from staywatch.operators.cleaning import filter_valid_lines, has_repeated, join_clients, listings, repeat_clients
 from staywatch.operators.pricing import units
 from staywatch.operators.skew import join_back
-from staywatch.sources.clients import load_clients
+from staywatch.sources.clients import parsed_clients
 from staywatch.sources.transactions import screen_lines
 
 
@@ -36,13 +36,22 @@ class Ledger:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, lines_path: str, clients_path: str, quarantine: str | None = None, **settings: object
+        cls,
+        spark: SparkSession,
+        lines_path: str,
+        clients_path: str,
+        quarantine: str | None = None,
+        multiline: bool = True,
+        **settings: object,
     ) -> Ledger:
-        """Open Parquet lines and a CSV or Parquet client table. Malformed rows of both go under ``quarantine``."""
+        """Open Parquet lines and a CSV or Parquet client table. Malformed rows of both go under ``quarantine``.
+
+        CSV is parsed once and stored. Without ``multiline`` values, several tasks can share a file.
+        """
         raw = spark.read.parquet(lines_path)
         if quarantine is not None:
             screen_lines(raw).settle(f"{quarantine}/lines")
-        clients = load_clients(spark, clients_path, quarantine=quarantine and f"{quarantine}/clients")
+        clients = parsed_clients(spark, clients_path, quarantine and f"{quarantine}/clients", multiline)
         return cls(raw, clients, **settings)
 
     def until(self, day: date, column: str = "date_order") -> Ledger:
@@ -68,6 +77,10 @@ class Ledger:
         """The clean lines. ``members`` may name a table with one row per clean client, to save finding them."""
         return join_clients(self.candidate_lines, self._of_members(self.clients, members))
 
+    def lines_with(self, *features: str) -> DataFrame:
+        """The clean lines with some columns of their client's :meth:`profile`, which also tells who is clean."""
+        return self.clean_lines(members=self.profile().select("client_id", *features))
+
     def order_days(self) -> DataFrame:
         """One row per clean client and order day, with the ``gap`` before it and the ``next_order`` day."""
         days = cadence.order_days(self.candidate_lines).drop("n_lines")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, NumericType
 
 from staywatch.functions.numbers import sum_where
 from staywatch.functions.parsing import named
@@ -14,10 +15,13 @@ from staywatch.sources.files import require_columns
 
 AGGREGATES = ("count", "n_unique", "sum", "mean", "min", "max", "median", "var", "std")
 
+# The aggregates that need no arithmetic, and so take a column of any type.
+ANY_TYPE = ("count", "n_unique", "min", "max")
+
 # A distinct-count sketch has 2 to this power registers, for a standard error of about 1%.
 SKETCH_BITS = 13
 
-_GROUP = ["x_column", "x_value", "y_column"]
+GROUP = ["x_column", "x_value", "y_column"]
 
 
 def summary_rows(rows: DataFrame, summaries: Sequence[Column]) -> DataFrame:
@@ -33,11 +37,19 @@ def grouped_metric(
     All of :data:`AGGREGATES` are exact and skip nulls. The median of an even count is the mean of
     the middle two, and the variance is that of a sample. The rows are read once and reduced to
     distinct values, so that a group's size does not matter.
+
+    Values are told apart and compared in their own type. If only aggregates of :data:`ANY_TYPE` are asked
+    for, minimum and maximum keep that type, or become text if the ``y`` columns differ in type. Next to
+    any other aggregate the columns must be numeric, and minimum and maximum are doubles.
     """
     x, y, aggregates = ([names] if isinstance(names, str) else list(names) for names in (x, y, aggregates))
     if unknown := [name for name in aggregates if name not in AGGREGATES]:
         raise ValueError(f"Unknown aggregate {', '.join(unknown)}. Choose from {', '.join(AGGREGATES)}.")
     require_columns(rows, [*x, *y], "table to summarise")
+    if set(aggregates) <= set(ANY_TYPE):
+        return _typed_summary(rows, x, y, aggregates)
+    if others := [name for name in y if not isinstance(rows.schema[name].dataType, (NumericType, BooleanType))]:
+        raise ValueError(f"Not numeric: {', '.join(others)}. Such columns allow only {', '.join(ANY_TYPE)}.")
 
     value, weight = F.col("value"), F.col("n_rows")
     count, total = sum_where(value.isNotNull(), weight), F.sum(value * weight)
@@ -47,7 +59,7 @@ def grouped_metric(
     variance = F.when(count > 1, F.try_divide(F.greatest(squares, F.lit(0.0)), count - 1))
     formulas = {
         "count": count,
-        "n_unique": F.count(value),
+        "n_unique": sum_where(value.isNotNull(), F.col("n_distinct")),
         "sum": total,
         "mean": F.try_divide(total, count),
         "min": F.min(value),
@@ -57,11 +69,11 @@ def grouped_metric(
         "std": F.sqrt(variance),
     }
 
-    values = _distinct_values(rows, x, y)
+    values = distinct_values(rows, x, y)
     if {"median", "var", "std"} & set(aggregates):
-        values = rank_values(values, _GROUP, amount=value * weight)
-    found = values.groupBy(*_GROUP).agg(*[formulas[name].alias(f"y_{name}") for name in aggregates])
-    return found.withColumns({"x_column": F.lit(x)[F.col("x_column")], "y_column": F.lit(y)[F.col("y_column")]})
+        values = rank_values(values, GROUP, amount=value * weight)
+    found = values.groupBy(*GROUP).agg(*[formulas[name].alias(f"y_{name}") for name in aggregates])
+    return with_column_names(found, x, y)
 
 
 def approx_active_clients(lines: DataFrame) -> DataFrame:
@@ -80,14 +92,48 @@ def approx_active_clients(lines: DataFrame) -> DataFrame:
     return levels.select("level", "branch_id", "order_month", "n_lines", "active_clients")
 
 
-def _distinct_values(rows: DataFrame, x: list[str], y: list[str]) -> DataFrame:
-    """``n_rows`` per group and value. Columns go by number, and the ``x`` columns part after a first reduction."""
+def distinct_values(rows: DataFrame, x: Sequence[str], y: Sequence[str]) -> DataFrame:
+    """Per group and ``value`` as a double, its ``n_rows`` and the ``n_distinct`` values that round to it."""
+    counts, typed = _typed_counts(rows, x, y)
+    value = F.coalesce(*[F.col(name).cast("double") for name in typed]).alias("value")
+    # Equal doubles meet in one partition, so both aggregates share a shuffle.
+    together = counts.select("*", value).repartition(*GROUP, "value")
+    exact = together.groupBy(*GROUP, "value", *typed).agg(F.sum("n_rows").alias("n_rows"))
+    return exact.groupBy(*GROUP, "value").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_distinct"))
+
+
+def with_column_names(groups: DataFrame, x: Sequence[str], y: Sequence[str]) -> DataFrame:
+    """Turn the numbers in ``x_column`` and ``y_column`` into names."""
+    listed = {"x_column": x, "y_column": y}
+    return groups.withColumns({key: F.lit(list(names))[F.col(key)] for key, names in listed.items()})
+
+
+def _typed_summary(rows: DataFrame, x: list[str], y: list[str], aggregates: list[str]) -> DataFrame:
+    counts, typed = _typed_counts(rows, x, y)
+    values = counts.groupBy(*GROUP, *typed).agg(F.sum("n_rows").alias("n_rows"))
+    present = F.expr(" OR ".join(f"{name} IS NOT NULL" for name in typed))
+    formulas = {"count": sum_where(present, F.col("n_rows")), "n_unique": F.count_if(present)}
+    for name, extreme in {"min": F.min, "max": F.max}.items():
+        as_text = F.coalesce(*[extreme(column).cast("string") for column in typed])
+        formulas[name] = extreme(typed[0]) if len(typed) == 1 else as_text
+    found = values.groupBy(*GROUP).agg(*[formulas[name].alias(f"y_{name}") for name in aggregates])
+    return with_column_names(found, x, y)
+
+
+def _typed_counts(rows: DataFrame, x: Sequence[str], y: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Partial ``n_rows`` per group and value, and the names of the value columns: one for each type among ``y``.
+
+    Columns go by number, and the ``x`` columns part only after a first reduction.
+    """
     labels = [f"x_{number}" for number in range(len(x))]
-    numbered = [entry for number, name in enumerate(y) for entry in (F.lit(number), named(name).cast("double"))]
+    kinds = list(dict.fromkeys(rows.schema[name].dataType for name in y))
+    typed, numbered = [f"value_{number}" for number in range(len(kinds))], []
+    for number, name in enumerate(y):
+        own = rows.schema[name].dataType
+        numbered += [F.lit(number), *[named(name) if kind == own else F.lit(None).cast(kind) for kind in kinds]]
     tall = rows.select(
         *[named(name).cast("string").alias(label) for name, label in zip(x, labels)],
-        F.stack(F.lit(len(y)), *numbered).alias("y_column", "value"),
+        F.stack(F.lit(len(y)), *numbered).alias("y_column", *typed),
     )
-    combined = tall.groupBy(*labels, "y_column", "value").agg(F.count("*").alias("n_rows"))
-    parted = combined.select("*", F.posexplode(F.array(*labels)).alias("x_column", "x_value"))
-    return parted.groupBy(*_GROUP, "value").agg(F.sum("n_rows").alias("n_rows"))
+    combined = tall.groupBy(*labels, "y_column", *typed).agg(F.count("*").alias("n_rows"))
+    return combined.select(F.posexplode(F.array(*labels)).alias(*GROUP[:2]), "y_column", *typed, "n_rows"), typed

@@ -87,7 +87,8 @@ def _totals_by_range(rows: DataFrame, order: Order, amounts: Mapping[str, Column
     sums = sums.withColumns({f"_{name}_origin": F.lit(0) for name in amounts})
     so_far = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = [(F.col(f"_{name}_shift") + F.sum(amount).over(so_far)).alias(name) for name, amount in amounts.items()]
-    shifted = _with_shifts(placed, sums, by, list(amounts))
+    tasks = max(len(placed.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    shifted = _with_shifts(placed, sums, by, list(amounts)).repartitionById(tasks, "_range")
     return shifted.select(*map(named, rows.columns), *running, *[f"{name}_total" for name in amounts])
 
 

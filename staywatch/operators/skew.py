@@ -14,6 +14,9 @@ from staywatch.workspace import stage
 # Up to this many hot keys become part of the plan. More are stored as a table.
 FEW_KEYS = 1_000
 
+# A key with more rows than this is too much for one task of a join.
+HOT_ROWS = 5_000_000
+
 
 def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its group's ``summary``. A null key is a group like any other.
@@ -30,6 +33,25 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return joined.withColumns(renewed).drop(*twins.values())
 
 
+def heaviest_keys(summary: DataFrame, key: str, count: str) -> list:
+    """The values of ``key`` with more than :data:`HOT_ROWS` rows, or the :data:`FEW_KEYS` largest of them."""
+    hot = summary.filter(F.col(count) > HOT_ROWS).orderBy(F.desc(count), key).limit(FEW_KEYS)
+    return [row[key] for row in hot.select(key).collect()]
+
+
+def join_salted(rows: DataFrame, summary: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """:func:`join_back`, with the rows of each ``hot`` key spread out by the input partition that they come from.
+
+    Adaptive execution measures compressed bytes, and so overlooks a key whose rows are copies of each other.
+    """
+    if not hot:
+        return join_back(rows, summary, [key])
+    listed = F.col(key).isin([value for value in hot if value is not None])
+    salts = F.when(F.nvl2(F.col(key), listed, F.lit(None in hot)), full_width(rows)).otherwise(1)
+    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_back(rows.withColumn("_salt", F.spark_partition_id() % salts), copies, [key, "_salt"]).drop("_salt")
+
+
 def full_width(rows: DataFrame) -> int:
     """The session's number of shuffle partitions. Naming it in a shuffle stops Spark from merging them.
 

@@ -4,5 +4,8 @@ A job that stores something also takes ``output``, and writes to a subfolder of
 it the job is a trial run: it writes to the shared checkpoint folder, and its files last only as long
 as the application.
 
+A job that joins the client table also takes ``clients``, the path of CSV with header to use instead.
+One whose result depends on the reporting date takes it as ``as_of``.
+
 Beside each module stands a ``*_sql`` module that states the same results plainly in DuckDB SQL.
 """

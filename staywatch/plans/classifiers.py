@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staywatch.defaults import SEED
+from staywatch.defaults import REPORTING_DATE, SEED
 from staywatch.functions.vectors import all_finite
 from staywatch.models import client_patterns, perceptron, selection, stacking
 from staywatch.operators import splits
@@ -44,11 +45,9 @@ def knn_classify(spark: SparkSession, data_dir: str, k: int = stacking.NEIGHBOUR
     return stacking.knn_classify(*_unlabelled_and_known(spark, data_dir), k)
 
 
-def approx_knn_classify(
-    spark: SparkSession, data_dir: str, k: int = stacking.NEIGHBOURS, reach: float = 0.6
-) -> DataFrame:
-    """Label the unlabelled rows from neighbours found by searching only the closest cells."""
-    return stacking.knn_classify(*_unlabelled_and_known(spark, data_dir), k, reach).drop("votes")
+def approx_knn_classify(spark: SparkSession, data_dir: str, k: int = stacking.NEIGHBOURS, probes: int = 8) -> DataFrame:
+    """Label the unlabelled rows from neighbours found by searching only a fixed number of the closest cells."""
+    return stacking.knn_classify(*_unlabelled_and_known(spark, data_dir), k, probes).drop("votes")
 
 
 def knn_leave_one_out(spark: SparkSession, data_dir: str, counts: Sequence[int] = (1, 3, 5, 7, 9)) -> DataFrame:
@@ -97,14 +96,22 @@ def stacked_classifier_multiclass(spark: SparkSession, data_dir: str, width: int
     return found.withColumnsRenamed({"row_id": "vec_id", "target": "label"})
 
 
-def stacked_classifier_on_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def stacked_classifier_on_clients(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Run the stack on client profiles, with churn as the target."""
-    return client_patterns.classify_clients(open_ledger(spark, data_dir).profile())
+    return client_patterns.classify_clients(open_ledger(spark, data_dir, clients, as_of=as_of).profile())
 
 
-def churned_lookalikes(spark: SparkSession, data_dir: str, k: int = stacking.NEIGHBOURS) -> DataFrame:
+def churned_lookalikes(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = stacking.NEIGHBOURS,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """For each active client, find the churned clients with the most similar ordering pattern."""
-    return client_patterns.churned_lookalikes(open_ledger(spark, data_dir).profile(), k)
+    return client_patterns.churned_lookalikes(open_ledger(spark, data_dir, clients, as_of=as_of).profile(), k)
 
 
 def _only_usable(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.defaults import REPORTING_DATE
+from staywatch.functions.parsing import quoted
 from staywatch.models.experiments import TrainingSet
 from staywatch.operators import cleaning, encoding
 from staywatch.operators.features import Preparation
@@ -14,64 +16,84 @@ from staywatch.plans.tables import open_ledger, output_folder, saved_network
 from staywatch.sources.model_store import describe_model, load_encoder, load_model, save_encoder, save_model
 
 
-def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_model_columns(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Reduce the feature table to each line's keys, its unscaled numeric features and its label."""
-    return encoding.select_model_columns(_prepare(spark, data_dir).feature_table())
+    return encoding.select_model_columns(_prepare(spark, data_dir, as_of, clients).feature_table())
 
 
-def fit_max_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_max_scaler(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Fit the scaler: the signed maximum of every numeric feature, and how often the feature is null."""
-    rows = _prepare(spark, data_dir).feature_histories().rows()
+    rows = _prepare(spark, data_dir, as_of, clients).feature_histories().rows()
     return encoding.scaler_summary(rows, encoding.numeric_features(rows))
 
 
-def max_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_scale(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Give the feature table with every numeric feature divided by its maximum."""
-    preparation = _prepare(spark, data_dir)
-    rows = preparation.feature_histories().rows()
+    preparation = _prepare(spark, data_dir, as_of, clients)
+    rows = preparation.feature_extremes()
     maxima = encoding.fit_max_scaler(rows, encoding.numeric_features(rows))
     return encoding.max_scale(preparation.feature_table(), maxima)
 
 
-def fit_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_one_hot(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Fit the category encoder: every level of channel and grade, with its position, size and first line."""
-    return encoding.level_summary(_prepare(spark, data_dir).numbered_lines())
+    return encoding.level_summary(_prepare(spark, data_dir, REPORTING_DATE, clients).numbered_lines())
 
 
-def one_hot_encode(spark: SparkSession, data_dir: str, as_columns: bool = False) -> DataFrame:
+def one_hot_encode(
+    spark: SparkSession, data_dir: str, as_columns: bool = False, clients: str | None = None
+) -> DataFrame:
     """Give the clean lines with channel and grade replaced by 0/1 indicators.
 
     They form one array, so that the schema does not depend on the data. ``as_columns`` gives a column per level.
     """
-    lines = open_ledger(spark, data_dir).clean_lines()
-    levels = encoding.fit_one_hot(lines)
+    lines = open_ledger(spark, data_dir, clients).clean_lines()
     if as_columns:
-        return encoding.one_hot_encode(lines, levels)
-    indicators = encoding.Encoder(tuple(levels)).indicators()
-    return lines.withColumn("indicators", indicators).drop(*encoding.CATEGORY_COLUMNS)
+        return encoding.one_hot_encode(lines, encoding.fit_one_hot(lines))
+    encoder = encoding.fit_encoder(lines.select(*encoding.CATEGORY_COLUMNS))
+    return encoding.model_matrix(lines, encoder, list(map(quoted, lines.drop(*encoding.CATEGORY_COLUMNS).columns)))
 
 
-def model_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_matrix(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Scale and encode every line of the feature table, and save the fit under ``output`` for reuse."""
-    preparation = _prepare(spark, data_dir)
-    encoder = encoding.fit_encoder(preparation.feature_histories().rows())
+    preparation = _prepare(spark, data_dir, as_of, clients)
+    encoder = encoding.fit_encoder(preparation.feature_extremes())
     save_encoder(spark, encoder, output_folder(spark, output, "encoder"))
     return encoding.model_matrix(preparation.feature_table(), encoder)
 
 
-def first_n_clients(spark: SparkSession, data_dir: str, count: int = 100) -> DataFrame:
+def first_n_clients(
+    spark: SparkSession, data_dir: str, count: int = 100, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Cut a trial training set of the smallest client ids, scaled and encoded as in the whole table."""
-    preparation = _prepare(spark, data_dir)
-    encoder = encoding.fit_encoder(preparation.feature_histories().rows())
+    preparation = _prepare(spark, data_dir, as_of, clients)
+    encoder = encoding.fit_encoder(preparation.feature_extremes())
     chosen = cleaning.first_n_clients(preparation.profile, count)
     return encoding.model_matrix(preparation.feature_table(only=chosen), encoder)
 
 
 def encode_with_saved_fit(
-    spark: SparkSession, data_dir: str, output: str | None = None, fitted_before: date = date(2019, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    fitted_before: date = date(2019, 7, 1),
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
 ) -> DataFrame:
     """Fit on the earlier lines, save the fit, and encode all lines with it as reloaded."""
-    preparation, path = _prepare(spark, data_dir), output_folder(spark, output, "earlier-encoder")
+    preparation, path = _prepare(spark, data_dir, as_of, clients), output_folder(spark, output, "earlier-encoder")
     earlier = preparation.feature_histories().rows().filter(F.col("date_order") < F.lit(fitted_before))
     save_encoder(spark, encoding.fit_encoder(earlier), path)
     encoder = load_encoder(spark, path)
@@ -79,18 +101,31 @@ def encode_with_saved_fit(
     return encoding.model_matrix(preparation.feature_table(), encoder, ("index", "client_id"), unseen)
 
 
-def client_sequences(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def client_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Build and store the training set: each client's whole history of feature vectors, with its label."""
-    return TrainingSet.build(open_ledger(spark, data_dir)).save(output_folder(spark, output, "sequences"))
+    data = TrainingSet.build(open_ledger(spark, data_dir, clients, as_of=as_of))
+    return data.save(output_folder(spark, output, "sequences"))
 
 
-def model_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def model_store(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Save the exported network together with today's maxima, restore it, and list what came back."""
     model, path = saved_network(spark, data_dir), output_folder(spark, output, "imported-model")
-    encoder = model.encoder.scaled_for(_prepare(spark, data_dir).feature_histories().rows())
+    encoder = model.encoder.scaled_for(_prepare(spark, data_dir, as_of, clients).feature_extremes())
     save_model(spark, model._replace(encoder=encoder), path)
     return describe_model(spark, load_model(spark, path))
 
 
-def _prepare(spark: SparkSession, data_dir: str) -> Preparation:
-    return Preparation(open_ledger(spark, data_dir))
+def _prepare(spark: SparkSession, data_dir: str, as_of: date, clients: str | None) -> Preparation:
+    return Preparation(open_ledger(spark, data_dir, clients, as_of=as_of))

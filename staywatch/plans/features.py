@@ -21,115 +21,137 @@ def add_features(
     output: str | None = None,
     as_of: date = REPORTING_DATE,
     threshold: float = CHURN_THRESHOLD,
+    clients: str | None = None,
 ) -> DataFrame:
     """Build and store the feature table: every clean line with its prices, cadence, recency and label."""
-    table = Preparation(open_ledger(spark, data_dir, as_of=as_of, threshold=threshold)).feature_table()
+    table = Preparation(open_ledger(spark, data_dir, clients, as_of=as_of, threshold=threshold)).feature_table()
     return write_table(table, output_folder(spark, output, "features"))
 
 
 def client_profile(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, threshold: float = CHURN_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    threshold: float = CHURN_THRESHOLD,
+    clients: str | None = None,
 ) -> DataFrame:
     """Give each client's order cadence, recency, churn label and range of line numbers."""
-    return ranges_from_counts(open_ledger(spark, data_dir, as_of=as_of, threshold=threshold).profile().drop("revenue"))
+    ledger = open_ledger(spark, data_dir, clients, as_of=as_of, threshold=threshold)
+    return ranges_from_counts(ledger.profile().drop("revenue"))
 
 
 def uncleaned_client_profile(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, threshold: float = CHURN_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    threshold: float = CHURN_THRESHOLD,
+    clients: str | None = None,
 ) -> DataFrame:
     """Profile the clients with cleaning switched off, so that refunds and one-day clients count."""
-    return open_ledger(spark, data_dir, as_of=as_of, threshold=threshold, clean=False).profile().drop("revenue")
+    ledger = open_ledger(spark, data_dir, clients, as_of=as_of, threshold=threshold, clean=False)
+    return ledger.profile().drop("revenue")
 
 
 def quantile_order_freq(
-    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.25, 0.5, 0.75, 1.0)
+    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.25, 0.5, 0.75, 1.0), clients: str | None = None
 ) -> DataFrame:
     """Give exact quantiles of the waiting time between each client's orders."""
-    return cadence.gap_quantiles(open_ledger(spark, data_dir).order_days(), quantiles)
+    return cadence.gap_quantiles(open_ledger(spark, data_dir, clients).order_days(), quantiles)
 
 
-def product_price_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_profile(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Give each product's plain mean, median and quantity-weighted unit price."""
-    ledger = open_ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, clients)
     return pricing.product_price_profile(ledger.clean_lines(), ledger.source)
 
 
-def client_product_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_product_prices(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Compare what each client pays for a product with what all clients pay for it."""
-    return pricing.client_product_prices(open_ledger(spark, data_dir).totals("product_id"))
+    return pricing.client_product_prices(open_ledger(spark, data_dir, clients).totals("product_id"))
 
 
 def quantile_item_price(
-    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0)
+    spark: SparkSession,
+    data_dir: str,
+    quantiles: Sequence[float] = (0.0, 0.25, 0.5, 0.75, 1.0),
+    clients: str | None = None,
 ) -> DataFrame:
     """Give exact unit-price quantiles for every product, however popular."""
-    ledger = open_ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, clients)
     return pricing.price_quantiles(ledger.clean_lines(), quantiles, ledger.source)
 
 
 def approx_item_price_quantiles(
-    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.25, 0.5, 0.75)
+    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.25, 0.5, 0.75), clients: str | None = None
 ) -> DataFrame:
     """Estimate every product's unit-price quantiles from sketches."""
-    return pricing.approx_price_quantiles(_clean_lines(spark, data_dir), quantiles)
+    return pricing.approx_price_quantiles(_clean_lines(spark, data_dir, clients), quantiles)
 
 
-def item_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line its unit price."""
-    return pricing.item_price(_clean_lines(spark, data_dir))
+    return pricing.item_price(_clean_lines(spark, data_dir, clients))
 
 
-def mean_item_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_item_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line the plain mean of its product's unit prices."""
-    return pricing.mean_item_price(_clean_lines(spark, data_dir))
+    return pricing.mean_item_price(_clean_lines(spark, data_dir, clients))
 
 
-def weighted_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_mean_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line its product's quantity-weighted unit price."""
-    return pricing.weighted_mean_price(_clean_lines(spark, data_dir))
+    return pricing.weighted_mean_price(_clean_lines(spark, data_dir, clients))
 
 
-def client_weighted_mean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_weighted_mean_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line the quantity-weighted unit price that its client pays for the product."""
-    return pricing.client_weighted_mean_price(_clean_lines(spark, data_dir))
+    return pricing.client_weighted_mean_price(_clean_lines(spark, data_dir, clients))
 
 
-def relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def relative_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line how far its unit price lies above the product's usual one."""
-    return pricing.relative_price(_clean_lines(spark, data_dir))
+    return pricing.relative_price(_clean_lines(spark, data_dir, clients))
 
 
-def client_relative_price(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_relative_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line how far its unit price lies above what its client usually pays."""
-    return pricing.client_relative_price(_clean_lines(spark, data_dir))
+    return pricing.client_relative_price(_clean_lines(spark, data_dir, clients))
 
 
-def mean_order_freq(spark: SparkSession, data_dir: str) -> DataFrame:
+def mean_order_freq(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line its client's mean number of days per order."""
-    return cadence.mean_order_freq(_clean_lines(spark, data_dir))
+    return open_ledger(spark, data_dir, clients).lines_with("mean_order_freq")
 
 
-def days_with_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def days_with_order(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line the number of days on which its client ordered."""
-    return cadence.days_with_order(_clean_lines(spark, data_dir))
+    return open_ledger(spark, data_dir, clients).lines_with("days_with_order")
 
 
-def order_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_count(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line its client's number of lines."""
-    return cadence.order_count(_clean_lines(spark, data_dir))
+    ledger = open_ledger(spark, data_dir, clients)
+    return ledger.clean_lines(members=ledger.sizes().drop("revenue"))
 
 
-def days_since_last_order(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def days_since_last_order(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Add to each clean line how long its client has been silent."""
-    return cadence.days_since_last_order(_clean_lines(spark, data_dir), as_of)
+    return open_ledger(spark, data_dir, clients, as_of=as_of).lines_with("days_since_last_order")
 
 
 def churn_label(
-    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, threshold: float = CHURN_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = REPORTING_DATE,
+    threshold: float = CHURN_THRESHOLD,
+    clients: str | None = None,
 ) -> DataFrame:
     """Add to each clean line its client's silence, longest gap and churn label."""
-    return cadence.churn_label(_clean_lines(spark, data_dir), threshold, as_of)
+    ledger = open_ledger(spark, data_dir, clients, as_of=as_of, threshold=threshold)
+    return ledger.lines_with("days_since_last_order", "q100_order_freq", "churned")
 
 
-def _clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_ledger(spark, data_dir).clean_lines()
+def _clean_lines(spark: SparkSession, data_dir: str, clients: str | None) -> DataFrame:
+    return open_ledger(spark, data_dir, clients).clean_lines()

@@ -21,9 +21,9 @@ def load_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_requests(spark, data_dir)
 
 
-def join_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def join_clients(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Attach the relationship quality to every loaded line of a listed client."""
-    ledger = open_ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, clients)
     return cleaning.join_clients(ledger.lines, ledger.clients)
 
 
@@ -37,24 +37,24 @@ def filter_repeat_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.filter_repeat_clients(filter_valid_lines(spark, data_dir).dropna(subset="client_id"))
 
 
-def sort_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_transactions(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Sort the clean lines by client, order day and product."""
-    return ordering.sort_transactions(open_ledger(spark, data_dir).clean_lines())
+    return ordering.sort_transactions(open_ledger(spark, data_dir, clients).clean_lines())
 
 
-def row_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_index(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Number the clean lines from 0 in their sort order."""
-    return features.prepare_transactions(open_ledger(spark, data_dir), sort=False, ranges=False)
+    return features.prepare_transactions(open_ledger(spark, data_dir, clients), sort=False, ranges=False)
 
 
-def client_row_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_row_range(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Number the clean lines and give each its client's first and last number."""
-    return features.prepare_transactions(open_ledger(spark, data_dir), sort=False)
+    return features.prepare_transactions(open_ledger(spark, data_dir, clients), sort=False)
 
 
-def client_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_ranges(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Give each client the first and last number of its clean lines."""
-    counts = open_ledger(spark, data_dir).sizes().select("client_id", "order_count")
+    counts = open_ledger(spark, data_dir, clients).sizes().select("client_id", "order_count")
     return ordering.ranges_from_counts(counts).drop("order_count")
 
 
@@ -76,9 +76,9 @@ def prepare_transactions(
     return features.prepare_transactions(ledger, sort=sort, number=number, ranges=ranges)
 
 
-def select_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_clients(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Extract the prepared lines of the requested clients, numbered as in the whole table."""
-    preparation = features.Preparation(open_ledger(spark, data_dir))
+    preparation = features.Preparation(open_ledger(spark, data_dir, clients))
     return preparation.numbered_lines(only=read_requests(spark, data_dir))
 
 

@@ -8,43 +8,44 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from staywatch.defaults import REPORTING_DATE
-from staywatch.operators import churn_history, churn_reports, metrics, pricing, revenue
+from staywatch.operators import bootstrap, churn_history, churn_reports, metrics, pricing, revenue
+from staywatch.operators.features import Preparation
 from staywatch.plans.tables import open_ledger
 
 BACKTEST_CUTOFFS = (date(2018, 9, 22), date(2018, 12, 22), date(2019, 3, 22))
 
 
-def client_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_revenue(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Rank all clients by revenue and trace the cumulative concentration curve."""
-    return revenue.client_revenue(_revenues(spark, data_dir))
+    return revenue.client_revenue(_revenues(spark, data_dir, clients))
 
 
 def clients_for_revenue_share(
-    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.5, 0.8, 0.9, 0.99)
+    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.5, 0.8, 0.9, 0.99), clients: str | None = None
 ) -> DataFrame:
     """Report what percentage of the clients brings in each share of the revenue."""
-    return revenue.clients_for_revenue_share(_revenues(spark, data_dir), quantiles)
+    return revenue.clients_for_revenue_share(_revenues(spark, data_dir, clients), quantiles)
 
 
 def revenue_share_of_top_clients(
-    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.01, 0.1, 0.2, 0.5)
+    spark: SparkSession, data_dir: str, quantiles: Sequence[float] = (0.01, 0.1, 0.2, 0.5), clients: str | None = None
 ) -> DataFrame:
     """Report what percentage of the revenue comes from each top fraction of the clients."""
-    return revenue.revenue_share_of_top_clients(_revenues(spark, data_dir), quantiles)
+    return revenue.revenue_share_of_top_clients(_revenues(spark, data_dir, clients), quantiles)
 
 
 def approx_revenue_tiers(
-    spark: SparkSession, data_dir: str, top_percents: Sequence[int] = (1, 10, 20, 50)
+    spark: SparkSession, data_dir: str, top_percents: Sequence[int] = (1, 10, 20, 50), clients: str | None = None
 ) -> DataFrame:
     """Estimate the revenue that a client needs to be in each top tier, and the tier's share of the revenue."""
-    return revenue.approx_revenue_tiers(_revenues(spark, data_dir), top_percents)
+    return revenue.approx_revenue_tiers(_revenues(spark, data_dir, clients), top_percents)
 
 
-def revenue_concentration_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_concentration_by_branch(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Measure how much each branch depends on its largest clients."""
-    ledger = open_ledger(spark, data_dir)
-    clients = ledger.totals("branch_id").withColumnRenamed("sales_net", "revenue").drop("n_lines", "quantity")
-    return revenue.revenue_concentration(clients, ["branch_id"], census=ledger.source)
+    ledger = open_ledger(spark, data_dir, clients)
+    totals = ledger.totals("branch_id").withColumnRenamed("sales_net", "revenue").drop("n_lines", "quantity")
+    return revenue.revenue_concentration(totals, ["branch_id"], census=ledger.source)
 
 
 def grouped_metric(
@@ -53,44 +54,84 @@ def grouped_metric(
     x: Sequence[str] = ("order_channel", "quali_relation"),
     y: Sequence[str] = ("sales_net", "quantity", "item_price"),
     aggregates: Sequence[str] = metrics.AGGREGATES,
+    clients: str | None = None,
 ) -> DataFrame:
     """Compute the tables behind bar charts: exact aggregates of the ``y`` columns by the ``x`` columns."""
-    return metrics.grouped_metric(pricing.item_price(open_ledger(spark, data_dir).clean_lines()), x, y, aggregates)
+    lines = pricing.item_price(open_ledger(spark, data_dir, clients).clean_lines())
+    return metrics.grouped_metric(lines, x, y, aggregates)
 
 
-def approx_active_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def grouped_value_summary(
+    spark: SparkSession,
+    data_dir: str,
+    x: Sequence[str] = ("order_channel", "quali_relation"),
+    y: Sequence[str] = ("client_id", "product_id", "date_order", "order_channel", "quali_relation"),
+    aggregates: Sequence[str] = metrics.ANY_TYPE,
+    clients: str | None = None,
+) -> DataFrame:
+    """Chart ids, dates and text by group: exact counts, distinct counts, and the smallest and largest value."""
+    lines = open_ledger(spark, data_dir, clients).clean_lines()
+    return metrics.grouped_metric(lines, x, y, aggregates).filter("x_column != y_column")
+
+
+def bar_confidence_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    x: Sequence[str] = ("order_channel", "quali_relation"),
+    y: Sequence[str] = ("sales_net", "churned"),
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
+    """Compute the error bars of bar charts: a 95% bootstrap interval for each group's mean of a feature."""
+    preparation = Preparation(open_ledger(spark, data_dir, clients, as_of=as_of))
+    return bootstrap.mean_confidence_intervals(preparation.feature_histories().rows(), x, y)
+
+
+def approx_active_clients(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Estimate the distinct buying clients by branch and month, with totals for each and overall."""
-    return metrics.approx_active_clients(open_ledger(spark, data_dir).clean_lines())
+    return metrics.approx_active_clients(open_ledger(spark, data_dir, clients).clean_lines())
 
 
-def churn_by_relationship(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_by_relationship(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Report the share of clients that has churned for each relationship quality."""
-    return churn_reports.churn_by_relationship(open_ledger(spark, data_dir, as_of=as_of))
+    return churn_reports.churn_by_relationship(open_ledger(spark, data_dir, clients, as_of=as_of))
 
 
-def churn_by_channel(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_by_channel(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Report churn for each order channel, weighted by lines, by clients and by revenue."""
-    return churn_reports.churn_by_channel(open_ledger(spark, data_dir, as_of=as_of))
+    return churn_reports.churn_by_channel(open_ledger(spark, data_dir, clients, as_of=as_of))
 
 
-def churn_by_home_branch(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_by_home_branch(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Report churned clients and their revenue for the branch that mainly serves them."""
-    return churn_reports.churn_by_home_branch(open_ledger(spark, data_dir, as_of=as_of))
+    return churn_reports.churn_by_home_branch(open_ledger(spark, data_dir, clients, as_of=as_of))
 
 
-def churn_by_product(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_by_product(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Find the products whose buyers churn more than clients in general."""
-    return churn_reports.churn_by_product(open_ledger(spark, data_dir, as_of=as_of))
+    return churn_reports.churn_by_product(open_ledger(spark, data_dir, clients, as_of=as_of))
 
 
-def churn_by_revenue_decile(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_by_revenue_decile(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Show how churn and revenue spread from the largest tenth of the clients to the smallest."""
-    return churn_reports.churn_by_revenue_decile(open_ledger(spark, data_dir, as_of=as_of).profile())
+    return churn_reports.churn_by_revenue_decile(open_ledger(spark, data_dir, clients, as_of=as_of).profile())
 
 
-def churn_by_price_paid(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_by_price_paid(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """Show whether clients who pay more than others for the same products churn more."""
-    return churn_reports.churn_by_price_paid(open_ledger(spark, data_dir, as_of=as_of))
+    return churn_reports.churn_by_price_paid(open_ledger(spark, data_dir, clients, as_of=as_of))
 
 
 def churn_threshold_sweep(
@@ -98,25 +139,30 @@ def churn_threshold_sweep(
     data_dir: str,
     as_of: date = REPORTING_DATE,
     thresholds: Sequence[float] = (1.0, 1.25, 1.5, 2.0, 3.0, 4.0),
+    clients: str | None = None,
 ) -> DataFrame:
     """Show how the churned share and revenue change with the threshold of the churn rule."""
-    return churn_reports.churn_threshold_sweep(open_ledger(spark, data_dir, as_of=as_of).profile(), thresholds)
+    return churn_reports.churn_threshold_sweep(open_ledger(spark, data_dir, clients, as_of=as_of).profile(), thresholds)
 
 
-def monthly_churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_churn_snapshots(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Apply the churn rule at every month end, using only the orders placed by then."""
-    return churn_history.monthly_churn_snapshots(open_ledger(spark, data_dir))
+    return churn_history.monthly_churn_snapshots(open_ledger(spark, data_dir, clients))
 
 
-def churn_spells(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+def churn_spells(
+    spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE, clients: str | None = None
+) -> DataFrame:
     """List every period in which the churn rule held for a client, and when the client came back."""
-    return churn_history.churn_spells(open_ledger(spark, data_dir, as_of=as_of))
+    return churn_history.churn_spells(open_ledger(spark, data_dir, clients, as_of=as_of))
 
 
-def churn_rule_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKTEST_CUTOFFS) -> DataFrame:
+def churn_rule_backtest(
+    spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = BACKTEST_CUTOFFS, clients: str | None = None
+) -> DataFrame:
     """Test the churn rule at earlier dates against whether the clients really stayed away afterwards."""
-    return churn_history.churn_rule_backtest(open_ledger(spark, data_dir), cutoffs)
+    return churn_history.churn_rule_backtest(open_ledger(spark, data_dir, clients), cutoffs)
 
 
-def _revenues(spark: SparkSession, data_dir: str) -> DataFrame:
-    return open_ledger(spark, data_dir).sizes().select("client_id", "revenue")
+def _revenues(spark: SparkSession, data_dir: str, clients: str | None) -> DataFrame:
+    return open_ledger(spark, data_dir, clients).sizes().select("client_id", "revenue")

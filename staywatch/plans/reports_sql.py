@@ -58,6 +58,16 @@ SELECT x_column, x_value, y_column, count(y) AS y_count, count(DISTINCT y) AS y_
 FROM by_y GROUP BY 1, 2, 3
 """
 
+VALUE_SUMMARIES = FEATURES + " UNION ALL ".join(
+    f"""
+SELECT '{x}' AS x_column, {x} AS x_value, '{y}' AS y_column, count({y}) AS y_count,
+       count(DISTINCT {y}) AS y_n_unique, min({y})::VARCHAR AS y_min, max({y})::VARCHAR AS y_max
+FROM clean GROUP BY {x}"""
+    for x in ("order_channel", "quali_relation")
+    for y in ("client_id", "product_id", "date_order", "order_channel", "quali_relation")
+    if x != y
+)
+
 EXACT_ACTIVE_CLIENTS = f"""{FEATURES}
 SELECT ['branch_month', 'branch', 'month', 'all'][grouping(branch_id, order_month) + 1] AS level, branch_id,
        order_month, count(*) AS n_lines, count(DISTINCT client_id) AS active_clients

@@ -5,82 +5,154 @@ They use the exported network in the data folder, or the saved model under ``mod
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.defaults import REPORTING_DATE
 from staywatch.models import prediction, scoring
 from staywatch.operators import score_reports
+from staywatch.operators.encoding import Input
 from staywatch.operators.features import Preparation
 from staywatch.plans import tables
 from staywatch.plans.tables import open_ledger, output_folder, saved_network, table_path
 from staywatch.sources import predictions
+from staywatch.sources.files import version_of
 from staywatch.sources.keyed_table import KeyedTable
+from staywatch.sources.model_store import import_encoder
 
 
-def predict_churn(spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None) -> DataFrame:
+def predict_churn(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Score the requested clients, from raw sales lines to a written predictions file."""
     return prediction.predict_churn(
         spark,
         table_path(data_dir, tables.LINES),
-        table_path(data_dir, tables.CLIENTS),
+        tables.clients_path(data_dir, clients),
         saved_network(spark, data_dir, model),
         requests_path=table_path(data_dir, tables.REQUESTS),
         output=output_folder(spark, output, "requested-predictions"),
         quarantine=output_folder(spark, output, "quarantine"),
+        as_of=as_of,
     )
 
 
-def score_sequences(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def score_sequences(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Score every client's whole purchase history."""
-    return prediction.score_clients(Preparation(open_ledger(spark, data_dir)), saved_network(spark, data_dir, model))
+    preparation = Preparation(open_ledger(spark, data_dir, clients, as_of=as_of))
+    return prediction.score_clients(preparation, saved_network(spark, data_dir, model))
+
+
+def score_with_custom_model(
+    spark: SparkSession,
+    data_dir: str,
+    model: Callable | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
+    """Score every client with a plain function of its whole history, by default one that measures change in behaviour.
+
+    The function gets a matrix with a row per line, laid out as for the exported network, and gives one number.
+    """
+    preparation = Preparation(open_ledger(spark, data_dir, clients, as_of=as_of))
+    layout = import_encoder(tables.read_table(spark, data_dir, tables.NETWORK_INPUTS))
+    histories = preparation.feature_histories().encoded(layout.scaled_for(preparation.feature_extremes()))
+    if model is None:
+        model = scoring.behaviour_change(layout.inputs.index(Input("days_since_last_order")))
+    return scoring.score_with_function(histories, model)
 
 
 def write_predictions(
-    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    model: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
 ) -> DataFrame:
     """Export the scores of all clients as CSV, and return what the files hold."""
     path = output_folder(spark, output, "all-predictions")
-    predictions.write_predictions(score_sequences(spark, data_dir, model), path)
+    predictions.write_predictions(score_sequences(spark, data_dir, model, as_of, clients), path)
     return predictions.read_predictions(spark, path)
 
 
-def score_history(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def score_history(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Trace how the churn score moves through each client's order days, to explain the final one."""
     chosen = saved_network(spark, data_dir, model)
-    histories = prediction.model_input(Preparation(open_ledger(spark, data_dir)), chosen)
+    histories = prediction.model_input(Preparation(open_ledger(spark, data_dir, clients, as_of=as_of)), chosen)
     return scoring.score_history(histories, chosen.network)
 
 
-def score_quality(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def score_quality(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Measure how well the scores agree with the churn label."""
-    preparation = Preparation(open_ledger(spark, data_dir))
+    preparation = Preparation(open_ledger(spark, data_dir, clients, as_of=as_of))
     scores = prediction.score_clients(preparation, saved_network(spark, data_dir, model))
     return score_reports.score_quality(scores.join(preparation.profile, "client_id"))
 
 
 def score_backtest(
-    spark: SparkSession, data_dir: str, model: str | None = None, cutoff: date = date(2019, 3, 22)
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    cutoff: date = date(2019, 3, 22),
+    clients: str | None = None,
 ) -> DataFrame:
     """Score the clients as of an earlier date and report, by score decile, how many then stayed away."""
-    ledger = open_ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, clients)
     scores = prediction.score_clients(Preparation(ledger.until(cutoff)), saved_network(spark, data_dir, model))
     return score_reports.score_backtest(ledger, scores, cutoff)
 
 
-def revenue_at_risk(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def revenue_at_risk(
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Total the revenue that the scores put at risk, by branch and relationship quality."""
-    ledger = open_ledger(spark, data_dir)
+    ledger = open_ledger(spark, data_dir, clients, as_of=as_of)
     scores = prediction.score_clients(Preparation(ledger), saved_network(spark, data_dir, model))
     return score_reports.revenue_at_risk(ledger, scores)
 
 
 def retention_call_list(
-    spark: SparkSession, data_dir: str, model: str | None = None, per_branch: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    model: str | None = None,
+    per_branch: int = 10,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
 ) -> DataFrame:
     """Give each branch the clients, not yet churned, with the most revenue at risk."""
-    preparation = Preparation(open_ledger(spark, data_dir))
+    preparation = Preparation(open_ledger(spark, data_dir, clients, as_of=as_of))
     active = preparation.profile.filter(F.col("churned") == 0)
     scores = prediction.score_clients(preparation, saved_network(spark, data_dir, model), only=active)
     return score_reports.retention_call_list(preparation.ledger, active.join(scores, "client_id"), per_branch)
@@ -92,11 +164,19 @@ def refresh_predictions(
     output: str | None = None,
     model: str | None = None,
     last_close: date = date(2019, 8, 31),
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
 ) -> DataFrame:
-    """Store all scores as of the last monthly close, then rescore the requested clients and upsert them."""
-    ledger, chosen = open_ledger(spark, data_dir), saved_network(spark, data_dir, model)
+    """Store all scores as of the last monthly close, then rescore the requested clients and upsert them.
+
+    A rerun changes nothing unless the lines, clients, requests, model or either date have changed.
+    """
+    ledger, chosen = open_ledger(spark, data_dir, clients, as_of=as_of), saved_network(spark, data_dir, model)
     table = KeyedTable(spark, output_folder(spark, output, "current-predictions"), ["client_id"])
     requests = tables.read_requests(spark, data_dir)
     prediction.refresh_predictions(table, ledger.until(last_close, "date_invoice"), chosen, f"all-{last_close}")
-    prediction.refresh_predictions(table, ledger, chosen, f"requested-{ledger.as_of}", only=requests)
+    paths = [table_path(data_dir, name) for name in (tables.LINES, tables.REQUESTS)]
+    inputs = f"{version_of(spark, *paths, tables.clients_path(data_dir, clients))} {last_close} {chosen.encoder}"
+    version = hashlib.sha256(inputs.encode() + chosen.network.weights.tobytes()).hexdigest()[:16]
+    prediction.refresh_predictions(table, ledger, chosen, f"requested-{as_of}-{version}", only=requests)
     return table.read_changes()

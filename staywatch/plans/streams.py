@@ -6,23 +6,34 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staywatch.defaults import REPORTING_DATE
+from staywatch.operators.cadence import redated
 from staywatch.operators.incremental import ProfileStore
 from staywatch.plans import tables
-from staywatch.plans.tables import CLIENTS, LINES, open_ledger, output_folder, read_table, table_path
-from staywatch.sources.clients import load_clients
+from staywatch.plans.tables import LINES, clients_path, open_ledger, output_folder, read_table, table_path
+from staywatch.sources.clients import parsed_clients
 from staywatch.streaming import requests, sales
 
 
-def stream_valid_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_valid_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, clients: str | None = None
+) -> DataFrame:
     """Validate arriving sales lines, attach the client's grade and append them to a stored table."""
-    folder = output_folder(spark, output, "valid-lines")
-    return sales.valid_lines_feed(_arriving(spark, data_dir), _clients(spark, data_dir), folder).catch_up()
+    listed, folder = parsed_clients(spark, clients_path(data_dir, clients)), output_folder(spark, output, "valid-lines")
+    return sales.valid_lines_feed(_arriving(spark, data_dir), listed, folder).catch_up()
 
 
-def stream_client_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_client_profile(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Keep each client's cadence, recency and churn label current as sales lines arrive."""
+    listed = parsed_clients(spark, clients_path(data_dir, clients))
     folder = output_folder(spark, output, "client-profile")
-    return sales.client_profile_feed(_arriving(spark, data_dir), _clients(spark, data_dir), folder).catch_up()
+    return redated(sales.client_profile_feed(_arriving(spark, data_dir), listed, folder, as_of).catch_up(), as_of)
 
 
 def stream_product_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,26 +56,35 @@ def stream_price_alerts(
     return sales.price_alerts_feed(_arriving(spark, data_dir), history, start, folder).catch_up()
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_score_requests(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
+) -> DataFrame:
     """Answer scoring requests as they arrive, from the exported network and a fixed purchase history."""
     arriving = requests.arriving_requests(spark, table_path(data_dir, tables.REQUESTS))
-    ledger, model = open_ledger(spark, data_dir), tables.saved_network(spark, data_dir)
+    ledger, model = open_ledger(spark, data_dir, clients, as_of=as_of), tables.saved_network(spark, data_dir)
     return requests.predictions_feed(arriving, ledger, model, output_folder(spark, output, "answers")).catch_up()
 
 
 def merge_client_profiles(
-    spark: SparkSession, data_dir: str, output: str | None = None, last_close: date = date(2019, 8, 31)
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    last_close: date = date(2019, 8, 31),
+    as_of: date = REPORTING_DATE,
+    clients: str | None = None,
 ) -> DataFrame:
-    """Store the client profiles as of the last monthly close, then merge in only the lines invoiced since."""
-    ledger, store = open_ledger(spark, data_dir), ProfileStore(spark, output_folder(spark, output, "profiles"))
-    store.merge(ledger.until(last_close, "date_invoice").lines, ledger.clients, f"until-{last_close}")
-    store.merge(ledger.after(last_close, "date_invoice").lines, ledger.clients, f"after-{last_close}")
-    return store.profiles.read_changes()
+    """Merge newly delivered files of sales lines into the stored client profiles, without reading the others again.
+
+    The first run stores the profiles as of the last monthly close, and then merges the lines invoiced since.
+    """
+    store = ProfileStore(spark, output_folder(spark, output, "profiles"), as_of)
+    store.merge_files(table_path(data_dir, LINES), parsed_clients(spark, clients_path(data_dir, clients)), last_close)
+    return redated(store.profiles.read_changes(), as_of)
 
 
 def _arriving(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.arriving_lines(spark, table_path(data_dir, LINES))
-
-
-def _clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_clients(spark, table_path(data_dir, CLIENTS))

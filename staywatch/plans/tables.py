@@ -26,9 +26,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def clients_path(data_dir: str, clients: str | None = None) -> str:
+    """``clients``, which may name CSV with header, or else the data folder's client table."""
+    return clients or table_path(data_dir, CLIENTS)
+
+
 def open_ledger(spark: SparkSession, data_dir: str, clients: str | None = None, **settings: object) -> Ledger:
     """The sales lines with the client table, or with the CSV at ``clients``. See :meth:`Ledger.load` for settings."""
-    return Ledger.load(spark, table_path(data_dir, LINES), clients or table_path(data_dir, CLIENTS), **settings)
+    return Ledger.load(spark, table_path(data_dir, LINES), clients_path(data_dir, clients), **settings)
 
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.parsing import as_whole_number, named
 from staywatch.sources.files import Screened, read_csv, require_columns, small_table
+from staywatch.workspace import stage
 
 CLIENT_COLUMNS = ("client_id", "quali_relation")
 
@@ -37,7 +38,7 @@ def load_clients(
     Columns are found by name, and an empty CSV field is null. Switch ``multiline`` off if no value
     holds a line break, so that several tasks can share one large file.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         raw = spark.read.parquet(path)
     else:
         text = read_csv(spark, path, multiline=multiline)
@@ -45,6 +46,16 @@ def load_clients(
     return screen_clients(raw).settle(quarantine, strict)
 
 
+def parsed_clients(spark: SparkSession, path: str, quarantine: str | None = None, multiline: bool = True) -> DataFrame:
+    """:func:`load_clients` for a job that uses the table many times: CSV is parsed once and stored."""
+    clients = load_clients(spark, path, quarantine=quarantine, multiline=multiline)
+    return clients if _is_parquet(path) else stage(clients, "clients")
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
 def client_id_table(spark: SparkSession, ids: ClientIds) -> DataFrame:
     """One id, several ids or a table of ids as a table with the one column ``client_id``. Repeats stay."""
     if isinstance(ids, DataFrame):

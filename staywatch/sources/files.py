@@ -97,10 +97,24 @@ def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
         return []
     lines = text.filter("_metadata.file_block_start = 0").withColumn("place", F.monotonically_increasing_id())
     headers = lines.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.min_by("value", "place").alias("header"))
+    if headers.select("header").distinct().count() < 2:
+        return []
     layouts = sorted(headers.groupBy("header").agg(F.collect_list("file")).collect())
     return [[glob_escaped(unquote(file)) for file in files] for _, files in layouts]
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """A table's files, unread: ``path``, ``name`` below the table, ``length`` and ``modificationTime``."""
+    name = F.substr("path", F.lit(len(Location(spark, path).qualified()) + 1))
+    return spark.read.format("binaryFile").load(path).select("path", name.alias("name"), "length", "modificationTime")
+
+
+def version_of(spark: SparkSession, *paths: str) -> str:
+    """A text that changes whenever a file of these tables is added, removed or written again."""
+    files = reduce(DataFrame.union, [data_files(spark, path) for path in paths])
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
+
+
 def glob_escaped(path: str) -> str:
     """``path`` as a pattern that matches only itself."""
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
@@ -117,6 +131,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def qualified(self) -> str:
+        """The absolute path with its scheme."""
+        return self._system.makeQualified(self._path).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 

@@ -15,24 +15,29 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.models.network import Network
-from staywatch.operators.encoding import Encoder, Input
+from staywatch.operators.encoding import Encoder, Input, LevelTable
 from staywatch.sources.files import require_columns, small_table, write_table
+from staywatch.workspace import stage
 
-# Far more tensors and inputs than any model has. A longer table is something else, and is not fetched.
+# Far more tensors and listed inputs than any model has. A table of levels is not fetched, and may have any size.
 MAX_MODEL_ROWS = 20_000
 
 _SCHEMA = "kind string, name string, position bigint, category string, shape array<int>, values array<double>"
 
 
 class ChurnModel(NamedTuple):
-    """A network together with the encoder that produces its input."""
+    """A network together with the encoder that produces its input, and the names of its outputs."""
 
     network: Network
     encoder: Encoder
+    outputs: tuple[str, ...] = ("churned",)
 
 
 class _Entry(NamedTuple):
-    """A row of the saved table. Its kind is layers, tensor, number or indicator; a number's value is its maximum."""
+    """A row of the saved table. Its kind is layers, output, tensor, indicator, or number, whose value is its maximum.
+
+    A table of levels adds a row of kind levels for each of its columns, and one of kind level for each of its rows.
+    """
 
     kind: str
     name: str | None = None
@@ -45,40 +50,44 @@ class _Entry(NamedTuple):
 def import_model(weights: DataFrame, inputs: DataFrame, layers: int = 2) -> ChurnModel:
     """Take over a network that was trained elsewhere and exported without maxima.
 
-    ``weights`` holds ``tensor_name, tensor_shape, tensor_values``. ``inputs`` holds ``input_position,
-    source_column, category``, with a null category for a numeric input.
+    ``weights`` holds ``tensor_name, tensor_shape, tensor_values``, and ``inputs`` is as in :func:`import_encoder`.
     """
+    encoder = import_encoder(inputs)
+    tensors = _fetch(weights, ["tensor_name", "tensor_shape", "tensor_values"], "network weights")
+    return ChurnModel(_network(tensors, encoder.width, layers), encoder)
+
+
+def import_encoder(inputs: DataFrame) -> Encoder:
+    """A layout without maxima from ``input_position, source_column, category``. A numeric input has no category."""
     listed = _fetch(inputs, ["input_position", "source_column", "category"], "network inputs")
     listed.sort(key=lambda row: row.input_position)
     if [row.input_position for row in listed] != list(range(len(listed))):
         raise ValueError("The network's input positions must run from 0 without gaps or repeats.")
-    encoder = Encoder(tuple(Input(row.source_column, row.category is not None, row.category) for row in listed))
-    tensors = _fetch(weights, ["tensor_name", "tensor_shape", "tensor_values"], "network weights")
-    return ChurnModel(_network(tensors, len(listed), layers), encoder)
+    return Encoder(tuple(Input(row.source_column, row.category is not None, row.category) for row in listed))
 
 
 def save_model(spark: SparkSession, model: ChurnModel, path: str) -> None:
     """Write a model to a folder, in place of an earlier one."""
-    _save(_model_table(spark, model), path)
+    write_table(_model_table(spark, model), path)
 
 
 def load_model(spark: SparkSession, path: str) -> ChurnModel:
     """Restore a model from its folder, failing on missing tensors or shapes that do not fit the inputs."""
-    entries = _load(spark, path)
-    encoder = _encoder(entries)
+    entries, encoder = _load(spark, path)
     layers = next((entry.position for entry in entries if entry.kind == "layers"), 0)
     tensors = [(entry.name, entry.shape, entry.values) for entry in entries if entry.kind == "tensor"]
-    return ChurnModel(_network(tensors, len(encoder.inputs), layers), encoder)
+    outputs = tuple(entry.name for entry in _in_order(entries, "output")) or ChurnModel._field_defaults["outputs"]
+    return ChurnModel(_network(tensors, encoder.width, layers, len(outputs)), encoder, outputs)
 
 
 def save_encoder(spark: SparkSession, encoder: Encoder, path: str) -> None:
     """Write the feature order, levels and maxima to a folder, in place of earlier ones."""
-    _save(small_table(spark, _input_entries(encoder), _SCHEMA), path)
+    write_table(_with_encoder(spark, [], encoder), path)
 
 
 def load_encoder(spark: SparkSession, path: str) -> Encoder:
     """Restore the encoder from a folder written by :func:`save_encoder` or :func:`save_model`."""
-    return _encoder(_load(spark, path))
+    return _load(spark, path)[1]
 
 
 def describe_model(spark: SparkSession, model: ChurnModel) -> DataFrame:
@@ -91,7 +100,7 @@ def describe_model(spark: SparkSession, model: ChurnModel) -> DataFrame:
         position, value = F.col("pos").cast("long").alias("position"), F.col("col").cast("double").alias("value")
         return listed.select(F.lit(kind).alias("kind"), "name", position, "category", value)
 
-    inputs = table.filter(F.col("kind").isin("number", "indicator"))
+    inputs = table.filter(F.col("kind").isin("number", "indicator", "level"))
     inputs = inputs.select(F.lit("input"), "name", "position", "category", F.get("values", 0))
     return elements("weight", "values").union(elements("shape", "shape")).union(inputs)
 
@@ -102,7 +111,18 @@ def _model_table(spark: SparkSession, model: ChurnModel) -> DataFrame:
         for name, tensor in model.network.tensors().items()
     ]
     depth = _Entry("layers", position=model.network.layers)
-    return small_table(spark, [depth, *tensors, *_input_entries(model.encoder)], _SCHEMA)
+    outputs = [_Entry("output", name, position) for position, name in enumerate(model.outputs)]
+    return _with_encoder(spark, [depth, *outputs, *tensors], model.encoder)
+
+
+def _with_encoder(spark: SparkSession, entries: list[_Entry], encoder: Encoder) -> DataFrame:
+    columns = encoder.table.columns if encoder.table else ()
+    headers = [_Entry("levels", name, position) for position, name in enumerate(columns)]
+    listed = small_table(spark, [*entries, *_input_entries(encoder), *headers], _SCHEMA).coalesce(1)
+    if not encoder.table:
+        return listed
+    placed = {"kind": F.lit("level"), "position": F.col("position") + len(encoder.inputs)}
+    return listed.unionByName(encoder.table.rows.withColumns(placed), allowMissingColumns=True)
 
 
 def _input_entries(encoder: Encoder) -> list[_Entry]:
@@ -115,14 +135,22 @@ def _input_entries(encoder: Encoder) -> list[_Entry]:
     return [entry(position, item) for position, item in enumerate(encoder.inputs)]
 
 
-def _encoder(entries: list[_Entry]) -> Encoder:
-    listed = sorted((e for e in entries if e.kind in ("number", "indicator")), key=lambda entry: entry.position)
+def _in_order(entries: list[_Entry], *kinds: str) -> list[_Entry]:
+    return sorted((entry for entry in entries if entry.kind in kinds), key=lambda entry: entry.position)
+
+
+def _encoder(entries: list[_Entry], levels: DataFrame) -> Encoder:
+    listed = _in_order(entries, "number", "indicator")
     inputs = tuple(Input(entry.name, entry.kind == "indicator", entry.category) for entry in listed)
     saved = {entry.name: entry.values for entry in listed if entry.kind == "number"}
-    return Encoder(inputs, None if None in saved.values() else {name: values[0] for name, values in saved.items()})
+    maxima = None if None in saved.values() else {name: values[0] for name, values in saved.items()}
+    if not (columns := tuple(entry.name for entry in _in_order(entries, "levels"))):
+        return Encoder(inputs, maxima)
+    rows = stage(levels.select("name", "category", (F.col("position") - len(inputs)).alias("position")), "levels")
+    return Encoder(inputs, maxima, LevelTable(rows, columns, rows.count()))
 
 
-def _network(tensors: Sequence[tuple], inputs: int, layers: int) -> Network:
+def _network(tensors: Sequence[tuple], inputs: int, layers: int, outputs: int = 1) -> Network:
     shaped = {}
     for name, shape, values in tensors:
         if name in shaped:
@@ -130,15 +158,14 @@ def _network(tensors: Sequence[tuple], inputs: int, layers: int) -> Network:
         if shape is None or values is None or math.prod(shape) != len(values):
             raise ValueError(f"The values of tensor {name} do not fill its shape {shape}.")
         shaped[name] = np.array(values, float).reshape(shape)
-    return Network.from_tensors(shaped, inputs, layers)
-
-
-def _save(table: DataFrame, path: str) -> None:
-    write_table(table.coalesce(1), path)
+    return Network.from_tensors(shaped, inputs, layers, outputs)
 
 
-def _load(spark: SparkSession, path: str) -> list[_Entry]:
-    return [_Entry(*row) for row in _fetch(spark.read.parquet(path), _Entry._fields, "saved model")]
+def _load(spark: SparkSession, path: str) -> tuple[list[_Entry], Encoder]:
+    saved = spark.read.parquet(path)
+    require_columns(saved, _Entry._fields, "saved model")
+    entries = [_Entry(*row) for row in _fetch(saved.filter("kind != 'level'"), _Entry._fields, "saved model")]
+    return entries, _encoder(entries, saved.filter("kind = 'level'"))
 
 
 def _fetch(table: DataFrame, columns: Sequence[str], what: str) -> list[Row]:

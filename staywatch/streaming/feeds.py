@@ -14,11 +14,20 @@ from staywatch.sources.keyed_table import KeyedTable
 # A backlog is worked off in batches of at most this many bytes of input.
 BATCH_BYTES = 64 * 2**30
 
+# Lines may arrive any time late, so state is never evicted. It is therefore kept on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
     """Streams that are ready to start, and ``read``, which gives the table that they have stored so far."""
 
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     read: Callable[[], DataFrame]
 
@@ -28,14 +37,14 @@ class Feed:
 
     def start(self, interval: str = "1 minute") -> list[StreamingQuery]:
         """Keep running, and look for new files at every ``interval``."""
-        return [writer.trigger(processingTime=interval).start() for writer in self.writers]
+        return [self._launch(writer.trigger(processingTime=interval)) for writer in self.writers]
 
     def catch_up(self) -> DataFrame:
         """Take in everything that has arrived, stop, and return the stored table."""
         running: list[StreamingQuery] = []
         try:
             for writer in self.writers:
-                running.append(writer.trigger(availableNow=True).start())
+                running.append(self._launch(writer.trigger(availableNow=True)))
             for query in running:
                 query.awaitTermination()
         finally:
@@ -43,6 +52,17 @@ class Feed:
                 query.stop()
         return self.read()
 
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start with :data:`STATE_SETTINGS` where the session has made no choice, and leave the session as it was."""
+        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        for name in unset:
+            self.spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.start()
+        finally:
+            for name in unset:
+                self.spark.conf.unset(name)
+
 
 def arriving_files(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The Parquet files under ``path``, or the one file at ``path``, as a stream with a declared schema."""
@@ -61,7 +81,7 @@ def appended(stream: DataFrame, folder: str) -> Feed:
         return spark.read.schema(stream.schema).parquet(table) if Location(spark, table).exists() else _no_rows(stream)
 
     writer = stream.writeStream.format("parquet").options(path=table, checkpointLocation=f"{folder}/checkpoint")
-    return Feed([writer], read)
+    return Feed(spark, [writer], read)
 
 
 def upsert_target(spark: SparkSession, folder: str, keys: Sequence[str]) -> KeyedTable:
@@ -87,7 +107,7 @@ def upserted(
         return table.read() if table.deliveries() else finish(_no_rows(aggregate))
 
     writer = aggregate.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
-    return Feed([writer.foreachBatch(upsert)], read)
+    return Feed(aggregate.sparkSession, [writer.foreachBatch(upsert)], read)
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:

@@ -207,3 +207,14 @@ def test_the_search_ranks_every_stack_and_saves_the_best(spark, larger_dir, tmp_
     best = selection.load_classifier(spark, f"{tmp_path}/best-classifier")
     assert (best.k, best.by_distance) == (board[0]["k"], board[0]["by_distance"])
     assert np.mean([row.prediction == row.target for row in best.predict(best.known).collect()]) >= 0.9
+
+
+def test_more_classes_than_one_group_holds(spark):
+    points = np.random.default_rng(0).normal(size=(1_001, 8))
+    rows = small_table(spark, [(n, point, float(n)) for n, point in enumerate(points.tolist())], SCHEMA)
+    settings = PerceptronSettings(max_epochs=1)
+    model = fit_perceptron(rows, settings)
+    order, shrink = np.random.default_rng([settings.seed, 0, 0]).permutation(1_001), np.full(1_001, 1 - 1e-4)
+    expected, _ = perceptron.perceptron_epoch(points[order], 2 * np.eye(1_001)[order] - 1, 0 * points, shrink, 0.1)
+    assert model.classes == list(range(1_001))
+    assert np.allclose(model.weights, expected)

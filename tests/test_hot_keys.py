@@ -1,6 +1,6 @@
 """The paths for keys too large for one task, reached on small data by lowering the limits that select them."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -11,8 +11,8 @@ from pytest import approx
 from staywatch.models import batches, segments
 from staywatch.models.network import Network
 from staywatch.models.scoring import score_sequences
-from staywatch.models.training import TrainingSettings, train_networks
-from staywatch.operators import cadence, histories, pricing, ranking
+from staywatch.models.training import TrainingSettings, shuffled_batches, train_networks
+from staywatch.operators import cadence, histories, pricing, ranking, skew
 from staywatch.plans import encoding, features, preparation, reports, scoring
 from staywatch.sources.files import small_table
 from tests import brute_force
@@ -25,6 +25,7 @@ from tests.test_training import made_up_examples, training_set
 def low_limits(monkeypatch, spark_settings):
     spark_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     monkeypatch.setattr(ranking, "WINDOW_ROWS", 20)
+    monkeypatch.setattr(skew, "HOT_ROWS", 20)
     monkeypatch.setattr(histories, "SHORT_HISTORY", 15)
     monkeypatch.setattr(segments, "SEGMENT_STEPS", 100)
     monkeypatch.setattr(segments, "WARM_UP_STEPS", 10)
@@ -59,6 +60,11 @@ def test_splitting_hot_keys_does_not_change_a_result(spark, data_dir, database,
     assert_matches_sql(job(spark, data_dir), database, STATEMENTS[job])
 
 
+def test_long_histories_take_their_place_in_the_sorted_table(spark, data_dir, low_limits):
+    index = preparation.prepare_transactions(spark, data_dir).toArrow()["index"].to_pylist()
+    assert index == list(range(len(index)))
+
+
 @pytest.mark.parametrize("by", [[], ["team"]])
 def test_numbers_and_totals_run_on_across_ranges(spark, low_limits, by):
     teams = ["hot", None, "hot", "warm"] * 50 + ["cold"] * 3
@@ -133,15 +139,34 @@ def test_the_gradient_reaches_through_every_segment(spark, tiny_segments):
     assert found_gradient == approx(gradient, abs=1e-12)
 
 
-@pytest.mark.parametrize("lengths", [[2, 5, 3, 6], [5, 6]], ids=["some long", "all long"])
-def test_long_histories_take_part_in_training(spark, tiny_segments, lengths):
-    random = np.random.default_rng(0)
-    labelled = [(random.normal(size=(length, 2)), length % 2) for length in lengths]
+@pytest.mark.parametrize("n_short", [15, 0], ids=["some long", "all long"])
+def test_every_client_is_in_one_batch_at_that_batchs_weights(spark, monkeypatch, n_short):
+    monkeypatch.setattr(histories, "SHORT_HISTORY", 4)
+    monkeypatch.setattr(segments, "SEGMENT_STEPS", 3)
+    random, lengths = np.random.default_rng(0), np.array([2, 3, 4] * (n_short // 3) + [5] * (25 - n_short))
+    labelled = [(random.normal(size=(length, 2)), client % 2) for client, length in enumerate(lengths)]
     data = training_set(spark, labelled)
-    trainee = data.trainee(TrainingSettings(hidden_size=3, learning_rate=0.01))
-    *_, (_, _, expected) = brute_force.adam(trainee.network, [labelled] * 2, 0.01)
+    trainee = data.trainee(TrainingSettings(hidden_size=3, learning_rate=0.01, epochs=1, batch_size=9, rounds=1))
+
+    expected = 0
+    for shard, members in enumerate(np.split(np.arange(25), [n_short])):
+        if schedule := shuffled_batches(members, lengths, 9, np.random.default_rng([trainee.settings.seed, 1, shard])):
+            *_, (_, _, reached) = brute_force.adam(trainee.network, [[labelled[c] for c in b] for b in schedule], 0.01)
+            expected += reached.weights * len(members) / 25
     with data.examples(dtype=np.float64) as examples:
         train_networks(examples, [trainee])
         scores = examples.scores([trainee.network]).drop("network").collect()
-    assert trainee.network.weights == approx(expected.weights, abs=1e-9)
-    assert_same_rows(scores, list(enumerate(brute_force.score(expected.tensors(), steps) for steps, _ in labelled)))
+    assert trainee.network.weights == approx(expected, abs=1e-9)
+    assert sum(step.n_clients for step in trainee.losses) == 25
+    tensors = trainee.network.tensors()
+    assert_same_rows(scores, list(enumerate(brute_force.score(tensors, steps) for steps, _ in labelled)))
+
+
+def test_identical_lines_of_a_hot_product_are_joined_by_several_tasks(spark, low_limits, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = spark.range(0, 9_000, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id + 7 END AS product_id")
+    products = lines.groupBy("product_id").count()
+    hot = skew.heaviest_keys(products, "product_id", "count")
+    joined = skew.join_salted(lines, products, "product_id", hot).select("product_id", F.spark_partition_id()).collect()
+    assert set(hot) == {7, None} and len(joined) == 9_000
+    assert max(Counter(joined).values()) <= 1_500

@@ -67,6 +67,7 @@ STATEMENTS = {
     reports.revenue_share_of_top_clients: reports_sql.REVENUE_SHARE_OF_TOP_CLIENTS,
     reports.revenue_concentration_by_branch: reports_sql.BRANCH_CONCENTRATION,
     reports.grouped_metric: reports_sql.GROUPED_METRICS,
+    reports.grouped_value_summary: reports_sql.VALUE_SUMMARIES,
     reports.churn_by_relationship: reports_sql.CHURN_BY_RELATIONSHIP,
     reports.churn_by_channel: reports_sql.CHURN_BY_CHANNEL,
     reports.churn_by_home_branch: reports_sql.CHURN_BY_HOME_BRANCH,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.vectors import majority
 from staywatch.models import neighbours
-from staywatch.models.cells import Block
+from staywatch.models.cells import Block, Cells
 from staywatch.models.neighbours import nearest_neighbours
 from staywatch.models.stacking import knn_classify
 from staywatch.sources.files import small_table
@@ -20,7 +20,8 @@ SCHEMA = "row_id bigint, features array<double>, target double"
 @pytest.fixture(params=["broadcast", "by cell"])
 def strategy(request, monkeypatch):
     if request.param == "by cell":
-        for name, value in {"BROADCAST_VALUES": 0, "CELL_ROWS": 40, "GROUP_ROWS": 30, "SAMPLE_PER_CELL": 20}.items():
+        limits = {"BROADCAST_VALUES": 0, "CELL_VALUES": 120, "GROUP_VALUES": 90, "SAMPLE_PER_CELL": 20}
+        for name, value in limits.items():
             monkeypatch.setattr(neighbours, name, value)
 
 
@@ -43,7 +44,7 @@ def test_a_block_finds_exactly_the_nearest(count, width, k, offset):
     random = np.random.default_rng(count)
     points, queries = made_up_points(random, count, width) + offset, made_up_points(random, 40, width) + offset
     ids = random.permutation(count)
-    query, point, _ = Block(points, ids, ids).nearest(queries, k, np.full(40, np.inf))
+    query, point, *_ = Block(points, ids, ids).nearest(queries, k, np.full(40, np.inf))
     everything = Neighbours(zip(ids, points, ids))
     for place, asked in enumerate(queries):
         assert ids[point[query == place]].tolist() == [row_id for _, row_id, _ in everything.nearest(asked, k)]
@@ -73,14 +74,39 @@ def test_a_value_too_large_to_square_does_not_hide_other_rows(spark, strategy):
     assert found.first().neighbour_ids == [3, 4, 2]
 
 
+@pytest.mark.parametrize("unit", [1e151, 1e300])
+def test_huge_features_keep_their_order(spark, strategy, unit):
+    known = [(row_id, [value * unit, 1.0], 0.0) for row_id, value in enumerate([0.0, 1.0, 2.0, 3.0, 9.0, 8.0])]
+    found = knn_classify(small_table(spark, [(9, [9 * unit, 0.0], None)], SCHEMA), small_table(spark, known, SCHEMA))
+    assert found.first().neighbour_ids == [4, 5, 3]
+
+
+def test_wide_vectors_are_searched_exactly_without_a_broadcast(spark, monkeypatch, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(neighbours, "BROADCAST_VALUES", 0)
+    monkeypatch.setattr(neighbours, "CELL_VALUES", 100 * 64)
+    rows = [(row_id, point, 0.0) for row_id, point in enumerate(np.random.default_rng(3).random((650, 64)).tolist())]
+    found = nearest_neighbours(small_table(spark, rows[:50], SCHEMA), small_table(spark, rows[50:], SCHEMA), 3)
+    expected = {row_id: Neighbours(rows[50:]).nearest(point, 3) for row_id, point, _ in rows[:50]}
+    assert {row.row_id: row.neighbours for row in found.collect()} == expected
+
+
+def test_a_query_gets_no_more_cells_than_its_probes():
+    points = np.random.default_rng(4).random((2_000, 64))
+    visits = np.concatenate([rows for _, rows in Cells(points, 128).within(points[:50], np.full(50, 9.0), probes=5)])
+    assert np.bincount(visits).tolist() == [5] * 50
+
+
 def test_without_known_rows_nothing_is_labelled(spark, strategy):
     assert knn_classify(small_table(spark, [(1, [0.0], None)], SCHEMA), small_table(spark, [], SCHEMA)).count() == 0
 
 
-def test_a_shorter_reach_still_finds_nearly_all_neighbours(spark, strategy):
+@pytest.mark.parametrize("cell_rows", [40, 10_000])
+def test_a_few_probes_find_nearly_all_neighbours(spark, monkeypatch, cell_rows):
+    monkeypatch.setattr(neighbours, "CELL_VALUES", 6 * cell_rows)
     random = np.random.default_rng(2)
     rows = [(row_id, point, 0.0) for row_id, point in enumerate(random.normal(size=(4_300, 6)).tolist())]
-    found = knn_classify(small_table(spark, rows[:300], SCHEMA), small_table(spark, rows[300:], SCHEMA), reach=0.6)
+    found = knn_classify(small_table(spark, rows[:300], SCHEMA), small_table(spark, rows[300:], SCHEMA), probes=8)
     everything, hits = Neighbours(rows[300:]), 0
     for row in found.collect():
         assert len(set(row.neighbour_ids)) == 3

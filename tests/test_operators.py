@@ -3,14 +3,16 @@
 from dataclasses import replace
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from staywatch.operators import cadence, cleaning, encoding, metrics, ordering, pricing, revenue
+from staywatch.operators import bootstrap, cadence, cleaning, encoding, metrics, ordering, pricing, revenue
 from staywatch.operators.features import FEATURE_COLUMNS, Preparation, add_features, prepare_transactions
 from staywatch.operators.ledger import Ledger
 from staywatch.sources.files import small_table
+from staywatch.sources.model_store import load_encoder, save_encoder
 from staywatch.sources.transactions import RAW_LINE_SCHEMA
 from staywatch.workspace import stage
 from tests.comparing import assert_same_rows, records
@@ -213,7 +215,41 @@ def test_features_can_be_excluded_from_the_model(features):
         encoding.fit_encoder(features, exclude=["colour"])
 
 
-def test_free_text_is_refused_as_a_category(features, monkeypatch):
-    monkeypatch.setattr(encoding, "MAX_LEVELS", 5)
-    with pytest.raises(ValueError, match="more than 5 levels"):
-        encoding.fit_one_hot(features)
+def test_any_number_of_levels_stays_a_table_and_survives_saving(spark, tmp_path):
+    rows = spark.range(10_001).selectExpr("nullif(lpad(id, 5, '0'), '00000') AS order_channel", "'x' AS quali_relation")
+    save_encoder(spark, encoding.fit_encoder(rows.withColumn("amount", F.lit(4.0))), str(tmp_path))
+    encoder = load_encoder(spark, str(tmp_path))
+    assert (len(encoder.inputs), encoder.width) == (1, 10_003)
+    schema = "order_channel string, quali_relation string, amount double"
+    asked = small_table(spark, [("09999", "x", 1.0), (None, "new", 2.0)], schema)
+    found = sorted(encoder.locate(asked).select(encoder.count_unseen(), encoder.vector()).collect())
+    assert [(unseen, {place: x for place, x in enumerate(vector) if x}) for unseen, vector in found] == [
+        (0, {0: 0.25, 10_000: 1.0, 10_002: 1.0}),
+        (1, {0: 0.5, 1: 1.0}),
+    ]
+
+
+def test_grouped_values_keep_their_own_type(spark):
+    values = [("a", 2**62 + n, text) for n, text in enumerate("éZZ")]
+    rows = small_table(spark, values, "x string, id bigint, word string")
+    assert metrics.grouped_metric(rows, "x", "id", metrics.ANY_TYPE).first()[3:] == (3, 3, 2**62, 2**62 + 2)
+    assert metrics.grouped_metric(rows, "x", "word", metrics.ANY_TYPE).first()[3:] == (3, 2, "Z", "é")
+    assert metrics.grouped_metric(rows, "x", "id", ["n_unique", "mean"]).first()[3:] == (3, 2.0**62)
+    with pytest.raises(ValueError, match="Not numeric: word"):
+        metrics.grouped_metric(rows, "x", "word", "mean")
+
+
+def test_bootstrap_intervals_match_plain_resampling(spark, monkeypatch):
+    monkeypatch.setattr(bootstrap, "BLOCK_VALUES", 20)
+    random = np.random.default_rng(0)
+    groups = {"skewed": random.lognormal(0, 2, 150).round(1), "small": [1.0, 2.0, 90.0], None: [0.1] * 7}
+    rows = [(name, float(value)) for name, values in groups.items() for value in values]
+    table = small_table(spark, [*rows, ("small", None)], "x string, y double")
+    found = bootstrap.mean_confidence_intervals(table, ["x"], ["y"]).collect()
+    assert len(found) == 3
+    for row in found:
+        values = groups[row.x_value]
+        limits = np.quantile(random.choice(values, (40_000, len(values))).mean(axis=1), [0.005, 0.06, 0.94, 0.995])
+        assert (row.y_count, row.y_mean) == (len(values), approx(np.mean(values)))
+        assert row.ci_low == approx(np.clip(row.ci_low, *limits[:2]))
+        assert row.ci_high == approx(np.clip(row.ci_high, *limits[2:]))

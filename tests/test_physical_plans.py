@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from staywatch.operators.features import Preparation
 from staywatch.plans import encoding, features, preparation, reports, scoring
 from staywatch.plans.tables import open_ledger
 
@@ -51,3 +52,31 @@ def test_scoring_needs_no_broadcast_and_then_shuffles_the_lines_twice(spark, dat
     plan = plan_of(scoring.score_sequences(spark, data_dir))
     assert "Broadcast" not in plan
     assert plan[: plan.index("transaction_lines")].count("Exchange hashpartitioning") == 2
+
+
+def test_the_prepared_table_is_sorted_by_one_shuffle_of_the_lines(spark, data_dir, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    prepared = preparation.prepare_transactions(spark, data_dir)
+    plan = plan_of(prepared)
+    assert plan.count("transaction_lines") == plan[: plan.index("transaction_lines")].count("Exchange") == 1
+    index = prepared.toArrow()["index"].to_pylist()
+    assert index == list(range(len(index)))
+
+
+def test_the_sorted_lines_come_out_in_order(spark, data_dir):
+    rows = preparation.sort_transactions(spark, data_dir).collect()
+    keys = [(row.client_id, row.date_order, row.product_id is not None, row.product_id or 0) for row in rows]
+    assert keys == sorted(keys)
+
+
+def test_the_encoder_is_fitted_from_one_scan_without_a_window(spark, data_dir):
+    plan = plan_of(Preparation(open_ledger(spark, data_dir)).feature_extremes())
+    assert "Window" not in plan and plan.count("transaction_lines") == 1
+
+
+@pytest.mark.parametrize(
+    "name", ["mean_order_freq", "days_with_order", "order_count", "days_since_last_order", "churn_label"]
+)
+def test_a_client_feature_scans_the_lines_twice(spark, data_dir, spark_settings, name):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert plan_of(getattr(features, name)(spark, data_dir)).count("transaction_lines") == 2

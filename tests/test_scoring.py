@@ -5,10 +5,12 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pytest import approx
 
 from staywatch.models import prediction
-from staywatch.models.scoring import score_sequences
+from staywatch.models.scoring import score_sequences, score_with_function
+from staywatch.operators import histories
 from staywatch.operators.histories import Histories
 from staywatch.operators.score_reports import score_quality
 from staywatch.plans import scoring, streams, tables
@@ -161,3 +163,25 @@ def test_another_sequence_model_can_be_supplied(spark):
     steps = small_table(spark, rows, "client_id bigint, step bigint, n_steps bigint, features array<double>")
     found = score_sequences(Histories.from_steps(steps), RunningSum())
     assert_same_rows(found.collect(), [(1, 1, 1 / 8), (3, 3, 3 / 8), (5, 5, 5 / 8)])
+
+
+def test_a_plain_function_scores_whole_histories_at_any_date_with_clients_as_csv(
+    spark, data_dir, database, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(histories, "SHORT_HISTORY", 100)
+    as_of, expected = date(2019, 12, 1), []
+    for client, rows in brute_force.exported_inputs(database, as_of).items():
+        steps, half = np.array([row["vector"] for row in rows]), len(rows) // 2
+        change = np.linalg.norm(steps[:half].mean(axis=0) - steps[half:].mean(axis=0))
+        (recency,) = database.sql("FROM network_inputs WHERE source_column = 'days_since_last_order'").fetchall()
+        expected.append((client, len(rows), 1 / (1 + np.exp(-change - steps[-1, recency[0]]))))
+    write_csv(tables.read_table(spark, data_dir, tables.CLIENTS), str(tmp_path / "clients"))
+    found = scoring.score_with_custom_model(spark, data_dir, as_of=as_of, clients=str(tmp_path / "clients"))
+    assert not any(path.endswith(".csv") for path in found.inputFiles())
+    assert_same_rows(found.collect(), expected)
+
+
+def test_a_function_must_give_one_number_per_client(spark):
+    steps = spark.sql("SELECT 1L AS client_id, 0L AS step, 1L AS n_steps, array(0.5D, 1D) AS features")
+    with pytest.raises(PythonException, match="one number per client"):
+        score_with_function(Histories.from_steps(steps), lambda history: history[-1]).collect()

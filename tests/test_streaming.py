@@ -1,5 +1,6 @@
 """Streams and merges give the batch result however the lines arrive, and whenever they are stopped."""
 
+from datetime import date
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from staywatch.operators import incremental
 from staywatch.operators.incremental import ProfileStore
-from staywatch.plans import streams, streams_sql, tables
+from staywatch.plans import scoring, streams, streams_sql, tables
 from staywatch.sources.transactions import screen_lines
 from staywatch.streaming import sales
 from tests import brute_force
@@ -120,3 +121,41 @@ def test_merges_can_be_stopped_and_repeated(spark, data_dir, database, tmp_path,
         store.merge(parts[part], ledger.clients, name)
     assert store.profiles.deliveries() == ["first", "second", "third"]
     assert_matches_sql(store.profiles.read(), database, streams_sql.CURRENT_PROFILES)
+
+
+def test_later_merges_take_in_new_files_and_only_those(spark, data_dir, database, deliveries, tmp_path):
+    inbox, output = inbox_for(tables.LINES, data_dir, tmp_path / "my tables"), str(tmp_path / "output")
+    pq.write_table(deliveries[0], inbox / "0.parquet")
+    first = streams.merge_client_profiles(spark, str(inbox.parent), output).collect()
+    assert_same_rows(streams.merge_client_profiles(spark, str(inbox.parent), output).collect(), first)
+    for number in (1, 2):
+        pq.write_table(deliveries[number], inbox / f"{number}.parquet")
+    for close in (date(2019, 8, 31), date(2019, 9, 30)):
+        merged = streams.merge_client_profiles(spark, str(inbox.parent), output, close)
+        assert_matches_sql(merged.drop("change"), database, streams_sql.CURRENT_PROFILES)
+    pq.write_table(deliveries[1][:9], inbox / "1.parquet")
+    with pytest.raises(ValueError, match="has changed"):
+        streams.merge_client_profiles(spark, str(inbox.parent), output)
+
+
+def test_later_refreshes_score_new_requests_and_a_new_close(spark, data_dir, database, tmp_path):
+    inbox, output = inbox_for(tables.REQUESTS, data_dir, tmp_path / "tables"), str(tmp_path / "output")
+    scores = brute_force.exported_scores(database)
+    for asked in (min(scores), max(scores)):
+        pq.write_table(pa.table({"client_id": [asked]}), inbox / "requests.parquet")
+        changed = scoring.refresh_predictions(spark, str(inbox.parent), output).filter("change != 'kept'")
+        assert_same_rows([row[:2] for row in changed.collect()], [(asked, scores[asked])])
+    close, today = date(2019, 9, 30), date(2019, 10, 5)
+    rows = scoring.refresh_predictions(spark, str(inbox.parent), output, last_close=close, as_of=today).collect()
+    assert {row.scored_as_of for row in rows if row.client_id != asked} == {close}
+    expected = (asked, brute_force.exported_scores(database, today)[asked], today)
+    assert_same_rows([row[:3] for row in rows if row.client_id == asked], [expected])
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, data_dir, tmp_path):
+    arriving = sales.arriving_lines(spark, tables.table_path(data_dir, tables.LINES))
+    (query,) = sales.product_prices_feed(arriving, str(tmp_path)).start("100 milliseconds")
+    query.processAllAvailable()
+    query.stop()
+    assert "rocksdbSstFileSize" in query.recentProgress[0].stateOperators[0].customMetrics
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None

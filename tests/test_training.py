@@ -1,6 +1,7 @@
 """Training the recurrent network: against sequential training, across restarts, and on held-out clients."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import date
 
 import numpy as np
@@ -8,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from staywatch.models import batches, examples, experiments
+from staywatch.models import batches, experiments
 from staywatch.models.examples import Examples
 from staywatch.models.experiments import TrainingSet
-from staywatch.models.network import Network
+from staywatch.models.network import Network, Sequences
 from staywatch.models.training import TrainingSettings, shuffled_batches, train_full_batch, train_networks
 from staywatch.operators.encoding import Encoder, Input
 from staywatch.operators.histories import Histories
@@ -72,17 +73,17 @@ def test_one_shard_is_plain_sequential_adam(spark):
 
 
 def test_many_shards_learn_repeatably_and_never_see_test_labels(spark, spark_settings, monkeypatch):
-    monkeypatch.setattr(examples, "SHARD_VALUES", 1_000)
+    settings = replace(SMALL, shard_values=1_000)
     monkeypatch.setattr(batches, "FAN_IN", 2)
     labelled = made_up_examples(401)
-    first = records(experiments.holdout_scores(training_set(spark, labelled), SMALL))
+    first = records(experiments.holdout_scores(training_set(spark, labelled), settings))
     held_out = {row["client_id"] for row in first if row["is_test"]}
     assert len(held_out) == 101
     assert held_out_auc(first) > 0.95
 
     spark_settings({"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     flipped = [(history, label ^ (client in held_out)) for client, (history, label) in enumerate(labelled)]
-    second = experiments.holdout_scores(training_set(spark, flipped), SMALL).select("client_id", "churn_prediction")
+    second = experiments.holdout_scores(training_set(spark, flipped), settings).select("client_id", "churn_prediction")
     assert dict(second.collect()) == {row["client_id"]: row["churn_prediction"] for row in first}
 
 
@@ -108,6 +109,17 @@ def test_a_stopped_full_batch_run_resumes(spark, tmp_path, monkeypatch):
     assert_same_rows(progress.collect(), [(epoch, 20, loss, norm) for epoch, (loss, norm, _) in enumerate(expected)])
 
 
+def test_saved_epochs_of_other_data_or_another_start_are_refused(spark, tmp_path):
+    labelled, network = made_up_examples(6), Network.random(2, 3, 1, seed=3)
+    with training_set(spark, labelled).examples(dtype=np.float64) as shards:
+        train_full_batch(spark, shards, network, str(tmp_path), 1, 0.01)
+        with pytest.raises(ValueError, match="another start"):
+            train_full_batch(spark, shards, Network.random(2, 3, 1, seed=4), str(tmp_path), 2, 0.01)
+    with training_set(spark, [(steps * 2, label) for steps, label in labelled]).examples(dtype=np.float64) as shards:
+        with pytest.raises(ValueError, match="other data"):
+            train_full_batch(spark, shards, network, str(tmp_path), 2, 0.01)
+
+
 def test_a_trial_set_trains_on_the_first_clients_only(spark, tmp_path):
     labelled = made_up_examples(30)
     trial = experiments.train_sequence_model(training_set(spark, labelled).first_clients(9), str(tmp_path), SMALL)
@@ -176,6 +188,76 @@ def test_the_forecast_learns_from_earlier_clients_what_became_of_them(spark, dat
     assert all(0 < row.churn_prediction < 1 for row in rows)
 
 
+def test_the_hold_out_never_sees_the_features_behind_the_label(spark, data_dir, monkeypatch):
+    seen, train = [], experiments.holdout_scores
+    monkeypatch.setattr(experiments, "holdout_scores", lambda data: seen.append(data) or train(data))
+    rows = records(training.sequence_model_holdout(spark, data_dir))
+    assert sum(row["is_test"] for row in rows) == -(-len(rows) // 4)
+    (data,) = seen
+    hidden = set(encoding_sql.NUMERIC_FEATURES) - set(data.encoder.numeric_columns)
+    assert hidden == {"days_since_last_order", "q100_order_freq"}
+    assert len(data.histories.rows().drop(*hidden).select(data.histories.vector).first()[0]) == data.encoder.width
+
+
+def test_the_loss_of_several_outputs_is_the_mean_of_theirs():
+    labelled, network = made_up_examples(5), Network.random(2, 4, 2, seed=1, outputs=3)
+    labels = np.random.default_rng(0).integers(0, 2, (5, 3))
+    histories = [steps for steps, _ in labelled]
+    found = network.gradient(Sequences(np.concatenate(histories), np.array(list(map(len, histories)))), labels)
+    alone = [brute_force.mean_gradient(network.head(n).tensors(), list(zip(histories, labels[:, n]))) for n in range(3)]
+    assert found.loss / 5 == approx(np.mean([loss for loss, _ in alone]))
+    assert found.weights[:-15] / 5 == approx(np.mean([gradient[:-5] for _, gradient in alone], axis=0))
+    for output, (_, gradient) in enumerate(alone):
+        assert network.with_weights(found.weights).head(output).weights[-5:] / 5 == approx(gradient[-5:] / 3)
+
+
+def test_each_horizon_has_its_own_label_and_saved_output(spark, data_dir, database, tmp_path):
+    lines = fetch(database, preparation_sql.CLEAN_LINES)
+    days = {(row["client_id"], (row["date_order"] - date(2019, 3, 22)).days) for row in lines}
+    known_days = Counter(client for client, day in days if day <= 0)
+    expected = [
+        (client, horizon, int(all((client, day) not in days for day in range(1, horizon + 1))))
+        for client in known_days
+        for horizon in (90, 30)
+        if known_days[client] > 1
+    ]
+    rows = training.sequence_model_multi_output(spark, data_dir, str(tmp_path), horizons=[90, 30]).collect()
+    assert_same_rows([row[:3] for row in rows], expected)
+    assert load_model(spark, f"{tmp_path}/silence-model/model").outputs == ("silent_90_days", "silent_30_days")
+
+
+def test_later_requests_are_answered_from_a_model_of_an_earlier_date(spark, data_dir, database, tmp_path):
+    rows = training.train_then_predict(spark, data_dir, str(tmp_path)).collect()
+    network, encoder, _ = load_model(spark, f"{tmp_path}/dated-model/model")
+    histories, expected = brute_force.exported_inputs(database), []
+    for (client,) in database.sql("FROM score_requests").fetchall():
+        if not (lines := histories.get(client)):
+            expected.append((client, False, 0, 0, None, None))
+            continue
+        numbers = [[(line[name] or 0) / encoder.maxima[name] for name in encoder.numeric_columns] for line in lines]
+        flags = np.array([[line[level.column] == level.category for level in encoder.levels] for line in lines])
+        trained_on = len({line["date_order"] for line in lines if line["date_order"] <= date(2019, 6, 30)}) > 1
+        score = brute_force.score(network.tensors(), np.hstack([numbers, flags]))
+        expected.append((client, trained_on, len(lines), sum(flags.sum(axis=1) < 2), lines[0]["churned"], score))
+    assert_same_rows(rows, expected)
+    assert any(row.n_unseen_steps for row in rows)
+
+
+@pytest.mark.slow
+def test_with_enough_clients_every_horizon_is_foreseen(spark, sample_root):
+    rows = training.sequence_model_multi_output(spark, str(sample_root / "sf0.1")).filter("is_test").collect()
+    for horizon in (30, 90, 180):
+        scores, labels = zip(*[(row.prediction, row.silent) for row in rows if row.horizon_days == horizon])
+        assert brute_force.roc_auc(scores, labels) >= 0.7
+        assert np.mean(scores) == approx(np.mean(labels), abs=0.1)
+
+
+@pytest.mark.slow
+def test_with_enough_clients_an_earlier_model_still_ranks_well(spark, sample_root):
+    rows = training.train_then_predict(spark, str(sample_root / "sf0.1")).dropna().distinct().collect()
+    assert brute_force.roc_auc([row.churn_prediction for row in rows], [row.churned for row in rows]) >= 0.8
+
+
 @pytest.mark.slow
 def test_with_enough_clients_training_and_the_search_fit_well(spark, sample_root):
     rows = records(training.train_sequence_model(spark, str(sample_root / "sf0.1")))
@@ -186,9 +268,12 @@ def test_with_enough_clients_training_and_the_search_fit_well(spark, sample_root
     assert held_out_auc(records(best)) >= 0.9
 
 
-@pytest.mark.slow
 @pytest.mark.parametrize(
-    "job, label", [(training.sequence_model_holdout, "churned"), (training.sequence_model_forecast, "churned_later")]
+    "job, label",
+    [
+        (training.sequence_model_holdout, "churned"),
+        pytest.param(training.sequence_model_forecast, "churned_later", marks=pytest.mark.slow),
+    ],
 )
 def test_with_enough_clients_the_network_generalises(spark, sample_root, job, label):
     rows = records(job(spark, str(sample_root / "sf0.1")))
