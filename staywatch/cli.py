@@ -6,8 +6,9 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,21 +50,27 @@ def predict(
     )
 
 
-def ready_made_jobs() -> dict[str, Job]:
-    """The public functions of the ``plans`` modules, by name."""
+def jobs_of(*modules: ModuleType) -> dict[str, Job]:
+    """The modules' own public functions of ``(spark, data_dir)``, by name."""
     return {
         name: job
-        for module in (preparation, features, encoding, reports, scoring, training, classifiers, streams)
+        for module in modules
         for name, job in vars(module).items()
         if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+        if list(inspect.signature(job).parameters)[:2] == ["spark", "data_dir"]
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def ready_made_jobs() -> dict[str, Job]:
+    """The jobs of the ``plans`` modules, by name."""
+    return jobs_of(preparation, features, encoding, reports, scoring, training, classifiers, streams)
+
+
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One subcommand per job, with the job's own parameters as arguments."""
-    parser = argparse.ArgumentParser(prog="staywatch", description="Client-retention analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(prog="staywatch", description="Run a job on a folder of Parquet tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in {"predict": predict, **ready_made_jobs()}.items():
+    for name, job in (jobs or {"predict": predict, **ready_made_jobs()}).items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.set_defaults(job=job)
@@ -88,9 +95,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **reading)
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run the job that the command line names."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, result = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("staywatch").setLevel(logging.INFO)

@@ -26,7 +26,10 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     step counts on the join's partitioning. Matching null-safely ensures the first, and handing on
     the keys as new columns ensures the second.
     """
-    twins = {key: f"_summary_{key}" for key in keys}
+    prefix = "_summary_"
+    while any(name.lower().startswith(prefix) for name in rows.columns):
+        prefix += "_"
+    twins = {key: prefix + key for key in keys}
     same_group = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
     joined = rows.join(summary.withColumnsRenamed(twins), F.expr(same_group), how)
     renewed = {key: F.expr(f"nvl2({quoted(key)}, {quoted(key)}, NULL)") for key in keys}
