@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from staywatch.llm.arrays import distinct, ranges, run_starts
 from staywatch.llm.frames import unused_name
-from staywatch.llm.texts import BREAK, Folded, annotate, fold, folding_table, stretches, whole_text
+from staywatch.llm.texts import BREAK, Folded, annotate, fold, folding_table, stretches, whole_text, windows
 from staywatch.workspace import stage
 
 # About how many characters of the benchmark one broadcast index holds. A larger benchmark takes several passes.
@@ -125,15 +125,19 @@ class PassageIndex:
 
     def _promising_bands(self, codes: np.ndarray) -> np.ndarray:
         """The bands that share enough q-grams, each as its passage and first diagonal."""
-        slots = self._slots(codes)
+        reach = self.passages.shape[1] + (2 << self.bin_bits)
+        found = (bands for window in windows(len(codes), reach) for bands in self._bands_in(codes, window, reach))
+        return distinct(np.concatenate([np.zeros(0, np.int64), *found]))
+
+    def _bands_in(self, codes: np.ndarray, window: slice, reach: int) -> Iterator[np.ndarray]:
+        """Count in stretches that overlap by the ``reach`` of a band, so that each band lies whole in one."""
+        slots = self._slots(codes[window])
         positions = np.flatnonzero(self.occupied.take(slots))
-        slots = slots.take(positions)
+        slots, positions = slots.take(positions), positions + window.start
         firsts = self.bounds.take(slots)
         n_hits = self.bounds.take(slots + 1) - firsts
-        band_reach = self.passages.shape[1] + (2 << self.bin_bits)
-        bands = [np.zeros(0, np.int64)]
         for start, stop in stretches(n_hits, HITS_AT_ONCE):
-            part = slice(start, stop + band_reach)
+            part = slice(start, stop + reach)
             hits = self.entries.take(ranges(firsts[part], n_hits[part])) + np.repeat(positions[part], n_hits[part])
             hits >>= self.bin_bits
             hits.sort()
@@ -141,8 +145,7 @@ class PassageIndex:
             bins = hits.take(starts)
             last_needed = starts + self.least_shared.take(bins >> (32 - self.bin_bits)) - 1
             enough = (last_needed < len(hits)) & (hits.take(last_needed, mode="clip") <= bins + 1)
-            bands.append(bins[enough] << self.bin_bits)
-        return distinct(np.concatenate(bands))
+            yield bins[enough] << self.bin_bits
 
     def _alignments(self, folded: Folded, bands: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
         """Align all bands in step, one passage character at a time. Gives text, passage, start, end and edits."""
@@ -150,7 +153,7 @@ class PassageIndex:
         passages = bands >> 32
         origins = (bands & 0xFFFFFFFF) - longest - self.slack
         places = origins[:, None] + np.arange(longest + width)
-        windows = np.where(places < 0, BREAK, folded.codes.take(places, mode="clip"))
+        regions = np.where(places < 0, BREAK, folded.codes.take(places, mode="clip"))
         wanted, lengths = self.passages[passages], self.lengths[passages]
 
         # A cell is edits * width + the diagonal on which its alignment began, so one minimum tracks both.
@@ -159,7 +162,7 @@ class PassageIndex:
         final = np.empty_like(cells)
         for row in range(lengths.max()):
             skipped = cells[:, 1:] + width
-            cells += (windows[:, row : row + width] != wanted[:, row, None]) * width
+            cells += (regions[:, row : row + width] != wanted[:, row, None]) * width
             np.minimum(cells[:, :-1], skipped, out=cells[:, :-1])
             cells = np.minimum.accumulate(cells - ramp, axis=1) + ramp
             np.copyto(final, cells, where=(lengths == row + 1)[:, None])

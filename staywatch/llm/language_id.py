@@ -14,13 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.functions.parsing import named
 from staywatch.llm.arrays import distinct
 from staywatch.llm.frames import sample_per_label
-from staywatch.llm.texts import BREAK, Kernel, annotate, fold, folding_table, text_chunks, whole_text
+from staywatch.llm.texts import BREAK, Kernel, annotate, fold, folding_table, text_chunks, whole_text, windows
 from staywatch.models.batches import PARTIAL_SCHEMA, add_up, partial_sums, shared
 from staywatch.operators.ranking import top_rows
 
@@ -51,16 +51,20 @@ class Spectrum:
         codes, starts, _ = fold(texts, self.table, gap=1)
         firsts = np.arange(len(texts), dtype=np.uint32) << np.uint32(GRAM_BITS)
         owners = np.repeat(firsts, np.diff(starts, append=len(codes)))
-        hashes, unbroken, keys = np.zeros_like(codes), np.ones(len(codes), bool), []
+        present = np.zeros(0, np.uint32)
+        for window in windows(len(codes), self.longest):
+            present = distinct(np.concatenate([present, *self._keys(codes[window], owners[window])]))
+        sizes = np.diff(np.searchsorted(present, firsts), append=len(present))
+        return (present & np.uint32((1 << GRAM_BITS) - 1)).astype(np.int64), sizes
+
+    def _keys(self, codes: np.ndarray, owners: np.ndarray) -> Iterator[np.ndarray]:
+        hashes, unbroken = np.zeros_like(codes), np.ones(len(codes), bool)
         for shift in range(min(self.longest, len(codes))):
             tail = codes[shift:]
             hashes = (hashes[: len(tail)] + tail) * _MULTIPLIER
             hashes ^= hashes >> np.uint32(15)
             unbroken = unbroken[: len(tail)] & (tail != BREAK)
-            keys.append((owners[: len(tail)] | (hashes * _SCRAMBLER) >> np.uint32(32 - GRAM_BITS))[unbroken])
-        present = distinct(np.concatenate(keys))
-        sizes = np.diff(np.searchsorted(present, firsts), append=len(present))
-        return (present & np.uint32((1 << GRAM_BITS) - 1)).astype(np.int64), sizes
+            yield (owners[: len(tail)] | (hashes * _SCRAMBLER) >> np.uint32(32 - GRAM_BITS))[unbroken]
 
 
 class _Projection:
@@ -94,6 +98,11 @@ class LanguageModel:
     weights: np.ndarray
 
 
+def has_letter(text: str) -> Column:
+    """Whether a text column holds anything that can have a language."""
+    return whole_text(text).rlike(r"\p{L}")
+
+
 def fit_language_model(
     examples: DataFrame,
     max_examples: int = 2_000,
@@ -109,7 +118,7 @@ def fit_language_model(
     language or without a letter teach nothing, and if no row is left the model knows no language.
     """
     labelled = examples.select(named(lang).cast("string").alias("label"), whole_text(text).alias("text"))
-    usable = labelled.filter(F.col("label").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.filter(F.col("label").isNotNull() & has_letter("text"))
     sample = sample_per_label(usable, max_examples)
     languages = tuple(sorted(row["label"] for row in sample.select("label").distinct().collect()))
     spectrum = Spectrum(longest_gram, folding_table("LM"))
@@ -120,10 +129,10 @@ def fit_language_model(
     grams, presence = _landmark_presence(chosen, spectrum)
     norms = np.sqrt(presence.sum(axis=0))
     gram_matrix, targets = _normal_equations(sample, languages, spectrum, grams, presence)
-    blocks = (block.astype(np.float32) for block in np.array_split(presence, len(grams) // 50_000 + 1))
-    among_landmarks = sum(block.T @ block for block in blocks) / np.outer(norms, norms)
+    blocks = np.array_split(presence, len(grams) // 50_000 + 1)
+    among_landmarks = sum(block.T.astype(float) @ block for block in blocks) / np.outer(norms, norms)
     coefficients = np.linalg.lstsq(gram_matrix + ridge * among_landmarks, targets, rcond=1e-10)[0] / norms[:, None]
-    weights = np.concatenate([block @ coefficients for block in np.array_split(presence, len(grams) // 50_000 + 1)])
+    weights = np.concatenate([block @ coefficients for block in blocks])
     return LanguageModel(languages, spectrum, grams, _on_grid(weights, 32))
 
 

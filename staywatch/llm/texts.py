@@ -23,6 +23,9 @@ from staywatch.models.batches import shared
 # About how much text a kernel sees at once. Its working arrays then stay in the processor's caches.
 CHUNK_BYTES = 1 << 18
 
+# How many characters of a very long text a kernel works on at once.
+WINDOW_CHARS = 1 << 19
+
 # What a row counts for besides its text, which keeps a chunk of short texts at 256 rows.
 ROW_BYTES = 1 << 10
 
@@ -51,6 +54,11 @@ def text_chunks(texts: pa.Array) -> Iterator[list[str]]:
         yield texts[start:stop].to_pylist()
 
 
+def windows(length: int, overlap: int) -> list[slice]:
+    """Slices that cover ``length`` positions, so that a very long text needs no more working memory than a chunk."""
+    return [slice(start, start + WINDOW_CHARS + overlap) for start in range(0, length, WINDOW_CHARS)]
+
+
 def annotate(docs: DataFrame, text: str, new_kernel: Callable[[], Kernel], schema: str) -> DataFrame:
     """Add the columns of ``schema`` to every row, without a shuffle.
 

@@ -37,6 +37,7 @@ def edited(text, count, chance, kinds):
 def test_the_filter_and_the_band_lose_no_match(monkeypatch, rule, hits_at_once):
     monkeypatch.setattr(decontamination, "HITS_AT_ONCE", hits_at_once)
     monkeypatch.setattr(decontamination, "BANDS_AT_ONCE", 300)
+    monkeypatch.setattr("staywatch.llm.texts.WINDOW_CHARS", 333)
     chance, items = random.Random(5), [prose(1, 8), prose(2, 15), prose(3, 30), "ab" * 20]
     texts = []
     for number in range(48):

@@ -19,7 +19,8 @@ def kernel(left, right):
     return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in sets[1]] for a in sets[0]])
 
 
-def test_with_every_example_a_landmark_it_is_plain_kernel_ridge_regression(spark):
+def test_with_every_example_a_landmark_it_is_plain_kernel_ridge_regression(spark, monkeypatch):
+    monkeypatch.setattr("staywatch.llm.texts.WINDOW_CHARS", 97)
     languages = sorted(SYLLABLES)
     examples = [(prose(seed, 6, language), language) for language in languages for seed in range(5)]
     useless = [(None, "ka"), ("123", "digits"), (prose(1, 9), None), examples[0]]
