@@ -24,9 +24,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents whose likeliest language is likelier than all others together.
 
-    Texts without a letter go, and so does everything if no document has a language to learn from.
+    Texts without a letter go. If no document has a language to learn from, only those go.
     """
     model = jobs.learned_languages(docs)
+    if not model.languages:
+        return docs.filter(language_id.has_letter("text"))
     return rows_where(docs, lambda texts: language_id.identify_language(texts, model), "lang_score >= 0.5")
 
 
