@@ -58,3 +58,8 @@ def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     for name, table in made_up_tables().items():
         pq.write_table(table.slice(0, 0), tmp_path / f"{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_without_any_known_language_only_letterless_texts_go(spark, tmp_path):
+    docs = spark.sql("SELECT id AS doc_id, IF(id = 0, '12', 'words') AS text, string(NULL) AS lang FROM range(3)")
+    assert corpus_pipeline.drop_unknown_languages(spark, docs, str(tmp_path)).count() == 2
