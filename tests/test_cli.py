@@ -24,6 +24,7 @@ def test_job_parameters_become_typed_options():
         "data_dir": "tables",
         "as_of": date(2019, 1, 31),
         "thresholds": [1.0, 2.5],
+        "clients": None,
         "result": None,
     }
     assert parse("prepare_transactions tables --no-clean".split()).clean is False

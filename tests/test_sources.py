@@ -168,7 +168,8 @@ def test_a_model_comes_back_unchanged(spark, tmp_path, maxima):
     model = ChurnModel(Network.random(4, 3, 3, seed=1), Encoder(inputs, maxima))
     save_model(spark, model._replace(network=Network.random(4, 5, 1, seed=2)), str(tmp_path))
     save_model(spark, model, str(tmp_path))
-    network, encoder = load_model(spark, str(tmp_path))
+    network, encoder, outputs = load_model(spark, str(tmp_path))
+    assert outputs == ("churned",)
     assert encoder == model.encoder
     assert (network.hidden, network.layers) == (3, 3)
     assert np.array_equal(network.weights, model.network.weights)
