@@ -21,10 +21,7 @@ from staywatch.sources.predictions import read_predictions, write_predictions
 
 def model_input(preparation: Preparation, model: ChurnModel, only: ClientIds | None = None) -> Histories:
     """The clients' histories as the model's input. A model without maxima takes those of all clean clients."""
-    encoder = model.encoder
-    if encoder.maxima is None:
-        encoder = encoder.scaled_for(preparation.feature_extremes())
-    return preparation.feature_histories(only).encoded(encoder)
+    return preparation.feature_histories(only).encoded(model.encoder.scaled_for(preparation.feature_extremes()))
 
 
 def score_clients(preparation: Preparation, model: ChurnModel, only: ClientIds | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date
 from functools import cached_property
 
@@ -13,7 +14,7 @@ from staywatch.functions.numbers import constant, count_at_most, sum_where
 from staywatch.functions.parsing import named
 from staywatch.operators import cadence, pricing
 from staywatch.operators.cleaning import join_clients, select_clients
-from staywatch.operators.encoding import CATEGORY_COLUMNS, fit_max_scaler, numeric_features
+from staywatch.operators.encoding import CATEGORY_COLUMNS, Encoder, fit_encoder, numeric_features
 from staywatch.operators.histories import Histories, is_short, number_long_histories, number_short_histories
 from staywatch.operators.ledger import Ledger
 from staywatch.operators.ordering import history_order, ranges_from_counts, sort_transactions
@@ -122,27 +123,34 @@ class Preparation:
         return self._featured(self._ranges, only).rows().select(*self._numbered_columns(), *FEATURE_COLUMNS)
 
     def feature_extremes(self) -> DataFrame:
-        """A few rows per product that have the feature table's maxima and category levels, to fit an encoder on.
+        """Rows that have the maxima of the feature table's numeric features, without any line being sorted.
 
         Client and product features come from the stored summaries, and the rest from one partial
-        aggregate by client and product. No line is sorted or numbered.
+        aggregate by client and product.
         """
-        lines, price = self._clean_lines(), F.col("item_price")
-        own = [name for name in numeric_features(lines) if name not in FEATURE_COLUMNS]
-        maxima = [F.max(named(name)).alias(name) for name in own]
+        lines, price = self.ledger.candidate_lines.drop(*FEATURE_COLUMNS), F.col("item_price")
+        of_lines, of_clients = (list(map(named, numeric_features(rows))) for rows in (lines, self.ledger.clients))
+        maxima = [F.max(named(name)).alias(name) for name in numeric_features(lines)]
         # Against a negative usual price the lowest unit price gives the highest relative one.
         prices = F.array(F.min(price), F.max(price)).alias("item_price")
         pairs = pricing.item_price(lines).groupBy(*pricing.CLIENT_AND_PRODUCT)
-        levels = F.collect_set(F.struct(*CATEGORY_COLUMNS)).alias("_levels")
-        pairs = pairs.agg(*maxima, prices, pricing.weighted_price().alias(pricing.OWN_PRICE), levels)
+        pairs = pairs.agg(*maxima, prices, pricing.weighted_price().alias(pricing.OWN_PRICE))
+        pairs = join_back(pairs, self.profile.select("client_id"), ["client_id"])
         pairs = pricing.client_relative_price(pairs.withColumn("item_price", F.explode(price)))
         of_pairs = [F.max(name).alias(name) for name in (pricing.OWN_PRICE, "client_specific_relative_price")]
-        products = pairs.select("*", F.inline("_levels")).groupBy(*pricing.PRODUCT, *CATEGORY_COLUMNS)
-        products = products.agg(*maxima, prices, *of_pairs).withColumn("item_price", F.explode(price))
-        rows = pricing.relative_price(join_back(products, self._prices, pricing.PRODUCT))
-        of_clients = fit_max_scaler(self.profile, _CLIENT_FEATURES)
-        rows = rows.withColumns({name: F.lit(maximum).cast("double") for name, maximum in of_clients.items()})
-        return rows.select(*map(named, own), *CATEGORY_COLUMNS, *FEATURE_COLUMNS)
+        products = pairs.groupBy(*pricing.PRODUCT).agg(*maxima, prices, *of_pairs)
+        products = join_back(products, self._prices, pricing.PRODUCT).withColumn("item_price", F.explode(price))
+        clients = self.profile.select("client_id", *_CLIENT_FEATURES)
+        clients = join_clients(self.ledger.clients, clients) if of_clients else clients
+        rows = pricing.relative_price(products).unionByName(clients, allowMissingColumns=True)
+        return rows.select(*of_lines, *of_clients, *FEATURE_COLUMNS)
+
+    def encoder(self, exclude: Collection[str] = ()) -> Encoder:
+        """The encoder that fitting on the whole feature table would give, from summaries alone."""
+        numbers = fit_encoder(self.feature_extremes(), (), set(exclude) - set(CATEGORY_COLUMNS))
+        combinations = self.ledger.totals(*CATEGORY_COLUMNS, members=self.profile.select("client_id"))
+        levels = fit_encoder(combinations.select(*CATEGORY_COLUMNS), exclude=set(exclude) & set(CATEGORY_COLUMNS))
+        return Encoder(numbers.inputs + levels.inputs, numbers.maxima, levels.table)
 
     def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
         own_price = pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT))
@@ -152,9 +160,6 @@ class Preparation:
             long = join_back(long, self._long_prices, pricing.CLIENT_AND_PRODUCT)
         return Histories(short, long, self._long_steps, self._order).join(profile).transform(_with_relative_prices)
 
-    def _clean_lines(self) -> DataFrame:
-        return self.ledger.clean_lines(members=self.profile.select("client_id"))
-
     def _short_lines(self, only: ClientIds | None) -> DataFrame:
         return self._ordinary_lines if only is None else select_clients(self._ordinary_lines, only)
 
@@ -178,7 +183,8 @@ class Preparation:
 
     @cached_property
     def _products(self) -> DataFrame:
-        return stage(pricing.product_price_profile(self._clean_lines(), self.ledger.source), "product-prices")
+        clean_lines = self.ledger.clean_lines(members=self.profile.select("client_id"))
+        return stage(pricing.product_price_profile(clean_lines, self.ledger.source), "product-prices")
 
     @cached_property
     def _prices(self) -> DataFrame:

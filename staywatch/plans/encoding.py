@@ -69,7 +69,7 @@ def model_matrix(
 ) -> DataFrame:
     """Scale and encode every line of the feature table, and save the fit under ``output`` for reuse."""
     preparation = _prepare(spark, data_dir, as_of, clients)
-    encoder = encoding.fit_encoder(preparation.feature_extremes())
+    encoder = preparation.encoder()
     save_encoder(spark, encoder, output_folder(spark, output, "encoder"))
     return encoding.model_matrix(preparation.feature_table(), encoder)
 
@@ -79,7 +79,7 @@ def first_n_clients(
 ) -> DataFrame:
     """Cut a trial training set of the smallest client ids, scaled and encoded as in the whole table."""
     preparation = _prepare(spark, data_dir, as_of, clients)
-    encoder = encoding.fit_encoder(preparation.feature_extremes())
+    encoder = preparation.encoder()
     chosen = cleaning.first_n_clients(preparation.profile, count)
     return encoding.model_matrix(preparation.feature_table(only=chosen), encoder)
 

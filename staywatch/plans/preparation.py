@@ -4,9 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staywatch.functions.parsing import as_whole_number
 from staywatch.operators import audits, cleaning, features, ordering
-from staywatch.plans.tables import CLIENTS, LINES, open_ledger, output_folder, read_requests, read_table, table_path
+from staywatch.plans.tables import (
+    LINES,
+    clients_path,
+    open_ledger,
+    output_folder,
+    read_requests,
+    read_table,
+    table_path,
+)
 from staywatch.sources import transactions
+from staywatch.sources.clients import read_clients
 from staywatch.sources.files import write_table
 
 
@@ -82,23 +92,30 @@ def select_clients(spark: SparkSession, data_dir: str, clients: str | None = Non
     return preparation.numbered_lines(only=read_requests(spark, data_dir))
 
 
-def rejected_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def rejected_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, clients: str | None = None
+) -> DataFrame:
     """Write out every line that loading, joining or cleaning removes, in one subfolder per reason."""
-    rejected = audits.rejected_lines(read_table(spark, data_dir, LINES), read_table(spark, data_dir, CLIENTS))
+    rejected = audits.rejected_lines(*_raw_tables(spark, data_dir, clients))
     return write_table(rejected, output_folder(spark, output, "rejected-lines"), partition_by=["reason"])
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Reconcile lines, clients and revenue through each stage of preparation."""
-    return audits.cleaning_funnel(read_table(spark, data_dir, LINES), read_table(spark, data_dir, CLIENTS))
+    return audits.cleaning_funnel(*_raw_tables(spark, data_dir, clients))
 
 
-def client_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def client_join_audit(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Show for each client whether the join to the client table loses or multiplies its lines."""
-    return audits.client_join_audit(read_table(spark, data_dir, LINES), read_table(spark, data_dir, CLIENTS))
+    return audits.client_join_audit(*_raw_tables(spark, data_dir, clients))
 
 
-def score_request_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_request_status(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Tell for each requested client whether it can be scored, or why not."""
-    lines, clients = read_table(spark, data_dir, LINES), read_table(spark, data_dir, CLIENTS)
-    return audits.score_request_status(read_requests(spark, data_dir), lines, clients)
+    return audits.score_request_status(read_requests(spark, data_dir), *_raw_tables(spark, data_dir, clients))
+
+
+def _raw_tables(spark: SparkSession, data_dir: str, clients: str | None) -> tuple[DataFrame, DataFrame]:
+    listed = read_clients(spark, clients_path(data_dir, clients))
+    listed = listed.withColumn("client_id", as_whole_number(listed.schema["client_id"]))
+    return read_table(spark, data_dir, LINES), listed

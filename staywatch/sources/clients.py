@@ -38,18 +38,21 @@ def load_clients(
     Columns are found by name, and an empty CSV field is null. Switch ``multiline`` off if no value
     holds a line break, so that several tasks can share one large file.
     """
+    return screen_clients(read_clients(spark, path, multiline)).settle(quarantine, strict)
+
+
+def read_clients(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+    """The client table as delivered, with its malformed rows."""
     if _is_parquet(path):
-        raw = spark.read.parquet(path)
-    else:
-        text = read_csv(spark, path, multiline=multiline)
-        raw = text.select(*[F.nullif(named(name), F.lit("")).alias(name) for name in text.columns])
-    return screen_clients(raw).settle(quarantine, strict)
+        return spark.read.parquet(path)
+    text = read_csv(spark, path, multiline=multiline)
+    return text.select(*[F.nullif(named(name), F.lit("")).alias(name) for name in text.columns])
 
 
 def parsed_clients(spark: SparkSession, path: str, quarantine: str | None = None, multiline: bool = True) -> DataFrame:
     """:func:`load_clients` for a job that uses the table many times: CSV is parsed once and stored."""
-    clients = load_clients(spark, path, quarantine=quarantine, multiline=multiline)
-    return clients if _is_parquet(path) else stage(clients, "clients")
+    raw = read_clients(spark, path, multiline)
+    return screen_clients(raw if _is_parquet(path) else stage(raw, "clients")).settle(quarantine)
 
 
 def _is_parquet(path: str) -> bool:

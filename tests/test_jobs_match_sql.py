@@ -16,6 +16,7 @@ from staywatch.plans import (
     streams,
     streams_sql,
 )
+from staywatch.sources.files import write_csv
 from tests.comparing import assert_matches_sql
 
 STATEMENTS = {
@@ -92,3 +93,9 @@ STATEMENTS = {
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, data_dir, database, job):
     assert_matches_sql(job(spark, data_dir), database, STATEMENTS[job])
+
+
+@pytest.mark.parametrize("job", [preparation.cleaning_funnel, reports.churn_by_channel], ids=["audit", "report"])
+def test_the_client_table_may_come_as_csv(spark, data_dir, database, tmp_path, job):
+    write_csv(spark.read.parquet(f"{data_dir}/client_relations.parquet"), str(tmp_path))
+    assert_matches_sql(job(spark, data_dir, clients=str(tmp_path)), database, STATEMENTS[job])

@@ -69,9 +69,9 @@ def test_the_sorted_lines_come_out_in_order(spark, data_dir):
     assert keys == sorted(keys)
 
 
-def test_the_encoder_is_fitted_from_one_scan_without_a_window(spark, data_dir):
+def test_the_maxima_come_from_one_scan_without_a_window(spark, data_dir):
     plan = plan_of(Preparation(open_ledger(spark, data_dir)).feature_extremes())
-    assert "Window" not in plan and plan.count("transaction_lines") == 1
+    assert not re.findall("Window|Sort|ObjectHash", plan) and plan.count("transaction_lines") == 1
 
 
 @pytest.mark.parametrize(
