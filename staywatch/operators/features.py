@@ -41,6 +41,9 @@ FEATURE_COLUMNS = (
 )
 _CLIENT_FEATURES = [name for name in FEATURE_COLUMNS if name in cadence.PROFILE_COLUMNS]
 
+# Once every core is busy, a part of the sorted table is worth a task only from this many lines on.
+LEAST_PART_LINES = 100_000
+
 
 def add_features(lines: DataFrame, as_of: date | str = REPORTING_DATE, threshold: float = CHURN_THRESHOLD) -> DataFrame:
     """Append :data:`FEATURE_COLUMNS` to any table of sales lines, keeping every row.
@@ -88,8 +91,10 @@ class Preparation:
         The numbers are cut into equal parts. A short history goes whole to the part in which it
         begins, which its id tells, and is joined and numbered there. A long one is numbered already.
         """
-        parts = full_width(self.profile)
-        size = (self.profile.agg(F.sum("order_count")).first()[0] or 0) // parts + 1
+        total = self.profile.agg(F.sum("order_count")).first()[0] or 0
+        cores = self.profile.sparkSession.sparkContext.defaultParallelism
+        parts = max(cores, min(full_width(self.profile), total // LEAST_PART_LINES))
+        size = total // parts + 1
         ordinary = self._ranges.filter(is_short("order_count")).select("client_id", "first", "last")
         starts = sorted(ordinary.groupBy(F.expr(f"first div {size}")).agg(F.min("client_id")).collect())
         passed = count_at_most([client for _, client in starts], F.col("client_id"))
