@@ -10,11 +10,15 @@ import numpy as np
 from staywatch.llm.arrays import distinct
 
 # Each centroid links to this many nearest ones, and to a few in each thinner and thinner subset.
-NEAR_LINKS, FAR_LINKS, THINNING = 16, 3, 4
+NEAR_LINKS, FAR_LINKS, THINNING = 32, 3, 4
 
 # A search starts from the best of at most ENTRIES centroids, and keeps BEAM of them in hand.
 ENTRIES, BEAM = 128, 16
 
+# Distance ratios are taken to this nearest centroid. The very nearest may be a query's own few near copies,
+# and a ratio wide enough for such queries would make all others read most lists.
+YARDSTICK = 4
+
 # Distances below this are rounding noise, and would make any ratio huge.
 LEAST_DISTANCE = 1e-3
 
@@ -31,6 +35,11 @@ def distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, LEAST_DISTANCE**2))
 
 
+def yardstick(distances: np.ndarray) -> np.ndarray:
+    """Each row's :data:`YARDSTICK`-th smallest distance."""
+    return np.sort(distances, axis=1)[:, :YARDSTICK][:, -1]
+
+
 def balanced_centroids(points: np.ndarray, count: int, seed: int) -> np.ndarray:
     """Up to ``count`` centroids with about equally many points each, ordered so that close ones tend to be adjacent.
 
@@ -99,9 +108,9 @@ class CentroidGraph:
         return beam, distance(cosines)
 
     def within(self, points: np.ndarray, ratio: float) -> np.ndarray:
-        """A point-by-centroid matrix of the centroids at most ``ratio`` times as far away as the nearest."""
+        """A point-by-centroid matrix of the centroids at most ``ratio`` times as far away as the :func:`yardstick`."""
         beam, distances = self.nearest(points)
-        count, radius = len(self.centroids), distances[:, 0] * ratio
+        count, radius = len(self.centroids), yardstick(distances) * ratio
         seen, chosen = np.zeros((2, len(points) * count), bool)
         frontier = (np.arange(len(points))[:, None] * count + beam).ravel()
         seen[frontier], chosen[frontier] = True, (distances <= radius[:, None]).ravel()

@@ -73,7 +73,7 @@ def usable_vectors(rows: DataFrame, vector: str) -> DataFrame:
 
 def build_index(
     rows: DataFrame,
-    list_size: int = 64,
+    list_size: int = 32,
     max_lists: int = 16_384,
     max_sample_numbers: int = 1 << 24,
     replicas: int = 4,

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by inner product, over the posting lists of a vector index.
 
-A query reads the lists whose centroid is at most some ratio farther away than its nearest. The
-lists lie end to end and are cut into equal shards, so an overfull list is shared by several tasks
+A query reads the lists whose centroid is at most some ratio farther away than its nearest few.
+The lists lie end to end and are cut into equal shards, so an overfull list is shared by several tasks
 and is still read in full. A query travels once to each shard that it needs.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import constant
 from staywatch.llm.arrays import ranges, run_starts
-from staywatch.llm.centroid_graph import CELLS_AT_ONCE, CentroidGraph, distance
+from staywatch.llm.centroid_graph import CELLS_AT_ONCE, CentroidGraph, distance, yardstick
 from staywatch.llm.packed_counts import by_shard
 from staywatch.llm.shards import serve
 from staywatch.llm.vector_index import WALKERS, Sphere, VectorIndex, usable_vectors
@@ -117,7 +117,7 @@ def _tuned_ratio(index: VectorIndex, trial: pa.Table, k: int, recall: float) ->
         return 1.0
     points = sphere.asked(trial_vectors)
     distances = distance(points @ graph.centroids.T)
-    ratios = distances / distances.min(axis=1, keepdims=True)
+    ratios = distances / yardstick(distances)[:, None]
     ratio = float(np.quantile([ratios[row, held].min() for row, held in truth], recall, method="higher")) * 1.0001
     # The walk through the graph can miss a centroid within the ratio, so the recall is measured on the walk itself.
     while True:
@@ -126,7 +126,7 @@ def _tuned_ratio(index: VectorIndex, trial: pa.Table, k: int, recall: float) ->
         if reached >= recall:
             log.info("Distance ratio %.3f: trial recall %.3f, %.1f%% of lists read.", ratio, reached, 100 * read.mean())
             return ratio
-        ratio += max(0.1 * (ratio - 1), 0.005)
+        ratio += max(0.05 * (ratio - 1), 0.002)
 
 
 @dataclass(frozen=True)
