@@ -110,8 +110,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = toxicity.score_toxicity(docs, learned_toxicity(spark, docs, data_dir))
     score = F.col("toxicity")
-    verdict = [score.alias("score"), (score >= 0.5).cast("int").alias("predicted")]
-    return scored.select("doc_id", is_held_out().alias("held_out"), *verdict, F.size("toxic_hits").alias("n_hits"))
+    outcome = [score.alias("score"), (score >= 0.5).cast("int").alias("predicted")]
+    return scored.select("doc_id", is_held_out().alias("held_out"), *outcome, F.size("toxic_hits").alias("n_hits"))
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def test_notices_and_odd_rows(spark):
         f"{prose(1, 50_000)}\nRELEASED under the MIT Licence!\n{prose(2, 20)}": ["MIT"],
         "Copyright 2020 Made Up Ltd. All rights reserved. More text follows.": ["All-Rights-Reserved"],
         "Licensed under CC BY-NC 4.0.\nlicensed under the GPL v3 too": ["CC-BY-NC-4.0", "GPL-3.0"],
-        "The driver was licensed under the old rules, and released under the bridge.": [],
+        "The ferry was licensed under the old rules, and released under the bridge.": [],
         **dict.fromkeys(ODD_TEXTS, []),
     }
     docs = with_clashing_columns(documents(spark, [*cases, *cases]), "dice", "licences", "_licence")
