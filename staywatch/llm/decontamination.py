@@ -21,8 +21,11 @@ from staywatch.llm.frames import unused_name
 from staywatch.llm.texts import BREAK, Folded, annotate, fold, folding_table, stretches, whole_text, windows
 from staywatch.workspace import stage
 
-# About how many characters of the benchmark one broadcast index holds. A larger benchmark takes several passes.
-INDEX_CHARS = 2_000_000
+# About how many characters of passages one broadcast index holds. A larger benchmark takes several passes.
+INDEX_CHARS = 4_000_000
+
+# A long item is dealt to the passes in pieces of about this many passages.
+PIECE_PASSAGES = 64
 
 # How many shared q-grams are counted, and how many bands are aligned, at once.
 HITS_AT_ONCE, BANDS_AT_ONCE = 1 << 21, 1 << 12
@@ -37,8 +40,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 class LeakRule:
     """What counts as a leak: a passage of an item within ``error_rate`` edits per character.
 
-    Items longer than ``passage_chars`` are cut into passages of that length that overlap by half, so
-    that a part of an item is found too. Items under ``min_chars`` occur by chance and are not sought.
+    Items longer than ``passage_chars`` are cut into overlapping passages of that length, so that any
+    verbatim excerpt as long is found too. Items under ``min_chars`` occur by chance and are not sought.
     """
 
     error_rate: float = 0.1
@@ -50,6 +53,15 @@ class LeakRule:
         if not (0 <= self.error_rate <= 0.25 and 1 <= self.gram <= self.min_chars <= self.passage_chars):
             raise ValueError(f"Need an error rate of 0 to 0.25 and gram <= min_chars <= passage_chars, got {self}.")
 
+    def budget(self, chars: np.ndarray | int) -> np.ndarray:
+        """How many edits a passage of this length may have."""
+        return np.floor(chars * self.error_rate + 1e-9).astype(np.int64)
+
+    @property
+    def stride(self) -> int:
+        """The widest step between passages that leaves every excerpt within the edit budget of one."""
+        return 2 * int(self.budget(self.passage_chars)) + 1
+
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), text: str = "text") -> DataFrame:
     """Add ``leaks``, the places where a text holds an item of ``benchmark(item_id, text)``, and ``contaminated``.
@@ -63,11 +75,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     sought, repeated items count once, repeated documents are each judged, and an empty table stays
     empty. The documents are never shuffled.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), whole_text("text").alias("text")).distinct()
-    passes = max(1, math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 0) / INDEX_CHARS))
+    pieces = _pieces(benchmark, rule)
+    passages = F.ceil(F.greatest(F.length("text") - rule.passage_chars, F.lit(0)) / rule.stride) + 1
+    passes = math.ceil((pieces.agg(F.sum(passages)).first()[0] or 1) * rule.passage_chars / INDEX_CHARS)
     found = [unused_name(docs, f"leaks{number}") for number in range(passes)]
     for number, name in enumerate(found):
-        share = items.filter(F.pmod(F.xxhash64("item_id", "text"), passes) == number)
+        share = pieces.filter(F.pmod(F.xxhash64("item_id", "text"), passes) == number)
         index = PassageIndex(share.collect(), rule, folding_table("LMN"))
         # Storing the rows between passes keeps a task from holding several indexes.
         docs = annotate(stage(docs, "leaks") if number else docs, text, lambda: index.leaks, f"{name} {_LEAKS}")
@@ -86,7 +99,7 @@ class PassageIndex:
         self.passages = np.zeros((len(cut), rule.passage_chars), np.uint32)
         for row, (_, passage) in zip(self.passages, cut):
             row[: len(passage)] = passage
-        self.budgets = np.floor(self.lengths * rule.error_rate + 1e-9).astype(np.int64)
+        self.budgets = rule.budget(self.lengths)
         self.slack = int(self.budgets.max(initial=0))
         # A band is two neighbouring bins of 2**bin_bits diagonals, and so holds any alignment within the budget.
         self.bin_bits = self.slack.bit_length()
@@ -177,12 +190,22 @@ class PassageIndex:
         return zip(*(column.tolist() for column in (owners, passages[band], *spans, edits[band, diagonal])))
 
 
+def _pieces(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The items as distinct ``(item_id, text)`` of bounded length, which overlap by a passage and two spaces."""
+    squeezed = F.trim(F.regexp_replace(whole_text("text"), r"[^\p{L}\p{M}\p{N}]+", " "))
+    items = benchmark.select(F.col("item_id").cast("long"), squeezed.alias("text"))
+    step, overlap = PIECE_PASSAGES * rule.stride, rule.passage_chars + 2
+    starts = F.sequence(F.lit(0), F.greatest(F.length("text") - overlap, F.lit(0)), F.lit(step))
+    cut = F.transform(starts, lambda start: F.substring("text", start + 1, step + overlap))
+    return items.select("item_id", F.explode(cut).alias("text")).distinct()
+
+
 def _passages(text: str, table: np.ndarray, rule: LeakRule) -> list[np.ndarray]:
     codes = fold([text], table, gap=0).codes[1:-1]
     if len(codes) < rule.min_chars:
         return []
     last = max(len(codes) - rule.passage_chars, 0)
-    starts = [*range(0, last, max(rule.passage_chars // 2, 1)), last]
+    starts = [*range(0, last, rule.stride), last]
     return [codes[start : start + rule.passage_chars] for start in starts]
 
 

@@ -50,7 +50,7 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, rule, hits_at_once):
         expected = {}
         for item_id, item in enumerate(items):
             size = min(len(item), rule.passage_chars)
-            starts = [*range(0, len(item) - size, rule.passage_chars // 2), len(item) - size]
+            starts = [*range(0, len(item) - size, rule.stride), len(item) - size]
             edits = min(fewest_edits(item[start : start + size], f" {text} ") for start in starts)
             if edits <= size * rule.error_rate:
                 expected[item_id] = edits
@@ -74,6 +74,25 @@ def test_spans_and_odd_rows(spark, monkeypatch, index_chars):
     assert rows[0]._leaks0 == "own"
 
 
+def test_every_excerpt_of_an_item_too_long_for_one_index_is_found(spark, monkeypatch):
+    indexed = []
+
+    def measured_index(*arguments):
+        index = PassageIndex(*arguments)
+        indexed.append(index.passages.size)
+        return index
+
+    monkeypatch.setattr(decontamination, "PassageIndex", measured_index)
+    monkeypatch.setattr(decontamination, "INDEX_CHARS", 8_000)
+    monkeypatch.setattr(decontamination, "PIECE_PASSAGES", 4)
+    item, size = prose(1, 500), LeakRule().passage_chars
+    excerpts = [item[start : start + size] for start in range(len(item) - size + 1)]
+    scraps = [excerpt[: size * 3 // 4] for excerpt in excerpts[::7]]
+    rows = in_id_order(find_leaks(documents(spark, excerpts + scraps), small_table(spark, [(1, item)], ITEMS)))
+    assert [row.contaminated for row in rows] == [True] * len(excerpts) + [False] * len(scraps)
+    assert max(indexed) < 1.5 * decontamination.INDEX_CHARS < sum(indexed)
+
+
 def test_either_table_may_be_empty(spark):
     benchmark, docs = small_table(spark, [(1, prose(1, 20))], ITEMS), documents(spark, [prose(1, 20)])
     assert find_leaks(docs.limit(0), benchmark).collect() == []
