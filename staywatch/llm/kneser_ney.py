@@ -82,7 +82,7 @@ def train_trigram_model(
         trigrams = stage(packed.add_up_counts(texts.mapInArrow(count, packed.BLOCKS), vocabulary.shards), "trigrams")
         bigrams = stage(packed.add_up_counts(packed.regroup(trigrams, split_bigrams), len(split_words)), "bigrams")
         partial = packed.regroup(trigrams, trigram_tallies).union(packed.regroup(bigrams, _bigram_tallies))
-        summed = {row["shard"]: packed.unpack(row["block"]) for row in packed.add_up_counts(partial, 3).collect()}
+        summed = packed.collect_totals(partial, len(_TALLIES), vocabulary.shards + len(split_words))
     predecessors, *counts_of_counts = (summed.get(tally, _NOTHING) for tally in _TALLIES)
 
     reach = constant(reaches, "array<array<int>>")[F.col("shard")]

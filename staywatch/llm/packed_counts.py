@@ -6,6 +6,7 @@ byte planes, the same rows take about four bytes each, and Spark moves one block
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
@@ -13,8 +14,10 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from staywatch.llm.arrays import run_starts, streamed_groups, sum_by_key
+from staywatch.models.batches import FAN_IN
 
 # A key is three fields of this many bits, which are compressed apart.
 FIELD_BITS = 21
@@ -104,3 +107,16 @@ def add_up_counts(blocks: DataFrame, shards: int) -> DataFrame:
             yield block_row(shard, keys, counts).append_column("total", pa.array([counts.sum()]))
 
     return blocks.repartitionById(max(shards, 1), "shard").mapInArrow(merge, f"{BLOCKS}, total bigint")
+
+
+def collect_totals(blocks: DataFrame, shards: int, blocks_each: int) -> dict[int, Columns]:
+    """The summed keys and counts of a few ``shards`` whose keys are bounded, from up to ``blocks_each`` blocks.
+
+    The sums form a tree, so a task reads about :data:`FAN_IN` blocks however many there are.
+    """
+    while blocks_each > FAN_IN:
+        blocks_each = math.ceil(blocks_each / FAN_IN)
+        branch = F.col("shard") + shards * F.pmod(F.hash("block"), F.lit(blocks_each))
+        summed = add_up_counts(blocks.withColumn("shard", branch), shards * blocks_each)
+        blocks = summed.select((F.col("shard") % shards).alias("shard"), "block")
+    return {row["shard"]: unpack(row["block"]) for row in add_up_counts(blocks, shards).collect()}

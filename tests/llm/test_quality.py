@@ -63,6 +63,17 @@ def test_blocks_keep_any_numbers(rows):
     assert np.array_equal(packed_counts.unpack(packed_counts.pack(*columns)), columns)
 
 
+def test_totals_summed_through_a_tree_count_every_block(spark, monkeypatch):
+    monkeypatch.setattr(packed_counts, "FAN_IN", 4)
+    tallies = [(number % 2, [number % 7, 100], [number % 5 + 1, 1]) for number in range(80)]
+    rows = [(shard, packed_counts.pack(np.array(keys), np.array(counts))) for shard, keys, counts in tallies]
+    expected = defaultdict(Counter)
+    for shard, keys, counts in tallies:
+        expected[shard].update(dict(zip(keys, counts)))
+    found = packed_counts.collect_totals(small_table(spark, rows, packed_counts.BLOCKS), shards=3, blocks_each=40)
+    assert {shard: dict(zip(*columns)) for shard, columns in found.items()} == expected
+
+
 def test_perplexities_and_cutoffs_with_a_hot_word_and_a_hot_pair(spark, monkeypatch):
     monkeypatch.setattr(packed_counts, "ROWS_AT_ONCE", 500)
     trusted = [prose(seed, 40).replace(" ", " hot " if seed % 2 else " The pair ", 25) for seed in range(60)]
