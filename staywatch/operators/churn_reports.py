@@ -13,7 +13,7 @@ from staywatch.operators.ledger import Ledger
 from staywatch.operators.pricing import PRODUCT, unit_price, weighted_price
 from staywatch.operators.ranking import number_rows
 from staywatch.operators.revenue import in_cents, largest_first
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import join_back, join_counted
 from staywatch.workspace import stage
 
 # A client's mean premium over the usual prices falls in the first band whose bound it stays below.
@@ -78,10 +78,11 @@ def churn_by_revenue_decile(profile: DataFrame) -> DataFrame:
 def churn_by_price_paid(ledger: Ledger) -> DataFrame:
     """Churn by how much more than the usual price a client pays, averaged over its lines."""
     labels = stage(ledger.profile().select("client_id", "churned"), "labels")
-    usual = ledger.clean_lines(labels.select("client_id")).groupBy(*PRODUCT).agg(weighted_price().alias("usual"))
+    products = ledger.clean_lines(labels.select("client_id")).groupBy(*PRODUCT)
+    usual = stage(products.agg(weighted_price().alias("usual"), F.count("*").alias("n_lines")), "prices")
     # A mean does not change when a second listing doubles every line, so the client table is not needed.
     premium = F.round(F.avg(relative_difference(unit_price(), F.col("usual"))), 6).alias("premium")
-    premiums = join_back(ledger.candidate_lines, usual, PRODUCT).groupBy("client_id").agg(premium)
+    premiums = join_counted(ledger.candidate_lines, usual, PRODUCT, "n_lines").groupBy("client_id").agg(premium)
     bands = [F.when(F.col("premium") < bound, band) for band, bound in PRICE_BANDS]
     banded = labels.join(premiums, "client_id").groupBy(F.coalesce(*bands, F.lit("unknown")).alias("price_band"))
     return banded.agg(*churn_counts())

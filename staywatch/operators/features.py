@@ -159,7 +159,7 @@ class Preparation:
 
     def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
         own_price = pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT))
-        short = self._by_client(join_salted(self._short_lines(only), self._prices, "product_id", self._hot_products))
+        short = self._by_client(join_salted(self._short_lines(only), self._prices, ["product_id"], self._hot_products))
         short = number_short_histories(short.withColumn(pricing.OWN_PRICE, own_price), self._order)
         if (long := self._long_lines(only)) is not None:
             long = join_back(long, self._long_prices, pricing.CLIENT_AND_PRODUCT)
@@ -197,7 +197,7 @@ class Preparation:
 
     @cached_property
     def _hot_products(self) -> list[int | None]:
-        return heaviest_keys(self._products, "product_id", "n_lines")
+        return heaviest_keys(self._products, ["product_id"], "n_lines")
 
     @cached_property
     def _long_steps(self) -> int:

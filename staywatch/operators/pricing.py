@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import relative_difference, sum_where
 from staywatch.operators.quantiles import nearest_quantile, one_row_per_quantile, rank_values, value_counts
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import join_back, join_counted
+from staywatch.workspace import stage
 
 PRODUCT = ["product_id"]
 CLIENT_AND_PRODUCT = ["client_id", "product_id"]
@@ -84,13 +85,15 @@ def client_product_prices(totals: DataFrame) -> DataFrame:
 
     ``totals`` holds ``n_lines``, ``sales_net`` and ``quantity`` per client and product.
     """
-    compared = weighted_mean_price(totals).withColumn(OWN_PRICE, unit_price())
+    usual = totals.groupBy(*PRODUCT).agg(weighted_price().alias(USUAL_PRICE))
+    compared = join_back(totals, usual, PRODUCT).withColumn(OWN_PRICE, unit_price())
     ratio = F.try_divide(OWN_PRICE, USUAL_PRICE).alias("price_ratio")
     return compared.select(*CLIENT_AND_PRODUCT, "n_lines", OWN_PRICE, USUAL_PRICE, ratio)
 
 
 def _per_group(lines: DataFrame, keys: list[str], aggregate: Column, name: str) -> DataFrame:
-    return join_back(lines.drop(name), lines.groupBy(*keys).agg(aggregate.alias(name)), keys)
+    prices = stage(lines.groupBy(*keys).agg(aggregate.alias(name), F.count("*").alias("n_lines")), "prices")
+    return join_counted(lines.drop(name), prices, keys, "n_lines")
 
 
 def _priced(lines: DataFrame) -> DataFrame:
@@ -109,8 +112,8 @@ def mean_item_price(lines: DataFrame) -> DataFrame:
 
 def quantile_item_price(lines: DataFrame, quantile: float = 0.5, name: str = "median_item_price") -> DataFrame:
     """Add an exact quantile of the product's unit prices."""
-    found = price_quantiles(lines, [quantile], census=lines).select(*PRODUCT, F.col("item_price").alias(name))
-    return join_back(_priced(lines).drop(name), found, PRODUCT)
+    found = price_quantiles(lines, [quantile], census=lines).drop("quantile").withColumnRenamed("item_price", name)
+    return join_counted(_priced(lines).drop(name), stage(found, "prices"), PRODUCT, "n_priced")
 
 
 def weighted_mean_price(lines: DataFrame) -> DataFrame:

@@ -36,23 +36,27 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return joined.withColumns(renewed).drop(*twins.values())
 
 
-def heaviest_keys(summary: DataFrame, key: str, count: str) -> list:
-    """The values of ``key`` with more than :data:`HOT_ROWS` rows, or the :data:`FEW_KEYS` largest of them."""
-    hot = summary.filter(F.col(count) > HOT_ROWS).orderBy(F.desc(count), key).limit(FEW_KEYS)
-    return [row[key] for row in hot.select(key).collect()]
+def heaviest_keys(summary: DataFrame, keys: Sequence[str], count: str) -> list[int]:
+    """Hashes of the groups with more than :data:`HOT_ROWS` rows, or of the :data:`FEW_KEYS` largest of them."""
+    hot = summary.filter(F.col(count) > HOT_ROWS).orderBy(F.desc(count), *keys).limit(FEW_KEYS)
+    return [hashed for (hashed,) in hot.select(F.xxhash64(*keys)).collect()]
 
 
-def join_salted(rows: DataFrame, summary: DataFrame, key: str, hot: Sequence) -> DataFrame:
-    """:func:`join_back`, with the rows of each ``hot`` key spread out by the input partition that they come from.
+def join_salted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+    """:func:`join_back`, with the rows of the :func:`heaviest_keys` spread out by the partition that they come from.
 
     Adaptive execution measures compressed bytes, and so overlooks a key whose rows are copies of each other.
     """
     if not hot:
-        return join_back(rows, summary, [key])
-    listed = F.col(key).isin([value for value in hot if value is not None])
-    salts = F.when(F.nvl2(F.col(key), listed, F.lit(None in hot)), full_width(rows)).otherwise(1)
+        return join_back(rows, summary, keys)
+    salts = F.when(F.xxhash64(*keys).isin(list(hot)), full_width(rows)).otherwise(1)
     copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_back(rows.withColumn("_salt", F.spark_partition_id() % salts), copies, [key, "_salt"]).drop("_salt")
+    return join_back(rows.withColumn("_salt", F.spark_partition_id() % salts), copies, [*keys, "_salt"]).drop("_salt")
+
+
+def join_counted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
+    """:func:`join_salted` with a stored ``summary`` whose column ``count`` serves only to tell the hot groups."""
+    return join_salted(rows, summary.drop(count), keys, heaviest_keys(summary, keys, count))
 
 
 def full_width(rows: DataFrame) -> int:

@@ -13,6 +13,7 @@ from staywatch.operators.features import Preparation
 from staywatch.operators.ordering import ranges_from_counts
 from staywatch.plans.tables import open_ledger, output_folder
 from staywatch.sources.files import write_table
+from staywatch.workspace import stage
 
 
 def add_features(
@@ -95,27 +96,27 @@ def item_price(spark: SparkSession, data_dir: str, clients: str | None = None) -
 
 def mean_item_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line the plain mean of its product's unit prices."""
-    return pricing.mean_item_price(_clean_lines(spark, data_dir, clients))
+    return pricing.mean_item_price(_rereadable_lines(spark, data_dir, clients))
 
 
 def weighted_mean_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line its product's quantity-weighted unit price."""
-    return pricing.weighted_mean_price(_clean_lines(spark, data_dir, clients))
+    return pricing.weighted_mean_price(_rereadable_lines(spark, data_dir, clients))
 
 
 def client_weighted_mean_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line the quantity-weighted unit price that its client pays for the product."""
-    return pricing.client_weighted_mean_price(_clean_lines(spark, data_dir, clients))
+    return pricing.client_weighted_mean_price(_rereadable_lines(spark, data_dir, clients))
 
 
 def relative_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line how far its unit price lies above the product's usual one."""
-    return pricing.relative_price(_clean_lines(spark, data_dir, clients))
+    return pricing.relative_price(_rereadable_lines(spark, data_dir, clients))
 
 
 def client_relative_price(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Add to each clean line how far its unit price lies above what its client usually pays."""
-    return pricing.client_relative_price(_clean_lines(spark, data_dir, clients))
+    return pricing.client_relative_price(_rereadable_lines(spark, data_dir, clients))
 
 
 def mean_order_freq(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
@@ -155,3 +156,9 @@ def churn_label(
 
 def _clean_lines(spark: SparkSession, data_dir: str, clients: str | None) -> DataFrame:
     return open_ledger(spark, data_dir, clients).clean_lines()
+
+
+def _rereadable_lines(spark: SparkSession, data_dir: str, clients: str | None) -> DataFrame:
+    """The clean lines with their clients worked out beforehand, so that each reading of them is one scan."""
+    ledger = open_ledger(spark, data_dir, clients)
+    return ledger.clean_lines(stage(ledger.sizes().select("client_id"), "clean-clients"))

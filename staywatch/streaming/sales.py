@@ -13,7 +13,7 @@ from staywatch.functions.numbers import relative_difference
 from staywatch.operators.cleaning import filter_valid_lines, join_clients
 from staywatch.operators.incremental import client_activity, profile_from_activity
 from staywatch.operators.pricing import PRODUCT, USUAL_PRICE, unit_price, weighted_price
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import join_back, join_counted
 from staywatch.sources.keyed_table import KeyedTable
 from staywatch.sources.transactions import RAW_LINE_SCHEMA, screen_lines
 from staywatch.streaming.feeds import BATCH_BYTES, Feed, appended, arriving_files, upsert_target, upserted
@@ -103,8 +103,9 @@ def price_alerts_feed(
     is_new = F.col("date_invoice") >= start.isoformat()
     earlier = _valid(raw_history.filter(~is_new))
     usual = KeyedTable(raw.sparkSession, f"{folder}/usual-prices", PRODUCT)
-    usual.upsert(earlier.groupBy(*PRODUCT).agg(weighted_price().alias("usual_price")).dropna(), f"before-{start}")
+    prices = earlier.groupBy(*PRODUCT).agg(weighted_price().alias("usual_price"), F.count("*").alias("n_lines"))
+    usual.upsert(prices.dropna(), f"before-{start}")
 
-    priced = join_back(_valid(raw.filter(is_new)), usual.read(), PRODUCT)
+    priced = join_counted(_valid(raw.filter(is_new)), usual.read(), PRODUCT, "n_lines")
     compared = priced.withColumn("relative_price", relative_difference(unit_price(), F.col("usual_price")))
     return appended(compared.filter(F.abs(F.round("relative_price", 6)) > tolerance), folder)

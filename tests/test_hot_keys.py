@@ -13,7 +13,7 @@ from staywatch.models.network import Network
 from staywatch.models.scoring import score_sequences
 from staywatch.models.training import TrainingSettings, shuffled_batches, train_networks
 from staywatch.operators import cadence, histories, pricing, ranking, skew
-from staywatch.plans import encoding, features, preparation, reports, scoring
+from staywatch.plans import encoding, features, preparation, reports, scoring, streams
 from staywatch.sources.files import small_table
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -47,12 +47,16 @@ def tiny_segments(monkeypatch, spark_settings):
         preparation.select_clients,
         features.add_features,
         features.quantile_item_price,
+        features.relative_price,
+        features.client_relative_price,
         pytest.param(encoding.fit_one_hot, marks=pytest.mark.slow),
         pytest.param(encoding.client_sequences, marks=pytest.mark.slow),
         pytest.param(encoding.first_n_clients, marks=pytest.mark.slow),
         reports.client_revenue,
         reports.revenue_concentration_by_branch,
         reports.grouped_metric,
+        reports.churn_by_price_paid,
+        streams.stream_price_alerts,
     ],
     ids=lambda job: job.__name__,
 )
@@ -162,11 +166,28 @@ def test_every_client_is_in_one_batch_at_that_batchs_weights(spark, monkeypatch,
     assert_same_rows(scores, list(enumerate(brute_force.score(tensors, steps) for steps, _ in labelled)))
 
 
+@pytest.mark.parametrize(
+    "feature",
+    [pricing.mean_item_price, pricing.quantile_item_price, pricing.client_weighted_mean_price],
+    ids=lambda feature: feature.__name__,
+)
+def test_identical_lines_get_their_price_from_several_tasks(spark, low_limits, spark_settings, feature):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    product = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id + 7 END AS product_id"
+    lines = spark.range(0, 9_000, 1, 8).selectExpr(product, "1L AS client_id", "6D AS sales_net", "3L AS quantity")
+    priced = feature(lines)
+    joined = priced.select("product_id", F.spark_partition_id(), priced.columns[-1]).collect()
+    assert [price for *_, price in joined] == [2.0] * 9_000
+    assert max(Counter(joined).values()) <= 1_500
+
+
 def test_identical_lines_of_a_hot_product_are_joined_by_several_tasks(spark, low_limits, spark_settings):
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     lines = spark.range(0, 9_000, 1, 8).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id + 7 END AS product_id")
     products = lines.groupBy("product_id").count()
-    hot = skew.heaviest_keys(products, "product_id", "count")
-    joined = skew.join_salted(lines, products, "product_id", hot).select("product_id", F.spark_partition_id()).collect()
-    assert set(hot) == {7, None} and len(joined) == 9_000
+    hot = skew.heaviest_keys(products, ["product_id"], "count")
+    assert {row.product_id for row in products.filter(F.xxhash64("product_id").isin(hot)).collect()} == {7, None}
+    salted = skew.join_salted(lines, products, ["product_id"], hot)
+    joined = salted.select("product_id", F.spark_partition_id()).collect()
+    assert len(joined) == 9_000
     assert max(Counter(joined).values()) <= 1_500
