@@ -5,18 +5,18 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.arrays import ranges
 from staywatch.llm.packed_counts import FIELD_BITS, FIELD_MASK, gathered
 from staywatch.llm.texts import text_chunks
+from staywatch.llm.word_hashes import hashed_words
 from staywatch.operators.skew import full_width
 from staywatch.workspace import stage
 
@@ -82,14 +82,6 @@ class NgramVocabulary:
         return read
 
 
-def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the lower-cased words between ASCII white space, and each text's number of words."""
-    words = [text.lower().encode().split() for text in texts]
-    n_words = np.fromiter(map(len, words), np.int64, len(words))
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, chain.from_iterable(words)), np.uint64, n_words.sum())
-    return hashes.view(np.int64), n_words
-
-
 def count_vocabulary(trusted: DataFrame, min_count: int, max_words: int) -> NgramVocabulary:
     """Count all words of ``text``. ``min_count`` rises as far as it must to leave at most ``max_words``."""
 

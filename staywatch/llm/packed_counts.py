@@ -71,8 +71,9 @@ def gathered(pieces: Iterable[Columns]) -> Iterator[Columns]:
 
 
 def by_shard(shards: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, Columns]]:
-    """Each shard with its rows, which keep their order."""
-    order = np.argsort(shards, kind="stable")
+    """Each shard, numbered from 0, with its rows, which keep their order."""
+    # NumPy sorts numbers of up to 16 bits by counting, which is several times faster.
+    order = np.argsort(shards.astype(np.min_scalar_type(int(shards.max(initial=0)))), kind="stable")
     for start, stop in pairwise([*run_starts(shards[order]), len(order)]):
         yield int(shards[order[start]]), tuple(column[order[start:stop]] for column in columns)
 

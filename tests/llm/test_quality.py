@@ -13,6 +13,7 @@ from pytest import approx
 from staywatch.llm import jobs, packed_counts
 from staywatch.llm.kneser_ney import train_trigram_model
 from staywatch.llm.quality import judge_quality
+from staywatch.llm.word_hashes import hashed_words
 from staywatch.sources.files import small_table
 from tests.brute_force import roc_auc
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -63,6 +64,18 @@ def test_blocks_keep_any_numbers(rows):
     assert np.array_equal(packed_counts.unpack(packed_counts.pack(*columns)), columns)
 
 
+@settings(deadline=None, max_examples=50, derandomize=True)
+@given(st.lists(st.text("aAİé🙂\x00\x08\x0e \t\x0b\r", max_size=60)))
+def test_words_share_a_hash_exactly_if_they_are_equal(drawn):
+    one_letter_apart = ["x" * place + "y" + "x" * (length - place) for length in range(42) for place in range(length)]
+    texts = [*drawn, *ODD_TEXTS[1:], " ".join(one_letter_apart), *one_letter_apart, *drawn]
+    words = [text.lower().encode().split() for text in texts]
+    hashes, n_words = hashed_words(texts)
+    assert n_words.tolist() == list(map(len, words))
+    listed = [word for own in words for word in own]
+    assert len(set(listed)) == len(set(hashes)) == len(set(zip(listed, hashes, strict=True)))
+
+
 def test_totals_summed_through_a_tree_count_every_block(spark, monkeypatch):
     monkeypatch.setattr(packed_counts, "FAN_IN", 4)
     tallies = [(number % 2, [number % 7, 100], [number % 5 + 1, 1]) for number in range(80)]
