@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywatch.concurrency import computed_once, side_by_side
 from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
 from staywatch.functions.numbers import constant, count_at_most, sum_where
 from staywatch.functions.parsing import named
@@ -125,7 +125,8 @@ class Preparation:
 
     def feature_table(self, only: ClientIds | None = None) -> DataFrame:
         """The numbered clean lines with their features."""
-        return self._featured(self._ranges, only).rows().select(*self._numbered_columns(), *FEATURE_COLUMNS)
+        ranges, _ = side_by_side(self.profile.sparkSession, lambda: self._ranges, lambda: self._hot_products)
+        return self._featured(ranges, only).rows().select(*self._numbered_columns(), *FEATURE_COLUMNS)
 
     def feature_extremes(self) -> DataFrame:
         """Rows that have the maxima of the feature table's numeric features, without any line being sorted.
@@ -152,9 +153,15 @@ class Preparation:
 
     def encoder(self, exclude: Collection[str] = ()) -> Encoder:
         """The encoder that fitting on the whole feature table would give, from summaries alone."""
-        numbers = fit_encoder(self.feature_extremes(), (), set(exclude) - set(CATEGORY_COLUMNS))
-        combinations = self.ledger.totals(*CATEGORY_COLUMNS, members=self.profile.select("client_id"))
-        levels = fit_encoder(combinations.select(*CATEGORY_COLUMNS), exclude=set(exclude) & set(CATEGORY_COLUMNS))
+
+        def fit_numbers() -> Encoder:
+            return fit_encoder(self.feature_extremes(), (), set(exclude) - set(CATEGORY_COLUMNS))
+
+        def fit_levels() -> Encoder:
+            combinations = self.ledger.totals(*CATEGORY_COLUMNS, members=self.profile.select("client_id"))
+            return fit_encoder(combinations.select(*CATEGORY_COLUMNS), exclude=set(exclude) & set(CATEGORY_COLUMNS))
+
+        numbers, levels = side_by_side(self.profile.sparkSession, fit_numbers, fit_levels)
         return Encoder(numbers.inputs + levels.inputs, numbers.maxima, levels.table)
 
     def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
@@ -182,37 +189,37 @@ class Preparation:
         ids = self.profile.filter(which).select("client_id")
         return join_back(self.ledger.clients, ids, ["client_id"], "left_semi")
 
-    @cached_property
+    @computed_once
     def _ranges(self) -> DataFrame:
         return ranges_from_counts(self.profile.select("client_id", *_CLIENT_FEATURES))
 
-    @cached_property
+    @computed_once
     def _products(self) -> DataFrame:
         clean_lines = self.ledger.clean_lines(members=self.profile.select("client_id"))
         return stage(pricing.product_price_profile(clean_lines, self.ledger.source), "product-prices")
 
-    @cached_property
+    @computed_once
     def _prices(self) -> DataFrame:
         return self._products.drop("n_lines", "n_priced")
 
-    @cached_property
+    @computed_once
     def _hot_products(self) -> list[int | None]:
         return heaviest_keys(self._products, ["product_id"], "n_lines")
 
-    @cached_property
+    @computed_once
     def _long_steps(self) -> int:
         if self._large is None:
             return 0
         return self.profile.agg(sum_where(~is_short("order_count"), F.col("order_count"))).first()[0]
 
-    @cached_property
+    @computed_once
     def _all_long_lines(self) -> DataFrame | None:
         if self._large_lines is None:
             return None
         clients = stage(self._listed(~is_short("order_count")), "large-clients")
         return number_long_histories(join_clients(self._large_lines, clients), self._order)
 
-    @cached_property
+    @computed_once
     def _long_prices(self) -> DataFrame:
         """For each large client and product, its own price and the product's."""
         pairs = self._all_long_lines.groupBy(*pricing.CLIENT_AND_PRODUCT)

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staywatch.concurrency import side_by_side
 from staywatch.defaults import REPORTING_DATE
 from staywatch.functions.parsing import quoted
 from staywatch.models.experiments import TrainingSet
@@ -69,9 +70,9 @@ def model_matrix(
 ) -> DataFrame:
     """Scale and encode every line of the feature table, and save the fit under ``output`` for reuse."""
     preparation = _prepare(spark, data_dir, as_of, clients)
-    encoder = preparation.encoder()
+    encoder, features = side_by_side(spark, preparation.encoder, preparation.feature_table)
     save_encoder(spark, encoder, output_folder(spark, output, "encoder"))
-    return encoding.model_matrix(preparation.feature_table(), encoder)
+    return encoding.model_matrix(features, encoder)
 
 
 def first_n_clients(
