@@ -7,19 +7,26 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import finite_or_null, sum_where
 from staywatch.functions.parsing import named
-from staywatch.operators.cleaning import filter_valid_lines, has_repeated, is_valid_line, listings, repeat_clients
+from staywatch.operators.cleaning import (
+    filter_valid_lines,
+    has_repeated,
+    hot_clients,
+    is_valid_line,
+    listings,
+    repeat_clients,
+)
 from staywatch.operators.metrics import summary_rows
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import join_salted
 from staywatch.sources.transactions import inspect_lines, screen_lines
 
 
 def rejected_lines(raw: DataFrame, clients: DataFrame) -> DataFrame:
     """Every line that yields no clean line, unchanged, with the first ``reason`` that applies."""
     repeated = repeat_clients(filter_valid_lines(screen_lines(raw).accepted)).withColumn("repeated", F.lit(True))
-    standing = listings(clients).join(repeated, "client_id", "left")
+    standing = listings(clients).join(repeated, "client_id", "left").withColumnRenamed("client_id", "buyer")
     line = F.col("typed")
     inspected = inspect_lines(raw).withColumn("buyer", line["client_id"])
-    judged = join_back(inspected, standing.withColumnRenamed("client_id", "buyer"), ["buyer"], "left")
+    judged = join_salted(inspected, standing, ["buyer"], hot_clients(raw), "left")
     reason = (
         F.when(F.col("offending_column").isNotNull(), "malformed")
         .when(F.col("n_listings").isNull(), "unknown_client")

@@ -16,7 +16,8 @@ from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
 from staywatch.functions.churn_rule import days_until, has_churned
 from staywatch.functions.numbers import nearest_rank
 from staywatch.operators.quantiles import one_row_per_quantile
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import heaviest_keys, join_salted
+from staywatch.workspace import stage
 
 PROFILE_COLUMNS = (
     "client_id",
@@ -98,13 +99,20 @@ def _gap_quantile(quantile: float) -> Column:
     return F.get(F.sort_array(F.collect_list("gap")), nearest_rank(F.count("gap"), quantile).cast("int"))
 
 
-def _per_client(lines: DataFrame, summary: DataFrame, name: str) -> DataFrame:
-    return join_back(lines.drop(name), summary.select("client_id", name), ["client_id"])
+def _per_client(lines: DataFrame, summary: DataFrame, *names: str) -> DataFrame:
+    """Give each line some columns of its client's ``summary``, whose ``order_count`` tells the hot clients."""
+    stored = stage(summary.select(*dict.fromkeys(["client_id", "order_count", *names])), "cadence")
+    hot = heaviest_keys(stored, ["client_id"], "order_count")
+    return join_salted(lines.drop(*names), stored.select("client_id", *names), ["client_id"], hot)
+
+
+def _counted(lines: DataFrame, *totals: Column) -> DataFrame:
+    return lines.groupBy("client_id").agg(F.count("*").alias("order_count"), *totals)
 
 
 def order_count(lines: DataFrame) -> DataFrame:
     """Add ``order_count``: the number of lines of the line's client."""
-    return _per_client(lines, lines.groupBy("client_id").agg(F.count("*").alias("order_count")), "order_count")
+    return _per_client(lines, _counted(lines), "order_count")
 
 
 def days_with_order(lines: DataFrame) -> DataFrame:
@@ -119,13 +127,14 @@ def mean_order_freq(lines: DataFrame) -> DataFrame:
 
 def quantile_order_freq(lines: DataFrame, quantile: float = 0.5, name: str = "median_order_freq") -> DataFrame:
     """Add an exact quantile of the client's gaps between order days. Null for a client with one day."""
-    return _per_client(lines, order_days(lines).groupBy("client_id").agg(_gap_quantile(quantile).alias(name)), name)
+    totals = [F.sum("n_lines").alias("order_count"), _gap_quantile(quantile).alias(name)]
+    return _per_client(lines, order_days(lines).groupBy("client_id").agg(*totals), name)
 
 
 def days_since_last_order(lines: DataFrame, as_of: date | str = REPORTING_DATE) -> DataFrame:
     """Add ``days_since_last_order``, which is negative for a client that has ordered after ``as_of``."""
     silence = days_until(as_of, F.max("date_order")).alias("days_since_last_order")
-    return _per_client(lines, lines.groupBy("client_id").agg(silence), "days_since_last_order")
+    return _per_client(lines, _counted(lines, silence), "days_since_last_order")
 
 
 def churn_label(rows: DataFrame, threshold: float = CHURN_THRESHOLD, as_of: date | str = REPORTING_DATE) -> DataFrame:
@@ -135,6 +144,6 @@ def churn_label(rows: DataFrame, threshold: float = CHURN_THRESHOLD, as_of: date
     """
     missing = [name for name in ("days_since_last_order", "q100_order_freq") if name not in rows.columns]
     if missing:
-        rows = join_back(rows, client_profile(rows, as_of).select("client_id", *missing), ["client_id"])
+        rows = _per_client(rows, client_profile(rows, as_of), *missing)
     churned = has_churned(F.col("days_since_last_order"), F.col("q100_order_freq"), threshold)
     return rows.withColumn("churned", churned.cast("int"))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.operators.skew import join_back
+from staywatch.functions.parsing import as_whole_number
+from staywatch.operators.skew import frequent_keys, heaviest_keys, join_salted
 from staywatch.sources.clients import ClientIds, client_id_table
+from staywatch.workspace import stage
 
 
 def is_valid_line(prefix: str = "") -> Column:
@@ -24,10 +28,18 @@ def filter_valid_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(is_valid_line())
 
 
-def join_clients(lines: DataFrame, clients: DataFrame) -> DataFrame:
-    """Attach the client table. Lines of unlisted clients vanish, and a client listed twice doubles its lines."""
+def hot_clients(lines: DataFrame) -> list[int]:
+    """Hashes of the clients with too many raw or typed lines for one task of a join."""
+    return frequent_keys(lines.select(as_whole_number(lines.schema["client_id"]).alias("client_id")), ["client_id"])
+
+
+def join_clients(lines: DataFrame, clients: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
+    """Attach the client table. Lines of unlisted clients vanish, and a client listed twice doubles its lines.
+
+    The lines of the :func:`hot_clients` given as ``hot`` are spread over all tasks.
+    """
     has_id = F.col("client_id").isNotNull()
-    return join_back(lines.filter(has_id), clients.filter(has_id), ["client_id"])
+    return join_salted(lines.filter(has_id), clients.filter(has_id), ["client_id"], hot)
 
 
 def listings(clients: DataFrame, *keys: str) -> DataFrame:
@@ -38,13 +50,14 @@ def listings(clients: DataFrame, *keys: str) -> DataFrame:
 
 def repeat_clients(lines: DataFrame) -> DataFrame:
     """The ids of the clients with at least two distinct order days."""
-    repeated = lines.groupBy("client_id").agg(has_repeated(F.col("date_order")).alias("repeated"))
-    return repeated.filter("repeated").select("client_id")
+    return _repetition(lines).filter("repeated").select("client_id")
 
 
 def filter_repeat_clients(lines: DataFrame) -> DataFrame:
     """Drop clients with a single order day, who have no rhythm to break. Apply it to valid lines."""
-    return join_back(lines, repeat_clients(lines), ["client_id"])
+    buyers = stage(_repetition(lines), "buyers")
+    hot = heaviest_keys(buyers, ["client_id"], "n_lines")
+    return join_salted(lines, buyers.filter("repeated").select("client_id"), ["client_id"], hot)
 
 
 def select_clients(rows: DataFrame, ids: ClientIds) -> DataFrame:
@@ -59,3 +72,8 @@ def first_n_clients(rows: DataFrame, count: int | None) -> DataFrame:
     ids = rows.select("client_id").dropna().distinct()
     highest = ids.orderBy("client_id").limit(count).agg(F.max("client_id")).first()[0]
     return rows.filter(F.col("client_id") <= F.lit(highest))
+
+
+def _repetition(lines: DataFrame) -> DataFrame:
+    repeated = has_repeated(F.col("date_order")).alias("repeated")
+    return lines.groupBy("client_id").agg(repeated, F.count("*").alias("n_lines"))

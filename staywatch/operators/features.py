@@ -73,7 +73,7 @@ class Preparation:
     def __init__(self, ledger: Ledger) -> None:
         self.ledger = ledger
         self._order = history_order(ledger.lines, ledger.clients)
-        buyers = stage(ledger.buyers(), "buyers")
+        self._buyers = buyers = stage(ledger.buyers(), "buyers")
         self.profile = buyers.filter("is_clean").drop("is_clean")
         # Buyers that cleaning drops count too, or a large one would reach the shuffle by client before it is dropped.
         self._large = settled(buyers.filter(~is_short("order_count")).select("client_id"))
@@ -195,7 +195,7 @@ class Preparation:
 
     @computed_once
     def _products(self) -> DataFrame:
-        clean_lines = self.ledger.clean_lines(members=self.profile.select("client_id"))
+        clean_lines = self.ledger.clean_lines(self.profile.select("client_id"), self._hot_clients)
         return stage(pricing.product_price_profile(clean_lines, self.ledger.source), "product-prices")
 
     @computed_once
@@ -203,9 +203,13 @@ class Preparation:
         return self._products.drop("n_lines", "n_priced")
 
     @computed_once
-    def _hot_products(self) -> list[int | None]:
+    def _hot_products(self) -> list[int]:
         return heaviest_keys(self._products, ["product_id"], "n_lines")
 
+    @computed_once
+    def _hot_clients(self) -> list[int]:
+        return [] if self._large is None else heaviest_keys(self._buyers, ["client_id"], "order_count")
+
     @computed_once
     def _long_steps(self) -> int:
         if self._large is None:
@@ -217,7 +221,7 @@ class Preparation:
         if self._large_lines is None:
             return None
         clients = stage(self._listed(~is_short("order_count")), "large-clients")
-        return number_long_histories(join_clients(self._large_lines, clients), self._order)
+        return number_long_histories(join_clients(self._large_lines, clients, self._hot_clients), self._order)
 
     @computed_once
     def _long_prices(self) -> DataFrame:

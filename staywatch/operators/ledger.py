@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from functools import cached_property
@@ -11,7 +12,14 @@ from pyspark.sql import functions as F
 
 from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
 from staywatch.operators import cadence
-from staywatch.operators.cleaning import filter_valid_lines, has_repeated, join_clients, listings, repeat_clients
+from staywatch.operators.cleaning import (
+    filter_valid_lines,
+    has_repeated,
+    hot_clients,
+    join_clients,
+    listings,
+    repeat_clients,
+)
 from staywatch.operators.pricing import units
 from staywatch.operators.skew import join_back
 from staywatch.sources.clients import parsed_clients
@@ -25,7 +33,7 @@ class Ledger:
     The *clean lines* are the valid lines, joined to the client table, of clients with at least two
     order days. Most questions about them do not need that join line by line: the lines are summed
     per client first, and the sums multiplied by the number of times the client is listed. Every
-    method is lazy. With ``clean=False`` only the join applies.
+    result is lazy. With ``clean=False`` only the join applies.
     """
 
     source: DataFrame
@@ -73,9 +81,18 @@ class Ledger:
         lines = self.lines.filter(F.col("client_id").isNotNull())
         return filter_valid_lines(lines) if self.clean else lines
 
-    def clean_lines(self, members: DataFrame | None = None) -> DataFrame:
-        """The clean lines. ``members`` may name a table with one row per clean client, to save finding them."""
-        return join_clients(self.candidate_lines, self._of_members(self.clients, members))
+    @cached_property
+    def hot_clients(self) -> list[int]:
+        """The clients whose lines a join spreads over all tasks. Finding them reads the lines' ids once."""
+        return hot_clients(self.source)
+
+    def clean_lines(self, members: DataFrame | None = None, hot: Sequence[int] | None = None) -> DataFrame:
+        """The clean lines.
+
+        To save finding them, ``members`` may give a row per clean client, and ``hot`` the :attr:`hot_clients`.
+        """
+        clients = self._of_members(self.clients, members)
+        return join_clients(self.candidate_lines, clients, self.hot_clients if hot is None else hot)
 
     def lines_with(self, *features: str) -> DataFrame:
         """The clean lines with some columns of their client's :meth:`profile`, which also tells who is clean."""

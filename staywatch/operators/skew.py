@@ -26,9 +26,7 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     step counts on the join's partitioning. Matching null-safely ensures the first, and handing on
     the keys as new columns ensures the second.
     """
-    prefix = "_summary_"
-    while any(name.lower().startswith(prefix) for name in rows.columns):
-        prefix += "_"
+    prefix = _unused_prefix("_summary_", rows.columns)
     twins = {key: prefix + key for key in keys}
     same_group = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
     joined = rows.join(summary.withColumnsRenamed(twins), F.expr(same_group), how)
@@ -36,22 +34,33 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     return joined.withColumns(renewed).drop(*twins.values())
 
 
-def heaviest_keys(summary: DataFrame, keys: Sequence[str], count: str) -> list[int]:
-    """Hashes of the groups with more than :data:`HOT_ROWS` rows, or of the :data:`FEW_KEYS` largest of them."""
-    hot = summary.filter(F.col(count) > HOT_ROWS).orderBy(F.desc(count), *keys).limit(FEW_KEYS)
+def heaviest_keys(summary: DataFrame, keys: Sequence[str], count: str, above: int | None = None) -> list[int]:
+    """Hashes of the groups with more than :data:`HOT_ROWS` rows, or of the :data:`FEW_KEYS` largest of them.
+
+    ``above`` gives a lower bound for a join that makes wide rows.
+    """
+    hot = summary.filter(F.col(count) > (above or HOT_ROWS)).orderBy(F.desc(count), *keys).limit(FEW_KEYS)
     return [hashed for (hashed,) in hot.select(F.xxhash64(*keys)).collect()]
 
 
-def join_salted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], hot: Sequence[int]) -> DataFrame:
+def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The :func:`heaviest_keys` of rows that have no stored summary, from one pass over the keys alone."""
+    return heaviest_keys(rows.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows")
+
+
+def join_salted(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str = "inner"
+) -> DataFrame:
     """:func:`join_back`, with the rows of the :func:`heaviest_keys` spread out by the partition that they come from.
 
     Adaptive execution measures compressed bytes, and so overlooks a key whose rows are copies of each other.
     """
     if not hot:
-        return join_back(rows, summary, keys)
+        return join_back(rows, summary, keys, how)
+    salt = _unused_prefix("_salt", [*rows.columns, *summary.columns])
     salts = F.when(F.xxhash64(*keys).isin(list(hot)), full_width(rows)).otherwise(1)
-    copies = summary.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_back(rows.withColumn("_salt", F.spark_partition_id() % salts), copies, [*keys, "_salt"]).drop("_salt")
+    copies = summary.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_back(rows.withColumn(salt, F.spark_partition_id() % salts), copies, [*keys, salt], how).drop(salt)
 
 
 def join_counted(rows: DataFrame, summary: DataFrame, keys: Sequence[str], count: str) -> DataFrame:
@@ -87,3 +96,9 @@ def keys_larger_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFr
     """The keys that have more than ``limit`` rows, if there are any."""
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     return settled(sizes.filter(F.col("_rows") > limit).drop("_rows"))
+
+
+def _unused_prefix(prefix: str, columns: Sequence[str]) -> str:
+    while any(name.lower().startswith(prefix) for name in columns):
+        prefix += "_"
+    return prefix

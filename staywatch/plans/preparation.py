@@ -34,7 +34,7 @@ def load_client_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_clients(spark: SparkSession, data_dir: str, clients: str | None = None) -> DataFrame:
     """Attach the relationship quality to every loaded line of a listed client."""
     ledger = open_ledger(spark, data_dir, clients)
-    return cleaning.join_clients(ledger.lines, ledger.clients)
+    return cleaning.join_clients(ledger.lines, ledger.clients, ledger.hot_clients)
 
 
 def filter_valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:

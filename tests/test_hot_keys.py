@@ -12,7 +12,8 @@ from staywatch.models import batches, segments
 from staywatch.models.network import Network
 from staywatch.models.scoring import score_sequences
 from staywatch.models.training import TrainingSettings, shuffled_batches, train_networks
-from staywatch.operators import cadence, histories, pricing, ranking, skew
+from staywatch.operators import audits, cadence, cleaning, histories, pricing, ranking, skew
+from staywatch.operators.ledger import Ledger
 from staywatch.plans import encoding, features, preparation, reports, scoring, streams
 from staywatch.sources.files import small_table
 from tests import brute_force
@@ -45,6 +46,10 @@ def tiny_segments(monkeypatch, spark_settings):
     [
         preparation.prepare_transactions,
         preparation.select_clients,
+        preparation.join_clients,
+        preparation.filter_repeat_clients,
+        preparation.rejected_lines,
+        features.churn_label,
         features.add_features,
         features.quantile_item_price,
         features.relative_price,
@@ -115,6 +120,30 @@ def test_joins_on_a_hot_key_are_split_when_nothing_can_be_broadcast(spark, spark
         assert final_plan.count("SortMergeJoin(skew=true)") == final_plan.count("SortMergeJoin") > 0
 
 
+@pytest.mark.parametrize(
+    "join",
+    [
+        lambda ledger: ledger.clean_lines(),
+        lambda ledger: cleaning.filter_repeat_clients(ledger.lines),
+        lambda ledger: cadence.churn_label(ledger.lines),
+        lambda ledger: audits.rejected_lines(ledger.source, ledger.clients.filter("client_id != 7")),
+    ],
+    ids=["clean lines", "repeat clients", "churn label", "rejected lines"],
+)
+def test_a_hot_client_is_spread_out_even_if_its_lines_are_copies(spark, low_limits, spark_settings, join):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    raw = spark.range(0, 8_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, '2019-01-01', '2019-02-01') AS date_order",
+        "'2019-03-01' AS date_invoice",
+        *[f"7 AS {name}" for name in ("product_id", "client_id", "sales_net", "quantity", "branch_id")],
+        *[f"'own' AS {name}" for name in ("order_channel", "_salt")],
+    )
+    clients = small_table(spark, [(7, "good"), (8, "poor")], "client_id bigint, quali_relation string")
+    rows = join(Ledger(raw, clients)).select(F.spark_partition_id(), "_salt").collect()
+    assert Counter(kept for _, kept in rows) == {"own": 8_000}
+    assert max(Counter(task for task, _ in rows).values()) <= 4_000
+
+
 def test_long_histories_get_the_same_scores_on_every_day(spark, data_dir, database, low_limits):
     tensors, expected = brute_force.exported_tensors(database), {}
     for client, rows in brute_force.exported_inputs(database).items():
