@@ -6,11 +6,15 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One way to state a licence. ``licence`` is an SPDX identifier where there is one."""
+    """One way to state a licence. ``licence`` is an SPDX identifier where there is one.
+
+    ``includes`` names the licences whose wording is part of this one's, and which a match therefore rules out.
+    """
 
     licence: str
     kind: str
     text: str
+    includes: tuple[str, ...] = ()
 
 
 # Each licence with its kind and the names that one-line notices call it by.
@@ -21,12 +25,16 @@ _LICENCES = {
     "BSD-2-Clause": ("permissive", ["the BSD 2-Clause License"]),
     "BSD-3-Clause": ("permissive", ["the BSD 3-Clause License"]),
     "Apache-2.0": ("permissive", ["the Apache License, Version 2.0", "the Apache 2.0 License"]),
+    "MPL-1.1": ("copyleft", []),
     "MPL-2.0": ("copyleft", ["the Mozilla Public License, version 2.0"]),
+    "GPL-1.0": ("copyleft", []),
     "GPL-2.0": ("copyleft", ["the GNU General Public License, version 2", "the GPLv2", "the GPL v2"]),
     "GPL-3.0": ("copyleft", ["the GNU General Public License, version 3", "the GPLv3", "the GPL v3"]),
+    "LGPL-2.0": ("copyleft", []),
     "LGPL-2.1": ("copyleft", ["the GNU Lesser General Public License, version 2.1"]),
     "LGPL-3.0": ("copyleft", ["the GNU Lesser General Public License, version 3"]),
     "AGPL-3.0": ("copyleft", ["the GNU Affero General Public License, version 3"]),
+    "GFDL-1.2": ("copyleft", []),
     "GFDL-1.3": ("copyleft", ["the GNU Free Documentation License, version 1.3"]),
     "CC-BY-4.0": ("permissive", ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"]),
     "CC-BY-SA-4.0": (
@@ -48,6 +56,9 @@ _LICENCES = {
     "All-Rights-Reserved": ("restricted", []),
 }
 
+# The licences whose text holds the wording of others.
+_INCLUDES = {"BSD-2-Clause": ("All-Rights-Reserved",), "BSD-3-Clause": ("All-Rights-Reserved", "BSD-2-Clause")}
+
 # How one-line notices begin.
 _OPENINGS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
 
@@ -56,13 +67,20 @@ _GNU_NOTICE = """This {} is free software: you can redistribute it and/or modify
     GNU {} Public License as published by the Free Software Foundation, either version {} of the License,
     or (at your option) any later version."""
 _GNU_TERMS = {
+    "GPL-1.0": ("program", "General", "1"),
     "GPL-2.0": ("program", "General", "2"),
     "GPL-3.0": ("program", "General", "3"),
+    "LGPL-2.0": ("library", "Library General", "2"),
     "LGPL-2.1": ("library", "Lesser General", "2.1"),
     "LGPL-3.0": ("library", "Lesser General", "3"),
     "AGPL-3.0": ("program", "Affero General", "3"),
 }
 
+# The standard notice of the GNU licence for documents, with room for its version.
+_GFDL_NOTICE = """Permission is granted to copy, distribute and/or modify this document under the terms of the GNU
+    Free Documentation License, Version {} or any later version published by the Free Software Foundation;
+    with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts."""
+
 # The paragraph of each licence or standard header that tells it from the others.
 _PARAGRAPHS = {
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -83,12 +101,23 @@ _PARAGRAPHS = {
         except in compliance with the License. You may obtain a copy of the License at""",
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
         the MPL was not distributed with this file, You can obtain one at""",
+    "MPL-1.1": """The contents of this file are subject to the Mozilla Public License Version 1.1 (the "License");
+        you may not use this file except in compliance with the License.""",
+    "GFDL-1.2": _GFDL_NOTICE.format("1.2"),
+    "GFDL-1.3": _GFDL_NOTICE.format("1.3"),
+    "CC0-1.0": "CC0 1.0 Universal",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "All-Rights-Reserved": "All rights reserved.",
 } | {licence: _GNU_NOTICE.format(*terms) for licence, terms in _GNU_TERMS.items()}
 
+# The whole text of this licence holds no standard notice, and is known by its opening.
+_LESSER_GPL_OPENING = """This version of the GNU Lesser General Public License incorporates the terms and conditions
+    of version 3 of the GNU General Public License, supplemented by the additional permissions listed below."""
+
 COMMON_LICENCES = (
-    *(Template(licence, _LICENCES[licence][0], paragraph) for licence, paragraph in _PARAGRAPHS.items()),
+    *(Template(name, _LICENCES[name][0], text, _INCLUDES.get(name, ())) for name, text in _PARAGRAPHS.items()),
+    Template("LGPL-3.0", "copyleft", _LESSER_GPL_OPENING),
+    *(Template(licence, kind, f"SPDX-License-Identifier: {licence}") for licence, (kind, _) in _LICENCES.items()),
     *(
         Template(licence, kind, f"{opening} {name}")
         for licence, (kind, names) in _LICENCES.items()

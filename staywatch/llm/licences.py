@@ -30,7 +30,8 @@ def scan_licences(
 
     The whole text and each of its paragraphs, lines and sentences is compared with the templates,
     ignoring case, punctuation and line wrapping. A passage states the licence of its closest
-    template if their Dice coefficient reaches ``threshold``. Ties go to the earlier template.
+    template if their Dice coefficient reaches ``threshold``. Ties go to the earlier template. A licence
+    is left out if a matching template ``includes`` it.
 
     Two filters save work and lose nothing. A passage is compared only with templates whose number
     of bigrams allows the threshold, and only if it has one of the words that no match can lack.
@@ -46,11 +47,11 @@ def scan_licences(
     anchors = constant(sorted({word for own in pairs for word in _anchors(own, least_ratio)}), "array<string>")
     known = constant(
         [
-            {"rank": rank, "licence": template.licence, "kind": template.kind, "bigrams": list(map(" ".join, own))}
-            for rank, (template, own) in enumerate(zip(templates, pairs))
+            {"rank": rank, "licence": name, "kind": kind, "includes": includes, "bigrams": list(map(" ".join, own))}
+            for rank, ((name, kind, _, includes), own) in enumerate(zip(templates, pairs))
             if own
         ],
-        "array<struct<rank int, licence string, kind string, bigrams array<string>>>",
+        "array<struct<rank int, licence string, kind string, includes array<string>, bigrams array<string>>>",
     )
 
     content = whole_text(text)
@@ -59,7 +60,8 @@ def scan_licences(
     anchored = F.filter(F.transform(worth_a_look, _words), lambda words: F.arrays_overlap(words, anchors))
     closest = F.transform(F.transform(anchored, _bigrams), lambda own: _closest(own, known, least_ratio))
     matches = F.sort_array(F.filter(closest, lambda match: match["dice"] >= threshold), asc=False)
-    return add_fields(docs, F.transform(F.array(matches), _summary)[0], ["licence", "licence_kind", "dice", "licences"])
+    stated = F.transform(F.array(matches), _without_included)
+    return add_fields(docs, F.transform(stated, _summary)[0], ["licence", "licence_kind", "dice", "licences"])
 
 
 def _words(text: Column) -> Column:
@@ -95,12 +97,19 @@ def _closest(bigrams: Column, templates: Column, least_ratio: float) -> Column:
     def compared(template: Column) -> Column:
         shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
         dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-        named = [template[field].alias(field) for field in ("licence", "kind")]
+        named = [template[field].alias(field) for field in ("licence", "kind", "includes")]
         return F.struct(dice.alias("dice"), (-template["rank"]).alias("precedence"), *named)
 
     return F.array_max(F.transform(F.filter(templates, within_bounds), compared))
 
 
+def _without_included(matches: Column) -> Column:
+    def others(included: Column) -> Column:
+        return F.filter(matches, lambda match: ~F.array_contains(included, match["licence"]))
+
+    return F.transform(F.array(F.array_distinct(F.flatten(matches["includes"]))), others)[0]
+
+
 def _summary(matches: Column) -> Column:
     """The result columns, from a text's matches in falling order."""
 

@@ -60,6 +60,22 @@ def test_notices_and_odd_rows(spark):
     assert scan_licences(docs.limit(0)).collect() == []
 
 
+def test_source_file_headers(spark):
+    wording = {template.licence: template.text for template in reversed(COMMON_LICENCES)}
+    two_clauses, third = wording["BSD-2-Clause"], wording["BSD-3-Clause"].replace("copyright holder", "Made Up Ltd")
+    cases = {
+        "// SPDX-License-Identifier: GPL-2.0-only\nint main;": ["GPL-2.0"],
+        "# SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: Made-Up-2.0": [],
+        f"Copyright Made Up Ltd. All rights reserved.\n\n{two_clauses}": ["BSD-2-Clause"],
+        f"{two_clauses}\n\n3. {third}": ["BSD-3-Clause"],
+        f"{two_clauses}\n\nReleased under the BSD 3-Clause License": ["BSD-2-Clause", "BSD-3-Clause"],
+    }
+    rows = in_id_order(scan_licences(documents(spark, list(cases))))
+    assert [[match.licence for match in row.licences] for row in rows] == list(cases.values())
+    assert [row.licence for row in rows] == [next(iter(stated), None) for stated in cases.values()]
+
+
 def test_ties_go_to_the_earlier_template_and_none_match_nothing(spark):
     docs = documents(spark, ["share it freely"])
     twins = [Template("Z", "open", "Share it freely."), Template("A", "open", "share, it freely"), Template("", "", "")]
