@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import join_back, join_salted
 from staywatch.workspace import stage
 
 # The most rows of a few numbers each that are broadcast to spare the texts a shuffle.
@@ -58,12 +58,13 @@ def sample_per_label(examples: DataFrame, limit: int) -> DataFrame:
     return join_back(shortlist, cutoffs, ["label"]).filter("draw <= last").drop("last")
 
 
-def crossing_keys(rows: DataFrame, goals: DataFrame) -> DataFrame:
+def crossing_keys(rows: DataFrame, goals: DataFrame, hot: Sequence[int] = ()) -> DataFrame:
     """For each ``group``, the smallest ``key`` at which the running total of ``weight`` reaches its positive ``goal``.
 
     Returns ``group``, ``goal``, ``key``, the total ``before`` that key, and the total ``through`` it.
     Nothing is sorted: each step sums the weights by bucket and keeps the bucket that holds the goal,
-    so a group of any size costs a few partial aggregations. Keys are whole numbers below 2**62.
+    so a group of any size costs a few partial aggregations. Keys are whole numbers below 2**62. The
+    ``hot`` groups are salted, which matters once there are too many groups to broadcast.
     """
     totals = [F.min("key").alias("low"), F.max("key").alias("high"), F.sum("weight").alias("through")]
     whole = rows.groupBy("group").agg(*totals).withColumn("before", F.lit(0).cast("long"))
@@ -71,7 +72,7 @@ def crossing_keys(rows: DataFrame, goals: DataFrame) -> DataFrame:
     bucket = F.expr(f"(key - low) div ((high - low) div {CUTOFF_BUCKETS} + 1)")
     through = F.col("before") + F.sum("through").over(Window.partitionBy("group").orderBy("low"))
     while not search.filter("low < high").isEmpty():
-        inside = join_back(rows, search, ["group"]).filter("key BETWEEN low AND high")
+        inside = join_salted(rows, search, ["group"], hot).filter("key BETWEEN low AND high")
         buckets = inside.groupBy("group", "goal", "before", bucket.alias("bucket")).agg(*totals)
         running = buckets.withColumns({"before": through - F.col("through"), "through": through})
         search = stage(running.filter("before < goal AND goal <= through").drop("bucket"), "cutoffs")

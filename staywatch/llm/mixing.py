@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import finite_or_null, sum_where
 from staywatch.llm.frames import crossing_keys, unused_name
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import frequent_keys, join_back, join_salted
 from staywatch.workspace import stage
 
 
@@ -65,17 +65,17 @@ def mix_sources(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 2)
     lots = stage(sized.select(F.col("source").alias("group"), draw.alias("key"), F.col("size").alias("weight")), "lots")
     sizes = lots.groupBy(F.col("group").alias("source")).agg(F.sum("weight").alias("source_size"))
-    targets = source_targets(sizes, weights, volume, max_epochs)
+    targets, hot = source_targets(sizes, weights, volume, max_epochs), frequent_keys(lots, ["group"])
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     remainder = F.col("target") - epochs * F.col("source_size")
     goals = targets.select(F.col("source").alias("group"), remainder.alias("goal")).filter("goal > 0")
     cutoff = unused_name(sized, "cutoff")
     nearer = F.expr("IF(through - goal <= goal - before, key, key - 1)")
-    cutoffs = crossing_keys(lots, goals).select(F.col("group").alias("source"), nearer.alias(cutoff))
+    cutoffs = crossing_keys(lots, goals, hot).select(F.col("group").alias("source"), nearer.alias(cutoff))
     plan = stage(join_back(targets, cutoffs, ["source"], "left"), "mix")
 
-    planned = join_back(sized.drop("source_size", "target"), plan, ["source"], "left")
+    planned = join_salted(sized.drop("source_size", "target"), plan, ["source"], hot, "left")
     copies = epochs + F.when(draw <= F.col(cutoff), 1).otherwise(0)
     return planned.withColumns({"taken": copies * F.col("size"), "copies": copies}).drop(cutoff)
 

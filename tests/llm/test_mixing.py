@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from staywatch.llm import frames, jobs
 from staywatch.llm.mixing import mix_sources, repeat_documents, source_targets
+from staywatch.operators import skew
 from staywatch.sources.files import small_table
 from tests.llm.made_up import prose, with_clashing_columns
 
@@ -47,6 +48,7 @@ def test_the_standard_mix_meets_its_targets_whatever_the_row_order(spark, monkey
         assert abs(sum(row.taken for row in own) - targets[source]) <= max(row.size for row in own) / 2
 
     monkeypatch.setattr(frames, "CUTOFF_BUCKETS", 32)
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
     again = repeat_documents(jobs.standard_mix(small_table(spark, rows[::-1], SCHEMA).repartition(3)))
     expected = Counter((row.doc_id, epoch) for row in found for epoch in range(1, row.copies + 1))
     assert Counter(map(tuple, again.select("doc_id", "epoch").collect())) == expected
