@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star (Kiveris et al., 2014).
 
 Both steps need only each node's smallest neighbour, which is a partial aggregate. So no task ever
-gathers the neighbours of a node, however many it has.
+gathers the neighbours of a node, however many it has, and the links of a hub are salted where
+they are handed that neighbour.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import frequent_keys, join_salted
 from staywatch.workspace import stage
 
 
@@ -22,28 +23,33 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     edges = stage(edges.distinct(), "stars")
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)), "stars")
+        hubs = frequent_keys(_ends(edges), ["id"])
+        edges = stage(_small_star(_large_star(edges, hubs), hubs), "stars")
     return edges
 
 
-def _smallest_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("smallest"))
+def _with_smallest_neighbour(edges: DataFrame, end: str, hubs: list[int], how: str = "inner") -> DataFrame:
+    smallest = edges.groupBy(F.col("node").alias(end)).agg(F.min("root").alias("smallest"))
+    return join_salted(edges, smallest, [end], hubs, how)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     """Every node hands its larger neighbours to its smallest one."""
-    joined = join_back(edges, _smallest_neighbours(edges, "root"), ["root"], "left")
+    joined = _with_smallest_neighbour(edges, "root", hubs, "left")
     return joined.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
     """Every node hands itself and its smaller neighbours to its smallest one."""
-    joined = join_back(edges, _smallest_neighbours(edges, "node"), ["node"])
+    joined = _with_smallest_neighbour(edges, "node", hubs)
     return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 
+def _ends(edges: DataFrame) -> DataFrame:
+    return edges.select(F.posexplode(F.array("root", "node")).alias("is_larger", "id"))
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node with a smaller neighbour has any other."""
-    ends = edges.select(F.posexplode(F.array("root", "node")).alias("is_larger", "id"))
     tangled = (F.max("is_larger") == 1) & (F.count("*") > 1)
-    return ends.groupBy("id").agg(tangled.alias("tangled")).filter("tangled").count() == 0
+    return _ends(edges).groupBy("id").agg(tangled.alias("tangled")).filter("tangled").count() == 0

@@ -8,6 +8,8 @@ bucket too large for one tile is thinned first, in two ways that lose no link:
   linear time. Members that share a pivot need not meet again.
 - A member with too many minima that no other has cannot pass the screening. This removes the
   documents that share nothing but a common passage.
+
+A group of exact copies or a bucket that is too large for one task is salted in every join on its key.
 """
 
 from __future__ import annotations
@@ -27,12 +29,15 @@ from staywatch.llm.minhash import MinHash, first_reachable
 from staywatch.llm.texts import annotate, whole_text
 from staywatch.models.batches import whole_runs
 from staywatch.operators.ranking import top_rows
-from staywatch.operators.skew import full_width, join_back
+from staywatch.operators.skew import full_width, heaviest_keys, join_back, join_counted, join_salted
 from staywatch.workspace import stage
 
 # A tile holds one or two blocks of about this many documents. A document counts once per this many shingles.
 BLOCK_LOAD, SHINGLES_PER_LOAD = 256, 4_096
 
+# The most copies of one member's shingle set that a single task hands out.
+HOT_SEATS = 2_000
+
 # ``version`` is a hash of the text, and tells apart the rows that share an id.
 _MEMBER = ["doc_id", "version"]
 
@@ -54,8 +59,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash(), text: s
         first = F.min(F.struct(*_MEMBER, "n_shingles", "signature")).alias("first")
         members = usable.groupBy("digest").agg(first, F.count("*").alias("copies"))
         members = stage(members.select("digest", "copies", "first.*"), "members")
-        originals = members.filter("copies > 1").select("digest", F.col("doc_id").alias("root"))
-        same_set = join_back(usable, originals, ["digest"]).select("doc_id", "root")
+        originals = members.filter("copies > 1").select("digest", "copies", F.col("doc_id").alias("root"))
+        same_set = join_counted(usable, originals, ["digest"], "copies").select("doc_id", "root")
         roots = connected_components(same_set.union(_near_links(members, texts, minhash)))
     grouped = join_back(signed.select("doc_id", "n_shingles"), roots.toDF("doc_id", "root"), ["doc_id"], "left")
     component = F.coalesce("root", "doc_id").alias("component_id")
@@ -78,20 +83,20 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), text: st
 
 def _near_links(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Confirmed links ``(doc_id, root)`` that connect the members as all of their links would."""
-    slots = stage(_shared_buckets(members, minhash), "buckets")
+    slots, hot = _shared_buckets(members, minhash)
     seat = [F.col("bucket").alias("tile"), F.lit(0).alias("side"), F.col("doc_id").alias("label")]
     seats = slots.filter(F.col("bucket_load") <= BLOCK_LOAD).select(*_MEMBER, "band", *seat)
     crowd = slots.filter(F.col("bucket_load") > BLOCK_LOAD)
     if crowd.isEmpty():
         return _confirmed(_screened(seats, members, minhash), texts, minhash).drop("version")
-    followers = stage(_with_pivots(crowd), "followers")
+    followers = stage(_with_pivots(crowd, hot), "followers")
     pair = F.array(F.struct("pivot.doc_id", "pivot.version"), F.struct(*_MEMBER))
     duos = followers.select(F.xxhash64(*_MEMBER).alias("tile"), F.posexplode(pair).alias("side", "member"))
     stars = _confirmed(duos.select("tile", "side", "member.*"), texts, minhash)
     labels = join_back(followers, stars, _MEMBER, "left").select(*_MEMBER, F.coalesce("root", "doc_id").alias("label"))
     labels = stage(labels, "labels")
     hopeful = join_back(labels, _loners(join_back(members, labels, _MEMBER), minhash), _MEMBER, "left_anti")
-    seats = seats.unionByName(_crowd_tiles(stage(join_back(crowd, hopeful, _MEMBER), "crowd")))
+    seats = seats.unionByName(_crowd_tiles(stage(join_back(crowd, hopeful, _MEMBER), "crowd"), hot))
     links = _confirmed(_screened(seats, members, minhash), texts, minhash)
     return links.drop("version").union(labels.drop("version"))
 
@@ -102,25 +107,30 @@ def _signature_parts(count: int, width: int) -> Column:
     return F.array(*[F.expr(f"xxhash64({i}, substring(signature, {i * size + 1}, {size}))") for i in range(count)])
 
 
-def _shared_buckets(members: DataFrame, minhash: MinHash) -> DataFrame:
-    """Who is in which bucket of several members. Of buckets with the same members only the first band's is kept."""
+def _shared_buckets(members: DataFrame, minhash: MinHash) -> tuple[DataFrame, list[int]]:
+    """Who is in which bucket of several members, and the hot buckets.
+
+    Of buckets with the same members only the first band's is kept.
+    """
     load = F.ceil(F.col("n_shingles") / SHINGLES_PER_LOAD).alias("load")
     bands = F.posexplode(_signature_parts(minhash.bands, minhash.rows)).alias("band", "bucket")
     slots = members.select(*_MEMBER, load, bands)
     roster = F.bit_xor(F.xxhash64(*_MEMBER)).alias("roster")
     sizes = [F.count("*").alias("size"), F.sum("load").alias("bucket_load")]
     buckets = slots.groupBy("bucket").agg(roster, *sizes, F.min("band").alias("band")).filter("size > 1")
+    buckets = stage(buckets, "bucket-sizes")
+    hot = heaviest_keys(buckets, ["bucket"], "size")
     firsts = buckets.groupBy("roster", "bucket_load").agg(F.min_by("bucket", "band").alias("bucket"))
-    return join_back(slots, firsts.drop("roster"), ["bucket"])
+    return stage(join_salted(slots, firsts.drop("roster"), ["bucket"], hot), "buckets"), hot
 
 
-def _with_pivots(crowd: DataFrame) -> DataFrame:
+def _with_pivots(crowd: DataFrame, hot: list[int]) -> DataFrame:
     """Each member of a crowded bucket with its most central bucket mate: the one whose buckets are fullest."""
     own = F.collect_list("bucket").alias("own")
     centrality = crowd.groupBy(*_MEMBER).agg(F.sum("bucket_load").alias("centrality"), own)
     ranked = centrality.select(F.struct("centrality", *_MEMBER).alias("pivot"), F.explode("own").alias("bucket"))
     best = F.max("pivot").alias("pivot")
-    return join_back(crowd, ranked.groupBy("bucket").agg(best), ["bucket"]).groupBy(*_MEMBER).agg(best)
+    return join_salted(crowd, ranked.groupBy("bucket").agg(best), ["bucket"], hot).groupBy(*_MEMBER).agg(best)
 
 
 def _loners(members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -131,7 +141,7 @@ def _loners(members: DataFrame, minhash: MinHash) -> DataFrame:
     return own.filter(F.col("count") > minhash.hashes - minhash.least_agreement()).drop("count")
 
 
-def _crowd_tiles(crowd: DataFrame) -> DataFrame:
+def _crowd_tiles(crowd: DataFrame, hot: list[int]) -> DataFrame:
     """Seats such that any two members of a bucket meet, unless both have its most frequent ``label``."""
     groups = crowd.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
     layout = groups.groupBy("bucket").agg(
@@ -139,7 +149,7 @@ def _crowd_tiles(crowd: DataFrame) -> DataFrame:
         F.ceil(F.max("load") / BLOCK_LOAD).alias("main_blocks"),
         F.ceil((F.sum("load") - F.max("load")) / BLOCK_LOAD).alias("other_blocks"),
     )
-    placed = join_back(crowd, layout.filter("other_blocks > 0"), ["bucket"])
+    placed = join_salted(crowd, layout.filter("other_blocks > 0"), ["bucket"], hot)
     is_main, others, lot = F.col("label") == F.col("main_label"), F.col("other_blocks"), F.xxhash64(*_MEMBER)
     block = F.when(is_main, others + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, others))
     partners = F.sequence(F.lit(0), others + F.when(is_main, 0).otherwise(F.col("main_blocks")) - 1)
@@ -193,6 +203,9 @@ def _confirmed(seats: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFram
                 links = []
         yield pa.RecordBatch.from_pylist(links, schema)
 
-    needed = join_narrow(texts, stage(seats.select(*_MEMBER).distinct(), "needed"), _MEMBER, "left_semi")
+    seated = stage(seats.groupBy(*_MEMBER).agg(F.count("*").alias("seats")), "needed")
+    needed = join_narrow(texts, seated.select(*_MEMBER), _MEMBER, "left_semi")
     sets = annotate(needed.dropDuplicates(_MEMBER), "text", lambda: shingle_sets, "shingles binary").drop("text")
-    return _by_tile(join_back(seats, sets, _MEMBER)).mapInArrow(confirm, "doc_id bigint, version int, root bigint")
+    # A pivot has a seat beside each of its followers, and every seat gets a whole set.
+    filled = join_salted(seats, sets, _MEMBER, heaviest_keys(seated, _MEMBER, "seats", HOT_SEATS))
+    return _by_tile(filled).mapInArrow(confirm, "doc_id bigint, version int, root bigint")

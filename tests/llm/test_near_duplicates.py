@@ -8,6 +8,7 @@ import pytest
 from staywatch.llm import jobs, jobs_sql, minhash, near_duplicates
 from staywatch.llm.components import connected_components
 from staywatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from staywatch.operators import skew
 from staywatch.sources.files import small_table
 from tests.comparing import assert_matches_sql, assert_same_rows, database_over
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns, words
@@ -41,8 +42,12 @@ def hard_texts():
     return texts
 
 
-@pytest.mark.parametrize("block_load", [5, 256], ids=["crowded buckets", "small buckets"])
-def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_load):
+@pytest.mark.parametrize(
+    ("block_load", "hot_rows"), [(5, 10), (5, 10**6), (256, 10**6)], ids=["salted", "crowded buckets", "small buckets"]
+)
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_load, hot_rows):
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    monkeypatch.setattr(near_duplicates, "HOT_SEATS", hot_rows)
     monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", block_load)
     monkeypatch.setattr(minhash, "COLUMNS_AT_ONCE", 64)
     texts = hard_texts()
