@@ -13,7 +13,8 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staywatch.llm.arrays import distinct, ranges, run_starts
@@ -21,14 +22,17 @@ from staywatch.llm.frames import unused_name
 from staywatch.llm.texts import BREAK, Folded, annotate, fold, folding_table, stretches, whole_text, windows
 from staywatch.workspace import stage
 
-# About how many characters of passages one broadcast index holds. A larger benchmark takes several passes.
+# About how many characters of items one broadcast index holds. A larger benchmark takes several passes.
 INDEX_CHARS = 4_000_000
 
-# A long item is dealt to the passes in pieces of about this many passages.
-PIECE_PASSAGES = 64
+# A long item is dealt to the passes in overlapping pieces, which start this many passage lengths apart.
+PIECE_PASSAGES = 8
 
 # How many shared q-grams are counted, and how many bands are aligned, at once.
-HITS_AT_ONCE, BANDS_AT_ONCE = 1 << 21, 1 << 12
+HITS_AT_ONCE, BANDS_AT_ONCE = 1 << 21, 1 << 7
+
+# The length of the q-grams that are counted a second time, within a band.
+_SHORT_GRAM = 4
 
 _LEAKS = "array<struct<item_id bigint, start int, end int, edits int>>"
 
@@ -40,8 +44,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 class LeakRule:
     """What counts as a leak: a passage of an item within ``error_rate`` edits per character.
 
-    Items longer than ``passage_chars`` are cut into overlapping passages of that length, so that any
-    verbatim excerpt as long is found too. Items under ``min_chars`` occur by chance and are not sought.
+    A passage is any excerpt of at least ``passage_chars``, wherever it starts, or the whole of a
+    shorter item. Items under ``min_chars`` occur by chance and are not sought.
     """
 
     error_rate: float = 0.1
@@ -58,9 +62,13 @@ class LeakRule:
         return np.floor(chars * self.error_rate + 1e-9).astype(np.int64)
 
     @property
-    def stride(self) -> int:
-        """The widest step between passages that leaves every excerpt within the edit budget of one."""
-        return 2 * int(self.budget(self.passage_chars)) + 1
+    def least_lengths(self) -> np.ndarray:
+        """For 0, 1, 2 and more edits, the shortest length that allows them.
+
+        The list ends below twice ``passage_chars``, because one half of a longer match is a match itself.
+        """
+        budgets = self.budget(np.arange(2 * self.passage_chars))
+        return np.searchsorted(budgets, np.arange(budgets[-1] + 1))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), text: str = "text") -> DataFrame:
@@ -76,45 +84,50 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
     empty. The documents are never shuffled.
     """
     pieces = _pieces(benchmark, rule)
-    passages = F.ceil(F.greatest(F.length("text") - rule.passage_chars, F.lit(0)) / rule.stride) + 1
-    passes = math.ceil((pieces.agg(F.sum(passages)).first()[0] or 1) * rule.passage_chars / INDEX_CHARS)
+    padded_chars = pieces.agg(F.count("*") * F.max(F.length("text"))).first()[0]
+    passes = math.ceil((padded_chars or 1) / INDEX_CHARS)
     found = [unused_name(docs, f"leaks{number}") for number in range(passes)]
     for number, name in enumerate(found):
         share = pieces.filter(F.pmod(F.xxhash64("item_id", "text"), passes) == number)
         index = PassageIndex(share.collect(), rule, folding_table("LMN"))
         # Storing the rows between passes keeps a task from holding several indexes.
         docs = annotate(stage(docs, "leaks") if number else docs, text, lambda: index.leaks, f"{name} {_LEAKS}")
-    leaks = F.array_distinct(F.sort_array(F.concat(*found)))
+    leaks = F.aggregate(F.sort_array(F.concat(*found)), F.array().cast(_LEAKS), _with_leak)
     return docs.withColumn("leaks", leaks).withColumn("contaminated", F.size("leaks") > 0).drop(*found)
 
 
 class PassageIndex:
-    """The folded passages of some benchmark items, and where each q-gram occurs in them."""
+    """The folded pieces of some benchmark items, and where each q-gram occurs in them."""
 
     def __init__(self, items: Sequence[tuple[int | None, str]], rule: LeakRule, table: np.ndarray) -> None:
         self.table = table
-        cut = [(item_id, passage) for item_id, text in items for passage in _passages(text, self.table, rule)]
+        folded = [(item_id, fold([text], table, gap=0).codes[1:-1]) for item_id, text in items]
+        # In order of length, the pieces that are aligned together need little padding.
+        cut = sorted((piece for piece in folded if len(piece[1]) >= rule.min_chars), key=lambda piece: len(piece[1]))
         self.item_ids = [item_id for item_id, _ in cut]
-        self.lengths = np.array([len(passage) for _, passage in cut], np.int64)
-        self.passages = np.zeros((len(cut), rule.passage_chars), np.uint32)
-        for row, (_, passage) in zip(self.passages, cut):
-            row[: len(passage)] = passage
-        self.budgets = rule.budget(self.lengths)
-        self.slack = int(self.budgets.max(initial=0))
+        self.lengths = np.array([len(piece) for _, piece in cut], np.int64)
+        longest = int(self.lengths.max(initial=0))
+        self.passages = np.zeros((len(cut), longest), np.uint32)
+        for row, (_, piece) in zip(self.passages, cut):
+            row[: len(piece)] = piece
+        # For each piece and number of edits, how long a passage must be to count.
+        self.needed = np.maximum(rule.least_lengths, np.minimum(self.lengths, rule.passage_chars)[:, None])
+        self.slack = len(rule.least_lengths) - 1
         # A band is two neighbouring bins of 2**bin_bits diagonals, and so holds any alignment within the budget.
         self.bin_bits = self.slack.bit_length()
-        # The q-grams are shortened where the lemma would otherwise promise nothing.
-        self.gram = int((self.lengths // (self.budgets + 1)).min(initial=rule.gram))
-        self.least_shared = self.lengths + 1 - self.gram * (self.budgets + 1)
+        # The q-grams are shortened until the lemma promises q of them, which one shared word seldom gives.
+        runs = np.arange(self.slack + 1) + 1
+        self.gram = int(((self.needed + 1) // (runs + 1)).min(initial=rule.gram))
+        self.least_shared = (self.needed + 1 - self.gram * runs).min(axis=1)
 
         n_grams = self.lengths - self.gram + 1
         owners, offsets = np.repeat(np.arange(len(cut)), n_grams), ranges(0, n_grams)
         self.slot_bits = min(len(owners).bit_length() + 3, 24)
-        slots = self._slots(self.passages.ravel())[owners * rule.passage_chars + offsets]
+        slots = self._slots(self.passages.ravel())[owners * longest + offsets]
         self.bounds = np.append(0, np.cumsum(np.bincount(slots, minlength=1 << self.slot_bits))).astype(np.int32)
         self.occupied = np.diff(self.bounds) > 0
-        # Adding a text position to an entry gives the passage in the upper half and the diagonal in the lower.
-        self.entries = ((owners << 32) + rule.passage_chars - offsets)[np.argsort(slots)]
+        # Adding a text position to an entry gives the piece in the upper half and the diagonal in the lower.
+        self.entries = ((owners << 32) + longest - offsets)[np.argsort(slots)]
 
     def leaks(self, texts: list[str]) -> list[tuple]:
         """The leaks of each text."""
@@ -123,9 +136,10 @@ class PassageIndex:
             # No alignment within the budget can bridge the gap between two texts.
             folded = fold(texts, self.table, gap=self.slack + 1)
             bands = self._promising_bands(folded.codes)
-            for first in range(0, len(bands), BANDS_AT_ONCE):
-                for owner, passage, start, end, edits in self._alignments(folded, bands[first:][:BANDS_AT_ONCE]):
-                    found[owner].append((self.item_ids[passage], max(start, 0), min(end, len(texts[owner])), edits))
+            dense = [lot[self._has_dense_passage(folded.codes, lot)] for lot in _lots(bands)]
+            for lot in _lots(np.concatenate([bands[:0], *dense])):
+                for owner, piece, start, end, edits in self._alignments(folded, lot):
+                    found[owner].append((self.item_ids[piece], max(start, 0), min(end, len(texts[owner])), edits))
         return [(_merged(matches),) for matches in found]
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
@@ -137,7 +151,7 @@ class PassageIndex:
         return (hashes >> np.uint32(32 - self.slot_bits)).astype(np.int64)
 
     def _promising_bands(self, codes: np.ndarray) -> np.ndarray:
-        """The bands that share enough q-grams, each as its passage and first diagonal."""
+        """The bands that share enough q-grams, each as its piece and first diagonal."""
         reach = self.passages.shape[1] + (2 << self.bin_bits)
         found = (bands for window in windows(len(codes), reach) for bands in self._bands_in(codes, window, reach))
         return distinct(np.concatenate([np.zeros(0, np.int64), *found]))
@@ -160,53 +174,85 @@ class PassageIndex:
             enough = (last_needed < len(hits)) & (hits.take(last_needed, mode="clip") <= bins + 1)
             yield bins[enough] << self.bin_bits
 
+    def _compared(self, codes: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in the text each band begins, and which characters agree, by band, diagonal and place in the piece.
+
+        The diagonals are those that an alignment can reach from a q-gram in the band's first bin.
+        """
+        pieces = bands >> 32
+        length, width = self.lengths[pieces].max(), (1 << self.bin_bits) + 2 * self.slack
+        origins = (bands & 0xFFFFFFFF) - self.passages.shape[1] - self.slack
+        places = origins[:, None] + np.arange(length + width - 1)
+        regions = np.where(places < 0, BREAK, codes.take(places, mode="clip"))
+        return origins, sliding_window_view(regions, length, axis=1) == self.passages[pieces, None, :length]
+
+    def _has_dense_passage(self, codes: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        """Whether the lemma also holds for short q-grams, counted over one passage and not the whole piece."""
+        _, same = self._compared(codes, bands)
+        gram = min(self.gram, _SHORT_GRAM)
+        for _ in range(gram - 1):
+            same = same[:, :, 1:] & same[:, :, :-1]
+        before = np.zeros((len(bands), same.shape[2] + 1), np.int32)
+        np.cumsum(same.any(axis=1), axis=1, out=before[:, 1:])
+        dense = np.zeros(len(bands), bool)
+        needed = self.needed[bands >> 32]
+        for size in distinct(needed[needed < before.shape[1] + gram - 1]):
+            shared = (before[:, size - gram + 1 :] - before[:, : gram - size - 1]).max(axis=1)
+            dense |= (needed[:, 0] <= size) & (shared >= size + 1 - gram * (needed <= size).sum(axis=1))
+        return dense
+
     def _alignments(self, folded: Folded, bands: np.ndarray) -> Iterator[tuple[int, int, int, int, int]]:
-        """Align all bands in step, one passage character at a time. Gives text, passage, start, end and edits."""
-        longest, width = self.passages.shape[1], (2 << self.bin_bits) + 2 * self.slack
-        passages = bands >> 32
-        origins = (bands & 0xFFFFFFFF) - longest - self.slack
-        places = origins[:, None] + np.arange(longest + width)
-        regions = np.where(places < 0, BREAK, folded.codes.take(places, mode="clip"))
-        wanted, lengths = self.passages[passages], self.lengths[passages]
-
-        # A cell is edits * width + the diagonal on which its alignment began, so one minimum tracks both.
-        ramp = np.arange(width) * width
-        cells = np.tile(np.arange(width), (len(bands), 1))
-        final = np.empty_like(cells)
-        for row in range(lengths.max()):
-            skipped = cells[:, 1:] + width
-            cells += (regions[:, row : row + width] != wanted[:, row, None]) * width
-            np.minimum(cells[:, :-1], skipped, out=cells[:, :-1])
-            cells = np.minimum.accumulate(cells - ramp, axis=1) + ramp
-            np.copyto(final, cells, where=(lengths == row + 1)[:, None])
-
-        edits = final // width
-        around = np.pad(edits, ((0, 0), (1, 1)), constant_values=longest)
-        locally_best = (edits <= around[:, :-2]) & (edits <= around[:, 2:])
-        band, diagonal = np.nonzero(locally_best & (edits <= self.budgets[passages, None]))
-        starts, ends = origins[band] + final[band, diagonal] % width, origins[band] + diagonal + lengths[band]
+        """Align all passages of all bands in step, one edit at a time. Gives text, piece, start, end and edits."""
+        pieces, (origins, same) = bands >> 32, self._compared(folded.codes, bands)
+        same = np.pad(same, ((0, 0), (0, 0), (1, 0)))
+        width, rows = same.shape[1], np.arange(same.shape[2], dtype=np.int32)
+        last_mismatch = np.maximum.accumulate(np.where(same.ravel(), 0, np.arange(same.size))).reshape(same.shape)
+
+        # A cell is the earliest start of an alignment that ends there, as row * width + diagonal.
+        cells = np.broadcast_to(rows * width + np.arange(width, dtype=np.int32)[:, None], same.shape).copy()
+        edits = np.full(same.shape, self.slack + 1, np.int32)
+        beginnings = np.zeros_like(edits)
+        for spent, needed in enumerate(self.needed[pieces].T.astype(np.int32)):
+            reached = cells.take(last_mismatch)
+            new = (reached < (rows - needed[:, None, None] + 1) * width) & (edits > spent)
+            edits[new], beginnings[new] = spent, reached[new]
+            np.minimum(reached[:, :, 1:], reached[:, :, :-1], out=cells[:, :, 1:])
+            np.minimum(cells[:, :-1, 1:], reached[:, 1:, :-1], out=cells[:, :-1, 1:])
+            np.minimum(cells[:, 1:, 1:], reached[:, :-1, 1:], out=cells[:, 1:, 1:])
+
+        around = np.pad(edits, ((0, 0), (1, 1), (1, 0)), constant_values=self.slack + 1)
+        locally_best = (edits <= around[:, :-2, 1:]) & (edits <= around[:, 2:, 1:])
+        locally_best &= (edits <= around[:, 1:-1, :-1]) & (edits <= around[:, 2:, :-1])
+        best = np.nonzero(locally_best & (edits <= self.slack) & (rows <= self.lengths[pieces, None, None]))
+        band, diagonal, row = best
+        starts, ends = origins[band] + sum(np.divmod(beginnings[best], width)), origins[band] + diagonal + row
         owners = folded.owners((starts + ends) // 2)
         spans = folded.offsets(starts, owners), folded.offsets(ends - 1, owners) + 1
-        return zip(*(column.tolist() for column in (owners, passages[band], *spans, edits[band, diagonal])))
+        return zip(*(column.tolist() for column in (owners, pieces[band], *spans, edits[best])))
+
+
+def _lots(bands: np.ndarray) -> Iterator[np.ndarray]:
+    return (bands[first : first + BANDS_AT_ONCE] for first in range(0, len(bands), BANDS_AT_ONCE))
 
 
 def _pieces(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """The items as distinct ``(item_id, text)`` of bounded length, which overlap by a passage and two spaces."""
+    """The items as distinct ``(item_id, text)`` of bounded length, which overlap by two passages and two spaces."""
     squeezed = F.trim(F.regexp_replace(whole_text("text"), r"[^\p{L}\p{M}\p{N}]+", " "))
     items = benchmark.select(F.col("item_id").cast("long"), squeezed.alias("text"))
-    step, overlap = PIECE_PASSAGES * rule.stride, rule.passage_chars + 2
+    step, overlap = PIECE_PASSAGES * rule.passage_chars, 2 * rule.passage_chars + 2
     starts = F.sequence(F.lit(0), F.greatest(F.length("text") - overlap, F.lit(0)), F.lit(step))
     cut = F.transform(starts, lambda start: F.substring("text", start + 1, step + overlap))
     return items.select("item_id", F.explode(cut).alias("text")).distinct()
 
 
-def _passages(text: str, table: np.ndarray, rule: LeakRule) -> list[np.ndarray]:
-    codes = fold([text], table, gap=0).codes[1:-1]
-    if len(codes) < rule.min_chars:
-        return []
-    last = max(len(codes) - rule.passage_chars, 0)
-    starts = [*range(0, last, rule.stride), last]
-    return [codes[start : start + rule.passage_chars] for start in starts]
+def _with_leak(leaks: Column, leak: Column) -> Column:
+    """Add the next leak in order, joined to the last if they overlap, as an item's leaks from two passes can."""
+    last = F.try_element_at(leaks, F.lit(-1))
+    joined = last.withField("end", F.greatest(last["end"], leak["end"]))
+    joined = joined.withField("edits", F.least(last["edits"], leak["edits"]))
+    overlaps = last["item_id"].eqNullSafe(leak["item_id"]) & (leak["start"] <= last["end"])
+    earlier = F.slice(leaks, 1, F.size(leaks) - 1)
+    return F.when(overlaps, F.array_append(earlier, joined)).otherwise(F.array_append(leaks, leak))
 
 
 def _merged(matches: list[tuple]) -> list[tuple]:

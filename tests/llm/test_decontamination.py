@@ -14,13 +14,17 @@ from tests.llm.made_up import ODD_TEXTS, documents, in_id_order, prose, with_cla
 ITEMS = "item_id bigint, text string"
 
 
-def fewest_edits(passage, text):
-    """The edit distance from the passage to the closest substring of the text, over the full table."""
-    letters, ramp, row = np.array(list(text)), np.arange(len(text) + 1), np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.append(row[0] + 1, np.minimum(row[1:] + 1, row[:-1] + (letters != char)))
-        row = np.minimum.accumulate(row - ramp) + ramp
-    return row.min()
+def fewest_edits(item, text, rule):
+    """The fewest edits of any passage that meets the rule, trying every start and length over the full table."""
+    wanted, letters, ramp = np.array(list(item)), np.array(list(text)), np.arange(len(text) + 1)
+    rows, found = np.zeros((len(item) + 1, len(text) + 1), int), []
+    for size in range(1, len(item) + 1):
+        changed = rows[:-1, :-1] + (letters != wanted[size - 1 :, None])
+        rows = np.hstack([rows[:-1, :1] + 1, np.minimum(rows[:-1, 1:] + 1, changed)])
+        rows = np.minimum.accumulate(rows - ramp, axis=1) + ramp
+        if size >= min(len(item), rule.passage_chars) and rows.min() <= size * rule.error_rate:
+            found.append(rows.min())
+    return min(found, default=None)
 
 
 def edited(text, count, chance, kinds):
@@ -49,15 +53,22 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, rule, hits_at_once):
     for text, (leaks,) in zip(texts, found):
         expected = {}
         for item_id, item in enumerate(items):
-            size = min(len(item), rule.passage_chars)
-            starts = [*range(0, len(item) - size, rule.stride), len(item) - size]
-            edits = min(fewest_edits(item[start : start + size], f" {text} ") for start in starts)
-            if edits <= size * rule.error_rate:
+            if (edits := fewest_edits(item, f" {text} ", rule)) is not None:
                 expected[item_id] = edits
         assert {item_id: edits for item_id, *_, edits in sorted(leaks, key=lambda leak: -leak[3])} == expected
     assert 0 < sum(bool(leaks) for (leaks,) in found) < len(texts)
 
 
+@pytest.mark.parametrize("size", [128, 140])
+def test_an_excerpt_with_all_the_edits_it_may_have_is_found_at_any_start(size):
+    item, chance, texts = prose(1, 60), random.Random(2), []
+    # The excerpts are corrupted on purpose.
+    for start in range(len(item) - size + 1):
+        changed = chance.sample(range(size), size // 10)
+        texts.append("".join("q" if place in changed else item[start + place] for place in range(size)))
+    assert all(leaks for (leaks,) in PassageIndex([(1, item)], LeakRule(), folding_table("LMN")).leaks(texts))
+
+
 @pytest.mark.parametrize("index_chars", [400, 2_000_000], ids=["several passes", "one pass"])
 def test_spans_and_odd_rows(spark, monkeypatch, index_chars):
     monkeypatch.setattr(decontamination, "INDEX_CHARS", index_chars)
@@ -85,7 +96,7 @@ def test_every_excerpt_of_an_item_too_long_for_one_index_is_found(spark, monkeyp
     monkeypatch.setattr(decontamination, "PassageIndex", measured_index)
     monkeypatch.setattr(decontamination, "INDEX_CHARS", 8_000)
     monkeypatch.setattr(decontamination, "PIECE_PASSAGES", 4)
-    item, size = prose(1, 500), LeakRule().passage_chars
+    item, size = prose(1, 2_000), LeakRule().passage_chars
     excerpts = [item[start : start + size] for start in range(len(item) - size + 1)]
     scraps = [excerpt[: size * 3 // 4] for excerpt in excerpts[::7]]
     rows = in_id_order(find_leaks(documents(spark, excerpts + scraps), small_table(spark, [(1, item)], ITEMS)))
