@@ -49,7 +49,7 @@ class LeakRule:
     """
 
     error_rate: float = 0.1
-    passage_chars: int = 128
+    passage_chars: int = 50
     min_chars: int = 32
     gram: int = 8
 

@@ -16,8 +16,9 @@ ITEMS = "item_id bigint, text string"
 
 def fewest_edits(item, text, rule):
     """The fewest edits of any passage that meets the rule, trying every start and length over the full table."""
-    wanted, letters, ramp = np.array(list(item)), np.array(list(text)), np.arange(len(text) + 1)
-    rows, found = np.zeros((len(item) + 1, len(text) + 1), int), []
+    wanted, letters = np.array([*map(ord, item)]), np.array([*map(ord, text)])
+    ramp = np.arange(len(text) + 1, dtype=np.int16)
+    rows, found = np.zeros((len(item) + 1, len(text) + 1), np.int16), []
     for size in range(1, len(item) + 1):
         changed = rows[:-1, :-1] + (letters != wanted[size - 1 :, None])
         rows = np.hstack([rows[:-1, :1] + 1, np.minimum(rows[:-1, 1:] + 1, changed)])
@@ -108,3 +109,12 @@ def test_either_table_may_be_empty(spark):
     benchmark, docs = small_table(spark, [(1, prose(1, 20))], ITEMS), documents(spark, [prose(1, 20)])
     assert find_leaks(docs.limit(0), benchmark).collect() == []
     assert find_leaks(docs, benchmark.limit(0)).first().leaks == []
+
+
+def test_thirteen_words_or_half_of_an_item_are_a_leak_and_the_text_around_them_is_not():
+    items = [prose(seed, 37) for seed in range(20)]
+    index = PassageIndex(list(enumerate(items)), LeakRule(), folding_table("LMN"))
+    for item_id, item in enumerate(items):
+        quotes = [" ".join(item.split()[item_id:][:13]), item[: len(item) // 2], ""]
+        texts = [f"{prose(100 + item_id, 40)} {quote} {prose(200 + item_id, 40)}" for quote in quotes]
+        assert [[leak[0] for leak in leaks] for (leaks,) in index.leaks(texts)] == [[item_id], [item_id], []]
