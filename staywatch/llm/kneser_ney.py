@@ -1,6 +1,6 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), kept as sharded counts.
 
-Only the vocabulary and its unigram probabilities are broadcast. Scoring sends each trigram of a
+Only the most frequent words and their unigram counts are broadcast. Scoring sends each trigram of a
 document to the shard that holds its counts, and gets back partial sums per document.
 """
 
@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from staywatch.functions.numbers import constant
 from staywatch.llm import packed_counts as packed
-from staywatch.llm.arrays import look_up, run_starts, sum_by_key
+from staywatch.llm.arrays import distinct, look_up, run_starts, sum_by_key
 from staywatch.llm.frames import early_shuffle_release
-from staywatch.llm.ngram_vocabulary import MAX_WORDS, UNKNOWN, NgramVocabulary, count_vocabulary
-from staywatch.llm.packed_counts import FIELD_BITS, FIELD_MASK, Columns
+from staywatch.llm.ngram_vocabulary import UNKNOWN, NgramVocabulary, count_vocabulary
+from staywatch.llm.packed_counts import Columns, count_rows
 from staywatch.llm.shards import serve
-from staywatch.llm.texts import text_chunks, whole_text
+from staywatch.llm.texts import whole_text
 from staywatch.models.batches import shared
 from staywatch.operators.skew import full_width
 from staywatch.workspace import stage
@@ -35,61 +35,85 @@ UNITS_PER_NAT = 1 << 16
 # What is tallied over all shards: each word's distinct predecessors, and how many n-grams have which count.
 _PREDECESSORS, _BIGRAM_COUNTS, _TRIGRAM_COUNTS = _TALLIES = range(3)
 
-_NOTHING = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+_NOTHING = np.zeros(0, np.int64)
+
+
+@dataclass(frozen=True)
+class Unigrams:
+    """The ``predecessors`` of the broadcast ids, the ``total`` of all words, and the probability ``left`` for each."""
+
+    predecessors: np.ndarray
+    discounts: np.ndarray
+    total: int
+    left: float
+
+    def probabilities(self, words: np.ndarray, tail_predecessors: np.ndarray) -> np.ndarray:
+        counts = np.where(words < 0, tail_predecessors, self.predecessors.take(words, mode="clip"))
+        return (counts - self.discounts[np.minimum(counts, 3)]) / max(self.total, 1) + self.left
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``counts`` holds blocks by ``shard``: its trigrams, and the ``bigrams`` of the split words that reach into it."""
+    """``counts`` holds blocks by ``shard``: its trigrams, and the ``bigrams`` of the split words that reach into it.
+
+    ``tail`` holds each ``word`` that is not broadcast, with the number ``n`` of its distinct predecessors.
+    """
 
     vocabulary: NgramVocabulary
-    unigrams: np.ndarray
+    tail: DataFrame
+    unigrams: Unigrams
     discounts: tuple[np.ndarray, np.ndarray]
     counts: DataFrame
     shard_loads: dict[int, int]
 
 
-def train_trigram_model(
-    trusted: DataFrame, min_count: int = 2, max_words: int = MAX_WORDS, text: str = "text"
-) -> TrigramModel:
+def train_trigram_model(trusted: DataFrame, min_count: int = 2, text: str = "text") -> TrigramModel:
     """Count every trigram of all ``trusted`` texts. Nothing is sampled or pruned.
 
-    Words seen less than ``min_count`` times, or beyond the ``max_words`` most frequent, are one unknown
+    Words seen less than ``min_count`` times, and no others however many there are, are one unknown
     word, whose probability is shared evenly among them. Null and empty texts add nothing, and repeated
     rows count again. Without any text the model gives every word the same probability.
     """
     texts = trusted.select(whole_text(text).alias("text"))
     with early_shuffle_release(trusted.sparkSession):
-        vocabulary = count_vocabulary(texts, min_count, max_words)
+        vocabulary, tail = count_vocabulary(texts, min_count)
+        texts = vocabulary.with_tail(texts, tail)
         fetch = shared(trusted.sparkSession, vocabulary)
         split_words, reaches = vocabulary.split_words()
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             read = fetch().reader()
-            chunks = (chunk for batch in batches for chunk in text_chunks(batch["text"]))
-            for keys, shards in packed.gathered(read(chunk)[:2] for chunk in chunks):
-                for shard, (own,) in packed.by_shard(shards, keys):
-                    yield packed.block_row(shard, *np.unique(own, return_counts=True))
+            for shards, *words in packed.gathered(chunk[1:5] for batch in batches for chunk in read(batch)):
+                for shard, own in packed.by_shard(shards, *words):
+                    yield packed.block_row(shard, *count_rows(*own))
 
-        def split_bigrams(trigrams: np.ndarray, _: np.ndarray) -> Iterable[tuple[int, Columns]]:
-            pairs, counts = _continuations(trigrams[np.isin(trigrams >> 2 * FIELD_BITS, split_words)])
-            return packed.by_shard(np.searchsorted(split_words, pairs >> FIELD_BITS), pairs, counts)
+        def split_bigrams(*trigrams: np.ndarray) -> Iterable[tuple[int, Columns]]:
+            bigrams = _continuations(trigrams, np.isin(trigrams[0], split_words))
+            return packed.by_shard(np.searchsorted(split_words, bigrams[0]), *bigrams)
 
-        def trigram_tallies(trigrams: np.ndarray, counts: np.ndarray) -> Iterable[tuple[int, Columns]]:
-            bigrams = _continuations(trigrams[~np.isin(trigrams >> 2 * FIELD_BITS, split_words)])
-            return [(_TRIGRAM_COUNTS, _counts_of_counts(counts)), *_bigram_tallies(*bigrams)]
+        def trigram_tallies(*trigrams: np.ndarray) -> Iterable[tuple[int, Columns]]:
+            bigrams = _continuations(trigrams, ~np.isin(trigrams[0], split_words))
+            return [(_TRIGRAM_COUNTS, _counts_of_counts(trigrams[-1])), *_bigram_tallies(*bigrams)]
+
+        def tail_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for trigrams in packed.blocks_in(batches):
+                yield pa.record_batch(list(_continuations(trigrams, trigrams[2] < 0)[:2]), ["before", "word"])
 
         trigrams = stage(packed.add_up_counts(texts.mapInArrow(count, packed.BLOCKS), vocabulary.shards), "trigrams")
         bigrams = stage(packed.add_up_counts(packed.regroup(trigrams, split_bigrams), len(split_words)), "bigrams")
         partial = packed.regroup(trigrams, trigram_tallies).union(packed.regroup(bigrams, _bigram_tallies))
         summed = packed.collect_totals(partial, len(_TALLIES), vocabulary.shards + len(split_words))
-    predecessors, *counts_of_counts = (summed.get(tally, _NOTHING) for tally in _TALLIES)
+        if vocabulary.tail_words:
+            pairs = trigrams.mapInArrow(tail_bigrams, "before bigint, word bigint").distinct()
+            tail = stage(pairs.groupBy("word").agg(F.count("*").alias("n")), "tail")
+    predecessors, *counts_of_counts = (summed.get(tally, (_NOTHING, _NOTHING)) for tally in _TALLIES)
 
     reach = constant(reaches, "array<array<int>>")[F.col("shard")]
     copies = bigrams.select(F.explode(F.sequence(reach[0], reach[1])), "block", F.lit(True))
     return TrigramModel(
         vocabulary,
-        _unigram_probabilities(vocabulary, *predecessors),
+        tail,
+        _unigrams(vocabulary, tail, *predecessors),
         tuple(_discounts(*tally) for tally in counts_of_counts),
         trigrams.select("shard", "block", F.lit(False).alias("bigrams")).union(copies),
         dict(trigrams.select("shard", "total").collect()),
@@ -109,8 +133,8 @@ def total_surprise(texts: DataFrame, model: TrigramModel, waves: int) -> DataFra
         shard = _Shard(stored, *fetch())
         for batch in requests:
             for block, listed, ticket in zip(batch["block"], batch["doc_ids"], batch["ticket"]):
-                (keys, owners), (doc_ids,) = packed.unpack(block.as_py()), packed.unpack(listed.as_py())
-                totals = np.bincount(owners, shard.surprise(keys)), np.bincount(owners)
+                (*asked, owners), (doc_ids,) = packed.unpack(block.as_py()), packed.unpack(listed.as_py())
+                totals = np.bincount(owners, shard.surprise(*asked)), np.bincount(owners)
                 yield packed.block_row(ticket.as_py() % width, doc_ids, *totals)
 
     def add_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,6 +154,7 @@ def total_surprise(texts: DataFrame, model: TrigramModel, waves: int) -> DataFra
         return stage(replies.repartitionById(width, "shard").mapInArrow(add_replies, schema), "surprise")
 
     with early_shuffle_release(texts.sparkSession):
+        texts = vocabulary.with_tail(texts, model.tail)
         partial = reduce(DataFrame.union, map(run_wave, range(waves)))
     return partial.groupBy("doc_id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum("surprise").alias("surprise"))
 
@@ -144,73 +169,81 @@ def _requests(
     def occurrences() -> Iterator[Columns]:
         for batch in batches:
             doc_ids = batch["doc_id"].to_numpy()
-            for texts in text_chunks(batch["text"]):
-                keys, shards, sizes = read(texts)
+            for sizes, shards, *columns in read(batch):
                 due = np.flatnonzero(in_wave.take(shards))
-                yield keys[due], shards[due], np.repeat(doc_ids[: len(texts)], sizes)[due]
-                doc_ids = doc_ids[len(texts) :]
+                yield tuple(column.take(due) for column in (shards, *columns, np.repeat(doc_ids[: len(sizes)], sizes)))
+                doc_ids = doc_ids[len(sizes) :]
 
-    for keys, shards, doc_ids in packed.gathered(occurrences()):
-        for shard, (own_keys, own_ids) in packed.by_shard(shards, keys, doc_ids):
-            starts, order = run_starts(own_ids), np.argsort(own_keys)
+    for columns in packed.gathered(occurrences()):
+        for shard, (*asked, own_ids) in packed.by_shard(*columns):
+            starts, order = run_starts(own_ids), np.argsort(packed.row_keys(*asked[:3]))
             owners = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(own_ids)))
-            row = packed.block_row(shard, own_keys[order], owners[order])
+            row = packed.block_row(shard, *(column.take(order) for column in (*asked, owners)))
             yield row.append_column("doc_ids", pa.array([packed.pack(own_ids[starts])])).append_column("ticket", ticket)
 
 
 class _Order:
     """The n-grams of one order: each one's discounted share of its context, and what each context passes down."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
-        starts = run_starts(keys >> FIELD_BITS)
+    def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, discounts: np.ndarray) -> None:
+        starts = run_starts(contexts)
+        places = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(words)))
         taken, totals = discounts[np.minimum(counts, 3)], np.add.reduceat(counts, starts)
-        self.keys, self.contexts = keys, keys[starts] >> FIELD_BITS
-        self.shares = (counts - taken) / np.repeat(totals, np.diff(starts, append=len(keys)))
-        self.passed_down = np.add.reduceat(taken, starts) / totals
+        self.keys, self.contexts, self.places = places << 32 | words, contexts[starts], np.arange(len(starts))
+        self.shares = (counts - taken) / totals[places]
+        # The last place is that of every unseen context.
+        self.passed_down = np.append(np.add.reduceat(taken, starts) / totals, 1.0)
 
-    def interpolate(self, wanted: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        passed_down = look_up(self.contexts, self.passed_down, wanted >> FIELD_BITS, 1.0)
-        return look_up(self.keys, self.shares, wanted, 0.0) + passed_down * lower
+    def interpolate(self, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        places = look_up(self.contexts, self.places, contexts, len(self.places))
+        return look_up(self.keys, self.shares, places << 32 | words, 0.0) + self.passed_down[places] * lower
 
 
 class _Shard:
     """The probabilities of the trigrams that belong to one shard."""
 
     def __init__(
-        self, stored: pa.Table, vocabulary: NgramVocabulary, unigrams: np.ndarray, discounts: tuple[np.ndarray, ...]
+        self, stored: pa.Table, vocabulary: NgramVocabulary, unigrams: Unigrams, discounts: tuple[np.ndarray, ...]
     ) -> None:
-        trigrams, counts = next(packed.blocks_in(stored.filter(~pc.field("bigrams")).to_batches()), _NOTHING)
-        own = _continuations(trigrams[~vocabulary.is_split(trigrams >> 2 * FIELD_BITS)])
+        trigrams = next(packed.blocks_in(stored.filter(~pc.field("bigrams")).to_batches()), (_NOTHING,) * 4)
         given = packed.blocks_in(stored.filter(pc.field("bigrams")).to_batches())
+        bigrams = packed.sum_rows(_continuations(trigrams, ~vocabulary.is_split(trigrams[0])), *given)
         self.unigrams, self.rare_words = unigrams, max(vocabulary.rare_words, 1)
-        self.bigrams = _Order(*sum_by_key(*map(np.concatenate, zip(own, *given))), discounts[0])
-        self.trigrams = _Order(trigrams, counts, discounts[1])
+        self.tail = distinct(np.concatenate([words[words < 0] for words in (*trigrams[:3], *bigrams[:2])]))
+        self.tail_places = np.arange(len(self.tail))
+        middle, first, last = map(self._narrow, trigrams[:3])
+        self.bigrams = _Order(*map(self._narrow, bigrams[:2]), bigrams[2], discounts[0])
+        self.trigrams = _Order(middle << 32 | first, last, trigrams[3], discounts[1])
 
-    def surprise(self, keys: np.ndarray) -> np.ndarray:
+    def surprise(self, middle: np.ndarray, first: np.ndarray, last: np.ndarray, predecessors: np.ndarray) -> np.ndarray:
         """The negative log probability, in units, of the last word of each sorted trigram."""
-        starts = run_starts(keys)
-        wanted = keys[starts]
-        chances = self.bigrams.interpolate(_last_pair(wanted), self.unigrams[wanted & FIELD_MASK])
-        chances = self.trigrams.interpolate(wanted, chances)
-        chances[wanted & FIELD_MASK == UNKNOWN] /= self.rare_words
-        return np.repeat(np.rint(-UNITS_PER_NAT * np.log(chances)), np.diff(starts, append=len(keys)))
-
+        starts = run_starts(packed.row_keys(middle, first, last))
+        before, earlier, word = (self._narrow(words[starts]) for words in (middle, first, last))
+        chances = self.unigrams.probabilities(last[starts], predecessors[starts])
+        chances = self.bigrams.interpolate(before, word, chances)
+        chances = self.trigrams.interpolate(before << 32 | earlier, word, chances)
+        chances[last[starts] == UNKNOWN] /= self.rare_words
+        return np.repeat(np.rint(-UNITS_PER_NAT * np.log(chances)), np.diff(starts, append=len(last)))
 
-def _last_pair(trigrams: np.ndarray) -> np.ndarray:
-    return trigrams >> 2 * FIELD_BITS << FIELD_BITS | trigrams & FIELD_MASK
+    def _narrow(self, words: np.ndarray) -> np.ndarray:
+        """Small ids in the same order: the shard's own words of the tail, any other of the tail, the broadcast ones."""
+        ids, in_tail = words + (len(self.tail) + 1), np.flatnonzero(words < 0)
+        ids[in_tail] = look_up(self.tail, self.tail_places, words[in_tail], len(self.tail))
+        return ids
 
 
-def _continuations(trigrams: np.ndarray) -> Columns:
-    """The last two words of distinct trigrams, each pair with the number of words that it follows."""
-    return np.unique(_last_pair(trigrams), return_counts=True)
+def _continuations(trigrams: Columns, chosen: np.ndarray) -> Columns:
+    """The last two words of the chosen distinct trigrams, each pair with the number of words that it follows."""
+    middle, _, last, _ = trigrams
+    return count_rows(middle[chosen], last[chosen])
 
 
 def _counts_of_counts(counts: np.ndarray) -> Columns:
     return np.arange(6), np.bincount(np.minimum(counts, 5), minlength=6)
 
 
-def _bigram_tallies(pairs: np.ndarray, counts: np.ndarray) -> list[tuple[int, Columns]]:
-    predecessors = np.unique(pairs & FIELD_MASK, return_counts=True)
+def _bigram_tallies(_: np.ndarray, last: np.ndarray, counts: np.ndarray) -> list[tuple[int, Columns]]:
+    predecessors = np.unique(last[last >= 0], return_counts=True)
     return [(_PREDECESSORS, predecessors), (_BIGRAM_COUNTS, _counts_of_counts(counts))]
 
 
@@ -224,7 +257,13 @@ def _discounts(counts: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
     return np.append(0.0, k / 2)
 
 
-def _unigram_probabilities(vocabulary: NgramVocabulary, words: np.ndarray, predecessors: np.ndarray) -> np.ndarray:
-    size = len(vocabulary.counts)
-    order = _Order(words, predecessors, _discounts(*_counts_of_counts(predecessors)))
-    return order.interpolate(np.arange(size), np.full(size, 1 / size))
+def _unigrams(vocabulary: NgramVocabulary, tail: DataFrame, words: np.ndarray, predecessors: np.ndarray) -> Unigrams:
+    ids = np.arange(len(vocabulary.hashes) + 2)
+    (counts, frequencies), total = _counts_of_counts(predecessors), int(predecessors.sum())
+    if vocabulary.tail_words:
+        for count, frequency, amount in tail.groupBy(F.least("n", F.lit(5))).agg(F.count("*"), F.sum("n")).collect():
+            frequencies[count] += frequency
+            total += amount
+    discounts = _discounts(counts, frequencies)
+    spared = frequencies @ discounts[np.minimum(counts, 3)] / total if total else 1.0
+    return Unigrams(look_up(words, predecessors, ids, 0), discounts, total, spared / (len(ids) + vocabulary.tail_words))

@@ -1,4 +1,8 @@
-"""The words of a trigram model, and the shard that each trigram belongs to."""
+"""The words of a trigram model, and the shard that each trigram belongs to.
+
+The most frequent words are broadcast and have small ids. All others, the *tail*, stay a table that is
+joined to the texts, and have their hash with the sign bit set as id. Both are modelled alike.
+"""
 
 from __future__ import annotations
 
@@ -13,17 +17,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.llm.arrays import ranges
-from staywatch.llm.packed_counts import FIELD_BITS, FIELD_MASK, gathered
+from staywatch.llm.arrays import look_up, ranges
+from staywatch.llm.packed_counts import Columns, count_rows, gathered
 from staywatch.llm.texts import text_chunks
 from staywatch.llm.word_hashes import hashed_words
-from staywatch.operators.skew import full_width
+from staywatch.models.batches import shared
+from staywatch.operators.skew import frequent_keys, full_width, join_salted
 from staywatch.workspace import stage
 
 # The ids of any word outside the vocabulary, and of the start and end of a text.
 UNKNOWN, BOUNDARY = 0, 1
 
-MAX_WORDS = FIELD_MASK - 1
+# At most this many words are broadcast. It decides where a word is looked up, and changes no result.
+BROADCAST_WORDS = 1 << 21
+
+_SIGN_BIT = -(2**63)
 
 # A shard is laid out for at most this many words of the trusted text.
 SHARD_TOKENS = 2_000_000
@@ -31,16 +39,19 @@ SHARD_TOKENS = 2_000_000
 
 @dataclass(frozen=True)
 class NgramVocabulary:
-    """Word ``hashes`` from the most frequent on, the ``counts`` of all ids, and how many ``rare_words`` were left out.
+    """The broadcast words' ``hashes`` from the most frequent on, and the ``counts`` of their ids and, last, the tail.
+
+    ``tail_words`` is the size of the tail, and ``rare_words`` the number of words seen too seldom to be known.
 
-    A trigram is a key of its middle, first and last word, and is sharded by the middle one. That keeps
+    A trigram is a row of its middle, first and last word, and is sharded by the middle one. That keeps
     it with everything that its smoothing needs except the unigrams. Each word owns a stretch of the
     shards in proportion to its count. A word that would fill half a shard is *split*: its trigrams
-    are spread over its stretch by their first word.
+    are spread over its stretch by their first word. The words of the tail share one stretch.
     """
 
     hashes: np.ndarray
     counts: np.ndarray
+    tail_words: int
     rare_words: int
     shard_tokens: int
 
@@ -49,41 +60,75 @@ class NgramVocabulary:
         return int(self.counts.sum()) // self.shard_tokens + 1
 
     def is_split(self, words: np.ndarray) -> np.ndarray:
-        return self.counts[words] * 2 > self.shard_tokens
+        return (words >= 0) & (self.counts.take(words, mode="clip") * 2 > self.shard_tokens)
 
     def split_words(self) -> tuple[np.ndarray, list[list[int]]]:
         """The split words, and the first and last shard of each."""
-        words = np.flatnonzero(self.is_split(np.arange(len(self.counts))))
+        words = np.flatnonzero(self.is_split(np.arange(len(self.counts) - 1)))
         ends = np.cumsum(self.counts)[words]
         return words, (np.stack([ends - self.counts[words], ends - 1], axis=1) // self.shard_tokens).tolist()
 
-    def reader(self) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The function from texts to their trigram keys, the shards of these, and each text's number of them.
-
-        A text with words has a trigram for each word and one for its end.
+    def with_tail(self, texts: DataFrame, tail: DataFrame) -> DataFrame:
+        """Add ``tail``, the rows of the table ``tail(word, n)`` whose word occurs in ``text``."""
+        if not self.tail_words:
+            return texts.withColumn("tail", F.lit(None).cast("array<struct<word bigint, n bigint>>"))
+        fetch = shared(texts.sparkSession, self.hashes)
+
+        def other_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = pd.Index(fetch())
+            for batch in batches:
+                rows = batch["row"].to_numpy()
+                for chunk in text_chunks(batch["text"]):
+                    hashes, n_words = hashed_words(chunk)
+                    other = index.get_indexer(hashes) < 0
+                    *pairs, _ = count_rows(np.repeat(rows[: len(chunk)], n_words)[other], hashes[other] | _SIGN_BIT)
+                    yield pa.record_batch(pairs, ["row", "word"])
+                    rows = rows[len(chunk) :]
+
+        numbered = stage(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+        asked = stage(numbered.mapInArrow(other_words, "row bigint, word bigint"), "other-words")
+        found = join_salted(asked, tail, ["word"], frequent_keys(asked, ["word"]))
+        listed = found.groupBy("row").agg(F.collect_list(F.struct("word", "n")).alias("tail"))
+        return stage(numbered.join(listed, "row", "left").drop("row"), "texts")
+
+    def reader(self) -> Callable[[pa.RecordBatch], Iterator[Columns]]:
+        """The function that reads a batch of :meth:`with_tail`, a chunk of texts at a time.
+
+        It gives each text's number of trigrams, and for each trigram its shard, its three words, and the ``n``
+        of the last if that is in the tail. A text with words has a trigram for each word and one for its end.
         """
         index = pd.Index(self.hashes)
         starts = np.cumsum(self.counts) - self.counts
         home, split = (starts // self.shard_tokens).astype(np.int32), self.is_split(np.arange(len(starts)))
+        split[-1] = False
 
-        def read(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def read(texts: list[str], tail: Columns) -> Columns:
             hashes, n_words = hashed_words(texts)
             n_trigrams = n_words + (n_words > 0)
-            last = np.full(n_trigrams.sum(), BOUNDARY, np.int64)
-            found = index.get_indexer(hashes)
-            last[ranges(np.cumsum(n_trigrams) - n_trigrams, n_words)] = np.where(found < 0, UNKNOWN, found + 2)
+            last, amounts = np.full(n_trigrams.sum(), BOUNDARY, np.int64), np.zeros(n_trigrams.sum(), np.int64)
+            places, found = ranges(np.cumsum(n_trigrams) - n_trigrams, n_words), index.get_indexer(hashes)
+            last[places] = found + 2
+            others, ids = places[found < 0], hashes[found < 0] | _SIGN_BIT
+            amounts[others] = look_up(*tail, ids, 0)
+            last[others] = np.where(amounts[others] > 0, ids, UNKNOWN)
             middle = np.roll(last, 1)
             first = np.where(middle == BOUNDARY, BOUNDARY, np.roll(last, 2))
-            shards, spread = home.take(middle), np.flatnonzero(split.take(middle))
+            stretch = np.maximum(middle, -1)
+            shards, spread = home.take(stretch), np.flatnonzero(split.take(stretch))
             offsets = (first[spread] * 0x9E3779B1 & 0xFFFFFFFF) / 2**32 * self.counts[middle[spread]]
             shards[spread] = (starts[middle[spread]] + offsets.astype(np.int64)) // self.shard_tokens
-            return middle << 2 * FIELD_BITS | first << FIELD_BITS | last, shards, n_trigrams
+            shards[middle < 0] = (starts[-1] + middle[middle < 0] % self.counts[-1]) // self.shard_tokens
+            return n_trigrams, shards, middle, first, last, amounts
+
+        def read_batch(batch: pa.RecordBatch) -> Iterator[Columns]:
+            tail = count_rows(*(field.to_numpy() for field in batch["tail"].flatten().flatten()))[:2]
+            return (read(texts, tail) for texts in text_chunks(batch["text"]))
 
-        return read
+        return read_batch
 
 
-def count_vocabulary(trusted: DataFrame, min_count: int, max_words: int) -> NgramVocabulary:
-    """Count all words of ``text``. ``min_count`` rises as far as it must to leave at most ``max_words``."""
+def count_vocabulary(trusted: DataFrame, min_count: int) -> tuple[NgramVocabulary, DataFrame]:
+    """All words that occur ``min_count`` times or more in ``text``, and their tail as a table of ``word`` and ``n``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (hashes,) in gathered(hashed_words(texts)[:1] for batch in batches for texts in text_chunks(batch["text"])):
@@ -94,13 +139,20 @@ def count_vocabulary(trusted: DataFrame, min_count: int, max_words: int) -> Ngra
     level = F.when(F.col("n") >= min_count, F.floor(16 * F.log2("n")))
     tally = [F.min("n").alias("least"), F.count("*").alias("words"), F.sum("n").alias("tokens")]
     levels = sorted(counted.groupBy(level).agg(*tally).collect(), key=lambda row: -row["least"])
-    sizes = accumulate(row["words"] for row in levels)
-    fitting = [row["least"] for row, size in zip(levels, sizes) if size <= min(max_words, MAX_WORDS)]
-    kept = counted.filter(F.col("n") >= max(min(fitting, default=2**62), min_count)).toArrow()
-    kept = kept.sort_by([("n", "descending"), ("word", "ascending")])
+    known = [row for row in levels if row["least"] >= min_count]
+    sizes = accumulate(row["words"] for row in known)
+    least = min((row["least"] for row, size in zip(known, sizes) if size <= BROADCAST_WORDS), default=2**62)
+    frequent = counted.filter(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    tail = counted.filter(F.col("n").between(min_count, least - 1))
 
     n_words, n_tokens = (sum(row[name] for row in levels) for name in ("words", "tokens"))
-    counts = kept["n"].to_numpy()
-    shard_tokens = min(math.ceil((n_tokens + 1) / full_width(trusted)), SHARD_TOKENS)
-    all_counts = np.append([n_tokens - counts.sum(), 0], counts)
-    return NgramVocabulary(kept["word"].to_numpy(), all_counts, n_words - len(kept), shard_tokens)
+    known_words, known_tokens = (sum(row[name] for row in known) for name in ("words", "tokens"))
+    counts = frequent["n"].to_numpy()
+    vocabulary = NgramVocabulary(
+        frequent["word"].to_numpy(),
+        np.concatenate([[n_tokens - known_tokens, 0], counts, [known_tokens - counts.sum()]]),
+        known_words - len(frequent),
+        n_words - known_words,
+        min(math.ceil((n_tokens + 1) / full_width(trusted)), SHARD_TOKENS),
+    )
+    return vocabulary, tail.withColumn("word", F.col("word").bitwiseOR(F.lit(_SIGN_BIT)))

@@ -16,13 +16,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywatch.llm.arrays import run_starts, streamed_groups, sum_by_key
+from staywatch.llm.arrays import run_starts, streamed_groups
 from staywatch.models.batches import FAN_IN
 
-# A key is three fields of this many bits, which are compressed apart.
-FIELD_BITS = 21
-FIELD_MASK = (1 << FIELD_BITS) - 1
-
 # About how many rows a task gathers before it sorts and sums them.
 ROWS_AT_ONCE = 1 << 20
 
@@ -31,12 +27,11 @@ BLOCKS = "shard int, block binary"
 Columns = tuple[np.ndarray, ...]
 
 
-def pack(keys: np.ndarray, *amounts: np.ndarray) -> bytes:
+def pack(*fields: np.ndarray) -> bytes:
     """Columns of 64-bit integers as one block. Bytes that are zero throughout a column are left out."""
-    fields = (keys >> 2 * FIELD_BITS, keys >> FIELD_BITS & FIELD_MASK, keys & FIELD_MASK, *amounts)
     columns = [np.ascontiguousarray(field, "<i8").view("<u8") for field in fields]
     widths = [max(1, (int(column.max(initial=0)).bit_length() + 7) // 8) for column in columns]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(len(keys) * sum(widths))
+    stream = zstandard.ZstdCompressor(level=1).compressobj(len(fields[0]) * sum(widths))
     pieces = [bytes([len(widths), *widths])]
     for column, width in zip(columns, widths):
         for plane in column.view(np.uint8).reshape(-1, 8).T[:width]:
@@ -45,7 +40,7 @@ def pack(keys: np.ndarray, *amounts: np.ndarray) -> bytes:
 
 
 def unpack(block: bytes) -> Columns:
-    """The keys and amounts that :func:`pack` was given."""
+    """The columns that :func:`pack` was given."""
     widths = block[1 : block[0] + 1]
     planes = iter(np.frombuffer(zstandard.decompress(block[len(widths) + 1 :]), np.uint8).reshape(sum(widths), -1))
     columns = []
@@ -53,8 +48,40 @@ def unpack(block: bytes) -> Columns:
         columns.append(next(planes).astype("<i8"))
         for place in range(1, width):
             columns[-1].view(np.uint8)[place::8] = next(planes)
-    high, middle, low, *amounts = columns
-    return high << 2 * FIELD_BITS | middle << FIELD_BITS | low, *amounts
+    return tuple(columns)
+
+
+def row_keys(*columns: np.ndarray) -> np.ndarray:
+    """One number per row that sorts and compares as the rows do. Columns too wide to share it give their ranks."""
+
+    def bits(values: np.ndarray) -> int:
+        return int(values.view(np.uint64).max(initial=0)).bit_length()
+
+    keys = columns[0]
+    for column in columns[1:]:
+        if bits(keys) + bits(column) > 63:
+            keys = np.unique(keys, return_inverse=True)[1]
+        if bits(keys) + bits(column) > 63:
+            column = np.unique(column, return_inverse=True)[1]
+        keys = keys << bits(column) | column
+    return keys
+
+
+def count_rows(*columns: np.ndarray) -> Columns:
+    """The distinct rows in order, with how often each occurs as a last column."""
+    keys = row_keys(*columns)
+    order = np.argsort(keys)
+    starts = run_starts(keys[order])
+    return *(column[order[starts]] for column in columns), np.diff(starts, append=len(keys))
+
+
+def sum_rows(*tables: Columns) -> Columns:
+    """Merge tables whose last column is a count into one, with distinct rows in order."""
+    *columns, counts = map(np.concatenate, zip(*tables))
+    keys = row_keys(*columns)
+    order = np.argsort(keys, kind="stable")
+    starts = run_starts(keys[order])
+    return *(column[order[starts]] for column in columns), np.add.reduceat(counts[order], starts)
 
 
 def gathered(pieces: Iterable[Columns]) -> Iterator[Columns]:
@@ -78,9 +105,9 @@ def by_shard(shards: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, Co
         yield int(shards[order[start]]), tuple(column[order[start:stop]] for column in columns)
 
 
-def block_row(shard: int, keys: np.ndarray, *amounts: np.ndarray) -> pa.RecordBatch:
+def block_row(shard: int, *columns: np.ndarray) -> pa.RecordBatch:
     """One row of :data:`BLOCKS`."""
-    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "block": [pack(keys, *amounts)]})
+    return pa.record_batch({"shard": pa.array([shard], pa.int32()), "block": [pack(*columns)]})
 
 
 def blocks_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -102,10 +129,11 @@ def add_up_counts(blocks: DataFrame, shards: int) -> DataFrame:
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard, pieces in streamed_groups(batches, "shard"):
-            keys = counts = np.zeros(0, np.int64)
-            for more_keys, more_counts in gathered(blocks_in(pieces)):
-                keys, counts = sum_by_key(np.append(keys, more_keys), np.append(counts, more_counts))
-            yield block_row(shard, keys, counts).append_column("total", pa.array([counts.sum()]))
+            summed = None
+            for more in gathered(blocks_in(pieces)):
+                summed = sum_rows(summed, more) if summed else sum_rows(more)
+            if summed:
+                yield block_row(shard, *summed).append_column("total", pa.array([summed[-1].sum()]))
 
     return blocks.repartitionById(max(shards, 1), "shard").mapInArrow(merge, f"{BLOCKS}, total bigint")
 

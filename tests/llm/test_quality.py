@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from staywatch.llm import jobs, packed_counts
+from staywatch.llm import jobs, ngram_vocabulary, packed_counts
 from staywatch.llm.kneser_ney import train_trigram_model
 from staywatch.llm.quality import judge_quality
 from staywatch.llm.word_hashes import hashed_words
@@ -112,6 +112,17 @@ def test_perplexities_and_cutoffs_with_a_hot_word_and_a_hot_pair(spark, monkeypa
         assert row.kept == (row.perplexity is not None and row.perplexity <= row.cutoff)
 
 
+def test_words_beyond_the_broadcast_keep_their_own_counts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_vocabulary, "BROADCAST_WORDS", 5)
+    trusted = [*(prose(seed, 40).replace(" ", " hot ", 15) for seed in range(60)), *ODD_TEXTS]
+    plain, model = PlainKneserNey(trusted, min_count=2), train_trigram_model(documents(spark, trusted))
+    assert len(model.vocabulary.hashes) <= 5 < model.tail.count() == len(plain.words) - len(model.vocabulary.hashes)
+    texts = [*trusted[50:], *(prose(seed, 60) for seed in range(100, 120)), prose(1, 50, "or")]
+    found = judge_quality(documents(spark, texts).selectExpr("*", "'a' AS lang"), model, waves=2).collect()
+    expected = [(own := plain.perplexity(text)) and approx(own, rel=1e-4) for text in texts]
+    assert {row.doc_id: row.perplexity for row in found} == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "any words", "a")]], ids=["no documents", "one document"])
 def test_without_trusted_text_all_words_are_equally_likely(spark, rows):
     found = judge_quality(small_table(spark, rows, SCHEMA), train_trigram_model(documents(spark, [])))
