@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,10 @@ _COMMON_WORDS = frozenset("a and are as at be by for from in is it of on or that
 # Keeps rounding from pruning a template that lies exactly on a size bound.
 _SLACK = 1e-9
 
+# A template's ``span`` is its number of bigrams with repeats.
+_TEMPLATES = """array<struct<rank int, licence string, kind string, includes array<string>, span int,
+    bigrams array<string>, anchors array<string>>>"""
+
 
 def scan_licences(
     docs: DataFrame, templates: Sequence[Template] = COMMON_LICENCES, threshold: float = 0.8, text: str = "text"
@@ -33,8 +37,13 @@ def scan_licences(
     template if their Dice coefficient reaches ``threshold``. Ties go to the earlier template. A licence
     is left out if a matching template ``includes`` it.
 
+    To find a notice inside a longer sentence, each template is also compared with every window of as
+    many words as it has. Of the windows that start at a word the closest counts, unless a closer one
+    overlaps it. In a tie between licences, one from a passage goes before one from a window.
+
     Two filters save work and lose nothing. A passage is compared only with templates whose number
-    of bigrams allows the threshold, and only if it has one of the words that no match can lack.
+    of bigrams allows the threshold, and a passage or window only if it has one of the words that no match
+    can lack.
 
     A null or empty text, or one without a notice, has no licences and null in the other three
     columns. Repeated rows are each scanned, and an empty table stays empty.
@@ -43,27 +52,43 @@ def scan_licences(
         raise ValueError(f"The threshold lies above 0 and at most at 1, got {threshold}.")
     least_ratio = threshold / (2 - threshold) - _SLACK
     wording = F.transform(constant([template.text for template in templates], "array<string>"), _words)
-    pairs = [sorted(set(pairwise(words))) for words in docs.sparkSession.range(1).select(wording).first()[0]]
-    anchors = constant(sorted({word for own in pairs for word in _anchors(own, least_ratio)}), "array<string>")
-    known = constant(
-        [
-            {"rank": rank, "licence": name, "kind": kind, "includes": includes, "bigrams": list(map(" ".join, own))}
-            for rank, ((name, kind, _, includes), own) in enumerate(zip(templates, pairs))
-            if own
-        ],
-        "array<struct<rank int, licence string, kind string, includes array<string>, bigrams array<string>>>",
-    )
+    spelled = docs.sparkSession.range(1).select(wording).first()[0]
+    entries = [
+        {"rank": rank, "licence": name, "kind": kind, "includes": includes, "span": len(words) - 1}
+        | {"bigrams": list(map(" ".join, own)), "anchors": _anchors(own, least_ratio)}
+        for rank, ((name, kind, _, includes), words) in enumerate(zip(templates, spelled))
+        if (own := sorted(set(pairwise(words))))
+    ]
+    anchors = constant(sorted({word for entry in entries for word in entry["anchors"]}), "array<string>")
+    pairs = constant(sorted({pair for entry in entries for pair in entry["bigrams"]}), "array<string>")
+    known = constant(entries, _TEMPLATES)
 
     content = whole_text(text)
     passages = F.array_distinct(F.concat(F.array(content), *[F.split(content, end) for end in _PASSAGE_ENDS]))
-    worth_a_look = F.when(F.arrays_overlap(_words(content), anchors), passages).otherwise(F.array())
-    anchored = F.filter(F.transform(worth_a_look, _words), lambda words: F.arrays_overlap(words, anchors))
-    closest = F.transform(F.transform(anchored, _bigrams), lambda own: _closest(own, known, least_ratio))
-    matches = F.sort_array(F.filter(closest, lambda match: match["dice"] >= threshold), asc=False)
+    anchored = F.filter(F.transform(passages, _words), lambda words: F.arrays_overlap(words, anchors))
+    sets = F.transform(anchored, lambda words: F.array_distinct(_bigrams(words)))
+    closest = F.transform(sets, lambda own: _closest(own, known, least_ratio))
+    in_passages = F.filter(closest, lambda match: match["dice"] >= threshold)
+
+    def in_windows(words: Column, bigrams: Column) -> Column:
+        likely = _once(F.array_intersect(bigrams, pairs), lambda present: _covered(present, known, least_ratio))
+        windows = _once(likely, lambda chosen: _matching_windows(words, bigrams, chosen, threshold))
+        return _once(windows, lambda found: _unbeaten(found, max(map(len, spelled), default=0)))
+
+    def in_text(words: Column) -> Column:
+        found = F.concat(in_passages, _once(_bigrams(words), lambda bigrams: in_windows(words, bigrams)))
+        return F.when(F.arrays_overlap(words, anchors), found).otherwise(F.array())
+
+    matches = F.sort_array(_once(_words(content), in_text), asc=False)
     stated = F.transform(F.array(matches), _without_included)
     return add_fields(docs, F.transform(stated, _summary)[0], ["licence", "licence_kind", "dice", "licences"])
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is named."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _words(text: Column) -> Column:
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_extract_all(spelled, F.lit(r"\p{L}+|\p{N}+"), 0)
@@ -71,8 +96,7 @@ def _words(text: Column) -> Column:
 
 def _bigrams(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def _anchors(bigrams: list[tuple[str, str]], least_ratio: float) -> list[str]:
@@ -94,13 +118,64 @@ def _closest(bigrams: Column, templates: Column, least_ratio: float) -> Column:
         sizes = F.size(bigrams), F.size(template["bigrams"])
         return F.least(*sizes) >= F.greatest(*sizes) * least_ratio
 
-    def compared(template: Column) -> Column:
-        shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
-        dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-        named = [template[field].alias(field) for field in ("licence", "kind", "includes")]
-        return F.struct(dice.alias("dice"), (-template["rank"]).alias("precedence"), *named)
+    return F.array_max(F.transform(F.filter(templates, within_bounds), lambda one: _compared(bigrams, one, True)))
+
+
+def _compared(bigrams: Column, template: Column, is_passage: bool) -> Column:
+    """The match of distinct bigrams with a template. The better of two matches is the greater."""
+    shared = F.size(F.array_intersect(bigrams, template["bigrams"]))
+    dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
+    order = dice.alias("dice"), F.lit(is_passage).alias("is_passage"), (-template["rank"]).alias("precedence")
+    return F.struct(*order, *[template[field].alias(field) for field in ("licence", "kind", "includes", "span")])
+
+
+def _covered(bigrams: Column, templates: Column, least_ratio: float) -> Column:
+    """The templates with enough of their bigrams among a text's for any part of it to match."""
+
+    def has_enough(template: Column) -> Column:
+        needed = F.size(template["bigrams"]) * least_ratio
+        return (F.size(bigrams) >= needed) & (F.size(F.array_intersect(template["bigrams"], bigrams)) >= needed)
+
+    return F.filter(templates, has_enough)
+
+
+def _matching_windows(words: Column, bigrams: Column, templates: Column, threshold: float) -> Column:
+    """In order, each ``start`` near an anchor at which a window reaches the threshold, with its best ``match``."""
+
+    def starts_before(anchors: Column) -> Column:
+        places = F.transform(words, lambda word, place: F.when(F.array_contains(anchors, word), place + 1))
+        reach = F.array_max(templates["span"])
+        starts = F.transform(F.array_compact(places), lambda at: F.sequence(F.greatest(at - reach, F.lit(1)), at))
+        return F.array_distinct(F.flatten(starts))
+
+    def best_at(start: Column) -> Column:
+        def compared(template: Column) -> Column:
+            # Spark's slice would copy the bigrams of the whole text for every window.
+            window = F.transform(F.sequence(start - 1, start + template["span"] - 2), lambda place: bigrams[place])
+            return _once(F.array_distinct(window), lambda own: _compared(own, template, False))
+
+        fitting = F.filter(templates, lambda template: start + template["span"] <= F.size(words))
+        return F.struct(start.alias("start"), F.array_max(F.transform(fitting, compared)).alias("match"))
+
+    starts = _once(F.array_distinct(F.flatten(templates["anchors"])), starts_before)
+    return F.filter(F.transform(starts, best_at), lambda window: window["match"]["dice"] >= threshold)
+
+
+def _unbeaten(windows: Column, reach: int) -> Column:
+    """The matches of the windows that share no bigram with a better one. None is longer than ``reach`` words.
+
+    A window that stops just short of a notice's version would otherwise name the wrong version too.
+    """
+
+    def stands(window: Column, place: Column) -> Column:
+        def beats(other: Column) -> Column:
+            ends = [one["start"] + one["match"]["span"] for one in (window, other)]
+            return (F.greatest(window["start"], other["start"]) < F.least(*ends)) & (other["match"] > window["match"])
+
+        nearby = F.sequence(F.greatest(place - reach, F.lit(0)), F.least(place + reach, F.size(windows) - 1))
+        return ~F.exists(nearby, lambda other: beats(windows[other]))
 
-    return F.array_max(F.transform(F.filter(templates, within_bounds), compared))
+    return F.filter(windows, stands)["match"]
 
 
 def _without_included(matches: Column) -> Column:

@@ -12,8 +12,28 @@ from staywatch.llm.licences import scan_licences
 from tests.llm.made_up import ODD_TEXTS, documents, in_id_order, prose, with_clashing_columns
 
 
+def words_of(text):
+    return re.findall(r"[^\W\d_]+|\d+", text.lower().replace("licenc", "licens"))
+
+
 def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W\d_]+|\d+", text.lower().replace("licenc", "licens"))))
+    return set(pairwise(words_of(text)))
+
+
+def window_matches(text, threshold):
+    """The licence and Dice coefficient of each word's closest window, unless a closer one overlaps it."""
+    words, best = words_of(text), {}
+    for rank, template in enumerate(COMMON_LICENCES):
+        size, pairs = len(words_of(template.text)), bigrams(template.text)
+        for start in range(len(words) - size + 1):
+            own = set(pairwise(words[start : start + size]))
+            if (dice := 2 * len(own & pairs) / (len(own) + len(pairs))) >= threshold:
+                best[start] = max(best.get(start, ()), (dice, -rank, template.licence, start + size - 1))
+    return [
+        (match[2], match[0])
+        for start, match in best.items()
+        if not any(other > match and max(start, begin) < min(match[3], other[3]) for begin, other in best.items())
+    ]
 
 
 def best_dice_by_licence(text, threshold):
@@ -24,6 +44,8 @@ def best_dice_by_licence(text, threshold):
         licence, dice = max(scored, key=lambda pair: pair[1])
         if dice >= threshold:
             found[licence] = max(dice, found.get(licence, 0))
+    for licence, dice in window_matches(text, threshold):
+        found[licence] = max(dice, found.get(licence, 0))
     return found
 
 
@@ -60,6 +82,20 @@ def test_notices_and_odd_rows(spark):
     assert scan_licences(docs.limit(0)).collect() == []
 
 
+def test_notices_inside_longer_sentences(spark):
+    # The notices and the company are made up for the test.
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "This software is released under the MIT License.": ["MIT"],
+        "Copyright 2020 Made Up Ltd, all rights reserved.": ["All-Rights-Reserved"],
+        f"{prose(1, 20)} licensed under the GNU General Public License, version 3 {prose(2, 20)}": ["GPL-3.0"],
+        f"{prose(1, 20)} released under the ISC License or licensed under the MIT License here": ["MIT", "ISC"],
+        "This ferry is licensed under the harbour rules, and all rights of way are reserved.": [],
+    }
+    rows = in_id_order(scan_licences(documents(spark, list(cases))))
+    assert [[match.licence for match in row.licences] for row in rows] == list(cases.values())
+
+
 def test_source_file_headers(spark):
     wording = {template.licence: template.text for template in reversed(COMMON_LICENCES)}
     two_clauses, third = wording["BSD-2-Clause"], wording["BSD-3-Clause"].replace("copyright holder", "Made Up Ltd")
