@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,9 @@ def score_with_function(histories: Histories, model: Callable[[np.ndarray], floa
     """:func:`score_sequences` for any plain function from a client's steps-by-inputs matrix to one number.
 
     Such a function has no state to hand on, so even a long history must fit in one task, at 8 bytes a
-    number. A :class:`SequenceModel` has no such limit.
+    number. A :class:`SequenceModel` has no such limit. Nor has a function with the attribute
+    ``aggregate_steps``, which then scores the long histories: it takes a table of ``client_id, step,
+    n_steps, features`` and gives one of ``client_id, n_steps, churn_prediction``.
     """
 
     def score(client_id: int, history: np.ndarray) -> float:
@@ -46,11 +47,15 @@ def score_with_function(histories: Histories, model: Callable[[np.ndarray], floa
             scores = list(map(score, ids, np.split(matrix(rows["features"]), ends[:-1])))
             yield pa.record_batch({"client_id": ids, "n_steps": lengths, "churn_prediction": scores})
 
-    parts = [histories.short_in_order()]
-    if histories.long is not None:
-        parts.append(Histories(histories.long, None, 0, vector=histories.vector).short_in_order())
     schema = "client_id bigint, n_steps bigint, churn_prediction double"
-    return reduce(DataFrame.union, [part.mapInArrow(run, schema) for part in parts])
+    scores = histories.short_in_order().mapInArrow(run, schema)
+    if histories.long is None:
+        return scores
+    if aggregate := getattr(model, "aggregate_steps", None):
+        steps = histories.long.select("client_id", "step", "n_steps", histories.vector.alias("features"))
+        return scores.unionByName(aggregate(steps))
+    whole = Histories(histories.long, None, 0, vector=histories.vector).short_in_order()
+    return scores.union(whole.mapInArrow(run, schema))
 
 
 def behaviour_change(recency: int) -> Callable[[np.ndarray], float]:
@@ -61,6 +66,20 @@ def behaviour_change(recency: int) -> Callable[[np.ndarray], float]:
         log_odds = np.linalg.norm(earlier.mean(axis=0) - later.mean(axis=0)) + history[-1, recency]
         return np.exp(-np.logaddexp(0, -log_odds))
 
+    def aggregate_steps(steps: DataFrame) -> DataFrame:
+        values = steps.select("client_id", "n_steps", "step", F.posexplode("features").alias("input", "value"))
+        # A missing input is NaN, as it is in a history's matrix.
+        value, is_earlier = F.coalesce("value", F.lit(np.nan)), F.expr("step < n_steps div 2")
+        change = F.avg(F.when(is_earlier, value)) - F.avg(F.when(~is_earlier, value))
+        inputs = values.groupBy("client_id", "n_steps", "input").agg(
+            F.coalesce(change, F.lit(np.nan)).alias("change"), F.max_by(value, "step").alias("last")
+        )
+        listed = F.sort_array(F.collect_list(F.struct("input", "change", "last")))
+        squares = F.aggregate(listed["change"], F.lit(0.0), lambda total, one: total + one * one)
+        log_odds = F.sqrt(squares) + F.element_at(listed["last"], recency + (recency >= 0))
+        return inputs.groupBy("client_id", "n_steps").agg((1 / (1 + F.exp(-log_odds))).alias("churn_prediction"))
+
+    model.aggregate_steps = aggregate_steps
     return model
 
 

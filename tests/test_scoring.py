@@ -9,7 +9,7 @@ from pyspark.errors import PythonException
 from pytest import approx
 
 from staywatch.models import prediction
-from staywatch.models.scoring import score_sequences, score_with_function
+from staywatch.models.scoring import behaviour_change, score_sequences, score_with_function
 from staywatch.operators import histories
 from staywatch.operators.histories import Histories
 from staywatch.operators.score_reports import score_quality
@@ -181,6 +181,22 @@ def test_a_plain_function_scores_whole_histories_at_any_date_with_clients_as_csv
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_function_with_an_aggregate_is_never_given_a_long_history(spark, monkeypatch):
+    monkeypatch.setattr(histories, "SHORT_HISTORY", 5)
+    model = behaviour_change(1)
+    inputs = {size: np.random.default_rng(size).normal(size=(size, 3)) for size in (4, 8, 9)}
+    rows = [(size, step, size, own) for size, history in inputs.items() for step, own in enumerate(history.tolist())]
+    steps = small_table(spark, rows, "client_id bigint, step bigint, n_steps bigint, features array<double>")
+
+    def short_only(history):
+        return model(history) if len(history) <= 5 else -1.0
+
+    short_only.aggregate_steps = model.aggregate_steps
+    expected = [(size, size, model(history)) for size, history in inputs.items()]
+    for function in (short_only, lambda history: model(history)):
+        assert_same_rows(score_with_function(Histories.from_steps(steps), function).collect(), expected)
+
+
 def test_a_function_must_give_one_number_per_client(spark):
     steps = spark.sql("SELECT 1L AS client_id, 0L AS step, 1L AS n_steps, array(0.5D, 1D) AS features")
     with pytest.raises(PythonException, match="one number per client"):
