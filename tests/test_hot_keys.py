@@ -172,6 +172,22 @@ def test_the_gradient_reaches_through_every_segment(spark, tiny_segments):
     assert found_gradient == approx(gradient, abs=1e-12)
 
 
+def calls_of(monkeypatch, owner, name):
+    calls, function = [], getattr(owner, name)
+    monkeypatch.setattr(owner, name, lambda *given, **named: calls.append(given) or function(*given, **named))
+    return calls
+
+
+def test_a_lasting_derivative_does_not_take_a_sweep_per_segment(spark, tiny_segments, monkeypatch):
+    sweeps, random = calls_of(monkeypatch, segments, "_handed_back"), np.random.default_rng(0)
+    network = Network(2, 1, 1, np.array([0.01, -0.01, 1.0, 0.0, 0.0, 1.0, 0.0]))
+    labelled = [(random.normal(size=(length, 2)), length % 2) for length in (29, 6, 14)]
+    with training_set(spark, labelled).examples(dtype=np.float64) as examples:
+        _, found = examples.mean_gradient(network)
+    assert found == approx(brute_force.mean_gradient(network.tensors(), labelled)[1], abs=1e-12)
+    assert len(sweeps) == 2
+
+
 @pytest.mark.parametrize("n_short", [15, 0], ids=["some long", "all long"])
 def test_every_client_is_in_one_batch_at_that_batchs_weights(spark, monkeypatch, n_short):
     monkeypatch.setattr(histories, "SHORT_HISTORY", 4)

@@ -101,3 +101,11 @@ def test_every_client_is_in_exactly_one_batch(lengths, batch_size):
     batches = shuffled_batches(members, np.array(lengths), batch_size, np.random.default_rng(0))
     assert sorted(member for batch in batches for member in batch) == members.tolist()
     assert sum(len(batch) != batch_size for batch in batches) <= 1
+
+
+def test_a_vanishing_derivative_reaches_zero_instead_of_staying_subnormal():
+    for dtype in (np.float32, np.float64):
+        network = Network(1, 1, 1, np.array([1, 0.9, 0, 0, 1, 0], dtype))
+        found = network.gradient(together([np.zeros((8_000, 1))]), np.ones(1))
+        assert not found.start.any()
+        assert found.weights == approx([0, 0, -5, -5, 0, -0.5], rel=1e-5)
