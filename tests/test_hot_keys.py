@@ -188,6 +188,17 @@ def test_a_lasting_derivative_does_not_take_a_sweep_per_segment(spark, tiny_segm
     assert len(sweeps) == 2
 
 
+@pytest.mark.parametrize("relay, n_sweeps", [(32, 1), (4, 3)])
+def test_a_lasting_state_does_not_take_a_sweep_per_segment(spark, tiny_segments, monkeypatch, relay, n_sweeps):
+    monkeypatch.setattr(segments, "RELAY_SEGMENTS", relay)
+    stored = calls_of(monkeypatch, segments, "stage")
+    latch = Network(2, 1, 1, np.array([5.0, 0.0, 3.0, 0.0, 0.0, 4.0, 0.0]))
+    steps = np.array([[-1.0, 0.0]] + [[0.0, 0.0]] * 35)
+    scores = score_sequences(training_set(spark, [(steps, 0)]).histories, latch).collect()
+    assert_same_rows(scores, [(0, 36, brute_force.score(latch.tensors(), steps))])
+    assert len(stored) == 2 + n_sweeps
+
+
 @pytest.mark.parametrize("n_short", [15, 0], ids=["some long", "all long"])
 def test_every_client_is_in_one_batch_at_that_batchs_weights(spark, monkeypatch, n_short):
     monkeypatch.setattr(histories, "SHORT_HISTORY", 4)
