@@ -199,6 +199,20 @@ def test_a_lasting_state_does_not_take_a_sweep_per_segment(spark, tiny_segments,
     assert len(stored) == 2 + n_sweeps
 
 
+def test_all_outputs_of_a_network_are_scored_in_one_run(spark, tiny_segments, monkeypatch):
+    runs = calls_of(monkeypatch, segments.Segments, "start_states")
+    labelled, network = made_up_examples(12), Network.random(2, 3, 2, seed=1, outputs=3)
+    with training_set(spark, labelled).examples(dtype=np.float64) as examples:
+        scores = examples.scores([network]).collect()
+    expected = [
+        (client, output, brute_force.score(network.head(output).tensors(), steps))
+        for client, (steps, _) in enumerate(labelled)
+        for output in range(3)
+    ]
+    assert_same_rows(scores, expected)
+    assert len(runs) == 1
+
+
 @pytest.mark.parametrize("n_short", [15, 0], ids=["some long", "all long"])
 def test_every_client_is_in_one_batch_at_that_batchs_weights(spark, monkeypatch, n_short):
     monkeypatch.setattr(histories, "SHORT_HISTORY", 4)

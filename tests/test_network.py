@@ -109,3 +109,10 @@ def test_a_vanishing_derivative_reaches_zero_instead_of_staying_subnormal():
         found = network.gradient(together([np.zeros((8_000, 1))]), np.ones(1))
         assert not found.start.any()
         assert found.weights == approx([0, 0, -5, -5, 0, -0.5], rel=1e-5)
+
+
+def test_outputs_scored_together_equal_those_scored_alone():
+    network, sequences = Network.random(3, 128, 2, seed=0, outputs=3), together(random_histories([50, 2, 31, 9, 9])[0])
+    network, *heads = (own.with_weights(np.float32(own.weights)) for own in [network, *map(network.head, range(3))])
+    alone = [head.advance(sequences)[0][sequences.last_steps] for head in heads]
+    assert np.array_equal(network.probabilities(sequences).T, alone)
