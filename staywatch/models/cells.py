@@ -24,17 +24,14 @@ class Cells:
 
     def __init__(self, points: np.ndarray, at_least: float) -> None:
         self.count = 2 ** math.ceil(math.log2(max(at_least, 1)))
-        points = points.clip(-HUGE, HUGE)
-        self._centre = np.median(points, axis=0)
-        offsets = points - self._centre
-        directions = offsets / np.maximum(np.abs(offsets).max(axis=1, keepdims=True), np.finfo(float).tiny)
-        _, self._rotation = np.linalg.eigh(directions.T @ directions)
+        self._centre = np.array([np.median(column.clip(-HUGE, HUGE)) for column in points.T])
+        self._rotation = self._principal_axes(points)
         self._axis, self._cut = np.zeros(self.count, int), np.zeros(self.count)
         waiting = [(1, self._rotate(points))]
         while waiting:
             node, inside = waiting.pop()
             if node < self.count and len(inside):
-                self._axis[node] = axis = np.abs(inside - inside.mean(axis=0)).sum(axis=0).argmax()
+                self._axis[node] = axis = _widest_axis(inside)
                 self._cut[node] = np.median(inside[:, axis])
                 above = inside[:, axis] > self._cut[node]
                 waiting += [(2 * node, inside[~above]), (2 * node + 1, inside[above])]
@@ -87,8 +84,23 @@ class Cells:
             nodes, crossed, widest = (np.take_along_axis(values, best, axis=1) for values in (nodes, crossed, widest))
         return nodes - self.count, widest
 
+    def _principal_axes(self, points: np.ndarray) -> np.ndarray:
+        directions = self._offsets(points)
+        directions /= np.maximum(directions.max(axis=1), -directions.min(axis=1)).clip(np.finfo(float).tiny)[:, None]
+        return np.linalg.eigh(directions.T @ directions)[1]
+
+    def _offsets(self, points: np.ndarray) -> np.ndarray:
+        offsets = points.clip(-HUGE, HUGE)
+        offsets -= self._centre
+        return offsets
+
     def _rotate(self, points: np.ndarray) -> np.ndarray:
-        return (points.clip(-HUGE, HUGE) - self._centre) @ self._rotation
+        return self._offsets(points) @ self._rotation
+
+
+def _widest_axis(points: np.ndarray) -> int:
+    deviations = points - points.mean(axis=0)
+    return np.abs(deviations, out=deviations).sum(axis=0).argmax()
 
 
 def members_by_key(keys: np.ndarray) -> dict[int, np.ndarray]:
@@ -106,6 +118,9 @@ class Block:
 
     QUERIES_AT_ONCE = 2_048
 
+    # The most queries whose candidate pairs are held together.
+    QUERIES_PER_PASS = 10_000
+
     def __init__(self, points: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> None:
         self.points, self.ids, self.labels = points, ids, labels
         self._by_size = members_by_key(_is_huge(points))
@@ -122,13 +137,14 @@ class Block:
         found = [self._best(queries, np.zeros(0, int), np.zeros(0, int), k)]
         for huge_query, asking in members_by_key(_is_huge(queries)).items():
             # From that far away all ordinary points may tie, so huge queries go a few at a time.
-            for rows in np.array_split(asking, math.ceil(len(asking) / 8) if huge_query else 1):
+            for rows in np.array_split(asking, math.ceil(len(asking) / (8 if huge_query else self.QUERIES_PER_PASS))):
                 spaces = [self._space(huge, huge or huge_query) for huge in self._by_size]
                 pairs = [space.pairs(queries[rows], k, radius[rows], probes) for space in spaces]
                 query, point = map(np.concatenate, zip(*pairs))
                 found.append(self._best(queries, rows[query], point, k))
-        columns = list(map(np.concatenate, zip(*found)))
-        return tuple(column[np.argsort(columns[0], kind="stable")] for column in columns)
+        found = list(map(np.concatenate, zip(*found)))
+        order = np.argsort(found[0], kind="stable")
+        return tuple(column[order] for column in found)
 
     def _space(self, huge: bool, shrunk: bool) -> _Space:
         if (huge, shrunk) not in self._spaces:

@@ -3,7 +3,8 @@
 Both sides are shuffled by cell of the feature space (as in Lu et al., 2012): a query first searches
 its own cell, which bounds the distance to its neighbours, and then only the cells within that
 distance. A cell is as large as a task can hold, so a query travels once for many small cells inside
-it. For an exact search among few known rows, broadcasting them gives the same result sooner.
+it. A task holds one cell's known rows at a time, and the queries stream past them. For an exact
+search among few known rows, broadcasting them gives the same result sooner.
 
 Rows carry a ``problem`` number and only meet rows of the same problem, so that all folds and
 settings of a cross-validation share one join.
@@ -14,17 +15,18 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staywatch.models.batches import lists, matrix, shared
+from staywatch.models.batches import lists, matrix, run_ends, shared
 from staywatch.models.cells import Block, Cells, members_by_key
 from staywatch.operators.ranking import top_rows
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import full_width, join_back
 from staywatch.workspace import stage
 
 # The most numbers, counting features, ids and labels, that are broadcast: 32 MB.
@@ -34,6 +36,9 @@ BROADCAST_VALUES = 4_000_000
 CELL_VALUES = 8_000_000
 GROUP_VALUES = 12_000_000
 
+# The rows that a cell of an exact search should hold at most. Narrow rows cost a task far more than their numbers.
+CELL_ROWS = 200_000
+
 # The most queries that one task answers from a broadcast.
 TASK_QUERIES = 100_000
 
@@ -43,6 +48,8 @@ SAMPLE_VALUES = 16_000_000
 
 _KEY = ["problem", "row_id"]
 _CELL = ["problem", "cell"]
+_GROUP = [*_CELL, "lane", "block"]
+_SIDE = [*_GROUP, "asks"]
 _NEIGHBOURS = "neighbours array<struct<squared_distance: double, row_id: bigint, label: double>>"
 _FOUND = ["squared_distance", "overflow", "neighbour_id", "label"]
 
@@ -104,7 +111,8 @@ def _search_broadcast(queries: DataFrame, known: DataFrame, k: int) -> DataFrame
 
 def _search_by_cell(queries: DataFrame, known: DataFrame, k: int, probes: int | None, width: int) -> DataFrame:
     known = stage(known, "known")
-    cells = shared(queries.sparkSession, _fit_cells(known, width))
+    cell_rows = min(CELL_VALUES / width, CELL_ROWS if probes is None else math.inf)
+    cells = shared(queries.sparkSession, _fit_cells(known, width, cell_rows))
     placed = stage(_with_cells(known, cells), "known-cells")
 
     def search(points: DataFrame) -> DataFrame:
@@ -123,10 +131,10 @@ def _search_by_cell(queries: DataFrame, known: DataFrame, k: int, probes: int |
     return answered.withColumn("neighbours", F.coalesce("neighbours", F.array()))
 
 
-def _fit_cells(known: DataFrame, width: int) -> dict[int, Cells]:
+def _fit_cells(known: DataFrame, width: int, cell_rows: float) -> dict[int, Cells]:
     """Cell bounds from a sample of bounded size. In an exact search they decide only how the work is spread."""
     counts = dict(known.groupBy("problem").count().collect())
-    most, cell_rows = SAMPLE_VALUES // width, CELL_VALUES / width
+    most = SAMPLE_VALUES // width
     share = min(SAMPLE_PER_CELL / cell_rows, most / 2 / sum(counts.values()))
     drawn = known.filter(F.pmod(F.xxhash64("row_id"), F.lit(2**40)) < share * 2**40)
     sample = drawn.select(*_KEY, "features").limit(most).toArrow().sort_by("row_id")
@@ -184,18 +192,37 @@ def _search_cells(
     blocks = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows).cast("int").alias("block"))
     deals = stage(lanes.join(blocks, _CELL), "cell-sizes")
 
-    def dealt(side: DataFrame, own: str, other: str) -> GroupedData:
+    def dealt(side: DataFrame, own: str, other: str, asks: int) -> DataFrame:
         side = join_back(side, deals, _CELL).withColumn(own, F.pmod(F.hash("row_id"), F.col(own)))
-        repeated = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return repeated.groupBy(*_CELL, "lane", "block")
+        return side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).withColumn("asks", F.lit(asks))
 
-    def search(asked: pa.Table, known: pa.Table) -> pa.Table:
-        query, *found = _neighbours(_block(known) if len(known) and len(asked) else None, asked, k, probes)
-        return pa.table([*asked.select(_KEY).take(query).columns, *found], [*_KEY, *_FOUND])
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
+        for (*group, asks), pieces in _sides(batches):
+            if not asks:
+                held.clear()
+                held[tuple(group)] = _block(pa.Table.from_batches(pieces))
+                continue
+            for asked in pieces:
+                query, *found = _neighbours(held.get(tuple(group)), asked, k, probes)
+                yield pa.record_batch([*asked.select(_KEY).take(query).columns, *found], names=[*_KEY, *_FOUND])
 
-    both = dealt(_with_cells(points, cells, probes), "lane", "block").cogroup(dealt(placed, "block", "lane"))
+    asking = dealt(_with_cells(points, cells, probes), "lane", "block", asks=1)
+    both = dealt(placed, "block", "lane", asks=0).unionByName(asking, allowMissingColumns=True)
     columns = "problem int, row_id bigint, squared_distance double, overflow double, neighbour_id bigint, label double"
-    return both.applyInArrow(search, columns)
+    # There may be few cells, so they are dealt to the tasks in turn. A hash would leave some tasks with several.
+    task = F.pmod(F.hash("problem", "lane", "block") + F.col("cell"), F.lit(full_width(both))).cast("int")
+    return both.repartitionById(full_width(both), task).sortWithinPartitions(*_SIDE).mapInArrow(search, columns)
+
+
+def _sides(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], Iterator[pa.RecordBatch]]]:
+    """Each group's known rows and then its queries, as streams of pieces no larger than a batch."""
+    pieces = (
+        batch.slice(start, stop - start)
+        for batch in batches
+        for start, stop in pairwise([0, *(run_ends(batch, _SIDE) + 1)])
+    )
+    return groupby(pieces, lambda piece: [piece[key][0].as_py() for key in _SIDE])
 
 
 def _by_problem(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
@@ -204,7 +231,7 @@ def _by_problem(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table
 
 
 def _block(rows: pa.Table) -> Block:
-    rows = rows.sort_by("row_id")
+    rows = rows.select(["row_id", "features", "target"]).sort_by("row_id")
     return Block(matrix(rows["features"]), rows["row_id"].to_numpy(), rows["target"].to_numpy())
 
 

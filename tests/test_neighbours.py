@@ -1,5 +1,7 @@
 """The neighbour join against measuring every distance, both broadcast and shuffled by cell."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -50,6 +52,19 @@ def test_a_block_finds_exactly_the_nearest(count, width, k, offset):
         assert ids[point[query == place]].tolist() == [row_id for _, row_id, _ in everything.nearest(asked, k)]
 
 
+def test_a_search_needs_little_more_memory_than_its_answers():
+    random, ids = np.random.default_rng(5), np.arange(4_000)
+    block, queries = Block(random.normal(size=(4_000, 6)), ids, ids), random.normal(size=(100_000, 6))
+    tracemalloc.start()
+    try:
+        found = block.nearest(queries, 3, np.full(len(queries), np.inf))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(found[0]) == 300_000
+    assert peak < 3.5 * sum(column.nbytes for column in found)
+
+
 def test_the_join_finds_exactly_the_nearest_within_each_problem(spark, strategy):
     random = np.random.default_rng(1)
     known = {0: labelled(random, 900), 1: labelled(random, 2), 2: []}
