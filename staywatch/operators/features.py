@@ -131,17 +131,23 @@ class Preparation:
     def feature_extremes(self) -> DataFrame:
         """Rows that have the maxima of the feature table's numeric features, without any line being sorted.
 
-        Client and product features come from the stored summaries, and the rest from one partial
-        aggregate by client and product.
+        Client and product features come from the stored summaries, and the rest from an aggregate by
+        client and product. For ordinary clients one shuffle serves both that and the join to the clean clients.
         """
         lines, price = self.ledger.candidate_lines.drop(*FEATURE_COLUMNS), F.col("item_price")
         of_lines, of_clients = (list(map(named, numeric_features(rows))) for rows in (lines, self.ledger.clients))
         maxima = [F.max(named(name)).alias(name) for name in numeric_features(lines)]
         # Against a negative usual price the lowest unit price gives the highest relative one.
         prices = F.array(F.min(price), F.max(price)).alias("item_price")
-        pairs = pricing.item_price(lines).groupBy(*pricing.CLIENT_AND_PRODUCT)
-        pairs = pairs.agg(*maxima, prices, pricing.weighted_price().alias(pricing.OWN_PRICE))
-        pairs = join_back(pairs, self.profile.select("client_id"), ["client_id"])
+
+        def by_pair(part: DataFrame) -> DataFrame:
+            groups = pricing.item_price(part.drop(*FEATURE_COLUMNS)).groupBy(*pricing.CLIENT_AND_PRODUCT)
+            return groups.agg(*maxima, prices, pricing.weighted_price().alias(pricing.OWN_PRICE))
+
+        members = self.profile.select("client_id")
+        pairs = by_pair(self._ordinary_lines.repartition("client_id")).join(members, "client_id")
+        if self._large_lines is not None:
+            pairs = pairs.unionByName(join_back(by_pair(self._large_lines), members, ["client_id"]))
         pairs = pricing.client_relative_price(pairs.withColumn("item_price", F.explode(price)))
         of_pairs = [F.max(name).alias(name) for name in (pricing.OWN_PRICE, "client_specific_relative_price")]
         products = pairs.groupBy(*pricing.PRODUCT).agg(*maxima, prices, *of_pairs)

@@ -61,7 +61,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as Parquet in place of an earlier table, and return the stored table."""
-    _replacing(rows, path).parquet(path, partitionBy=list(partition_by))
+    _replacing(rows, path).parquet(path, partitionBy=list(partition_by), compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -80,3 +80,10 @@ def test_the_maxima_come_from_one_scan_without_a_window(spark, data_dir):
 def test_a_client_feature_scans_the_lines_twice(spark, data_dir, spark_settings, name):
     spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert plan_of(getattr(features, name)(spark, data_dir)).count("transaction_lines") == 2
+
+
+def test_the_maxima_take_one_shuffle_by_client_and_one_by_product(spark, data_dir, spark_settings):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(Preparation(open_ledger(spark, data_dir)).feature_extremes())
+    keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan[: plan.index("transaction_lines")])
+    assert keys == ["product_id", "client_id"]
