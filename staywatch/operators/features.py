@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -128,21 +129,25 @@ class Preparation:
         ranges, _ = side_by_side(self.profile.sparkSession, lambda: self._ranges, lambda: self._hot_products)
         return self._featured(ranges, only).rows().select(*self._numbered_columns(), *FEATURE_COLUMNS)
 
-    def feature_extremes(self) -> DataFrame:
+    def feature_extremes(self, before: date | None = None) -> DataFrame:
         """Rows that have the maxima of the feature table's numeric features, without any line being sorted.
 
         Client and product features come from the stored summaries, and the rest from an aggregate by
         client and product. For ordinary clients one shuffle serves both that and the join to the clean clients.
+        ``before`` counts only the rows ordered before that day. Their features still come from all lines.
         """
         lines, price = self.ledger.candidate_lines.drop(*FEATURE_COLUMNS), F.col("item_price")
         of_lines, of_clients = (list(map(named, numeric_features(rows))) for rows in (lines, self.ledger.clients))
-        maxima = [F.max(named(name)).alias(name) for name in numeric_features(lines)]
-        # Against a negative usual price the lowest unit price gives the highest relative one.
-        prices = F.array(F.min(price), F.max(price)).alias("item_price")
+
+        def extremes(counted: Column) -> list[Column]:
+            maxima = [F.max(F.when(counted, named(name))).alias(name) for name in numeric_features(lines)]
+            # Against a negative usual price the lowest unit price gives the highest relative one.
+            return [*maxima, F.array(F.min(F.when(counted, price)), F.max(F.when(counted, price))).alias("item_price")]
 
         def by_pair(part: DataFrame) -> DataFrame:
             groups = pricing.item_price(part.drop(*FEATURE_COLUMNS)).groupBy(*pricing.CLIENT_AND_PRODUCT)
-            return groups.agg(*maxima, prices, pricing.weighted_price().alias(pricing.OWN_PRICE))
+            counted, own_price = _is_before(before, "date_order"), pricing.weighted_price().alias(pricing.OWN_PRICE)
+            return groups.agg(*extremes(counted), own_price, F.bool_or(counted).alias("_counted")).filter("_counted")
 
         members = self.profile.select("client_id")
         pairs = by_pair(self._ordinary_lines.repartition("client_id")).join(members, "client_id")
@@ -150,21 +155,27 @@ class Preparation:
             pairs = pairs.unionByName(join_back(by_pair(self._large_lines), members, ["client_id"]))
         pairs = pricing.client_relative_price(pairs.withColumn("item_price", F.explode(price)))
         of_pairs = [F.max(name).alias(name) for name in (pricing.OWN_PRICE, "client_specific_relative_price")]
-        products = pairs.groupBy(*pricing.PRODUCT).agg(*maxima, prices, *of_pairs)
+        products = pairs.groupBy(*pricing.PRODUCT).agg(*extremes(F.lit(True)), *of_pairs)
         products = join_back(products, self._prices, pricing.PRODUCT).withColumn("item_price", F.explode(price))
-        clients = self.profile.select("client_id", *_CLIENT_FEATURES)
+        clients = self.profile.filter(_is_before(before, "first_order")).select("client_id", *_CLIENT_FEATURES)
         clients = join_clients(self.ledger.clients, clients) if of_clients else clients
         rows = pricing.relative_price(products).unionByName(clients, allowMissingColumns=True)
         return rows.select(*of_lines, *of_clients, *FEATURE_COLUMNS)
 
-    def encoder(self, exclude: Collection[str] = ()) -> Encoder:
-        """The encoder that fitting on the whole feature table would give, from summaries alone."""
+    def encoder(self, exclude: Collection[str] = (), before: date | None = None) -> Encoder:
+        """The encoder that fitting on the feature table, or its rows ordered ``before`` a day, would give.
+
+        It comes from summaries alone.
+        """
+        ledger = self.ledger
+        if before is not None:
+            ledger = replace(ledger, source=ledger.lines.filter(_is_before(before, "date_order")))
 
         def fit_numbers() -> Encoder:
-            return fit_encoder(self.feature_extremes(), (), set(exclude) - set(CATEGORY_COLUMNS))
+            return fit_encoder(self.feature_extremes(before), (), set(exclude) - set(CATEGORY_COLUMNS))
 
         def fit_levels() -> Encoder:
-            combinations = self.ledger.totals(*CATEGORY_COLUMNS, members=self.profile.select("client_id"))
+            combinations = ledger.totals(*CATEGORY_COLUMNS, members=self.profile.select("client_id"))
             return fit_encoder(combinations.select(*CATEGORY_COLUMNS), exclude=set(exclude) & set(CATEGORY_COLUMNS))
 
         numbers, levels = side_by_side(self.profile.sparkSession, fit_numbers, fit_levels)
@@ -255,5 +266,9 @@ def prepare_transactions(ledger: Ledger, *, sort: bool = True, number: bool = Tr
     return numbered if ranges else numbered.drop("first", "last")
 
 
+def _is_before(day: date | None, column: str) -> Column:
+    return F.lit(True) if day is None else F.col(column) < F.lit(day)
+
+
 def _with_relative_prices(lines: DataFrame) -> DataFrame:
     return pricing.client_relative_price(pricing.relative_price(pricing.item_price(lines)))

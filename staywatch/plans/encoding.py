@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staywatch.concurrency import side_by_side
 from staywatch.defaults import REPORTING_DATE
@@ -95,8 +94,7 @@ def encode_with_saved_fit(
 ) -> DataFrame:
     """Fit on the earlier lines, save the fit, and encode all lines with it as reloaded."""
     preparation, path = _prepare(spark, data_dir, as_of, clients), output_folder(spark, output, "earlier-encoder")
-    earlier = preparation.feature_histories().rows().filter(F.col("date_order") < F.lit(fitted_before))
-    save_encoder(spark, encoding.fit_encoder(earlier), path)
+    save_encoder(spark, preparation.encoder(before=fitted_before), path)
     encoder = load_encoder(spark, path)
     unseen = encoder.count_unseen().alias("n_unseen")
     return encoding.model_matrix(preparation.feature_table(), encoder, ("index", "client_id"), unseen)

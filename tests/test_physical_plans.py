@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from staywatch.operators.encoding import fit_encoder
 from staywatch.operators.features import Preparation
 from staywatch.plans import encoding, features, preparation, reports, scoring
 from staywatch.plans.tables import open_ledger
@@ -87,3 +88,13 @@ def test_the_maxima_take_one_shuffle_by_client_and_one_by_product(spark, data_di
     plan = plan_of(Preparation(open_ledger(spark, data_dir)).feature_extremes())
     keys = re.findall(r"Exchange hashpartitioning\((\w+)#", plan[: plan.index("transaction_lines")])
     assert keys == ["product_id", "client_id"]
+
+
+def test_an_earlier_fit_needs_no_feature_table(spark, data_dir, monkeypatch):
+    prepared, day = Preparation(open_ledger(spark, data_dir)), date(2017, 11, 1)
+    rows = prepared.feature_table()
+    expected = fit_encoder(rows.filter(rows["date_order"] < day))
+    monkeypatch.delattr(Preparation, "_featured")
+    found = prepared.encoder(before=day)
+    assert found.inputs == expected.inputs
+    assert found.maxima == pytest.approx(expected.maxima, rel=1e-12)
