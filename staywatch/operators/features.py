@@ -12,14 +12,22 @@ from pyspark.sql import functions as F
 from staywatch.concurrency import computed_once, side_by_side
 from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
 from staywatch.functions.numbers import constant, count_at_most, sum_where
-from staywatch.functions.parsing import named
-from staywatch.operators import cadence, pricing
+from staywatch.functions.parsing import as_whole_number, named
+from staywatch.operators import cadence, pricing, ranking
 from staywatch.operators.cleaning import join_clients, select_clients
 from staywatch.operators.encoding import CATEGORY_COLUMNS, Encoder, fit_encoder, numeric_features
 from staywatch.operators.histories import Histories, is_short, number_long_histories, number_short_histories
 from staywatch.operators.ledger import Ledger
 from staywatch.operators.ordering import history_order, ranges_from_counts, sort_transactions
-from staywatch.operators.skew import full_width, heaviest_keys, join_back, join_salted, settled, split_off
+from staywatch.operators.skew import (
+    full_width,
+    heaviest_keys,
+    join_back,
+    join_salted,
+    keys_larger_than,
+    settled,
+    split_off,
+)
 from staywatch.sources.clients import ClientIds
 from staywatch.workspace import stage
 
@@ -45,6 +53,9 @@ _CLIENT_FEATURES = [name for name in FEATURE_COLUMNS if name in cadence.PROFILE_
 # Once every core is busy, a part of the sorted table is worth a task only from this many lines on.
 LEAST_PART_LINES = 100_000
 
+# A product with more lines than this repeats its prices so often that counting them first is worth a shuffle.
+POPULAR_LINES = 20_000
+
 
 def add_features(lines: DataFrame, as_of: date | str = REPORTING_DATE, threshold: float = CHURN_THRESHOLD) -> DataFrame:
     """Append :data:`FEATURE_COLUMNS` to any table of sales lines, keeping every row.
@@ -212,8 +223,17 @@ class Preparation:
 
     @computed_once
     def _products(self) -> DataFrame:
-        clean_lines = self.ledger.clean_lines(self.profile.select("client_id"), self._hot_clients)
-        return stage(pricing.product_price_profile(clean_lines, self.ledger.source), "product-prices")
+        """The price profiles. For all but the popular products, one shuffle by product serves every step."""
+        source, clients = self.ledger.source, self._listed(F.lit(True))
+        census = source.select(as_whole_number(source.schema["product_id"]).alias("product_id"))
+        popular = keys_larger_than(census, pricing.PRODUCT, min(POPULAR_LINES, ranking.WINDOW_ROWS))
+        of_others, of_popular = split_off(self.ledger.candidate_lines, popular)
+        of_others = join_clients(of_others, clients, self._hot_clients).repartition(*pricing.PRODUCT)
+        profiles = pricing.product_price_profile(of_others, census.limit(0))
+        if of_popular is not None:
+            of_popular = join_clients(of_popular, clients, self._hot_clients)
+            profiles = profiles.union(pricing.product_price_profile(of_popular, census))
+        return stage(profiles, "product-prices")
 
     @computed_once
     def _prices(self) -> DataFrame:

@@ -9,6 +9,7 @@ from staywatch.operators.encoding import fit_encoder
 from staywatch.operators.features import Preparation
 from staywatch.plans import encoding, features, preparation, reports, scoring
 from staywatch.plans.tables import open_ledger
+from staywatch.workspace import stage
 
 
 def plan_of(frame):
@@ -98,3 +99,15 @@ def test_an_earlier_fit_needs_no_feature_table(spark, data_dir, monkeypatch):
     found = prepared.encoder(before=day)
     assert found.inputs == expected.inputs
     assert found.maxima == pytest.approx(expected.maxima, rel=1e-12)
+
+
+def test_ordinary_products_are_priced_from_one_shuffle_by_product(spark, data_dir, monkeypatch):
+    prepared, plans = Preparation(open_ledger(spark, data_dir)), {}
+
+    def recorded(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return stage(rows, purpose)
+
+    monkeypatch.setattr("staywatch.operators.features.stage", recorded)
+    prepared.feature_table()
+    assert plans["product-prices"].count("Exchange hashpartitioning(product_id") == 1
