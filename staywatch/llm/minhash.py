@@ -45,6 +45,10 @@ class MinHash:
     def hashes(self) -> int:
         return self.bands * self.rows
 
+    @property
+    def exact_threshold(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator(10**6)
+
     def least_agreement(self) -> int:
         """How many minima two signatures must share to be worth confirming, from the binomial tail."""
         n, p, risk = self.hashes, Fraction(self.threshold), 0
@@ -85,7 +89,7 @@ class MinHash:
         """Which of these shingle sets reach the threshold, as a square matrix."""
         sizes = np.array([len(shingles) for shingles in sets])
         common = _intersection_sizes(sets, sizes)
-        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        threshold = self.exact_threshold
         return common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
 
 

@@ -2,12 +2,14 @@
 
 Candidate pairs are never written out. The members of a bucket meet in tiles of bounded size, and a
 tile returns only who has a likely partner, and later a spanning forest of its confirmed links. A
-bucket too large for one tile is thinned first, in two ways that lose no link:
+bucket too large for one tile is thinned first, in three ways that lose no link:
 
 - Each member is confirmed against one central pivot, which settles a large group of near copies in
   linear time. Members that share a pivot need not meet again.
 - A member with too many minima that no other has cannot pass the screening. This removes the
   documents that share nothing but a common passage.
+- Two linked sets share one of their rarest shingles (Xiao et al., 2008). Members who have those in
+  common with few others meet only these. This breaks up a cloud of variants just too far apart to link.
 
 A group of exact copies or a bucket that is too large for one task is salted in every join on its key.
 """
@@ -19,7 +21,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staywatch.llm.arrays import streamed_groups
@@ -27,7 +29,7 @@ from staywatch.llm.components import connected_components
 from staywatch.llm.frames import early_shuffle_release, join_narrow, unused_name
 from staywatch.llm.minhash import MinHash, first_reachable
 from staywatch.llm.texts import annotate, whole_text
-from staywatch.models.batches import whole_runs
+from staywatch.models.batches import lists, shared, whole_runs
 from staywatch.operators.ranking import top_rows
 from staywatch.operators.skew import full_width, heaviest_keys, join_back, join_counted, join_salted
 from staywatch.workspace import stage
@@ -38,6 +40,12 @@ BLOCK_LOAD, SHINGLES_PER_LOAD = 256, 4_096
 # The most copies of one member's shingle set that a single task hands out.
 HOT_SEATS = 2_000
 
+# This many of the crowd's most frequent shingles are ranked. The order decides the work, and never a link.
+RANKED_SHINGLES = 200_000
+
+# The band of a seat that does not come from a band's bucket.
+_NO_BAND = -1
+
 # ``version`` is a hash of the text, and tells apart the rows that share an id.
 _MEMBER = ["doc_id", "version"]
 
@@ -96,7 +104,10 @@ def _near_links(members: DataFrame, texts: DataFrame, minhash: MinHash) -> DataF
     labels = join_back(followers, stars, _MEMBER, "left").select(*_MEMBER, F.coalesce("root", "doc_id").alias("label"))
     labels = stage(labels, "labels")
     hopeful = join_back(labels, _loners(join_back(members, labels, _MEMBER), minhash), _MEMBER, "left_anti")
-    seats = seats.unionByName(_crowd_tiles(stage(join_back(crowd, hopeful, _MEMBER), "crowd"), hot))
+    rare = _rare_buckets(_rarest_shingles(stage(hopeful, "hopeful"), texts, minhash), minhash)
+    few = rare.filter("fits").select(*_MEMBER, "label", F.lit(_NO_BAND).alias("band"), *seat[:2])
+    remaining = rare.filter("NOT fits").select(*_MEMBER, "label").distinct()
+    seats = seats.unionByName(few).unionByName(_crowd_tiles(stage(join_back(crowd, remaining, _MEMBER), "crowd"), hot))
     links = _confirmed(_screened(seats, members, minhash), texts, minhash)
     return links.drop("version").union(labels.drop("version"))
 
@@ -141,6 +152,54 @@ def _loners(members: DataFrame, minhash: MinHash) -> DataFrame:
     return own.filter(F.col("count") > minhash.hashes - minhash.least_agreement()).drop("count")
 
 
+def _rarest_shingles(labels: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each shingle that can be the rarest one of a member's link, as ``bucket``, and the number ``left`` from it on."""
+    threshold = minhash.exact_threshold
+
+    def shingle_lists(chunk: list[str]) -> list[tuple[list[int]]]:
+        return [(minhash.shingles(content).view(np.int64).tolist(),) for content in chunk]
+
+    needed = join_narrow(texts, labels, _MEMBER).dropDuplicates(_MEMBER)
+    sets = stage(annotate(needed, "text", lambda: shingle_lists, "shingles array<bigint>").drop("text"), "sets")
+    counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().filter("count > 1")
+    frequent = counts.orderBy(F.desc("count"), "shingle").take(RANKED_SHINGLES)
+    ranking = shared(texts.sparkSession, np.array([*sorted(frequent), (2**63 - 1, 0)], np.int64).T.copy())
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranked, holders = ranking()
+        for batch in batches:
+            rarest = []
+            for listed in batch["shingles"]:
+                shingles = listed.values.to_numpy()
+                place = np.searchsorted(ranked, shingles)
+                order = np.lexsort((shingles, holders[place] * (ranked[place] == shingles)))
+                rarest.append(shingles[order[: int(len(order) * (1 - threshold)) + 1]])
+            shortened = lists(np.concatenate(rarest), list(map(len, rarest)))
+            yield batch.drop_columns("shingles").append_column("shingles", shortened)
+
+    sized = sets.select(*_MEMBER, "label", F.size("shingles").cast("long").alias("size"), "shingles")
+    slots = sized.mapInArrow(shorten, sized.schema).select("*", F.posexplode("shingles").alias("place", "bucket"))
+    return stage(slots.withColumn("left", F.col("size") - F.col("place")).drop("shingles", "place"), "rarest")
+
+
+def _rare_buckets(slots: DataFrame, minhash: MinHash) -> DataFrame:
+    """Those of the :func:`_rarest_shingles` in which two labels may link, and whether the bucket ``fits`` a tile.
+
+    The buckets of a member that has more of them than bands never fit, since its bands then serve it better.
+    """
+    needed, whole = minhash.exact_threshold.as_integer_ratio()
+    traits = [F.count("*").alias("holders"), (F.min("label") < F.max("label")).alias("mixed")]
+    sizes = slots.groupBy("bucket").agg(F.min("size").alias("smallest"), *traits).filter("mixed").drop("mixed")
+    slots = join_counted(slots, stage(sizes, "rare-sizes"), ["bucket"], "holders")
+    slots = slots.filter(F.col("left") * (needed + whole) >= (F.col("size") + F.col("smallest")) * needed)
+    is_busy = F.count("*").over(Window.partitionBy(*_MEMBER)) > minhash.bands
+    slots = stage(slots.withColumn("is_busy", is_busy), "rare-slots")
+    fits = (F.sum(F.ceil(F.col("size") / SHINGLES_PER_LOAD)) <= BLOCK_LOAD) & ~F.bool_or("is_busy")
+    buckets = slots.groupBy("bucket").agg(F.bit_xor(F.xxhash64(*_MEMBER)).alias("roster"), fits.alias("fits"), *traits)
+    firsts = buckets.filter("mixed").groupBy("roster", "fits", "holders").agg(F.min("bucket").alias("bucket"))
+    return join_counted(slots, stage(firsts.drop("roster"), "rare-buckets"), ["bucket"], "holders")
+
+
 def _crowd_tiles(crowd: DataFrame, hot: list[int]) -> DataFrame:
     """Seats such that any two members of a bucket meet, unless both have its most frequent ``label``."""
     groups = crowd.groupBy("bucket", "label").agg(F.sum("load").alias("load"))
@@ -177,7 +236,8 @@ def _screened(seats: DataFrame, members: DataFrame, minhash: MinHash) -> DataFra
                 agreeing = signatures[left, None] == signatures[right]
                 i, j = np.nonzero(np.bitwise_count(np.packbits(agreeing, axis=2)).sum(axis=2) >= least_agreement)
                 first_band = agreeing[i, j].reshape(-1, minhash.bands, minhash.rows).all(axis=2).argmax(axis=1)
-                due = (labels[left[i]] != labels[right[j]]) & (first_band == bands[left[i]])
+                in_turn = (first_band == bands[left[i]]) | (bands[left[i]] == _NO_BAND)
+                due = (labels[left[i]] != labels[right[j]]) & in_turn
                 likely[left[i[due]]] = likely[right[j[due]]] = True
             yield from rows.select(["tile", "side", *_MEMBER]).filter(likely).to_batches()
 

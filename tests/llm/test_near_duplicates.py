@@ -60,6 +60,20 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_load, hot_row
     assert_same_rows(near_duplicate_groups(docs).collect(), expected)
 
 
+def test_a_cloud_of_variants_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_LOAD", 4)
+    chance, base, texts = random.Random(5), words(1, 120), []
+    for number in range(300):
+        edited = chance.sample(range(5, 115, 5), 4)
+        texts.append(" ".join(f"edit{number}" if place in edited else word for place, word in enumerate(base)))
+    texts += [f"{text} more" for text in texts[:10]]
+    seats, screened = [], near_duplicates._screened
+    monkeypatch.setattr(near_duplicates, "_screened", lambda *given: seats.append(given[0].count()) or screened(*given))
+    found = near_duplicate_groups(documents(spark, texts)).collect()
+    assert {row.doc_id: row.component_id for row in found} == {doc_id: doc_id % 300 for doc_id in range(310)}
+    assert sum(seats) < 2 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     a, b, c = prose(1, 30), prose(2, 30), prose(3, 30)
     rows = [(1, a), (1, a), (2, a), (2, b), (3, b), (4, c), (None, c), (None, c), (5, None), (6, None)]
