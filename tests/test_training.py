@@ -280,3 +280,14 @@ def test_with_enough_clients_the_network_generalises(spark, sample_root, job, la
     assert list(rows[0]) == ["client_id", label, "is_test", "churn_prediction"]
     assert sum(row["is_test"] for row in rows) == -(-len(rows) // 4)
     assert held_out_auc(rows, label) >= 0.7
+
+
+def test_cached_histories_take_a_fraction_of_their_size_and_lose_nothing(spark):
+    random = np.random.default_rng(0)
+    labelled = [(np.column_stack([random.integers(0, 2, 500), np.full(500, random.random())]), 1) for _ in range(4)]
+    with training_set(spark, labelled).examples(dtype=np.float64) as examples:
+        cached = examples._shards.agg(F.sum(F.octet_length("steps"))).first()[0]
+        found = examples.sum_over_shards(lambda shard: {"steps": shard.sequences(shard.labelled).steps})
+    expected = np.concatenate([steps for steps, _ in labelled])
+    assert np.array_equal(found["steps"], expected.ravel())
+    assert cached < expected.nbytes / 4
