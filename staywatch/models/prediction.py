@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.defaults import REPORTING_DATE
+from staywatch.functions.numbers import sum_where
 from staywatch.models.scoring import score_sequences
+from staywatch.operators.cleaning import select_clients
+from staywatch.operators.encoding import CATEGORY_COLUMNS
 from staywatch.operators.features import Preparation
 from staywatch.operators.histories import Histories
 from staywatch.operators.ledger import Ledger
@@ -69,11 +72,13 @@ def review_requests(
     One row per request: ``in_training``, ``n_steps``, the ``n_unseen_steps`` with a new channel or grade, today's
     ``churned`` and the ``churn_prediction``. A client that cannot be scored gets false, zeros and nulls.
     """
-    histories = model_input(preparation, model, requests)
-    unseen = F.count_if(model.encoder.count_unseen() > 0).alias("n_unseen_steps")
-    steps = histories.rows().groupBy("client_id").agg(unseen, F.max("churned").alias("churned"))
+    members = select_clients(preparation.profile.select("client_id", "churned"), requests)
+    columns = dict.fromkeys([*CATEGORY_COLUMNS, *(model.encoder.table.columns if model.encoder.table else ())])
+    levels = model.encoder.locate(preparation.ledger.totals(*columns, members=members))
+    unseen = sum_where(model.encoder.count_unseen() > 0, F.col("n_lines")).alias("n_unseen_steps")
+    steps = levels.groupBy("client_id").agg(unseen, F.max("churned").alias("churned"))
     known = trained_on.select("client_id", F.lit(True).alias("in_training"))
-    scored = score_sequences(histories, model.network).join(steps, "client_id").join(known, "client_id", "left")
+    scored = score_clients(preparation, model, requests).join(steps, "client_id").join(known, "client_id", "left")
     answered = join_back(requests, scored, ["client_id"], "left")
     filled = answered.fillna({"in_training": False, "n_steps": 0, "n_unseen_steps": 0})
     return filled.select("client_id", "in_training", "n_steps", "n_unseen_steps", "churned", "churn_prediction")

@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
+from staywatch.models.prediction import review_requests
 from staywatch.operators.encoding import fit_encoder
 from staywatch.operators.features import Preparation
 from staywatch.plans import encoding, features, preparation, reports, scoring
-from staywatch.plans.tables import open_ledger
+from staywatch.plans.tables import open_ledger, read_requests, saved_network
 from staywatch.workspace import stage
 
 
@@ -111,3 +112,9 @@ def test_ordinary_products_are_priced_from_one_shuffle_by_product(spark, data_di
     monkeypatch.setattr("staywatch.operators.features.stage", recorded)
     prepared.feature_table()
     assert plans["product-prices"].count("Exchange hashpartitioning(product_id") == 1
+
+
+def test_reviewing_requests_joins_the_lines_to_their_prices_once(spark, data_dir):
+    prepared = Preparation(open_ledger(spark, data_dir))
+    model, requests = saved_network(spark, data_dir), read_requests(spark, data_dir)
+    assert plan_of(review_requests(prepared, model, requests, prepared.profile)).count("product-prices") == 1
