@@ -66,22 +66,23 @@ def run_ends(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]) -> np.ndarray
 
 
 def whole_runs(
-    batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_runs: int = 1
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_runs: int = 1, min_bytes: int = 0
 ) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """Regroup a partition sorted by ``keys`` into chunks that cut no run, each with its runs' lengths.
 
-    Every chunk but the last has at least ``min_runs`` runs.
+    Every chunk but the last has at least ``min_runs`` runs, and waits until ``min_bytes`` more have arrived.
     """
-    waiting, size, n_finished = [], 0, 0
+    waiting, size, n_finished, n_bytes = [], 0, 0, 0
     for batch in batches:
         last_row = [waiting[-1].slice(len(waiting[-1]) - 1)] if waiting else []
         n_finished += len(run_ends(pa.Table.from_batches([*last_row, batch]), keys)) - 1
         waiting.append(batch)
         size += len(batch)
-        if size >= CHUNK_STEPS and n_finished >= min_runs:
+        n_bytes += batch.nbytes
+        if size >= CHUNK_STEPS and n_finished >= min_runs and n_bytes >= min_bytes:
             rows = pa.Table.from_batches(waiting)
             *lengths, size = np.diff(run_ends(rows, keys), prepend=-1).tolist()
-            waiting, n_finished = rows.slice(len(rows) - size).to_batches(), 0
+            waiting, n_finished, n_bytes = rows.slice(len(rows) - size).to_batches(), 0, 0
             yield rows.slice(0, len(rows) - size), np.array(lengths)
     if size:
         rows = pa.Table.from_batches(waiting)

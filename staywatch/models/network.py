@@ -40,6 +40,15 @@ class Sequences(NamedTuple):
         """Each step's place in its own sequence."""
         return np.arange(len(self.steps)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
 
+    def by_length(self, count: int) -> Iterator[tuple[np.ndarray, Sequences]]:
+        """Groups of ``count`` sequences of similar length, each with the rows that it covers."""
+        starts, longest_first = self.last_steps - self.lengths + 1, np.argsort(-self.lengths, kind="stable")
+        for first in range(0, len(longest_first), count):
+            members = longest_first[first : first + count]
+            lengths = self.lengths[members]
+            rows = np.arange(lengths.sum()) + np.repeat(starts[members] - (np.cumsum(lengths) - lengths), lengths)
+            yield rows, Sequences(self.steps[rows], lengths)
+
     def stretches(self, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, Sequences]]:
         """Cut along time into stretches of about ``size`` steps, each with the sequences and rows that it covers."""
         starts, running, time = self.last_steps - self.lengths + 1, np.arange(len(self.lengths)), 0

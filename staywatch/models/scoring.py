@@ -14,6 +14,11 @@ from staywatch.models.network import SequenceModel, Sequences
 from staywatch.models.segments import SEGMENT, SIDE_BY_SIDE, Segments, carried_states
 from staywatch.operators.histories import Histories
 
+# Histories scored together take as many ticks as the longest, and a tick for a few costs nearly as much as one for
+# many. So a task gathers this many bytes of steps, and scores them in groups of this many similar histories.
+POOL_BYTES = 32_000_000
+GROUP_HISTORIES = 128
+
 
 def score_sequences(histories: Histories, model: SequenceModel) -> DataFrame:
     """One row per client: ``n_steps`` and the ``churn_prediction`` after its last step."""
@@ -101,9 +106,12 @@ def _run(fed: DataFrame, model: SequenceModel, keys: list[str], day: list[str])
     """Stream sorted steps through the model, and report at the end of each sequence or day."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, lengths in whole_runs(batches, keys, SIDE_BY_SIDE):
-            sequences = Sequences(matrix(rows["features"]), lengths)
-            scores, _ = model.advance(sequences, carried_states(rows, "start", sequences, model.state_size))
+        for rows, lengths in whole_runs(batches, keys, SIDE_BY_SIDE, POOL_BYTES):
+            sequences, scores = Sequences(matrix(rows["features"]), lengths), np.empty(len(rows))
+            carrying = rows.drop_columns("features").combine_chunks()
+            for places, group in sequences.by_length(GROUP_HISTORIES):
+                start = carried_states(carrying.take(places), "start", group, model.state_size)
+                scores[places], _ = model.advance(group, start)
             steps = rows["step"].to_numpy() if "step" in rows.column_names else sequences.positions
             reported = run_ends(rows, keys + day)
             found = rows.select(["client_id", *day]).take(reported)

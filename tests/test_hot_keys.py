@@ -13,6 +13,7 @@ from staywatch.models.network import Network
 from staywatch.models.scoring import score_sequences
 from staywatch.models.training import TrainingSettings, shuffled_batches, train_networks
 from staywatch.operators import audits, cadence, cleaning, histories, pricing, ranking, skew
+from staywatch.operators.histories import Histories
 from staywatch.operators.ledger import Ledger
 from staywatch.plans import encoding, features, preparation, reports, scoring, streams
 from staywatch.sources.files import small_table
@@ -261,3 +262,22 @@ def test_identical_lines_of_a_hot_product_are_joined_by_several_tasks(spark, low
     joined = salted.select("product_id", F.spark_partition_id()).collect()
     assert len(joined) == 9_000
     assert max(Counter(joined).values()) <= 1_500
+
+
+def test_scattered_longer_histories_share_their_ticks(spark, spark_settings):
+    spark_settings({"spark.sql.shuffle.partitions": "1"})
+    ticks, lengths = spark.sparkContext.accumulator(0), [10 if client % 2_000 else 3_000 for client in range(10_000)]
+
+    class Echo:
+        state_size = 1
+
+        def advance(self, sequences, start):
+            ticks.add(int(sequences.lengths.max()))
+            return sequences.steps[:, 0], start
+
+    clients = small_table(spark, list(enumerate(lengths)), "client_id bigint, n_steps bigint")
+    steps = clients.selectExpr("*", "explode(sequence(0, n_steps - 1)) AS step")
+    steps = steps.selectExpr("*", "array(double(client_id + step)) AS features")
+    scores = score_sequences(Histories.from_steps(steps), Echo()).collect()
+    assert sorted(scores) == [(client, length, client + length - 1) for client, length in enumerate(lengths)]
+    assert ticks.value < 4_000
