@@ -19,15 +19,7 @@ from staywatch.operators.encoding import CATEGORY_COLUMNS, Encoder, fit_encoder,
 from staywatch.operators.histories import Histories, is_short, number_long_histories, number_short_histories
 from staywatch.operators.ledger import Ledger
 from staywatch.operators.ordering import history_order, ranges_from_counts, sort_transactions
-from staywatch.operators.skew import (
-    full_width,
-    heaviest_keys,
-    join_back,
-    join_salted,
-    keys_larger_than,
-    settled,
-    split_off,
-)
+from staywatch.operators.skew import full_width, heaviest_keys, join_back, join_salted, keys_larger_than, settled
 from staywatch.sources.clients import ClientIds
 from staywatch.workspace import stage
 
@@ -89,7 +81,8 @@ class Preparation:
         self.profile = buyers.filter("is_clean").drop("is_clean")
         # Buyers that cleaning drops count too, or a large one would reach the shuffle by client before it is dropped.
         self._large = settled(buyers.filter(~is_short("order_count")).select("client_id"))
-        self._ordinary_lines, self._large_lines = split_off(ledger.candidate_lines, self._large)
+        self._ordinary, large = ledger.split(self._large)
+        self._ordinary_lines, self._large_lines = self._ordinary.candidate_lines, large and large.candidate_lines
 
     def numbered_lines(self, only: ClientIds | None = None) -> DataFrame:
         """The clean lines with ``index``, ``first`` and ``last``, in no particular order."""
@@ -227,11 +220,11 @@ class Preparation:
         source, clients = self.ledger.source, self._listed(F.lit(True))
         census = source.select(as_whole_number(source.schema["product_id"]).alias("product_id"))
         popular = keys_larger_than(census, pricing.PRODUCT, min(POPULAR_LINES, ranking.WINDOW_ROWS))
-        of_others, of_popular = split_off(self.ledger.candidate_lines, popular)
-        of_others = join_clients(of_others, clients, self._hot_clients).repartition(*pricing.PRODUCT)
+        of_others, of_popular = self.ledger.split(popular)
+        of_others = join_clients(of_others.candidate_lines, clients, self._hot_clients).repartition(*pricing.PRODUCT)
         profiles = pricing.product_price_profile(of_others, census.limit(0))
         if of_popular is not None:
-            of_popular = join_clients(of_popular, clients, self._hot_clients)
+            of_popular = join_clients(of_popular.candidate_lines, clients, self._hot_clients)
             profiles = profiles.union(pricing.product_price_profile(of_popular, census))
         return stage(profiles, "product-prices")
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywatch.defaults import CHURN_THRESHOLD, REPORTING_DATE
+from staywatch.functions.parsing import as_whole_number
 from staywatch.operators import cadence
 from staywatch.operators.cleaning import (
     filter_valid_lines,
@@ -21,7 +22,7 @@ from staywatch.operators.cleaning import (
     repeat_clients,
 )
 from staywatch.operators.pricing import units
-from staywatch.operators.skew import join_back
+from staywatch.operators.skew import join_back, split_off, unused_prefix
 from staywatch.sources.clients import parsed_clients
 from staywatch.sources.transactions import screen_lines
 
@@ -81,6 +82,19 @@ class Ledger:
         lines = self.lines.filter(F.col("client_id").isNotNull())
         return filter_valid_lines(lines) if self.clean else lines
 
+    def split(self, ids: DataFrame | None) -> tuple[Ledger, Ledger | None]:
+        """The ledger without the lines of some ``ids``, a table of one id column, and the ledger of those lines.
+
+        The lines are divided before they are typed, so that each part parses only its own dates.
+        """
+        if ids is None:
+            return self, None
+        (name,) = ids.columns
+        key = unused_prefix("_id", self.source.columns)
+        keyed = self.source.withColumn(key, as_whole_number(self.source.schema[name]))
+        others, own = split_off(keyed, ids.toDF(key))
+        return replace(self, source=others.drop(key)), replace(self, source=own.drop(key))
+
     @cached_property
     def hot_clients(self) -> list[int]:
         """The clients whose lines a join spreads over all tasks. Finding them reads the lines' ids once."""

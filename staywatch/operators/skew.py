@@ -26,7 +26,7 @@ def join_back(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str
     step counts on the join's partitioning. Matching null-safely ensures the first, and handing on
     the keys as new columns ensures the second.
     """
-    prefix = _unused_prefix("_summary_", rows.columns)
+    prefix = unused_prefix("_summary_", rows.columns)
     twins = {key: prefix + key for key in keys}
     same_group = " AND ".join(f"{quoted(key)} <=> {quoted(twin)}" for key, twin in twins.items())
     joined = rows.join(summary.withColumnsRenamed(twins), F.expr(same_group), how)
@@ -57,7 +57,7 @@ def join_salted(
     """
     if not hot:
         return join_back(rows, summary, keys, how)
-    salt = _unused_prefix("_salt", [*rows.columns, *summary.columns])
+    salt = unused_prefix("_salt", [*rows.columns, *summary.columns])
     salts = F.when(F.xxhash64(*keys).isin(list(hot)), full_width(rows)).otherwise(1)
     copies = summary.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_back(rows.withColumn(salt, F.spark_partition_id() % salts), copies, [*keys, salt], how).drop(salt)
@@ -98,7 +98,7 @@ def keys_larger_than(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFr
     return settled(sizes.filter(F.col("_rows") > limit).drop("_rows"))
 
 
-def _unused_prefix(prefix: str, columns: Sequence[str]) -> str:
+def unused_prefix(prefix: str, columns: Sequence[str]) -> str:
     while any(name.lower().startswith(prefix) for name in columns):
         prefix += "_"
     return prefix

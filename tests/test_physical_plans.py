@@ -118,3 +118,10 @@ def test_reviewing_requests_joins_the_lines_to_their_prices_once(spark, data_dir
     prepared = Preparation(open_ledger(spark, data_dir))
     model, requests = saved_network(spark, data_dir), read_requests(spark, data_dir)
     assert plan_of(review_requests(prepared, model, requests, prepared.profile)).count("product-prices") == 1
+
+
+def test_large_clients_are_set_apart_before_any_date_is_parsed(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("staywatch.operators.histories.SHORT_HISTORY", 100)
+    plan = plan_of(Preparation(open_ledger(spark, data_dir)).feature_extremes())
+    below_parsing = re.findall(r"Generate stack(.*?)transaction_lines", plan, re.DOTALL)
+    assert [re.findall("LeftAnti|LeftSemi", part) for part in below_parsing] == [["LeftAnti"], ["LeftSemi"]]
