@@ -225,7 +225,7 @@ class Preparation:
         profiles = pricing.product_price_profile(of_others, census.limit(0))
         if of_popular is not None:
             of_popular = join_clients(of_popular.candidate_lines, clients, self._hot_clients)
-            profiles = profiles.union(pricing.product_price_profile(of_popular, census))
+            profiles = profiles.union(pricing.product_price_profile(of_popular))
         return stage(profiles, "product-prices")
 
     @computed_once

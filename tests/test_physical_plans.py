@@ -8,6 +8,7 @@ import pytest
 from staywatch.models.prediction import review_requests
 from staywatch.operators.encoding import fit_encoder
 from staywatch.operators.features import Preparation
+from staywatch.operators.skew import keys_larger_than
 from staywatch.plans import encoding, features, preparation, reports, scoring
 from staywatch.plans.tables import open_ledger, read_requests, saved_network
 from staywatch.workspace import stage
@@ -125,3 +126,17 @@ def test_large_clients_are_set_apart_before_any_date_is_parsed(spark, data_dir,
     plan = plan_of(Preparation(open_ledger(spark, data_dir)).feature_extremes())
     below_parsing = re.findall(r"Generate stack(.*?)transaction_lines", plan, re.DOTALL)
     assert [re.findall("LeftAnti|LeftSemi", part) for part in below_parsing] == [["LeftAnti"], ["LeftSemi"]]
+
+
+def test_the_lines_of_each_product_are_counted_once(spark, data_dir, monkeypatch):
+    counted = []
+
+    def recorded(rows, keys, limit):
+        counted.append(plan_of(rows))
+        return keys_larger_than(rows, keys, limit)
+
+    monkeypatch.setattr("staywatch.operators.features.POPULAR_LINES", 100)
+    for module in ("features", "ranking"):
+        monkeypatch.setattr(f"staywatch.operators.{module}.keys_larger_than", recorded)
+    Preparation(open_ledger(spark, data_dir)).feature_histories()
+    assert sum("transaction_lines" in plan for plan in counted) == 1
