@@ -19,8 +19,18 @@ from staywatch.operators.encoding import CATEGORY_COLUMNS, Encoder, fit_encoder,
 from staywatch.operators.histories import Histories, is_short, number_long_histories, number_short_histories
 from staywatch.operators.ledger import Ledger
 from staywatch.operators.ordering import history_order, ranges_from_counts, sort_transactions
-from staywatch.operators.skew import full_width, heaviest_keys, join_back, join_salted, keys_larger_than, settled
-from staywatch.sources.clients import ClientIds
+from staywatch.operators.skew import (
+    broadcast_limit,
+    full_width,
+    heaviest_keys,
+    join_back,
+    join_salted,
+    keys_larger_than,
+    largest_groups,
+    settled,
+    unused_prefix,
+)
+from staywatch.sources.clients import ClientIds, client_id_table
 from staywatch.workspace import stage
 
 # The columns that the feature table adds to a line, in their order.
@@ -48,6 +58,10 @@ LEAST_PART_LINES = 100_000
 # A product with more lines than this repeats its prices so often that counting them first is worth a shuffle.
 POPULAR_LINES = 20_000
 
+# What Spark reckons for a product's id and three prices, and the most products whose prices go to every executor.
+PRICE_BYTES = 40
+BEST_SELLERS = 500_000
+
 
 def add_features(lines: DataFrame, as_of: date | str = REPORTING_DATE, threshold: float = CHURN_THRESHOLD) -> DataFrame:
     """Append :data:`FEATURE_COLUMNS` to any table of sales lines, keeping every row.
@@ -187,12 +201,31 @@ class Preparation:
 
     def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
         own_price = pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT))
-        short = self._by_client(join_salted(self._short_lines(only), self._prices, ["product_id"], self._hot_products))
-        short = number_short_histories(short.withColumn(pricing.OWN_PRICE, own_price), self._order)
+        short = number_short_histories(self._priced_by_client(only).withColumn(pricing.OWN_PRICE, own_price), self._order)
         if (long := self._long_lines(only)) is not None:
             long = join_back(long, self._long_prices, pricing.CLIENT_AND_PRODUCT)
         return Histories(short, long, self._long_steps, self._order).join(profile).transform(_with_relative_prices)
 
+    def _priced_by_client(self, only: ClientIds | None) -> DataFrame:
+        """The clean lines of ordinary clients with their products' prices, dealt by client.
+
+        If there are too many prices to broadcast, those of the best sellers still are. Their lines
+        skip the shuffle by product, and pass the one by client without carrying any prices.
+        """
+        if (best := self._best_sellers) is None:
+            priced = join_salted(self._short_lines(only), self._prices, pricing.PRODUCT, self._hot_products)
+            return self._by_client(priced)
+        of_others, of_best = (part.candidate_lines for part in self._ordinary.split(best.select(*pricing.PRODUCT)))
+        if only is not None:
+            only = client_id_table(best.sparkSession, only)
+            of_others, of_best = select_clients(of_others, only), select_clients(of_best, only)
+        of_others = join_salted(of_others, self._prices, pricing.PRODUCT, self._hot_products)
+        lines = self._by_client(of_others.unionByName(of_best, allowMissingColumns=True))
+        prefix = unused_prefix("_best_", lines.columns)
+        twins = {name: prefix + name for name in best.drop(*pricing.PRODUCT).columns}
+        lines = join_back(lines, best.withColumnsRenamed(twins), pricing.PRODUCT, "left")
+        return lines.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()}).drop(*twins.values())
+
     def _short_lines(self, only: ClientIds | None) -> DataFrame:
         return self._ordinary_lines if only is None else select_clients(self._ordinary_lines, only)
 
@@ -232,6 +265,13 @@ class Preparation:
     def _prices(self) -> DataFrame:
         return self._products.drop("n_lines", "n_priced")
 
+    @computed_once
+    def _best_sellers(self) -> DataFrame | None:
+        """As many prices as may be broadcast, of the products with the most lines. ``None`` for none or all."""
+        most = min(BEST_SELLERS, broadcast_limit(self.profile) // PRICE_BYTES)
+        best = largest_groups(self._products, "n_lines", most)
+        return None if best is None else F.broadcast(best.select(*self._prices.columns))
+
     @computed_once
     def _hot_products(self) -> list[int]:
         return heaviest_keys(self._products, ["product_id"], "n_lines")

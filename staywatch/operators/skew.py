@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -76,6 +77,27 @@ def full_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session broadcasts for a join. Negative if it broadcasts nothing."""
+    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def largest_groups(summary: DataFrame, count: str, most: int) -> DataFrame | None:
+    """At most ``most`` rows of a stored ``summary``, those with the highest ``count``. ``None`` for none or all.
+
+    Groups of equal size go in or out together. Only the distinct sizes are collected, of which a
+    table of n rows has fewer than the root of 2n.
+    """
+    taken = 0
+    for size, n_groups in sorted(summary.groupBy(count).agg(F.count("*")).collect(), reverse=True):
+        if taken + n_groups > most:
+            return summary.filter(F.col(count) > size) if taken else None
+        taken += n_groups
+    return None
+
+
 def settled(keys: DataFrame) -> DataFrame | None:
     """Work out a table of hot keys once. ``None`` means that there are none, and no work for them is needed."""
     found = keys.take(FEW_KEYS + 1)

@@ -13,9 +13,11 @@ from staywatch.models.network import Network
 from staywatch.models.scoring import score_sequences
 from staywatch.models.training import TrainingSettings, shuffled_batches, train_networks
 from staywatch.operators import audits, cadence, cleaning, histories, pricing, ranking, skew
+from staywatch.operators.features import Preparation
 from staywatch.operators.histories import Histories
 from staywatch.operators.ledger import Ledger
 from staywatch.plans import encoding, features, preparation, reports, scoring, streams
+from staywatch.plans.tables import open_ledger
 from staywatch.sources.files import small_table
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -281,3 +283,33 @@ def test_scattered_longer_histories_share_their_ticks(spark, spark_settings):
     scores = score_sequences(Histories.from_steps(steps), Echo()).collect()
     assert sorted(scores) == [(client, length, client + length - 1) for client, length in enumerate(lengths)]
     assert ticks.value < 4_000
+
+
+def test_the_lines_of_best_sellers_skip_the_shuffle_by_product(spark, spark_settings, monkeypatch):
+    spark_settings({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    raw = spark.range(3_000).selectExpr(
+        "if(id % 2 = 0, '2019-01-01', '2019-02-01') AS date_order",
+        "'2019-03-01' AS date_invoice",
+        "string(CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id + 7 END) AS product_id",
+        "id % 5 AS client_id",
+        "double(id % 3 + 1) AS sales_net",
+        *[f"1 AS {name}" for name in ("quantity", "branch_id", "order_channel", "_id")],
+    )
+    clients, shuffled = spark.range(5).selectExpr("id AS client_id", "'good' AS quali_relation"), []
+
+    def recorded(rows, *others):
+        shuffled.append(rows.count())
+        return skew.join_salted(rows, *others)
+
+    monkeypatch.setattr("staywatch.operators.features.join_salted", recorded)
+    rows = Preparation(Ledger(raw, clients)).feature_table()
+    prices = rows.select("_id", "sales_net", "mean_item_price", "median_item_price", pricing.USUAL_PRICE).collect()
+    assert Counter(prices) == {(1, *[price] * 4): 1_000 for price in (1.0, 2.0, 3.0)}
+    assert shuffled == [1_000]
+
+
+@pytest.mark.parametrize("job", [encoding.max_scale, encoding.first_n_clients], ids=lambda job: job.__name__)
+def test_pricing_best_sellers_apart_does_not_change_a_result(spark, data_dir, database, monkeypatch, job):
+    monkeypatch.setattr("staywatch.operators.features.BEST_SELLERS", 20)
+    monkeypatch.setattr(histories, "SHORT_HISTORY", 100)
+    assert_matches_sql(job(spark, data_dir), database, STATEMENTS[job])
