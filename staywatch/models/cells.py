@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -118,8 +119,9 @@ class Block:
 
     QUERIES_AT_ONCE = 2_048
 
-    # The most queries whose candidate pairs are held together.
+    # The most queries whose candidate pairs are held together, and how many pairs wait before they are thinned.
     QUERIES_PER_PASS = 10_000
+    WAITING_PAIRS = 500_000
 
     def __init__(self, points: np.ndarray, ids: np.ndarray, labels: np.ndarray) -> None:
         self.points, self.ids, self.labels = points, ids, labels
@@ -139,9 +141,8 @@ class Block:
             # From that far away all ordinary points may tie, so huge queries go a few at a time.
             for rows in np.array_split(asking, math.ceil(len(asking) / (8 if huge_query else self.QUERIES_PER_PASS))):
                 spaces = [self._space(huge, huge or huge_query) for huge in self._by_size]
-                pairs = [space.pairs(queries[rows], k, radius[rows], probes) for space in spaces]
-                query, point = map(np.concatenate, zip(*pairs))
-                found.append(self._best(queries, rows[query], point, k))
+                pairs = chain.from_iterable(space.pairs(queries[rows], k, radius[rows], probes) for space in spaces)
+                found.append(self._best_so_far(queries, ((rows[query], point) for query, point in pairs), k))
         found = list(map(np.concatenate, zip(*found)))
         order = np.argsort(found[0], kind="stable")
         return tuple(column[order] for column in found)
@@ -151,6 +152,17 @@ class Block:
             self._spaces[huge, shrunk] = _Space(self.points, self._by_size[huge], shrunk)
         return self._spaces[huge, shrunk]
 
+    def _best_so_far(
+        self, queries: np.ndarray, pairs: Iterable[tuple[np.ndarray, np.ndarray]], k: int
+    ) -> tuple[np.ndarray, ...]:
+        """:meth:`_best` of a stream of pairs, thinned as they come: a far query may pair with every point."""
+        held, waiting = [(np.zeros(0, int), np.zeros(0, int))], 0
+        for query, point in pairs:
+            held.append((query, point))
+            if (waiting := waiting + len(point)) > self.WAITING_PAIRS:
+                held, waiting = [self._best(queries, *map(np.concatenate, zip(*held)), k)[:2]], 0
+        return self._best(queries, *map(np.concatenate, zip(*held)), k)
+
     def _best(self, queries: np.ndarray, query: np.ndarray, point: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
         squared, overflow = np.zeros((2, len(query)))
         with np.errstate(over="ignore"):
@@ -178,17 +190,16 @@ class _Space:
         self._cells = Cells(self.points, len(chosen) / self.CELL_POINTS)
         self._members = members_by_key(self._cells.home(self.points))
 
-    def pairs(self, queries: np.ndarray, k: int, radius: np.ndarray, probes: int | None) -> tuple[np.ndarray, ...]:
+    def pairs(
+        self, queries: np.ndarray, k: int, radius: np.ndarray, probes: int | None
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Queries and points that include the nearest. A query's own cell narrows the radius for the others."""
         queries = queries * self._scale
         home, limit = self._cells.home(queries), np.square(radius * self._scale) * (1 + ROUNDING)
-        pairs = [(np.zeros(0, int), np.zeros(0, int))]
         for cell, rows in members_by_key(home).items():
-            pairs += self._candidates(cell, queries, rows, k, limit)
+            yield from self._candidates(cell, queries, rows, k, limit)
         for cell, rows in self._cells.within(queries, np.sqrt(limit + np.finfo(float).tiny), probes):
-            pairs += self._candidates(cell, queries, rows[home[rows] != cell], k, limit)
-        query, point = map(np.concatenate, zip(*pairs))
-        return query, self._chosen[point]
+            yield from self._candidates(cell, queries, rows[home[rows] != cell], k, limit)
 
     def _candidates(
         self, cell: int, queries: np.ndarray, visitors: np.ndarray, k: int, limit: np.ndarray
@@ -213,4 +224,4 @@ class _Space:
                 limit[rows[crowded]] = np.minimum(limit[rows[crowded]], np.maximum(kth + norms[crowded], 0))
                 close[crowded] &= partial[crowded] <= (kth + slack[crowded])[:, None]
             query, point = np.divmod(np.flatnonzero(close), len(members))
-            yield rows[query], members[point]
+            yield rows[query], self._chosen[members[point]]

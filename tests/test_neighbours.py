@@ -65,6 +65,22 @@ def test_a_search_needs_little_more_memory_than_its_answers():
     assert peak < 3.5 * sum(column.nbytes for column in found)
 
 
+def test_far_queries_do_not_hold_a_pair_for_every_point():
+    random, ids = np.random.default_rng(6), np.arange(10_000)
+    points, queries = random.normal(size=(10_000, 2)), random.normal(size=(400, 2)) * 1e15
+    block = Block(points, ids, ids)
+    tracemalloc.start()
+    try:
+        query, point, *_ = block.nearest(queries, 3, np.full(len(queries), np.inf))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    everything = Neighbours(zip(ids, points, ids))
+    for place in range(0, len(queries), 40):
+        assert point[query == place].tolist() == [row_id for _, row_id, _ in everything.nearest(queries[place], 3)]
+    assert peak < 100_000_000
+
+
 def test_the_join_finds_exactly_the_nearest_within_each_problem(spark, strategy):
     random = np.random.default_rng(1)
     known = {0: labelled(random, 900), 1: labelled(random, 2), 2: []}
