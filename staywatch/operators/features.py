@@ -201,7 +201,8 @@ class Preparation:
 
     def _featured(self, profile: DataFrame, only: ClientIds | None) -> Histories:
         own_price = pricing.weighted_price(Window.partitionBy(*pricing.CLIENT_AND_PRODUCT))
-        short = number_short_histories(self._priced_by_client(only).withColumn(pricing.OWN_PRICE, own_price), self._order)
+        short = self._priced_by_client(only).withColumn(pricing.OWN_PRICE, own_price)
+        short = number_short_histories(short, self._order)
         if (long := self._long_lines(only)) is not None:
             long = join_back(long, self._long_prices, pricing.CLIENT_AND_PRODUCT)
         return Histories(short, long, self._long_steps, self._order).join(profile).transform(_with_relative_prices)
