@@ -184,6 +184,9 @@ class _Space:
 
     CELL_POINTS = 256
 
+    # The most distances in one matrix product. Points that no cut parts, as behind a fill value, crowd a cell.
+    DISTANCES_AT_ONCE = Block.QUERIES_AT_ONCE * CELL_POINTS
+
     def __init__(self, points: np.ndarray, chosen: np.ndarray, shrunk: bool) -> None:
         self._chosen, self._scale = chosen, SHRINK if shrunk else 1.0
         self.points = points[chosen] * self._scale if shrunk or len(chosen) < len(points) else points
@@ -211,8 +214,9 @@ class _Space:
         origin = self.points[members[0]]
         points = self.points[members] - origin
         point_norms = np.square(points).sum(axis=1)
-        for start in range(0, len(visitors), Block.QUERIES_AT_ONCE):
-            rows = visitors[start : start + Block.QUERIES_AT_ONCE]
+        at_once = min(Block.QUERIES_AT_ONCE, math.ceil(self.DISTANCES_AT_ONCE / len(members)))
+        for start in range(0, len(visitors), at_once):
+            rows = visitors[start : start + at_once]
             shifted = queries[rows] - origin
             norms = np.square(shifted).sum(axis=1)
             partial = shifted @ (-2 * points.T)

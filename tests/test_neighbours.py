@@ -35,6 +35,13 @@ def made_up_points(random, count, width=3):
     return points
 
 
+def with_fill_values(random, count):
+    """A cloud made up for the test, in which a third of the points hold 1e20 in place of a measurement."""
+    points = random.normal(size=(count, 3))
+    points[::3, 0] = 1e20
+    return points
+
+
 def labelled(random, count):
     ids = (random.permutation(count) * 7 - 100).tolist()
     return list(zip(ids, made_up_points(random, count).tolist(), random.integers(0, 3, count).astype(float).tolist()))
@@ -81,6 +88,22 @@ def test_far_queries_do_not_hold_a_pair_for_every_point():
     assert peak < 100_000_000
 
 
+def test_points_behind_a_fill_value_are_measured_a_few_queries_at_a_time():
+    random, ids = np.random.default_rng(7), np.arange(30_000)
+    points, queries = with_fill_values(random, 30_000), with_fill_values(random, 3_000)
+    block = Block(points, ids, ids)
+    tracemalloc.start()
+    try:
+        query, point, *_ = block.nearest(queries, 3, np.full(len(queries), np.inf))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    everything = Neighbours(zip(ids, points, ids))
+    for place in range(0, len(queries), 200):
+        assert point[query == place].tolist() == [row_id for _, row_id, _ in everything.nearest(queries[place], 3)]
+    assert peak < 30_000_000
+
+
 def test_the_join_finds_exactly_the_nearest_within_each_problem(spark, strategy):
     random = np.random.default_rng(1)
     known = {0: labelled(random, 900), 1: labelled(random, 2), 2: []}
