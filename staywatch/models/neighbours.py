@@ -39,6 +39,9 @@ GROUP_VALUES = 12_000_000
 # The rows that a cell of an exact search should hold at most. Narrow rows cost a task far more than their numbers.
 CELL_ROWS = 200_000
 
+# Rows that no cut parts may overfill a cell. Beyond this many times CELL_ROWS they are dealt to several tasks.
+OVERFILL = 1.5
+
 # The most queries that one task answers from a broadcast.
 TASK_QUERIES = 100_000
 
@@ -176,7 +179,8 @@ def _search_cells(
 ) -> DataFrame:
     """The best pairs of each cell and its visitors. A cell with more than ``rows`` on either side is dealt out.
 
-    The visits are counted in a pass of their own, so that they need not be stored.
+    So is an overfilled cell of an exact search. The visits are counted in a pass of their own, so that
+    they need not be stored.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -189,7 +193,8 @@ def _search_cells(
 
     visitors = points.mapInArrow(count, "problem int, cell bigint, n bigint").groupBy(*_CELL)
     lanes = visitors.agg(F.ceil(F.sum("n") / rows).cast("int").alias("lane"))
-    blocks = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / rows).cast("int").alias("block"))
+    block_rows = min(rows, OVERFILL * CELL_ROWS) if probes is None else rows
+    blocks = placed.groupBy(*_CELL).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("block"))
     deals = stage(lanes.join(blocks, _CELL), "cell-sizes")
 
     def dealt(side: DataFrame, own: str, other: str, asks: int) -> DataFrame:

@@ -122,6 +122,23 @@ def test_the_join_finds_exactly_the_nearest_within_each_problem(spark, strategy)
     }
 
 
+def test_no_task_holds_all_of_an_overfilled_cell(spark, monkeypatch):
+    build = neighbours._block
+
+    def small_block(rows):
+        if len(rows) > 200:
+            raise MemoryError(f"One task holds {len(rows)} known rows.")
+        return build(rows)
+
+    for name, value in {"BROADCAST_VALUES": 0, "CELL_ROWS": 100, "_block": small_block}.items():
+        monkeypatch.setattr(neighbours, name, value)
+    points = with_fill_values(np.random.default_rng(8), 3_030) * [1e10, 1, 1]
+    rows = [(row_id, point, 0.0) for row_id, point in enumerate(points.tolist())]
+    found = nearest_neighbours(small_table(spark, rows[:30], SCHEMA), small_table(spark, rows[30:], SCHEMA), 3)
+    expected = {row_id: Neighbours(rows[30:]).nearest(point, 3) for row_id, point, _ in rows[:30]}
+    assert {row.row_id: row.neighbours for row in found.collect()} == expected
+
+
 def test_a_value_too_large_to_square_does_not_hide_other_rows(spark, strategy):
     known = [(row_id, [value, 0.0], 0.0) for row_id, value in enumerate([1.7e308, -1e200, 3.0, 1.0, 2.0])]
     found = knn_classify(small_table(spark, [(9, [0.0, 0.0], None)], SCHEMA), small_table(spark, known, SCHEMA))
