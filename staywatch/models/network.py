@@ -8,8 +8,9 @@ gives the log-odds of churn, or of each of several outcomes.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -24,6 +25,11 @@ _SHORTEST_STRETCH = 16
 # Back-propagation looks for derivatives that have underflowed once in this many steps.
 _FLUSH_EVERY = 8
 
+# A matrix product has a set-up cost that up to this many rows do not repay.
+_FEW_ROWS = 4
+
+_CACHE_LINE = 64
+
 
 class Sequences(NamedTuple):
     """Sequences of unequal length, back to back and without padding."""
@@ -192,9 +198,8 @@ class Network:
         for layer in reversed(range(self.layers)):
             if end is not None:
                 delta[ends] += end.reshape(by_start.shape)[:, layer]
-            state, recurrent = states[layer], np.ascontiguousarray(tensors[f"rnn.weight_hh_l{layer}"].T)
-            tanh_slope = 1 - np.square(state)
-            _carry_back(delta, tanh_slope, recurrent, clock)
+            state = states[layer]
+            _carry_back(delta, state, tensors[f"rnn.weight_hh_l{layer}"], clock)
             by_start[:, layer] = delta[clock.lanes]
             delta[:count] = 0
             slopes[f"rnn.weight_ih_l{layer}"][:] = delta.T @ (states[layer - 1] if layer else steps)
@@ -216,11 +221,7 @@ class Network:
             state = (states[-1] if layer else steps) @ tensors[f"rnn.weight_ih_l{layer}"].T
             state += tensors[f"rnn.bias_ih_l{layer}"] + tensors[f"rnn.bias_hh_l{layer}"]
             state[clock.lanes] = 0 if start is None else start.reshape(count, self.layers, -1)[:, layer]
-            recurrent = tensors[f"rnn.weight_hh_l{layer}"]
-            for before, now in clock.ticks:
-                current = state[now]
-                current += _apply(recurrent, state[before])
-                _tanh_in_place(current)
+            _carry_forward(state, tensors[f"rnn.weight_hh_l{layer}"], clock)
             states.append(state)
         return steps, states
 
@@ -229,11 +230,30 @@ class Network:
         return (top_states @ tensors["fc.weight"][outputs].T + tensors["fc.bias"][outputs]).astype(float)
 
 
+class _Span(NamedTuple):
+    """``ticks`` in which the same ``size`` sequences run. Their slots begin at ``first``, and ``before`` a tick ago."""
+
+    ticks: range
+    size: int
+    before: int
+    first: int
+
+    def views(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the tick before the span and those of each of its ticks, shaped for :attr:`product`."""
+        shape = (self.size, 1, -1) if self.product is np.matmul else (self.size, -1)
+        own = slots[self.first : self.first + self.size * len(self.ticks)]
+        return slots[self.before : self.before + self.size].reshape(shape), own.reshape(len(self.ticks), *shape)
+
+    @property
+    def product(self) -> Callable[..., np.ndarray]:
+        return np.matmul if 1 < self.size <= _FEW_ROWS else np.ndarray.dot
+
+
 class _Lockstep:
     """Lays sequences out by time, longest first, so that each tick is one matrix product.
 
     The first slots hold the start states, one ``lane`` per sequence. ``slots`` gives the place of
-    every step. A tick pairs the slots of the sequences still running with their slots a step earlier.
+    every step. The ticks come in ``spans``, each of which lasts until the next sequence ends.
     """
 
     def __init__(self, sequences: Sequences) -> None:
@@ -242,8 +262,11 @@ class _Lockstep:
         edges = np.concatenate([[0], count + np.cumsum(running) - running])
         self.lanes = np.argsort(np.argsort(-lengths, kind="stable"))
         self.slots = edges[sequences.positions + 1] + np.repeat(self.lanes, lengths)
-        bounds = zip(edges.tolist(), edges[1:].tolist(), running.tolist())
-        self.ticks = [(slice(before, before + size), slice(now, now + size)) for before, now, size in bounds]
+        self.tick_starts = edges[1:]
+        self.spans = [
+            _Span(range(start, stop), running.item(start), edges.item(start), edges.item(start + 1))
+            for start, stop in pairwise(sorted({0, *lengths.tolist()}))
+        ]
 
     def previous_slots(self, sequences: Sequences) -> np.ndarray:
         """For every slot of a step, the slot of the state that the step started from."""
@@ -254,40 +277,53 @@ class _Lockstep:
         return previous
 
 
-def _carry_back(delta: np.ndarray, tanh_slope: np.ndarray, recurrent: np.ndarray, clock: _Lockstep) -> None:
+def _carry_forward(state: np.ndarray, recurrent: np.ndarray, clock: _Lockstep) -> None:
+    """Turn one layer's weighted inputs into its states, in place."""
+    recurrent = _aligned(recurrent).T
+    for span in clock.spans:
+        previous, ticks = span.views(state)
+        product, carried = span.product, np.empty(previous.shape, state.dtype)
+        tanh = _tanh_by_exp if span.size > _FEW_ROWS and state.dtype == np.float64 else np.tanh
+        for current in ticks:
+            current += product(previous, recurrent, carried)
+            previous = tanh(current, current)
+
+
+def _carry_back(delta: np.ndarray, state: np.ndarray, recurrent: np.ndarray, clock: _Lockstep) -> None:
     """Carry one layer's derivatives back through all ticks, in place.
 
     A derivative whose square underflows becomes zero. Left alone it would sink among the subnormal
     numbers, where arithmetic is many times slower and rounding can keep it above zero for ever.
     """
-    fed = np.logical_or.reduceat(delta.any(axis=1), [now.start for _, now in clock.ticks]).tolist()
-    carrying = False
-    for tick, (before, now) in reversed(list(enumerate(clock.ticks))):
-        if carrying := carrying or fed[tick]:
-            current = delta[now]
-            current *= tanh_slope[now]
-            if tick % _FLUSH_EVERY == 0:
-                current[np.abs(current) < np.sqrt(np.finfo(delta.dtype).tiny)] = 0
-                carrying = current.any()
-            delta[before] += _apply(recurrent, current)
-
-
-def _apply(matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """``matrix`` times each row. A matrix product has a set-up cost that a few rows do not repay."""
-    if 1 < len(rows) <= 4:
-        return (matrix @ rows[:, :, None])[:, :, 0]
-    return (matrix @ rows.T).T if len(rows) <= 32 else rows @ matrix.T
-
-
-def _tanh_in_place(rows: np.ndarray) -> None:
+    fed = np.logical_or.reduceat((delta != 0).ravel(), clock.tick_starts * delta.shape[1]).tolist()
+    recurrent, least, carrying = _aligned(recurrent.T).T, np.sqrt(np.finfo(delta.dtype).tiny), False
+    for span in reversed(clock.spans):
+        earlier, ticks = span.views(delta)
+        product, carried = span.product, np.empty(earlier.shape, delta.dtype)
+        rows, tanh_slopes = [*ticks[::-1], earlier], 1 - np.square(span.views(state)[1])
+        for tick, current, before, tanh_slope in zip(reversed(span.ticks), rows, rows[1:], tanh_slopes[::-1]):
+            if carrying := carrying or fed[tick]:
+                current *= tanh_slope
+                if tick % _FLUSH_EVERY == 0:
+                    current[np.abs(current) < least] = 0
+                    carrying = np.count_nonzero(current) > 0
+                before += product(current, recurrent, carried)
+
+
+def _aligned(matrix: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line. Every tick reads all of it, and a read across two lines costs double."""
+    room = np.empty(matrix.nbytes + _CACHE_LINE, np.uint8)
+    copy = np.ndarray(matrix.shape, matrix.dtype, room, -room.ctypes.data % _CACHE_LINE)
+    copy[:] = matrix
+    return copy
+
+
+def _tanh_by_exp(rows: np.ndarray, out: np.ndarray) -> np.ndarray:
     """In double precision NumPy's tanh takes twice as long as getting the same values from its exp."""
-    if len(rows) <= 4 or rows.dtype != np.float64:
-        np.tanh(rows, out=rows)
-        return
-    np.minimum(rows, _SATURATED, out=rows)
-    rows *= 2
-    np.exp(rows, out=rows)
-    np.divide(rows - 1, rows + 1, out=rows)
+    np.minimum(rows, _SATURATED, out=out)
+    out *= 2
+    np.exp(out, out=out)
+    return np.divide(out - 1, out + 1, out=out)
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:

@@ -1,5 +1,7 @@
 """The recurrent network's arithmetic against hand-worked values, a plain loop and finite differences."""
 
+import sys
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -116,3 +118,16 @@ def test_outputs_scored_together_equal_those_scored_alone():
     network, *heads = (own.with_weights(np.float32(own.weights)) for own in [network, *map(network.head, range(3))])
     alone = [head.advance(sequences)[0][sequences.last_steps] for head in heads]
     assert np.array_equal(network.probabilities(sequences).T, alone)
+
+
+def test_a_long_history_costs_no_python_call_per_step():
+    network, (histories, labels) = Network.random(3, 4, 2, seed=0), random_histories([3_000, 2_000, 7, 7, 7, 1])
+    events, sequences, earlier = [], together(histories), sys.getprofile()
+    sys.setprofile(lambda frame, event, argument: events.append(event))
+    try:
+        found = network.gradient(sequences, labels)
+    finally:
+        sys.setprofile(earlier)
+    _, gradient = brute_force.mean_gradient(network.tensors(), list(zip(histories, labels)))
+    assert found.weights / len(labels) == approx(gradient, abs=1e-12)
+    assert events.count("call") < 3_000
